@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.errors import ModelNotFound
-from riskweave.functions.formulas import derive, require_columns, summarize
+from riskweave.functions.formulas import derive, literals, require_columns, summarize
 from riskweave.models.batches import in_batches
 from riskweave.models.trees import Leaf, Node, TreeSum, leaves_by_tree
 from riskweave.operators.decisions import BLENDED_PD, RiskPolicy, decide
@@ -68,9 +68,13 @@ class BoostedLearner:
 
     def margin_function(self) -> BatchFunction:
         """Gives log-odds."""
-        intercept, trees = self.intercept, TreeSum(self.leaves)
+        intercept, trees = self.intercept, self._tree_sum
         return lambda inputs: intercept + trees(inputs)
 
+    @cached_property
+    def _tree_sum(self) -> TreeSum:
+        return TreeSum(self.leaves)
+
 
 Learner = LinearLearner | BoostedLearner
 
@@ -144,7 +148,8 @@ class CreditModel:
 
     def node_rows(self) -> list[Node]:
         """The model's rows of ``credit_trees``."""
-        return [{**node, "fold_no": fold_no} for fold_no, fold in enumerate(self.folds) for node in fold.boosted.learner.nodes]
+        by_fold = enumerate(fold.boosted.learner.nodes for fold in self.folds)
+        return [{**node, "fold_no": fold_no} for fold_no, nodes in by_fold for node in nodes]
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The ``feature_importance`` of this model's trees."""
@@ -176,7 +181,23 @@ def with_calibrated_means(featured: DataFrame, **groups: Sequence[Calibrated]) -
 def with_margin(featured: DataFrame, learner: Learner) -> DataFrame:
     """Add one learner's uncalibrated log-odds as ``margin``."""
     margin = learner.margin_function()
-    return featured.withColumn("margin", in_batches(lambda inputs: pa.array(margin(inputs)), model_inputs(featured), "double"))
+    margins = in_batches(lambda inputs: pa.array(margin(inputs)), model_inputs(featured), "double")
+    return featured.withColumn("margin", margins)
+
+
+def with_margin_by_fold(featured: DataFrame, fold: str, learners: Mapping[int, Learner]) -> DataFrame:
+    """Keep the rows whose ``fold`` has a learner, and add that learner's log-odds as ``margin``."""
+    functions = {fold_no: learner.margin_function() for fold_no, learner in learners.items()}
+
+    def predict(inputs: np.ndarray) -> pa.Array:
+        margins = np.empty(inputs.shape[1])
+        for fold_no, margin in functions.items():
+            members = inputs[-1] == fold_no
+            margins[members] = margin(inputs[:-1, members])
+        return pa.array(margins)
+
+    margins = in_batches(predict, {**model_inputs(featured), fold: f"double({fold})"}, "double")
+    return featured.where(f"{fold} IN ({literals(learners)})").withColumn("margin", margins)
 
 
 def feature_importance(nodes: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from riskweave.defaults import SEED
 from riskweave.errors import ModelNotFound, NotEnoughData
 from riskweave.functions.formulas import derive, literal, project, require_columns, summarize
 from riskweave.models.batches import in_batches
-from riskweave.models.trees import MAX_NODES, Node, TreeSum, leaves_by_tree
-from riskweave.operators.fraud import ANOMALY_FEATURES, SCORE_INPUTS, ScoreRange, classify
+from riskweave.models.trees import MAX_NODES, Node, StepSum, leaves_by_tree
+from riskweave.operators import fraud
+from riskweave.operators.fraud import ANOMALY_FEATURES, ScoreRange
 from riskweave.operators.sampling import uniform_sample
 from riskweave.schemas import FRAUD_TREES, ddl
 
@@ -46,21 +47,36 @@ class FraudDetector:
         if not self.nodes:
             raise ModelNotFound("The fraud detector has no trees; train one first.")
 
-    def with_raw_scores(self, transactions: DataFrame) -> DataFrame:
-        """Add ``mean_path`` and ``raw_score``, which lies between -1 (most anomalous) and 0."""
-        require_columns(transactions.columns, SCORE_INPUTS, "the transactions")
-        usual_path = expected_path(max(node["sample_rows"] for node in self.nodes))
-        relative_path = f"mean_path / {literal(usual_path)}" if usual_path else "1D"
-        return derive(transactions.withColumn("mean_path", self._mean_path), raw_score=f"-power(2D, -{relative_path})")
+    def score(self, transactions: DataFrame, scale: ScoreRange) -> DataFrame:
+        """Add raw, anomaly, rule and fraud scores, the flag and the category to every row of a batch or stream."""
+        return self._judge(self._measure(transactions), scale)
 
-    def score_range(self, transactions: DataFrame) -> ScoreRange:
-        """The extreme raw scores of a batch. Redelivered rows cannot move them, so this pass needs no shuffle."""
-        scored = self.with_raw_scores(transactions)
-        return ScoreRange(*summarize(scored, lowest="coalesce(min(raw_score), 0D)", highest="coalesce(max(raw_score), 0D)").first())
+    def score_once(self, deliveries: DataFrame, scale: ScoreRange, carried: Sequence[str] = ()) -> DataFrame:
+        """``score`` for rows that may repeat: each transaction once, with its id and the ``carried`` columns.
 
-    def score(self, transactions: DataFrame, scale: ScoreRange) -> DataFrame:
-        """Add anomaly, rule and fraud scores, the flag and the category to a batch or stream."""
-        return classify(self.with_raw_scores(transactions), scale)
+        Rows are measured before repeats are removed, so two numbers are shuffled in place of all the inputs.
+        """
+        key = dict.fromkeys(["transaction_id", *carried])
+        measures = summarize(self._measure(deliveries), *key, mean_path="max(mean_path)", rule_score="max(rule_score)")
+        return self._judge(measures, scale)
+
+    def score_range(self, deliveries: DataFrame) -> ScoreRange:
+        """The extreme raw scores of a batch. Repeated rows cannot move them, so this pass shuffles no rows."""
+        paths = summarize(self._measure(deliveries), shortest="min(mean_path)", longest="max(mean_path)")
+        (extremes,) = paths.selectExpr(*(f"coalesce({self._raw_score(path)}, 0D)" for path in paths.columns)).collect()
+        return ScoreRange(*extremes)
+
+    def _measure(self, transactions: DataFrame) -> DataFrame:
+        require_columns(transactions.columns, fraud.SCORE_INPUTS, "the transactions")
+        return transactions.withColumns({"mean_path": self._mean_path, "rule_score": F.expr(fraud.RULE_SCORE)})
+
+    def _judge(self, measured: DataFrame, scale: ScoreRange) -> DataFrame:
+        return fraud.classify(derive(measured, raw_score=self._raw_score("mean_path")), scale)
+
+    def _raw_score(self, mean_path: str) -> str:
+        """Between -1, the most anomalous, and 0. Trees grown on a single row find everything ordinary."""
+        usual_path = expected_path(max(node["sample_rows"] for node in self.nodes))
+        return f"-power(2D, -{mean_path} / {literal(usual_path)})" if usual_path else literal(-0.5)
 
     @cached_property
     def _mean_path(self) -> Column:
@@ -68,7 +84,7 @@ class FraudDetector:
             return leaf["node_no"].bit_length() - 1 + expected_path(leaf["sample_rows"])
 
         trees = leaves_by_tree(self.nodes, list(ANOMALY_FEATURES), path_length)
-        total_path, count = TreeSum(trees), len(trees)
+        total_path, count = StepSum(trees), len(trees)
         return in_batches(lambda inputs: pa.array(total_path(inputs) / count), ANOMALY_FEATURES, "double")
 
 
@@ -79,13 +95,15 @@ def expected_path(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def fit_fraud_detector(transactions: DataFrame, count: int, settings: ForestSettings = ForestSettings()) -> FraudDetector:
-    """Grow a forest on ``count`` distinct transactions. Labels are not used.
+def fit_fraud_detector(deliveries: DataFrame, settings: ForestSettings = ForestSettings()) -> FraudDetector:
+    """Grow a forest on transactions, each counted once however often it was delivered. Labels are not used.
 
-    Each tree draws its own positions out of ``count``. One pass then samples as many transactions as
-    there are different positions, in random order, to stand for them. That equals sampling the whole
-    table once per tree, while no task ever holds more than the forest's sample.
+    Each tree draws its own positions out of all transactions. One pass then samples as many
+    transactions as there are different positions, in random order, to stand for them. That equals
+    sampling the whole table once per tree, while no task ever holds more than the forest's sample.
     """
+    spark = deliveries.sparkSession
+    count = fraud.count_transactions(deliveries)
     if not count:
         raise NotEnoughData("There are no transactions to grow a forest on.")
     random = np.random.default_rng(settings.seed)
@@ -94,20 +112,22 @@ def fit_fraud_detector(transactions: DataFrame, count: int, settings: ForestSett
     different, slots = np.unique(positions, return_inverse=True)
     picks = pa.table({"tree_no": np.repeat(np.arange(settings.trees), sample_rows), "draw_no": slots + 1})
 
-    featured = project(transactions, "transaction_id", **ANOMALY_FEATURES)
-    pool = uniform_sample(featured, "transaction_id", len(different), settings.seed, "forest", population=count)
-    samples = pool.join(F.broadcast(transactions.sparkSession.createDataFrame(picks)), "draw_no")
+    transactions = fraud.without_redeliveries(deliveries.selectExpr("transaction_id", *fraud.SCORE_INPUTS))
+    pool = uniform_sample(transactions, "transaction_id", len(different), settings.seed, "forest", population=count)
+    samples = project(pool.join(F.broadcast(spark.createDataFrame(picks)), "draw_no"), "tree_no", **ANOMALY_FEATURES)
     node_schema = to_arrow_schema(StructType.fromDDL(ddl(FRAUD_TREES)))
 
     def grow(sample: pa.Table) -> pa.Table:
         tree_no = sample["tree_no"][0].as_py()
-        rows = np.column_stack([sample[name] for name in ANOMALY_FEATURES])
+        # Mirrored hours have sines that differ in the last bit only, and must not be split apart for that.
+        rows = np.column_stack([sample[name] for name in ANOMALY_FEATURES]).round(12)
         nodes = _split(rows, 1, math.ceil(math.log2(len(rows))), np.random.default_rng([settings.seed, tree_no]))
         return pa.Table.from_pylist([{"tree_no": tree_no, **node} for node in nodes], node_schema)
 
-    tasks = min(settings.trees, transactions.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(settings.trees, spark.sparkContext.defaultParallelism)
     forest = samples.repartition(tasks, "tree_no").groupBy("tree_no").applyInArrow(grow, ddl(FRAUD_TREES))
-    return FraudDetector(collect_bounded(forest, MAX_NODES, "forest nodes").to_pylist())
+    nodes = collect_bounded(forest, MAX_NODES, "forest nodes")
+    return FraudDetector(nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]).to_pylist())
 
 
 def _split(rows: np.ndarray, node_no: int, levels_left: int, random: np.random.Generator) -> Iterator[Node]:

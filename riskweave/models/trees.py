@@ -1,8 +1,8 @@
-"""Decision trees stored as node tables.
+"""Decision trees stored as node tables, and two ways to apply many of them to a batch of rows.
 
 A tree starts at node 1. From inner node n, a row goes to 2n if its feature is at most the
 threshold, else to 2n + 1. Scoring and explaining both look at a tree as a set of leaves, each a box
-in feature space.
+in feature space. A batch is a features-by-rows matrix, and no row's result depends on its batch.
 """
 
 import math
@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskweave.functions.formulas import require_columns
 
@@ -21,7 +23,12 @@ MAX_NODES = 500_000
 
 # Lookup tables grow with the square of the leaves they cover, so trees are taken in groups.
 _LEAVES_PER_GROUP = 4096
-_ROWS_PER_STEP = 1024
+_ROWS_AT_ONCE = 512
+
+# A task forgets its step functions when they take more than this many entries, about 64 MB.
+_MAX_KEPT_STEPS = 4_000_000
+
+_ANY_VALUE = (-math.inf, math.inf)
 
 
 class Leaf(NamedTuple):
@@ -31,7 +38,9 @@ class Leaf(NamedTuple):
     box: dict[int, tuple[float, float]]
 
 
-def leaves_by_tree(nodes: Iterable[Node], features: Sequence[str], value_of: Callable[[Node], float]) -> list[list[Leaf]]:
+def leaves_by_tree(
+    nodes: Iterable[Node], features: Sequence[str], value_of: Callable[[Node], float]
+) -> list[list[Leaf]]:
     """Turn node rows, in any order, into each tree's reachable leaves."""
     trees = defaultdict(dict)
     for node in nodes:
@@ -45,7 +54,7 @@ def leaves_by_tree(nodes: Iterable[Node], features: Sequence[str], value_of: Cal
             yield Leaf(value_of(node), box)
             return
         feature, threshold = features.index(node["feature"]), node["threshold"]
-        above, at_most = box.get(feature, (-math.inf, math.inf))
+        above, at_most = box.get(feature, _ANY_VALUE)
         if above < threshold:
             yield from descend(tree, 2 * node_no, {**box, feature: (above, min(at_most, threshold))})
         if threshold < at_most:
@@ -54,20 +63,29 @@ def leaves_by_tree(nodes: Iterable[Node], features: Sequence[str], value_of: Cal
     return [list(descend(trees[tree_no], 1, {})) for tree_no in sorted(trees)]
 
 
+def rows_as_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each column of a features-by-rows matrix as one binary value."""
+    by_row = np.ascontiguousarray(matrix.T)
+    return pa.Array.from_buffers(pa.binary(len(matrix) * matrix.itemsize), len(by_row), [None, pa.py_buffer(by_row)])
+
+
+def bytes_as_rows(values: pa.Array, features: int, kind: type) -> np.ndarray:
+    """The inverse of ``rows_as_bytes``."""
+    width = features * np.dtype(kind).itemsize
+    packed = values.cast(pa.binary(width))
+    by_row = np.frombuffer(packed.buffers()[1], kind, len(packed) * features, packed.offset * width)
+    return np.ascontiguousarray(by_row.reshape(-1, features).T)
+
+
 class TreeSum:
-    """Sums the values of the leaves that each row reaches. A row's sum does not depend on its batch."""
+    """Sums the values of the leaves that each row reaches, at a cost that grows with the number of trees."""
 
     def __init__(self, trees: Sequence[Sequence[Leaf]]):
         size = max(_LEAVES_PER_GROUP // max(map(len, trees)), 1)
         self._groups = [_LeafMasks(trees[start : start + size]) for start in range(0, len(trees), size)]
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        totals = np.zeros(inputs.shape[1])
-        for group in self._groups:
-            for start in range(0, len(totals), _ROWS_PER_STEP):
-                rows = slice(start, start + _ROWS_PER_STEP)
-                totals[rows] += group.total(inputs[:, rows])
-        return totals
+        return sum(group.total(inputs) for group in self._groups)
 
 
 class _LeafMasks:
@@ -78,28 +96,89 @@ class _LeafMasks:
     """
 
     def __init__(self, trees: Sequence[Sequence[Leaf]]):
-        self._word = np.uint16 if max(map(len, trees)) <= 16 else np.uint64
-        bits = np.iinfo(self._word).bits
+        bits = np.iinfo(np.uint16).bits
         words = [leaves[start : start + bits] for leaves in trees for start in range(0, len(leaves), bits)]
         word_of, bit_of, leaves = zip(*((w, b, leaf) for w, word in enumerate(words) for b, leaf in enumerate(word)))
-        flags = self._word(1) << np.array(bit_of, self._word)
+        flags = 1 << np.array(bit_of, np.uint16)
 
         # A word in which no bit is left selects the extra last value, which is 0.
         self._values = np.zeros((len(words), bits + 1))
         self._values[word_of, bit_of] = [leaf.value for leaf in leaves]
         self._word_starts = np.arange(len(words)) * (bits + 1)
         self._tables = []
-        for feature in sorted({0}.union(*(leaf.box for leaf in leaves))):
-            bounds = np.array([leaf.box.get(feature, (-math.inf, math.inf)) for leaf in leaves])
-            edges = np.unique(np.append(bounds, [-math.inf, math.inf]))
-            switches = np.zeros((len(edges), len(words)), self._word)
-            for side in np.searchsorted(edges, bounds).T:
+        for feature, bounds in _bounds_by_feature(leaves).items():
+            edges = np.unique(np.append(bounds, _ANY_VALUE))
+            switches = np.zeros((len(edges), len(words)), np.uint16)
+            for side in edges.searchsorted(bounds):
                 np.bitwise_xor.at(switches, (side, word_of), flags)
             self._tables.append((feature, edges[1:-1], np.bitwise_xor.accumulate(switches)))
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
-        reached = ~np.zeros((inputs.shape[1], len(self._values)), self._word)
-        for feature, thresholds, admitted in self._tables:
-            reached &= admitted.take(thresholds.searchsorted(inputs[feature]), axis=0)
-        bit = np.bitwise_count(reached - self._word(1))
-        return self._values.take(bit + self._word_starts).sum(axis=1)
+        entries = [(admitted, edges.searchsorted(inputs[feature])) for feature, edges, admitted in self._tables]
+        totals = np.empty(inputs.shape[1])
+        for start in range(0, len(totals), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            reached = ~np.zeros((len(totals[rows]), len(self._values)), np.uint16)
+            for admitted, entry in entries:
+                reached &= admitted.take(entry[rows], axis=0)
+            totals[rows] = self._values.take(np.bitwise_count(reached - 1) + self._word_starts).sum(axis=1)
+        return totals
+
+
+class StepSum:
+    """The same sum for inputs of which only the first takes many values, at a cost that ignores the number of trees.
+
+    Rows that agree in all other features share a profile, and for one profile the sum is a step
+    function of the first feature. A task works that function out when it first meets the profile.
+    Leaf values are counted in tiny whole units, so that the order of meeting leaves no trace.
+    """
+
+    def __init__(self, trees: Sequence[Sequence[Leaf]]):
+        leaves = [leaf for tree in trees for leaf in tree]
+        self._bounds = _bounds_by_feature(leaves)
+        self._unit = 2.0 ** (math.frexp(sum(max(abs(leaf.value) for leaf in tree) for tree in trees))[1] - 60)
+        units = np.rint([leaf.value / self._unit for leaf in leaves]).astype(np.int64)
+
+        # As the first feature grows, each leaf is entered at one edge and left at another.
+        self._edges, edge_of = np.unique(self._bounds.pop(0).ravel(), return_inverse=True)
+        order = edge_of.argsort()
+        self._edge_of, self._leaf_of, self._change = edge_of[order], order % len(leaves), np.append(units, -units)[order]
+        self._profiles = None
+
+    def __call__(self, inputs: np.ndarray) -> np.ndarray:
+        profiles = rows_as_bytes(inputs[1:])
+        if self._profiles is None or len(self._steps) > _MAX_KEPT_STEPS:
+            self._profiles, self._steps, self._sums = profiles[:0], np.array([-1]), np.array([0])
+        profile_nos = pc.index_in(profiles, self._profiles)
+        if profile_nos.null_count:
+            self._learn(profiles.filter(profile_nos.is_null()).unique(), len(inputs) - 1)
+            profile_nos = pc.index_in(profiles, self._profiles)
+        places = profile_nos.to_numpy().astype(np.int64) * len(self._edges) + self._edges.searchsorted(inputs[0])
+        return self._sums[self._steps.searchsorted(places) - 1] * self._unit
+
+    def _learn(self, profiles: pa.Array, features: int) -> None:
+        """Append the step functions of new profiles. A step is numbered by its profile and its edge."""
+        steps, sums = [self._steps], [self._sums]
+        for start in range(0, len(profiles), _ROWS_AT_ONCE):
+            profile, change = self._changes_met(bytes_as_rows(profiles[start : start + _ROWS_AT_ONCE], features, float))
+            step = (len(self._profiles) + start + profile) * len(self._edges) + self._edge_of[change]
+            ends = np.flatnonzero(np.diff(step, append=-1))
+            steps.append(step[ends])
+            sums.append(self._change[change].cumsum()[ends])
+        self._profiles = pa.concat_arrays([self._profiles, profiles])
+        self._steps, self._sums = np.concatenate(steps), np.concatenate(sums)
+
+    def _changes_met(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the pairs of a profile and a change whose leaf admits that profile."""
+        admitted = np.ones((profiles.shape[1], len(self._change)), bool)
+        for feature, bounds in self._bounds.items():
+            above, at_most = bounds[:, self._leaf_of]
+            values, value_of = np.unique(profiles[feature - 1], return_inverse=True)
+            admitted &= ((above < values[:, None]) & (values[:, None] <= at_most))[value_of]
+        return np.divmod(np.flatnonzero(admitted), len(self._change))
+
+
+def _bounds_by_feature(leaves: Sequence[Leaf]) -> dict[int, np.ndarray]:
+    """For the first feature and each one that is split on, all leaves' ``above`` and then their ``at_most``."""
+    features = sorted({0}.union(*(leaf.box for leaf in leaves)))
+    return {feature: np.array(list(zip(*(leaf.box.get(feature, _ANY_VALUE) for leaf in leaves)))) for feature in features}

@@ -8,11 +8,19 @@ from riskweave.functions.formulas import derive, grade, literal, lookup
 from riskweave.functions.numeric import NOISE, clip, rounded, without_noise
 
 # The risk of each merchant category and payment channel.
-MERCHANT_RISK = {"luxury": 0.8, "travel": 0.5, "online": 0.4, "atm": 0.3, "restaurant": 0.1, "retail": 0.1, "utility": 0.0}
+MERCHANT_RISK = {
+    "luxury": 0.8,
+    "travel": 0.5,
+    "online": 0.4,
+    "atm": 0.3,
+    "restaurant": 0.1,
+    "retail": 0.1,
+    "utility": 0.0,
+}
 CHANNEL_RISK = {"web": 0.3, "atm": 0.25, "mobile": 0.2, "pos": 0.1}
 UNKNOWN_RISK = 0.2
 
-# The eight inputs of the isolation forest, in order. None is ever null.
+# The eight inputs of the isolation forest, in order. None is ever null, and only the first takes many values.
 ANOMALY_FEATURES = {
     "amount_log": "if(amount >= 0, ln(1D + amount), 0D)",
     "is_foreign": "double(coalesce(is_foreign, 0))",
@@ -49,10 +57,10 @@ RESULT_COLUMNS = {"fraud_score": "double", "fraud_flag": "int", "fraud_category"
 
 @dataclass(frozen=True)
 class ScoreRange:
-    """The raw isolation scores that become anomaly score 1 (``lowest``) and 0 (``highest``)."""
+    """The raw isolation scores that become anomaly score 1 (``lowest``) and 0 (``highest``); by default the widest."""
 
-    lowest: float
-    highest: float
+    lowest: float = -1.0
+    highest: float = 0.0
 
 
 def without_redeliveries(transactions: DataFrame) -> DataFrame:
@@ -64,6 +72,11 @@ def without_redeliveries(transactions: DataFrame) -> DataFrame:
     return transactions.distinct()
 
 
+def count_transactions(deliveries: DataFrame) -> int:
+    """Compute the number of different transactions."""
+    return without_redeliveries(deliveries.selectExpr("transaction_id")).count()
+
+
 def with_rules(transactions: DataFrame) -> DataFrame:
     """Add each rule's verdict and ``rule_score``. A rule that needs a missing value does not hold."""
     verdicts = {name: f"coalesce({condition}, false)" for name, (_, condition) in RULES.items()}
@@ -71,12 +84,12 @@ def with_rules(transactions: DataFrame) -> DataFrame:
 
 
 def classify(transactions: DataFrame, scale: ScoreRange) -> DataFrame:
-    """Scale ``raw_score``, blend it with the rules, and flag and band the result.
+    """Scale ``raw_score``, blend it with ``rule_score``, and flag and band the result.
 
     The flag goes by the unrounded blend and the category by the rounded one.
     """
     spread = literal(scale.highest - scale.lowest + NOISE)
-    parts = derive(transactions, anomaly_score=f"1 - (raw_score - {literal(scale.lowest)}) / {spread}", rule_score=RULE_SCORE)
+    parts = derive(transactions, anomaly_score=f"1 - (raw_score - {literal(scale.lowest)}) / {spread}")
     blend = clip(f"{literal(ANOMALY_WEIGHT)} * anomaly_score + {literal(RULES_WEIGHT)} * rule_score", 0.0, 1.0)
     scored = derive(parts, fraud_score=rounded(blend, 4), fraud_flag=f"int({blend} > {literal(FLAG_ABOVE)})")
     return derive(scored, fraud_category=grade("fraud_score", "<=", CATEGORY_UP_TO, CATEGORIES[-1]))

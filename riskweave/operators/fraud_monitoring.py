@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.formulas import derive, literals, lookup, project, summarize
 from riskweave.functions.numeric import rounded_ratio
 from riskweave.operators import metrics
-from riskweave.operators.fraud import CATEGORIES, RULE_SCORE
+from riskweave.operators.fraud import CATEGORIES, RULE_SCORE, without_redeliveries
 from riskweave.operators.ordering import with_place
 
 PERCENTILES = (50, 90, 95, 99)
@@ -20,39 +20,31 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_BITS = 16
 TRAILING_DAYS = 30
 
-_COUNTS = {
-    "total_transactions": "count(*)",
-    "flagged_transactions": "count_if(fraud_flag = 1)",
+_FLAGGED = "count_if(fraud_flag = 1)"
+_COUNTS = {"total_transactions": "count(*)", "flagged_transactions": _FLAGGED}
+
+# The figures of scored transactions that go into a run's summary.
+TOTALS = {
+    **_COUNTS,
     "critical_transactions": "count_if(fraud_category = 'critical')",
+    "fraud_rate": f"coalesce({rounded_ratio(_FLAGGED, 'count(*)', 4)}, 0D)",
 }
-_FRAUD_RATE = f"coalesce({rounded_ratio('flagged_transactions', 'total_transactions', 4)}, 0D)"
 
 
 def kpis(scored: DataFrame) -> DataFrame:
     """The headline figures of scored transactions, in one row."""
-    counts = summarize(scored, **_COUNTS, avg_flagged_amount="coalesce(avg(amount) FILTER (WHERE fraud_flag = 1), 0D)")
-    return counts.selectExpr(*_COUNTS, f"{_FRAUD_RATE} AS fraud_rate", "avg_flagged_amount")
+    return summarize(scored, **TOTALS, avg_flagged_amount="coalesce(avg(amount) FILTER (WHERE fraud_flag = 1), 0D)")
 
 
 def totals(scored: DataFrame) -> dict:
-    """Compute the counts and the rounded fraud rate of scored transactions."""
-    return derive(summarize(scored, **_COUNTS), fraud_rate=_FRAUD_RATE).first().asDict()
-
-
-def totals_of_accounts(accounts: DataFrame) -> dict:
-    """Compute the same ``totals`` from ``account_alerts``, without going back to the transactions."""
-    sums = summarize(accounts, **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS})
-    return derive(sums, fraud_rate=_FRAUD_RATE).first().asDict()
-
-
-def flag_rate(counts: dict) -> float:
-    """The unrounded share of flagged transactions in ``totals``; 0 without transactions."""
-    return counts["flagged_transactions"] / max(counts["total_transactions"], 1)
+    """Compute the ``TOTALS`` of scored transactions."""
+    return summarize(scored, **TOTALS).first().asDict()
 
 
 def by_merchant(scored: DataFrame) -> DataFrame:
     """Rank merchant categories, as written, by their rate of flagged transactions."""
-    return with_place(_flag_rates(scored, "merchant_category"), [F.desc("flag_rate"), F.asc_nulls_last("merchant_category")])
+    rates = _flag_rates(scored, "merchant_category")
+    return with_place(rates, [F.desc("flag_rate"), F.asc_nulls_last("merchant_category")])
 
 
 def by_hour(scored: DataFrame) -> DataFrame:
@@ -62,10 +54,9 @@ def by_hour(scored: DataFrame) -> DataFrame:
 
 def label_backtest(scored: DataFrame, by: str) -> DataFrame:
     """Precision and recall of the flag, and the ROC area of the score, against the label ``fraud``."""
-    counts = metrics.tally(
-        scored, "fraud_score", "fraud", [by], flagged="count_if(fraud_flag = 1)", caught="count_if(fraud_flag = 1 AND fraud = 1)"
-    )
-    groups = metrics.ranking_quality(metrics.coarse_curve(counts, [by]), [by], flagged="sum(flagged)", caught="sum(caught)")
+    hits = {"flagged": _FLAGGED, "caught": "count_if(fraud_flag = 1 AND fraud = 1)"}
+    points = metrics.coarse_curve(metrics.tally(scored, "fraud_score", "fraud", [by], **hits), [by])
+    groups = metrics.ranking_quality(points, [by], **{name: f"sum({name})" for name in hits})
     return project(
         groups,
         by,
@@ -94,6 +85,18 @@ def with_account_alerts(borrowers: DataFrame, accounts: DataFrame) -> DataFrame:
     return derive(borrowers.join(accounts, "client_id", "left"), **counts, worst_category="coalesce(worst_category, 'none')")
 
 
+def flagged_accounts(scored_deliveries: DataFrame) -> DataFrame:
+    """Count ``flagged_transactions`` per account that has any. Only the few flagged rows are ever shuffled."""
+    flagged = without_redeliveries(scored_deliveries.where("fraud_flag = 1").selectExpr("transaction_id", "client_id"))
+    return summarize(flagged, "client_id", flagged_transactions="count(*)")
+
+
+def with_flagged_count(borrowers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give each borrower the count from ``flagged_accounts``, or 0."""
+    joined = borrowers.join(accounts, "client_id", "left")
+    return derive(joined, flagged_transactions="coalesce(flagged_transactions, 0)")
+
+
 def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimate amount percentiles per merchant category from sketches, so that no category is ever sorted."""
     shares = literals(percentile / 100 for percentile in percentiles)
@@ -104,7 +107,8 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCE
         amounts=f"percentile_approx(amount, array({shares}), {QUANTILE_ACCURACY})",
     )
     rows = sketched.selectExpr("*", "posexplode_outer(amounts) AS (position, amount)")
-    return rows.selectExpr("merchant_category", f"array({literals(percentiles)})[position] AS pct", "total_transactions", "amount")
+    pct = f"array({literals(percentiles)})[position] AS pct"
+    return rows.selectExpr("merchant_category", pct, "total_transactions", "amount")
 
 
 def active_accounts(transactions: DataFrame) -> DataFrame:
@@ -132,5 +136,4 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
 
 
 def _flag_rates(scored: DataFrame, by: str) -> DataFrame:
-    counts = summarize(scored, by, total_transactions="count(*)", flagged_transactions="count_if(fraud_flag = 1)")
-    return derive(counts, flag_rate="flagged_transactions / total_transactions")
+    return derive(summarize(scored, by, **_COUNTS), flag_rate="flagged_transactions / total_transactions")

@@ -28,25 +28,21 @@ KPIS = {
     **LEVEL_SHARES,
 }
 
+# The rounded figures of the book that go into a run's summary.
+TOTALS = {
+    "total_clients": "count(*)",
+    "default_rate": ROUNDED_DEFAULT_RATE,
+    "risk_distribution": struct(**dict(zip(RISK_LEVELS, LEVEL_COUNTS.values()))),
+    "avg_pd": rounded_ratio(f"sum({basis_points('pd')})", "count(*) * 10000", 4),
+    "avg_credit_score": rounded_ratio("sum(credit_score)", "count(*)", 1),
+}
+
 
 def kpis(scored: DataFrame) -> DataFrame:
     """The headline figures of the book, in one row."""
     return summarize(scored, **KPIS)
 
 
-def summary(scored: DataFrame) -> dict:
-    """Compute the rounded figures of the book that go into a run's summary."""
-    figures = summarize(
-        scored,
-        total_clients="count(*)",
-        default_rate=ROUNDED_DEFAULT_RATE,
-        risk_distribution=struct(**dict(zip(RISK_LEVELS, LEVEL_COUNTS.values()))),
-        avg_pd=rounded_ratio(f"sum({basis_points('pd')})", "count(*) * 10000", 4),
-        avg_credit_score=rounded_ratio("sum(credit_score)", "count(*)", 1),
-    )
-    return figures.first().asDict(recursive=True)
-
-
 def risk_by_region(scored: DataFrame) -> DataFrame:
     """Rank regions, as written, by mean PD. Region is free text, so their number is not assumed to be small."""
     regions = summarize(

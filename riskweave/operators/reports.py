@@ -164,7 +164,8 @@ def with_borrower_prompt(briefed: DataFrame, conditions: Conditions) -> DataFram
 def prefer_narratives(reported: DataFrame, narratives: DataFrame) -> DataFrame:
     """Replace the template ``report`` by the borrower's ``narrative`` where one was written."""
     written = summarize(narratives.where(r"narrative RLIKE '\\S'"), "client_id", narrative="max(narrative)")
-    return derive(reported.join(written, "client_id", "left"), report="coalesce(narrative, report)").drop("narrative")
+    merged = derive(reported.join(written, "client_id", "left"), report="coalesce(narrative, report)")
+    return merged.selectExpr(*reported.columns)
 
 
 def with_portfolio_texts(figures: DataFrame, conditions: Conditions) -> DataFrame:

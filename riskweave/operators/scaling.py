@@ -1,6 +1,6 @@
 """Standardising features by mean and population deviation. MLlib's scaler would use the sample deviation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,24 +12,36 @@ from riskweave.functions.numeric import without_noise
 class Scale(NamedTuple):
     """A feature's mean and population deviation. A constant feature has spread 0."""
 
-    center: float
-    spread: float
+    center: float = 0.0
+    spread: float = 0.0
 
     def apply(self, value: str) -> str:
         """The formula of the standardised value, which is 0 for a constant feature."""
-        return without_noise(f"({value} - {literal(self.center)}) / {literal(self.spread)}") if self.spread else "0D"
+        if not self.spread:
+            return "0D"
+        return without_noise(f"({value} - {literal(self.center)}) / {literal(self.spread)}")
 
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    """Measure all features in one pass. Constants are told by their range, as their deviation may be noise."""
-    moments = {
-        name: f"struct(coalesce(avg({name}), 0D), if(min({name}) < max({name}), stddev_pop({name}), 0D))"
-        for name in features
-    }
-    measured = summarize(rows, **moments).first()
-    return {name: Scale(*measured[name]) for name in features}
-
-
-def standardize(rows: DataFrame, scales: dict[str, Scale]) -> DataFrame:
+    """Measure all features in one pass."""
+    return fit_scales_by(derive(rows, whole="0"), features, "whole").get(0, dict.fromkeys(features, Scale()))
+
+
+def fit_scales_by(rows: DataFrame, features: Sequence[str], fold: str) -> dict[int, dict[str, Scale]]:
+    """Measure all features within each of a few folds. Constants are told by range, as their deviation may be noise."""
+    moments = summarize(
+        rows.selectExpr(fold, f"posexplode(array({', '.join(features)})) AS (position, value)"),
+        fold,
+        "position",
+        center="if(min(value) < max(value), avg(value), min(value))",
+        spread="if(min(value) < max(value), stddev_pop(value), 0D)",
+    )
+    scales: dict[int, dict[str, Scale]] = {}
+    for fold_no, position, center, spread in sorted(moments.collect()):
+        scales.setdefault(fold_no, {})[features[position]] = Scale(center, spread)
+    return scales
+
+
+def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace each feature by its standardised value."""
     return derive(rows, **{name: scale.apply(name) for name, scale in scales.items()})

@@ -1,12 +1,13 @@
-"""Scoring card transactions for fraud with the released detector, and the figures that monitor it."""
+"""Scoring card transactions for fraud with the released detector, and the figures that monitor it.
 
-from collections.abc import Sequence
+Anomaly scores are scaled over the whole table, so every job first scans it for the extreme scores.
+Scanning twice costs less than storing a score for each transaction in between.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.cluster import materialize, run_together
 from riskweave.functions.formulas import project, summarize, with_constants
-from riskweave.models.isolation import FraudDetector
 from riskweave.operators import fraud, fraud_monitoring
 from riskweave.plans.credit import scored_book
 from riskweave.schemas import CARD_TRANSACTIONS
@@ -20,32 +21,40 @@ SCORED_TRANSACTIONS = {**CARD_TRANSACTIONS, **fraud.RESULT_COLUMNS}
 
 def distinct_transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each transaction once, with its id and just these columns, which keeps the shuffle narrow."""
-    return fraud.without_redeliveries(read_table(spark, data_dir, "card_transactions", ["transaction_id", *columns]))
+    return fraud.without_redeliveries(_deliveries(spark, data_dir, *columns))
 
 
-def scored_transactions(
-    spark: SparkSession, data_dir: str, carried: Sequence[str] = (), detector: FraudDetector | None = None
-) -> DataFrame:
+def scored_transactions(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     """Each transaction once, scored on the scale of the whole table, with the ``carried`` input columns."""
-    detector = detector or read_fraud_release(spark, data_dir)
-    transactions = read_table(spark, data_dir, "card_transactions", ["transaction_id", *fraud.SCORE_INPUTS, *carried])
-    return detector.score(fraud.without_redeliveries(transactions), detector.score_range(transactions))
+    detector = read_fraud_release(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, *carried)
+    return detector.score_once(deliveries, detector.score_range(deliveries), carried)
 
 
-def account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's transactions, flagged transactions and gravest fraud category."""
-    return fraud_monitoring.account_alerts(scored_transactions(spark, data_dir, ["client_id"]))
+def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that have flagged transactions, with the number of those."""
+    detector = read_fraud_release(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, "client_id")
+    return fraud_monitoring.flagged_accounts(detector.score(deliveries, detector.score_range(deliveries)))
 
 
-def account_alerts_and_rate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
-    """``account_alerts`` and the portfolio's fraud rate, from one scoring of the transactions."""
-    accounts = materialize(account_alerts(spark, data_dir))
-    return accounts, fraud_monitoring.flag_rate(fraud_monitoring.totals_of_accounts(accounts))
+def flagged_accounts_and_rate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """``flagged_accounts``, with the unrounded share of flagged transactions in the portfolio."""
+
+    def accounts_and_count() -> tuple[DataFrame, int]:
+        accounts = materialize(flagged_accounts(spark, data_dir))
+        return accounts, summarize(accounts, flagged="coalesce(sum(flagged_transactions), 0)").first().flagged
+
+    (accounts, flagged), total = run_together(
+        spark, accounts_and_count, lambda: fraud.count_transactions(_deliveries(spark, data_dir))
+    )
+    return accounts, flagged / max(total, 1)
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's eight anomaly features."""
-    return project(distinct_transactions(spark, data_dir, *fraud.SCORE_INPUTS), "transaction_id", **fraud.ANOMALY_FEATURES)
+    transactions = distinct_transactions(spark, data_dir, *fraud.SCORE_INPUTS)
+    return project(transactions, "transaction_id", **fraud.ANOMALY_FEATURES)
 
 
 def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,40 +71,42 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score, flag and band every transaction, store it with all its columns, and return the verdicts."""
     table = Table(output_folder(spark, output_dir) / "scored_transactions", SCORED_TRANSACTIONS)
-    table.replace(scored_transactions(spark, data_dir, CARD_TRANSACTIONS))
+    table.replace(scored_transactions(spark, data_dir, *CARD_TRANSACTIONS))
     return table.read().selectExpr("transaction_id", "client_id", "amount", *fraud.RESULT_COLUMNS)
 
 
 def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fraud figures."""
-    return fraud_monitoring.kpis(scored_transactions(spark, data_dir))
+    return fraud_monitoring.kpis(scored_transactions(spark, data_dir, "amount"))
 
 
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant categories ranked by their rate of flagged transactions."""
-    return fraud_monitoring.by_merchant(scored_transactions(spark, data_dir))
+    return fraud_monitoring.by_merchant(scored_transactions(spark, data_dir, "merchant_category"))
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of flagged transactions for each hour of the day."""
-    return fraud_monitoring.by_hour(scored_transactions(spark, data_dir))
+    return fraud_monitoring.by_hour(scored_transactions(spark, data_dir, "hour_of_day"))
 
 
 def fraud_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's flags and scores against confirmed fraud, for each channel."""
-    return fraud_monitoring.label_backtest(scored_transactions(spark, data_dir, ["fraud"]), "channel")
+    return fraud_monitoring.label_backtest(scored_transactions(spark, data_dir, "channel", "fraud"), "channel")
 
 
 def borrower_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borrower's flagged transactions, beside the fraud rate of the whole portfolio."""
-    accounts, rate = account_alerts_and_rate(spark, data_dir)
+    """Each borrower's transactions and flagged transactions, beside the fraud rate of the whole portfolio."""
+    counts = ("client_id", "total_transactions", "flagged_transactions")
+    accounts = materialize(_account_alerts(spark, data_dir))
+    portfolio = summarize(accounts, rate="coalesce(sum(flagged_transactions) / sum(total_transactions), 0D)").first()
     alerted = fraud_monitoring.with_account_alerts(read_table(spark, data_dir, "borrowers", ["client_id"]), accounts)
-    return with_constants(alerted.selectExpr("client_id", "total_transactions", "flagged_transactions"), portfolio_fraud_rate=rate)
+    return with_constants(alerted.selectExpr(*counts), portfolio_fraud_rate=portfolio.rate)
 
 
 def decisions_with_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much approved, reviewed and rejected lending goes to borrowers of each gravest fraud category."""
-    book, accounts = run_together(spark, lambda: scored_book(spark, data_dir), lambda: account_alerts(spark, data_dir))
+    book, accounts = run_together(spark, lambda: scored_book(spark, data_dir), lambda: _account_alerts(spark, data_dir))
     return summarize(
         fraud_monitoring.with_account_alerts(book, accounts),
         "decision",
@@ -113,4 +124,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different accounts pay, and trip a rule, each day and over the trailing 30 days."""
-    return fraud_monitoring.active_accounts(read_table(spark, data_dir, "card_transactions"))
+    deliveries = _deliveries(spark, data_dir, "client_id", "occurred_at", *fraud.RULE_INPUTS)
+    return fraud_monitoring.active_accounts(deliveries)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "card_transactions", ["transaction_id", *columns])
+
+
+def _account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud_monitoring.account_alerts(scored_transactions(spark, data_dir, "client_id"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.cluster import run_together
 from riskweave.errors import ModelNotFound, ModelRefused
 from riskweave.functions.formulas import constant_rows, summarize
-from riskweave.operators.fraud import SCORE_INPUTS
+from riskweave.operators.fraud import SCORE_INPUTS, ScoreRange
 from riskweave.operators.portfolio import MEAN_PD
 from riskweave.plans.credit import featured_book
-from riskweave.plans.fraud import distinct_transactions
 from riskweave.sources.fixed_inputs import read_credit_release, read_fraud_release
+from riskweave.sources.inputs import read_table
 from riskweave.sources.model_store import DIGEST_FILE, DOCUMENTS, MODEL_FILE, ModelStore
 from riskweave.sources.paths import output_folder
 from riskweave.sources.tables import Versions
@@ -32,10 +32,13 @@ def model_store_integrity(spark: SparkSession, data_dir: str, output_dir: str |
         return summarize(store.load_credit().score(featured_book(spark, data_dir)), mean=MEAN_PD).first().mean
 
     def mean_raw_score(store: ModelStore) -> float:
-        scored = store.load_fraud().with_raw_scores(distinct_transactions(spark, data_dir, *SCORE_INPUTS))
-        return summarize(scored, mean="avg(raw_score)").first().mean
+        deliveries = read_table(spark, data_dir, "card_transactions", ["transaction_id", *SCORE_INPUTS])
+        return summarize(store.load_fraud().score_once(deliveries, ScoreRange()), mean="avg(raw_score)").first().mean
 
-    checks = {"credit": mean_pd, "explainer": lambda store: store.load_explainer().base_value, "fraud": mean_raw_score}
+    def base_value(store: ModelStore) -> float:
+        return store.load_explainer().base_value
+
+    checks = {"credit": mean_pd, "explainer": base_value, "fraud": mean_raw_score}
     (model, explainer), detector = run_together(
         spark, lambda: read_credit_release(spark, data_dir), lambda: read_fraud_release(spark, data_dir)
     )

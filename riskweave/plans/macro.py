@@ -84,27 +84,31 @@ def indexed_transaction_amounts(spark: SparkSession, data_dir: str, as_of: date
 
 
 def read_conditions(
-    spark: SparkSession,
-    data_dir: str,
-    scenarios: Sequence[str] | None = None,
-    as_of: date = AS_OF,
-    economy: str = HOME_ECONOMY,
+    spark: SparkSession, data_dir: str, scenarios: Sequence[str] | None = None, as_of: date = AS_OF
 ) -> list[Conditions]:
-    """The conditions of the named scenarios, or of all, in one economy.
+    """The conditions in the home economy under the named scenarios, or under all."""
+    return conditions_under(spark, data_dir, read_scenarios(spark, data_dir, scenarios), as_of)
+
+
+def conditions_under(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario], as_of: date = AS_OF, economy: str = HOME_ECONOMY
+) -> list[Conditions]:
+    """The conditions in one economy under each scenario.
 
     The filters on the economy and on the watched symbols reach the scans, so the feeds of all other
     economies and symbols are skipped.
     """
 
-    def forecasts() -> list[tuple[Scenario, dict]]:
-        chosen = read_scenarios(spark, data_dir, scenarios)
-        context = forecast.macro_context(_scenario_forecasts(spark, data_dir, chosen, as_of, forecast.HORIZON))
-        rows = collect_bounded(context.where(f"economy = {literal(economy)}"), len(chosen), "macro context").to_pylist()
-        by_scenario = {row["scenario"]: row for row in rows}
-        return [(scenario, by_scenario.get(scenario.scenario, {})) for scenario in chosen]
+    def outlooks() -> dict[str, dict]:
+        context = forecast.macro_context(_scenario_forecasts(spark, data_dir, scenarios, as_of, forecast.HORIZON))
+        rows = collect_bounded(context.where(f"economy = {literal(economy)}"), len(scenarios), "macro context")
+        return {row["scenario"]: row for row in rows.to_pylist()}
+
+    def markets() -> dict:
+        return market.market_risk(market_monitor(spark, data_dir, as_of)).first().asDict()
 
-    outlooks, markets = run_together(spark, forecasts, lambda: market.market_risk(market_monitor(spark, data_dir, as_of)).first())
-    return [Conditions(scenario, outlook, markets.asDict()) for scenario, outlook in outlooks]
+    by_scenario, market_state = run_together(spark, outlooks, markets)
+    return [Conditions(scenario, by_scenario.get(scenario.scenario, {}), market_state) for scenario in scenarios]
 
 
 def _provider_observations(spark: SparkSession, data_dir: str, as_of: date, all_economies: bool) -> DataFrame:

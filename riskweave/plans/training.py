@@ -1,7 +1,6 @@
 """Training: the splits, the single learners, and the two complete jobs that save a new model."""
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +9,15 @@ from riskweave.defaults import SEED
 from riskweave.errors import NotEnoughData
 from riskweave.functions.formulas import constant_rows, project
 from riskweave.functions.numeric import rounded
-from riskweave.models import boosting, credit, logistic, training
-from riskweave.models.isolation import ForestSettings, FraudDetector, fit_fraud_detector
+from riskweave.models import boosting, credit, logistic, training, validation
+from riskweave.models.isolation import ForestSettings, fit_fraud_detector
 from riskweave.models.training import TrainingSettings
+from riskweave.models.training_sets import TrainingSets
 from riskweave.operators import features, fraud, fraud_monitoring, metrics, sampling
 from riskweave.operators.decisions import RESULT_COLUMNS
 from riskweave.operators.fingerprint import fingerprint
 from riskweave.plans.credit import feature_matrix, featured_book
-from riskweave.plans.fraud import distinct_transactions, scored_transactions
-from riskweave.schemas import CREDIT_FEATURES, CREDIT_TREES
+from riskweave.schemas import CREDIT_FEATURES
 from riskweave.sources.formats import CSV
 from riskweave.sources.inputs import read_table
 from riskweave.sources.model_store import ModelStore
@@ -41,7 +40,8 @@ def calibration_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled borrower's place in order of origination, and the folds that test and train on them."""
     borrowers = read_table(spark, data_dir, "borrowers", ["client_id", "is_default", "origination_date"])
-    return sampling.with_walk_forward_folds(borrowers).selectExpr("client_id", "row_no", "test_fold", "first_train_fold")
+    folded = sampling.with_walk_forward_folds(borrowers)
+    return folded.selectExpr("client_id", "row_no", "test_fold", "first_train_fold")
 
 
 def background_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -57,20 +57,21 @@ def training_data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """The scaling and coefficients of the logistic model on all labelled borrowers; no rows without both labels."""
     columns = {"term": "string", "center": "double", "spread": "double", "coefficient": "double"}
-    matrix = metrics.labelled(features.feature_matrix(featured_book(spark, data_dir), "is_default"))
     try:
-        learner = logistic.fit_logistic(training.for_fitting(matrix), settings.logistic)
+        sets = TrainingSets.of(features.feature_matrix(featured_book(spark, data_dir), "is_default"))
     except NotEnoughData:
         return constant_rows(spark, [], columns)
+    (learner,) = logistic.fit_logistic(sets, settings.logistic)
     terms = [{**term, "term": term["feature"], "coefficient": term["weight"]} for term in learner.terms]
     return constant_rows(spark, [*terms, {"term": "intercept", "coefficient": learner.intercept}], columns)
 
 
-def calibrated_logistic_scores(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def calibrated_logistic_scores(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """The logistic model's probabilities after calibration, which undoes the bias of balancing the classes."""
     matrix = training.split_book(metrics.labelled(featured_book(spark, data_dir)), settings)
-    fit = partial(logistic.fit_logistic, settings=settings.logistic)
-    learners = training.fit_calibrated(training.training_folds(matrix, settings), fit, settings.folds)
+    learners = training.CrossFitting(matrix, settings).logistic()
     return project(credit.with_calibrated_means(matrix, pd_lr=learners), *_SPLIT, pd_lr=rounded("pd_lr", 4))
 
 
@@ -79,20 +80,20 @@ def fit_boosted_trees(
 ) -> DataFrame:
     """Fit and save boosted trees on the training rows, and return their uncalibrated predictions for both subsets."""
     matrix = training.split_book(metrics.labelled(featured_book(spark, data_dir)), settings)
-    store = model_store(output_folder(spark, output_dir))
-    store.save_boosted_trees(boosting.fit_boosted_trees(training.for_fitting(matrix.where("subset = 'train'")), settings.boosting))
-    return project(credit.with_margin(matrix, store.load_boosted_trees()), *_SPLIT, "margin", probability="1 / (1 + exp(-margin))")
+    (trees,) = boosting.fit_boosted_trees(TrainingSets.of(matrix, ["subset = 'train'"]), settings.boosting)
+    model_store(output_folder(spark, output_dir)).save_boosted_trees(trees)
+    return project(credit.with_margin(matrix, trees), *_SPLIT, "margin", probability="1 / (1 + exp(-margin))")
 
 
 def walk_forward_auc(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """The ROC area that a model trained on older loans reaches on the next ones, fold by fold."""
-    return training.walk_forward_auc(featured_book(spark, data_dir), settings.walk_forward)
+    return validation.walk_forward_auc(featured_book(spark, data_dir), settings.walk_forward)
 
 
 def train_credit_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Train and save the default model with its audit record and importances, and score the book with the saved copy."""
+    """Train and save the default model with its audit record and importances, then score the book with that copy."""
     folder = output_folder(spark, output_dir)
     trained = training.train_credit_model(featured_book(spark, data_dir), settings)
     store = model_store(folder)
@@ -106,11 +107,14 @@ def train_fraud_detector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train and save an isolation forest on all transactions, without labels, and score them with it."""
-    store = model_store(output_folder(spark, output_dir))
-    detector = grow_fraud_detector(spark, data_dir, settings)
-    scored = scored_transactions(spark, data_dir, detector=detector)
-    verdicts = materialize(scored.selectExpr("transaction_id", "raw_score", "anomaly_score", "rule_score", *fraud.RESULT_COLUMNS))
-    store.save_fraud(detector, fraud_record(fraud_monitoring.totals(verdicts), settings))
+    deliveries = read_table(spark, data_dir, "card_transactions", ["transaction_id", *fraud.SCORE_INPUTS])
+    detector = fit_fraud_detector(deliveries, settings)
+    scored = detector.score_once(deliveries, detector.score_range(deliveries))
+    verdicts = materialize(
+        scored.selectExpr("transaction_id", "raw_score", "anomaly_score", "rule_score", *fraud.RESULT_COLUMNS)
+    )
+    record = fraud_record(fraud_monitoring.totals(verdicts), settings)
+    model_store(output_folder(spark, output_dir)).save_fraud(detector, record)
     return verdicts
 
 
@@ -119,12 +123,6 @@ def model_store(folder: SharedPath) -> ModelStore:
     return ModelStore(folder / "models")
 
 
-def grow_fraud_detector(spark: SparkSession, data_dir: str, settings: ForestSettings) -> FraudDetector:
-    """Grow a forest on the distinct transactions."""
-    count = distinct_transactions(spark, data_dir).count()
-    return fit_fraud_detector(distinct_transactions(spark, data_dir, *fraud.SCORE_INPUTS), count, settings)
-
-
 def fraud_record(totals: dict, settings: ForestSettings) -> dict:
     """What is recorded with a new forest, given the totals of the transactions that it was trained on."""
     return {"trained_on": totals["total_transactions"], "detected_fraud_rate": totals["fraud_rate"], **asdict(settings)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.models.calibration import fit_isotonic
-from riskweave.models.training import learner_quality
+from riskweave.models.validation import model_curves, model_quality
 from riskweave.operators import features, metrics, portfolio
 from riskweave.plans.credit import book_and_release, featured_book, scored_book
 from riskweave.schemas import CREDIT_FEATURES
@@ -11,7 +11,7 @@ from riskweave.schemas import CREDIT_FEATURES
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and average precision of both learners and of their blend."""
-    return learner_quality(_probabilities(spark, data_dir))
+    return model_quality(model_curves(_probabilities(spark, data_dir)))
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
