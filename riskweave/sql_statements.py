@@ -1,37 +1,37 @@
 """The jobs' results stated a second time, in plain DuckDB SQL, for tests and audits to compare with.
 
 Each file in ``plans/sql`` and ``streaming/sql`` is one SELECT over the input tables, named for what
-it computes. A first line ``-- uses: a, b`` makes the results of other files available under their names.
+it computes. A first line ``-- uses: a, b`` makes the results of other files available under their
+names, and ``a AS b`` there lets file ``a`` stand in for ``b`` throughout. No job runs this SQL.
 """
 
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 _USES = "-- uses:"
 
 
-def has_statement(name: str) -> bool:
-    """Whether there is SQL of that name."""
-    return _file(name) is not None
-
-
 def statement(name: str) -> str:
     """The SQL of that name as one self-contained query."""
     parts: dict[str, str] = {}
 
-    def gather(part: str) -> None:
-        text = _file(part).read_text(encoding="utf-8")
-        first_line = text.partition("\n")[0]
-        if first_line.startswith(_USES):
-            for used in first_line.removeprefix(_USES).split(","):
-                gather(used.strip())
-        parts.setdefault(part, text)
+    def gather(source: str, alias: str = "") -> None:
+        if (alias or source) in parts:
+            return
+        text = _read(source)
+        if text.startswith(_USES):
+            for used in text.partition("\n")[0].removeprefix(_USES).split(","):
+                gather(*used.strip().split(" AS "))
+        parts[alias or source] = text
 
     gather(name)
-    return "WITH " + ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
 
 
-def _file(name: str) -> Traversable | None:
-    candidates = (files(__package__).joinpath(f"{folder}/{name}.sql") for folder in _FOLDERS)
-    return next((file for file in candidates if file.is_file()), None)
+def _read(name: str) -> str:
+    for folder in _FOLDERS:
+        file = files(__package__).joinpath(f"{folder}/{name}.sql")
+        if file.is_file():
+            return file.read_text(encoding="utf-8")
+    raise FileNotFoundError(f"There is no SQL statement called {name}.")
