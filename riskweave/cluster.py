@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.errors import TooManyRows
+from riskweave.errors import NoSharedFolder, TooManyRows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        raise NoSharedFolder(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskweave-"))
     return context.getCheckpointDir()
 

@@ -1,25 +1,33 @@
 """The failures that callers of the library are expected to tell apart."""
 
 
-class MissingColumns(ValueError):
+class JobError(Exception):
+    """A job cannot go on, for a reason that its message explains to the operator."""
+
+
+class MissingColumns(JobError, ValueError):
     """An input lacks columns that the job needs."""
 
 
-class TooManyRows(ValueError):
+class TooManyRows(JobError, ValueError):
     """A table that must be small, such as a model or the list of scenarios, is not."""
 
 
-class UnknownScenario(ValueError):
+class UnknownScenario(JobError, ValueError):
     """A run was asked for a scenario that the scenarios table does not define."""
 
 
-class NotEnoughData(ValueError):
+class NotEnoughData(JobError, ValueError):
     """The training rows cannot support the model, for instance because one label is absent."""
 
 
-class ModelNotFound(LookupError):
+class ModelNotFound(JobError, LookupError):
     """No finished model is stored, so one has to be trained."""
 
 
-class ModelRefused(RuntimeError):
+class ModelRefused(JobError, RuntimeError):
     """A stored model is damaged, altered or lacks its digests, and must not be used."""
+
+
+class NoSharedFolder(JobError, RuntimeError):
+    """A cluster names no folder that all executors can reach, so nothing can be checkpointed."""

@@ -5,42 +5,33 @@ lines, and takes ``+5``, ``1e3`` or ``NaN`` for numbers. These formulas accept o
 """
 
 from riskweave.functions.formulas import literal
-from riskweave.functions.numeric import finite
 
 # A field is quoted, with inner quotes doubled, or holds neither quote nor comma. The possessive
 # quantifiers keep matching linear in the length of the line.
 _FIELD = r'(?:"[^"]*+")++|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-# How a value of each type has to be written.
+# How a value of each type has to be written. A double overflows beyond 308 digits.
 _SPELLING = {
     "int": r"\A-?[0-9]++\z",
     "bigint": r"\A-?[0-9]++\z",
-    "double": r"\A-?[0-9]++(\.[0-9]++)?\z",
+    "double": r"\A-?0*[0-9]{1,308}+(?:\.[0-9]++)?\z",
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 
 def split_fields(line: str) -> str:
-    """Split a line into its fields, still quoted. Null if its quotes are not balanced."""
+    """Split a line into the texts of its fields, unquoted but not trimmed. Null if its quotes are not balanced."""
+    quoted_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')})"
+    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_LINE)} THEN regexp_extract_all(concat({line}, ','), {literal(f"({_FIELD}),")})
-    END"""
-
-
-def unquote(field: str) -> str:
-    """The text of a field, untrimmed. An empty field, quoted or not, is null."""
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
+        WHEN {line} RLIKE {literal(_LINE)} THEN transform({quoted_fields}, field -> {unquoted})
     END"""
 
 
 def typed(text: str, kind: str) -> str:
-    """Read text as a value of the SQL type ``kind``. Null if it is misspelled or out of range."""
+    """Read a field as a value of the SQL type ``kind``. Null if it is empty, misspelled or out of range."""
     if kind == "string":
-        return text
-    value = f"try_cast({text} AS {kind})"
-    return f"if({text} RLIKE {literal(_SPELLING[kind])}, {finite(value) if kind == 'double' else value}, NULL)"
+        return f"if({text} != '', {text}, NULL)"
+    return f"if({text} RLIKE {literal(_SPELLING[kind])}, try_cast({text} AS {kind}), NULL)"

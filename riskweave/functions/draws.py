@@ -5,6 +5,8 @@ lost task runs again. A keyed draw is the same on every run and cluster. Draws f
 purposes are independent of each other.
 """
 
+import zlib
+
 from riskweave.functions.formulas import literal
 
 _MANTISSA_BITS = 53
@@ -12,7 +14,7 @@ _MANTISSA_BITS = 53
 
 def lot(key: str, seed: int, purpose: str) -> str:
     """A 64-bit lot number. For integer keys the hash is one-to-one, so different keys never tie."""
-    return f"xxhash64({literal(f'{seed}:{purpose}')}, bigint({key}))"
+    return f"xxhash64({zlib.crc32(f'{seed}:{purpose}'.encode())}L, bigint({key}))"
 
 
 def uniform(key: str, seed: int, purpose: str) -> str:

@@ -66,6 +66,15 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return project(rows, *replaced, **formulas)
 
 
+def derive_once(rows: DataFrame, /, **formulas: str) -> DataFrame:
+    """Add costly columns that will be filtered on.
+
+    The optimizer pushes a filter down by copying the formulas into it, with all that they build on.
+    It cannot do so through a generator, so these columns come from a generator of one row.
+    """
+    return rows.selectExpr("*", f"inline(array({struct(**formulas)}))")
+
+
 def project(rows: DataFrame, /, *kept: str, **formulas: str) -> DataFrame:
     """Select the ``kept`` expressions followed by named formulas."""
     return rows.selectExpr(*kept, *(f"{formula} AS {name}" for name, formula in formulas.items()))

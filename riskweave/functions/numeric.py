@@ -5,6 +5,9 @@ from riskweave.functions.formulas import literal
 # Differences smaller than this are floating-point noise.
 NOISE = 1e-9
 
+# Computed values are ranked at this many decimals, so that such noise cannot break a tie.
+EXACT_DECIMALS = 9
+
 
 def is_finite(value: str) -> str:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one comparison rules out both."""

@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 import riskweave
-from riskweave.functions.formulas import struct
 
 # Task code travels with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(riskweave)
@@ -23,7 +22,7 @@ cloudpickle.register_pickle_by_value(riskweave)
 def in_batches(model: Callable[[np.ndarray], pa.Array], inputs: Mapping[str, str], result_type: str) -> Column:
     """The column that ``model`` computes from non-null ``inputs``, given to it as a features-by-rows matrix."""
 
-    def apply_model(batch: pa.Array) -> pa.Array:
-        return model(np.stack([feature.to_numpy() for feature in batch.flatten()]))
+    def apply_model(*features: pa.Array) -> pa.Array:
+        return model(np.stack([feature.to_numpy() for feature in features]))
 
-    return F.arrow_udf(apply_model, result_type)(F.expr(struct(**inputs)))
+    return F.arrow_udf(apply_model, result_type)(*map(F.expr, inputs.values()))

@@ -16,12 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import with_constants
-from riskweave.functions.numeric import NOISE
+from riskweave.functions.formulas import derive, with_constants
+from riskweave.functions.numeric import EXACT_DECIMALS, NOISE
 from riskweave.models.batches import in_batches
 from riskweave.models.credit import BoostedLearner
 from riskweave.operators.features import model_inputs
-from riskweave.schemas import CREDIT_FEATURES
+from riskweave.schemas import CREDIT_FEATURES, ddl
+
+# How many features are singled out on either side of an explanation.
+MAIN_FACTORS = 5
+
+_EXPLANATION = {"contributions": "array<double>", "raising": "array<int>", "lowering": "array<int>"}
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,11 @@ class Explainer:
         return float(self.trees.margin_function()(self._background_inputs).mean())
 
     def with_contributions(self, featured: DataFrame) -> DataFrame:
-        """Add ``base_value`` and the array ``contributions``, in the order of the credit features."""
+        """Add ``base_value`` and the array ``contributions``, in the order of the credit features.
+
+        ``raising`` and ``lowering`` list the positions of the largest and of the smallest ones, the
+        strongest first. Ties go to the earlier feature.
+        """
         games = []
         for leaf in (leaf for tree in self.trees.leaves for leaf in tree if leaf.box):
             players = len(leaf.box)
@@ -54,18 +63,25 @@ class Explainer:
                 met = _conditions_met(box, inputs)
                 for feature, payout in zip(box, payouts):
                     contributions[feature] += payout.take(met)
-            contributions[np.abs(contributions) <= NOISE] = 0.0
-            offsets = np.arange(0, contributions.size + 1, len(inputs), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, contributions.T.ravel())
+            by_row = np.where(np.abs(contributions) > NOISE, contributions, 0.0).T
+            levels = by_row.round(EXACT_DECIMALS)
+            raising, lowering = (side.argsort(axis=1, kind="stable")[:, :MAIN_FACTORS] for side in (-levels, levels))
+            parts = (by_row, raising.astype(np.int32), lowering.astype(np.int32))
+            return pa.StructArray.from_arrays([_as_lists(part) for part in parts], list(_EXPLANATION))
 
-        explained = featured.withColumn("contributions", in_batches(explain, model_inputs(featured), "array<double>"))
-        return with_constants(explained, base_value=self.base_value)
+        explained = featured.withColumn("parts", in_batches(explain, model_inputs(featured), ddl(_EXPLANATION)))
+        unpacked = derive(explained, **{name: f"parts.{name}" for name in _EXPLANATION}).drop("parts")
+        return with_constants(unpacked, base_value=self.base_value)
 
     @cached_property
     def _background_inputs(self) -> np.ndarray:
         return np.array([[row[name] for row in self.background] for name in CREDIT_FEATURES], dtype=float)
 
 
+def _as_lists(by_row: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, by_row.shape[1], dtype=np.int32), by_row.ravel())
+
+
 def _conditions_met(box: Mapping[int, tuple[float, float]], inputs: np.ndarray) -> np.ndarray:
     """For each row, the bit pattern of the leaf's conditions that it meets."""
     pattern = np.zeros(inputs.shape[1], np.uint16)

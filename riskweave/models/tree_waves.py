@@ -1,0 +1,156 @@
+"""A few boosted trees that grow side by side: what tasks sum for them, and what is decided from those sums."""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+
+import numpy as np
+
+from riskweave.defaults import SEED
+from riskweave.functions.numeric import NOISE
+from riskweave.models.trees import Node
+
+# Bins and nodes are numbered in single bytes. No bin lies beyond the highest, so a split there sends all rows left.
+_HIGHEST_BIN = 255
+_MAX_DEPTH = 7
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How trees are grown. Each sees the random share ``subsample`` of the rows; ``wave`` of them grow side by side."""
+
+    trees: int = 300
+    depth: int = 4
+    learning_rate: float = 0.05
+    subsample: float = 0.8
+    min_leaf_rows: int = 20
+    bins: int = 32
+    wave: int = 5
+    seed: int = SEED
+
+    def __post_init__(self):
+        if not (2 <= self.bins <= _HIGHEST_BIN and 1 <= self.depth <= _MAX_DEPTH):
+            raise ValueError(f"Trees need 2 to {_HIGHEST_BIN} bins and a depth of 1 to {_MAX_DEPTH}.")
+
+
+class Wave:
+    """Trees that gain one ``level`` per pass. Arrays are indexed by tree and then by node.
+
+    A row's place in a tree is its node counted from the left of the present level. Below a node that
+    is not split all rows keep to the left, so every row has a place on every level.
+    """
+
+    def __init__(self, tree_nos: range, settings: BoostingSettings):
+        self.tree_nos = tree_nos
+        self.settings = settings
+        self.level = 0
+        inner_nodes = (len(tree_nos), 2**settings.depth)
+        self.feature = np.zeros(inner_nodes, np.uint8)
+        self.last_left_bin = np.full(inner_nodes, _HIGHEST_BIN, np.uint8)
+        self.gain = np.zeros(inner_nodes)
+        self.values = np.zeros((len(tree_nos), 1))
+        self.scramblers = self._random().integers(2**64, size=(len(tree_nos), 1), dtype=np.uint64) | 1
+
+    @property
+    def is_fully_grown(self) -> bool:
+        """Whether all splits are chosen, so that only the leaf values are left to ``settle``."""
+        return self.level == self.settings.depth
+
+    def places(self, bins: np.ndarray) -> np.ndarray:
+        """The place of each row in each tree, from a features-by-rows matrix of bins."""
+        places = np.zeros((len(self.tree_nos), bins.shape[1]), np.uint8)
+        for width in (2**level for level in range(self.level)):
+            goes_right = bins[self.feature[:, width : 2 * width]] > self.last_left_bin[:, width : 2 * width, None]
+            goes_right &= places[:, None] == np.arange(width, dtype=np.uint8)[:, None]
+            places += places + goes_right.any(axis=1)
+        return places
+
+    def margins(self, places: np.ndarray) -> np.ndarray:
+        """What the trees, as far as they are grown, add to each row's log-odds."""
+        return sum(values.take(reached) for values, reached in zip(self.values, places))
+
+    def subsampled(self, places: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """Move the rows that a tree does not draw to a spare last place. Each tree scrambles the lots anew."""
+        is_drawn = lots * self.scramblers <= int(self.settings.subsample * 2**64) - 1
+        return np.maximum(places, ~is_drawn * np.uint8(2**self.level)).astype(np.intp)
+
+    def histograms(self, drawn: np.ndarray, cells: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Rows and summed residuals by tree, place, feature and bin. ``cells`` numbers each row's bins."""
+        per_place = cells.shape[1] * self.settings.bins
+        size = 2**self.level * per_place
+        weights, slots = np.repeat(residuals, cells.shape[1]), np.empty_like(cells)
+        histograms = np.empty((len(drawn), 2, size))
+        for histogram, places in zip(histograms, drawn):
+            np.add(cells, places[:, None] * per_place, out=slots)
+            histogram[:] = [np.bincount(slots.ravel(), terms, size)[:size] for terms in (None, weights)]
+        return histograms
+
+    def split(self, histograms: np.ndarray, usual_curvature: float) -> None:
+        """Split each node of the present level where the squared error of the residuals falls most.
+
+        The new nodes get estimated values, by which later waves can allow for this one until it is settled.
+        """
+        trees, width, settings = len(self.tree_nos), 2**self.level, self.settings
+        left = histograms.reshape(trees, 2, width, -1, settings.bins).swapaxes(0, 1).cumsum(axis=-1)
+        # By side, tree, place and candidate split.
+        rows, residuals = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, trees, width, -1)
+        means = residuals / rows.clip(min=1)
+        gains = rows[0] * rows[1] / rows.sum(axis=0).clip(min=1) * (means[0] - means[1]) ** 2
+        gains *= rows.min(axis=0) >= settings.min_leaf_rows
+
+        # Features that order the rows alike tie exactly. Each should get its turn, so ties go by lot.
+        best = (gains * (1 + NOISE * self._random().random(gains.shape))).argmax(axis=-1)
+        tree, place = np.indices(best.shape)
+        node = width + place
+        splits = (gains[tree, place, best] > NOISE) & ((node == 1) | (self.gain[tree, node // 2] > 0))
+        self.feature[tree, node] = best // settings.bins
+        self.last_left_bin[tree, node] = np.where(splits, best % settings.bins, _HIGHEST_BIN)
+        self.gain[tree, node] = np.where(splits, gains[tree, place, best], 0.0)
+        estimates = settings.learning_rate * means[:, tree, place, best] / usual_curvature
+        self.values = np.where(splits, estimates, self.values).transpose(1, 2, 0).reshape(trees, -1)
+        self.level += 1
+
+    def leaf_sums(self, drawn: np.ndarray, places: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """Sums of the loss's ``derivatives`` by tree and leaf, broken down by the leaves of each tree up to it."""
+        trees, leaves = self.values.shape
+        sums = np.zeros((trees, len(derivatives), leaves, trees, leaves))
+        for other, tree in combinations_with_replacement(range(trees), 2):
+            pairs = drawn[tree] * leaves + places[other]
+            by_pair = [np.bincount(pairs, terms, leaves**2)[: leaves**2] for terms in derivatives]
+            sums[tree, :, :, other] = np.reshape(by_pair, (-1, leaves, leaves))
+        return sums
+
+    def settle(self, leaf_sums: np.ndarray) -> None:
+        """Give each tree in turn its shrunken Newton step.
+
+        The sums were taken before any tree of the wave was applied. A Taylor expansion moves them by
+        what the earlier trees, settled by now, add to the margins of the leaf's rows.
+        """
+        trees, leaves = self.values.shape
+        self.values = np.zeros((trees, leaves))
+        for tree, (residuals, curvatures, bends) in enumerate(leaf_sums.reshape(trees, -1, leaves, trees * leaves)):
+            explained, bent = curvatures @ self.values.ravel(), bends @ self.values.ravel()
+            curvature = np.where(curvatures.any(axis=1), curvatures.sum(axis=1), np.inf)
+            residual = residuals.sum(axis=1) - explained * (1 + bent / curvature / 2)
+            self.values[tree] = self.settings.learning_rate * residual / (curvature * np.exp(bent / curvature))
+
+    def node_rows(self, split_points: Mapping[str, np.ndarray]) -> Iterator[Node]:
+        """The settled trees as rows of a node table."""
+        names = list(split_points)
+        for tree, tree_no in enumerate(self.tree_nos):
+            pending = [1]
+            for node_no in pending:
+                levels_below = self.level + 1 - node_no.bit_length()
+                gain = self.gain.item(tree, node_no) if levels_below else 0.0
+                node = {"tree_no": tree_no, "node_no": node_no, "is_leaf": not gain, "gain": gain}
+                if gain:
+                    pending += [2 * node_no, 2 * node_no + 1]
+                    name = names[self.feature[tree, node_no]]
+                    threshold = split_points[name].item(self.last_left_bin[tree, node_no])
+                    yield {**node, "feature": name, "threshold": threshold, "leaf_value": 0.0}
+                else:
+                    place = (node_no << levels_below) - 2**self.level
+                    yield {**node, "feature": "", "threshold": 0.0, "leaf_value": self.values.item(tree, place)}
+
+    def _random(self) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.tree_nos[0], self.level])

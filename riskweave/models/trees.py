@@ -63,20 +63,6 @@ def leaves_by_tree(
     return [list(descend(trees[tree_no], 1, {})) for tree_no in sorted(trees)]
 
 
-def rows_as_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each column of a features-by-rows matrix as one binary value."""
-    by_row = np.ascontiguousarray(matrix.T)
-    return pa.Array.from_buffers(pa.binary(len(matrix) * matrix.itemsize), len(by_row), [None, pa.py_buffer(by_row)])
-
-
-def bytes_as_rows(values: pa.Array, features: int, kind: type) -> np.ndarray:
-    """The inverse of ``rows_as_bytes``."""
-    width = features * np.dtype(kind).itemsize
-    packed = values.cast(pa.binary(width))
-    by_row = np.frombuffer(packed.buffers()[1], kind, len(packed) * features, packed.offset * width)
-    return np.ascontiguousarray(by_row.reshape(-1, features).T)
-
-
 class TreeSum:
     """Sums the values of the leaves that each row reaches, at a cost that grows with the number of trees."""
 
@@ -142,25 +128,28 @@ class StepSum:
         # As the first feature grows, each leaf is entered at one edge and left at another.
         self._edges, edge_of = np.unique(self._bounds.pop(0).ravel(), return_inverse=True)
         order = edge_of.argsort()
-        self._edge_of, self._leaf_of, self._change = edge_of[order], order % len(leaves), np.append(units, -units)[order]
+        self._edge_of, self._leaf_of = edge_of[order], order % len(leaves)
+        self._change = np.append(units, -units)[order]
         self._profiles = None
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        profiles = rows_as_bytes(inputs[1:])
+        others = np.ascontiguousarray(inputs[1:].T)
+        profiles = pa.Array.from_buffers(pa.binary(8 * others.shape[1]), len(others), [None, pa.py_buffer(others)])
         if self._profiles is None or len(self._steps) > _MAX_KEPT_STEPS:
             self._profiles, self._steps, self._sums = profiles[:0], np.array([-1]), np.array([0])
         profile_nos = pc.index_in(profiles, self._profiles)
         if profile_nos.null_count:
-            self._learn(profiles.filter(profile_nos.is_null()).unique(), len(inputs) - 1)
+            self._learn(profiles.filter(profile_nos.is_null()).unique())
             profile_nos = pc.index_in(profiles, self._profiles)
         places = profile_nos.to_numpy().astype(np.int64) * len(self._edges) + self._edges.searchsorted(inputs[0])
         return self._sums[self._steps.searchsorted(places) - 1] * self._unit
 
-    def _learn(self, profiles: pa.Array, features: int) -> None:
+    def _learn(self, profiles: pa.Array) -> None:
         """Append the step functions of new profiles. A step is numbered by its profile and its edge."""
+        values = np.array([np.frombuffer(profile) for profile in profiles.to_pylist()]).T
         steps, sums = [self._steps], [self._sums]
         for start in range(0, len(profiles), _ROWS_AT_ONCE):
-            profile, change = self._changes_met(bytes_as_rows(profiles[start : start + _ROWS_AT_ONCE], features, float))
+            profile, change = self._changes_met(values[:, start : start + _ROWS_AT_ONCE])
             step = (len(self._profiles) + start + profile) * len(self._edges) + self._edge_of[change]
             ends = np.flatnonzero(np.diff(step, append=-1))
             steps.append(step[ends])
@@ -180,5 +169,7 @@ class StepSum:
 
 def _bounds_by_feature(leaves: Sequence[Leaf]) -> dict[int, np.ndarray]:
     """For the first feature and each one that is split on, all leaves' ``above`` and then their ``at_most``."""
-    features = sorted({0}.union(*(leaf.box for leaf in leaves)))
-    return {feature: np.array(list(zip(*(leaf.box.get(feature, _ANY_VALUE) for leaf in leaves)))) for feature in features}
+    return {
+        feature: np.array(list(zip(*(leaf.box.get(feature, _ANY_VALUE) for leaf in leaves))))
+        for feature in sorted({0}.union(*(leaf.box for leaf in leaves)))
+    }

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from riskweave.cluster import collect_bounded, run_together
 from riskweave.functions.formulas import constant_rows, lookup, project, struct, summarize
 from riskweave.functions.numeric import rounded
-from riskweave.models.boosting import BoostingSettings, fit_boosted_trees
+from riskweave.models.boosting import fit_boosted_trees
 from riskweave.models.credit import with_margin_by_fold
 from riskweave.models.training_sets import TrainingSets
+from riskweave.models.tree_waves import BoostingSettings
 from riskweave.operators import metrics, sampling
 from riskweave.operators.features import feature_matrix
 

@@ -1,7 +1,7 @@
 """The conditions that a book is scored under: a scenario, its macro forecast and the state of the markets."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,10 @@ class Conditions:
         """The scenario's name."""
         return self.scenario.scenario
 
+    def renamed(self, name: str) -> "Conditions":
+        """The same conditions under another scenario name."""
+        return replace(self, scenario=replace(self.scenario, scenario=name))
+
     @property
     def factors(self) -> MacroFactors:
         """The conditions as the model sees them. What is unknown takes its calm default."""
@@ -56,10 +60,13 @@ def exposed_to(borrowers: DataFrame, conditions: Sequence[Conditions]) -> DataFr
     """One row per borrower and scenario, with all credit features but before any shock."""
     records = [{**asdict(each.scenario), **asdict(each.factors)} for each in conditions]
     featured = with_borrower_features(borrowers)
-    return with_interactions(with_each(featured, records) if len(records) > 1 else with_constants(featured, **records[0]))
+    exposed = with_each(featured, records) if len(records) > 1 else with_constants(featured, **records[0])
+    return with_interactions(exposed)
 
 
-def stressed_by(borrowers: DataFrame, conditions: Sequence[Conditions], shocks: ShockSettings = ShockSettings()) -> DataFrame:
+def stressed_by(
+    borrowers: DataFrame, conditions: Sequence[Conditions], shocks: ShockSettings = ShockSettings()
+) -> DataFrame:
     """One row per borrower and scenario with the shocked credit features, from a single scan of the book."""
     exposed = exposed_to(borrowers, conditions)
-    return apply_shocks(exposed, shocks) if any(each.scenario.has_shocks for each in conditions) else exposed
+    return apply_shocks(exposed, shocks) if any(each.scenario.shocks for each in conditions) else exposed

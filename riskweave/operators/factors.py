@@ -1,21 +1,18 @@
 """Reading explanations: which features raise and lower a borrower's risk most.
 
-These work on the array ``contributions`` within each row, so ranking the factors shuffles nothing.
+An explained row holds the array ``contributions`` and, in ``raising`` and ``lowering``, the positions
+of its strongest ones on either side. All of it is within the row, so listing factors shuffles nothing.
 """
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import array, derive, literals, project, struct, summarize
-from riskweave.functions.numeric import rounded
+from riskweave.functions.formulas import derive, literals, project, summarize
+from riskweave.functions.numeric import EXACT_DECIMALS, rounded
 from riskweave.functions.text import signed
-from riskweave.operators.metrics import EXACT_DECIMALS
 from riskweave.schemas import CREDIT_FEATURES
 
-MAIN_FACTORS = 5
 REPORTED_FACTORS = 3
-
-# The sides of an explanation, with the sign that sorts each side's strongest contribution first.
-SIDES = {"raising": -1, "lowering": 1}
+SIDES = ("raising", "lowering")
 
 _FEATURE_NAMES = f"array({literals(CREDIT_FEATURES)})"
 
@@ -26,15 +23,20 @@ def by_feature(explained: DataFrame, *kept: str) -> DataFrame:
     return derive(rows, feature=f"{_FEATURE_NAMES}[position]")
 
 
-def main_factors(explained: DataFrame, count: int = MAIN_FACTORS) -> DataFrame:
+def side_by_side(explained: DataFrame, *kept: str) -> DataFrame:
+    """Spread each explanation over one column per feature."""
+    columns = {name: f"contributions[{position}]" for position, name in enumerate(CREDIT_FEATURES)}
+    return project(explained, *kept, **columns)
+
+
+def main_factors(explained: DataFrame) -> DataFrame:
     """One row per borrower, side and place. Signs are not checked, so a raising factor may be negative."""
-    sides = array(struct(side=f"'{side}'", positions=_strongest(side, count)) for side in SIDES)
-    ranked = explained.selectExpr("client_id", "contributions", "base_value", f"inline({sides})")
+    listed = "posexplode_outer(concat(raising, lowering)) AS (index, position)"
     return project(
-        ranked.selectExpr("*", "posexplode_outer(positions) AS (index, position)"),
+        explained.selectExpr("client_id", "contributions", "base_value", "size(raising) AS places", listed),
         "client_id",
-        "side",
-        place="index + 1",
+        side="if(index < places, 'raising', 'lowering')",
+        place="index % places + 1",
         feature=f"{_FEATURE_NAMES}[position]",
         contribution=rounded("contributions[position]", 4),
         base_value=rounded("base_value", 4),
@@ -43,45 +45,31 @@ def main_factors(explained: DataFrame, count: int = MAIN_FACTORS) -> DataFrame:
 
 def with_factor_text(explained: DataFrame, count: int = REPORTED_FACTORS) -> DataFrame:
     """Add ``raising_factors`` and ``lowering_factors`` (names), ``main_contribution`` and the sentence ``reasons``."""
-    ranked = derive(explained, **{side: _strongest(side, count) for side in SIDES})
-
-    def names(side: str) -> str:
-        return f"array_join(transform({side}, i -> {_FEATURE_NAMES}[i]), ',')"
 
-    def listing(side: str) -> str:
-        return f"array_join(transform({side}, i -> concat({_FEATURE_NAMES}[i], ' ', {signed('contributions[i]', 3)})), ', ')"
+    def listing(side: str, entry: str, separator: str) -> str:
+        return f"array_join(transform(slice({side}, 1, {count}), i -> {entry}), '{separator}')"
 
+    name = f"{_FEATURE_NAMES}[i]"
+    raising, lowering = (listing(side, f"concat({name}, ' ', {signed('contributions[i]', 3)})", ", ") for side in SIDES)
     return derive(
-        ranked,
-        raising_factors=names("raising"),
-        lowering_factors=names("lowering"),
+        explained,
+        raising_factors=listing("raising", name, ","),
+        lowering_factors=listing("lowering", name, ","),
         main_contribution=rounded("contributions[raising[0]]", 4),
-        reasons=f"concat('Raising risk: ', {listing('raising')}, '; lowering risk: ', {listing('lowering')})",
+        reasons=f"concat('Raising risk: ', {raising}, '; lowering risk: ', {lowering})",
     ).drop(*SIDES, "contributions")
 
 
 def ranking_by(explained: DataFrame, group: str) -> DataFrame:
     """Rank the features within each group by the mean size of their contributions."""
-    levelled = derive(explained, levels=array(_level(i) for i in range(len(CREDIT_FEATURES))))
-    with_main = derive(levelled, main_position="array_position(levels, array_max(levels)) - 1")
     means = summarize(
-        by_feature(with_main, group, "main_position"),
+        by_feature(derive(explained, main_position="raising[0]"), group, "main_position"),
         group,
-        "feature",
+        "position",
         mean_contribution="avg(contribution)",
         mean_size="avg(abs(contribution))",
         main_factor_clients="count_if(position = main_position)",
     )
+    named = means.selectExpr(group, f"{_FEATURE_NAMES}[position] AS feature", *means.columns[2:])
     order = f"{rounded('mean_size', EXACT_DECIMALS)} DESC, feature"
-    return derive(means, place=f"row_number() OVER (PARTITION BY {group} ORDER BY {order})")
-
-
-def _level(position: int) -> str:
-    """A contribution as it is compared with others: at 9 decimals, so that noise cannot break a tie."""
-    return f"rint(contributions[{position}] * 1e{EXACT_DECIMALS})"
-
-
-def _strongest(side: str, count: int) -> str:
-    """The positions of a side's strongest contributions; ties go to the earlier feature."""
-    keyed = array(struct(level=f"{SIDES[side]} * {_level(i)} + 0D", position=str(i)) for i in range(len(CREDIT_FEATURES)))
-    return f"slice(sort_array({keyed}), 1, {count}).position"
+    return derive(named, place=f"row_number() OVER (PARTITION BY {group} ORDER BY {order})")

@@ -56,8 +56,8 @@ def arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
     fitted = derive(sums, method="if(has_peak, 'arima', 'linear')", phi=f"if(has_peak, {root}, NULL)")
     echo = "aggregate(sequence(1, step), 0D, (total, k) -> total + power(phi, k))"
     fallback = _damped_line("last_observed", "(changes[n - 1] + changes[n - 2]) / 200")
-    steps = f"transform(sequence(1, {horizon}), step -> if(has_peak, last_observed + changes[n - 1] / 100 * {echo}, {fallback}))"
-    path = f"transform({steps}, value -> {hundredths('value')})"
+    at_step = f"if(has_peak, last_observed + changes[n - 1] / 100 * {echo}, {fallback})"
+    path = f"transform(transform(sequence(1, {horizon}), step -> {at_step}), value -> {hundredths('value')})"
     return project(fitted, *histories.columns, "last_observed", "method", "phi", path=path)
 
 
@@ -83,7 +83,8 @@ def under_scenarios(forecasts: DataFrame, scenarios: Sequence[Scenario]) -> Data
     """Repeat each forecast per scenario, phase the scenario's shift into its ``path`` and add ``direction``."""
     shift = "CASE macro_variable WHEN 'unemployment' THEN unemployment_delta WHEN 'rate' THEN rate_delta ELSE 0D END"
     paired = derive(with_each(forecasts, [asdict(scenario) for scenario in scenarios]), shift=shift)
-    shifted = derive(paired, path=f"transform(path, (value, i) -> {hundredths('value + shift * (i + 1) / size(path)')})")
+    phased_in = hundredths("value + shift * (i + 1) / size(path)")
+    shifted = derive(paired, path=f"transform(path, (value, i) -> {phased_in})")
     end, last = "rint(element_at(path, -1) * 100)", "rint(last_observed * 100)"
     direction = f"""CASE
         WHEN {end} * 100 > {last} * {RISING_ABOVE_PERCENT} THEN 'rising'

@@ -16,8 +16,8 @@ PERCENTILES = (50, 90, 95, 99)
 # A percentile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
-# Distinct counts use sketches of 2^16 registers, whose standard error is about 0.4%.
-SKETCH_BITS = 16
+# Distinct counts use sketches of 2^14 registers, whose standard error is about 0.8%.
+SKETCH_BITS = 14
 TRAILING_DAYS = 30
 
 _FLAGGED = "count_if(fraud_flag = 1)"
@@ -76,13 +76,15 @@ def account_alerts(scored: DataFrame) -> DataFrame:
     Joins with borrowers start from here, so a very busy account is one row by the time it is shuffled.
     """
     gravity = lookup("fraud_category", {category: rank for rank, category in enumerate(CATEGORIES)})
-    return summarize(scored, "client_id", **_COUNTS, worst_category=lookup(f"max({gravity})", dict(enumerate(CATEGORIES))))
+    gravest = lookup(f"max({gravity})", dict(enumerate(CATEGORIES)))
+    return summarize(scored, "client_id", **_COUNTS, worst_category=gravest)
 
 
 def with_account_alerts(borrowers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each borrower the row of ``account_alerts``, or zeros and category ``none``."""
     counts = {name: f"coalesce({name}, 0)" for name in _COUNTS}
-    return derive(borrowers.join(accounts, "client_id", "left"), **counts, worst_category="coalesce(worst_category, 'none')")
+    joined = borrowers.join(accounts, "client_id", "left")
+    return derive(joined, **counts, worst_category="coalesce(worst_category, 'none')")
 
 
 def flagged_accounts(scored_deliveries: DataFrame) -> DataFrame:

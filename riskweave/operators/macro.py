@@ -16,8 +16,11 @@ from riskweave.operators.merging import latest_per_key
 
 # In order of preference.
 PROVIDERS = ("bank", "public", "baseline")
-SERIES = ("unemployment", "tpm", "ipc_yoy", "ipc_monthly", "uf", "usdclp")
-QUOTED_SERIES = ("uf", "usdclp", "tpm")
+
+# Forecasts start from the monthly series. Of the daily ones only the current value is quoted, as of the policy rate.
+MONTHLY_SERIES = ("unemployment", "tpm", "ipc_yoy", "ipc_monthly")
+DAILY_SERIES = ("uf", "usdclp")
+QUOTED_SERIES = (*DAILY_SERIES, "tpm")
 
 HISTORY_POINTS = 24
 INFLATION_POINTS = 12
@@ -27,13 +30,21 @@ MIN_MONTHS_TO_INTERPOLATE = 4
 _PRECEDENCE = ("fetched_at", "obs_value")
 
 
-def observations(readings: DataFrame) -> DataFrame:
-    """Settle revisions: per series and date the latest fetch wins, then the highest value."""
-    key = [name for name in readings.columns if name not in _PRECEDENCE]
-    return latest_per_key(readings, key, _PRECEDENCE).drop("fetched_at")
+def observations(readings: DataFrame, latest_only: Sequence[str] = ()) -> DataFrame:
+    """Settle revisions: per series and date the latest fetch wins, then the highest value.
+
+    Of the series in ``latest_only`` just the last date is kept, and the rest is dropped before the shuffle.
+    """
+    key = [name for name in readings.columns if name not in ("obs_date", *_PRECEDENCE)]
+    if not latest_only:
+        return latest_per_key(readings, [*key, "obs_date"], _PRECEDENCE).drop("fetched_at")
+    slotted = derive(readings, slot=f"if(series IN ({literals(latest_only)}), NULL, obs_date)")
+    return latest_per_key(slotted, [*key, "slot"], ["obs_date", *_PRECEDENCE]).drop("fetched_at", "slot")
 
 
-def provider_observations(bank: DataFrame, public: DataFrame, economies: DataFrame | None = None) -> DataFrame:
+def provider_observations(
+    bank: DataFrame, public: DataFrame, economies: DataFrame | None = None, latest_only: Sequence[str] = ()
+) -> DataFrame:
     """Observations from each economy's best provider, which is taken as a whole and never mixed with another.
 
     Any of ``economies`` that has no reading at all gets one empty row of provider ``baseline``.
@@ -42,8 +53,8 @@ def provider_observations(bank: DataFrame, public: DataFrame, economies: DataFra
     if economies is not None:
         readings = readings.unionByName(with_constants(economies, provider="baseline"), allowMissingColumns=True)
     preference = f"array_position(array({literals(PROVIDERS)}), provider)"
-    ranked = derive(observations(readings), chosen=f"{preference} = min({preference}) OVER (PARTITION BY economy)")
-    return ranked.where("chosen").drop("chosen")
+    is_best = f"{preference} = min({preference}) OVER (PARTITION BY economy)"
+    return derive(observations(readings, latest_only), chosen=is_best).where("chosen").drop("chosen")
 
 
 def latest_values(observed: DataFrame) -> DataFrame:
@@ -75,7 +86,7 @@ def monthly_unemployment(observed: DataFrame) -> DataFrame:
 def rolling_inflation(observed: DataFrame) -> DataFrame:
     """The trailing sum of up to twelve monthly price changes, at each of the last twelve observations."""
     sums = _with_trailing_inflation(_recent_points(observed.where("series = 'ipc_monthly'")))
-    rows = sums.selectExpr("economy", "inline_outer(trailing_sums)", "element_at(ipc_monthly, -1).obs_date AS last_date")
+    rows = project(sums, "economy", "inline_outer(trailing_sums)", last_date="element_at(ipc_monthly, -1).obs_date")
     return derive(rows, is_current="obs_date = last_date").drop("last_date")
 
 
@@ -115,7 +126,8 @@ def with_rates_in_force(
     days on which it is in force. That calendar has at most one row per day from ``first_day`` to
     ``last_day``, which is why it can be broadcast; later transactions use its last day.
     """
-    rates = observed.where(f"series IN ({literals(series)}) AND obs_date BETWEEN {literal(first_day)} AND {literal(last_day)}")
+    in_calendar = f"obs_date BETWEEN {literal(first_day)} AND {literal(last_day)}"
+    rates = observed.where(f"series IN ({literals(series)}) AND {in_calendar}")
     until = f"coalesce(lead(obs_date) OVER (PARTITION BY series ORDER BY obs_date) - 1, {literal(last_day)})"
     spans = derive(rates, last_day=until, obs_value=hundredths("obs_value"))
     days = project(spans, "economy", "series", "obs_value", obs_date="explode(sequence(obs_date, last_day))")
@@ -131,7 +143,8 @@ def _recent_points(observed: DataFrame, *carried: str) -> DataFrame:
     """
     aged = derive(observed, age="row_number() OVER (PARTITION BY economy, series ORDER BY obs_date DESC)")
     points = {
-        name: f"sort_array(collect_list(struct(obs_date, obs_value)) FILTER (WHERE series = '{name}'))" for name in SERIES
+        name: f"sort_array(collect_list(struct(obs_date, obs_value)) FILTER (WHERE series = '{name}'))"
+        for name in MONTHLY_SERIES + DAILY_SERIES
     }
     return summarize(aged.where(f"age <= {HISTORY_POINTS} OR series = 'unemployment'"), "economy", *carried, **points)
 

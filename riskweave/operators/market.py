@@ -26,7 +26,7 @@ VOLATILE_ABOVE = 0.30
 
 # A trend compares the mean of the recent returns with a band around the mean over a longer stretch.
 SHORT_TREND_RETURNS = 20
-LONG_TREND_RETURNS = 60
+LONG_TREND_RETURNS = 3 * SHORT_TREND_RETURNS
 TREND_UP_FACTOR = 1.001
 TREND_DOWN_FACTOR = 0.999
 
@@ -48,7 +48,8 @@ def usable_downloads(prices: DataFrame) -> DataFrame:
 
 def usable_closes(prices: DataFrame) -> DataFrame:
     """One close per symbol and date: the latest usable download, then the highest close."""
-    return latest_per_key(usable_downloads(prices).selectExpr(*PRICE_KEY, *CLOSE_PRECEDENCE), PRICE_KEY, CLOSE_PRECEDENCE)
+    downloads = usable_downloads(prices).selectExpr(*PRICE_KEY, *CLOSE_PRECEDENCE)
+    return latest_per_key(downloads, PRICE_KEY, CLOSE_PRECEDENCE)
 
 
 def within_lookback(prices: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -77,12 +78,14 @@ def drawdowns(closes: DataFrame) -> DataFrame:
 
 
 def trend_signals(closes: DataFrame) -> DataFrame:
-    """The trend on every day, and whether it differs from the day before."""
-    means = derive(
-        _with_returns(closes),
-        short_mean=f"avg(daily_return) OVER ({_last_rows(SHORT_TREND_RETURNS)})",
-        long_mean=f"avg(daily_return) OVER ({_last_rows(LONG_TREND_RETURNS)})",
-    )
+    """The trend on every day, and whether it differs from the day before.
+
+    Spark sums a sliding frame anew for every row, so the long mean is pieced together from short ones.
+    """
+    short = derive(_with_returns(closes), short_mean=f"avg(daily_return) OVER ({_last_rows(SHORT_TREND_RETURNS)})")
+    offsets = range(0, LONG_TREND_RETURNS, SHORT_TREND_RETURNS)
+    pieces = [f"lag(short_mean, {offset}) OVER ({_BY_DATE})" for offset in offsets]
+    means = derive(short, long_mean=f"({' + '.join(pieces)}) / {len(pieces)}")
     trends = project(means, *PRICE_KEY, trend=_trend("short_mean", "long_mean", "returns"))
     return derive(trends, turned=f"coalesce(trend != lag(trend) OVER ({_BY_DATE}), false)")
 

@@ -10,12 +10,9 @@ from pyspark.sql import DataFrame
 
 from riskweave.cluster import materialize
 from riskweave.functions.formulas import derive, literal, project, summarize
-from riskweave.functions.numeric import NOISE, clip, rounded
+from riskweave.functions.numeric import EXACT_DECIMALS, NOISE, clip, rounded
 from riskweave.operators.joins import join_null_safe
 
-# Scores are compared at this many decimals, so that floating-point noise cannot break a tie.
-EXACT_DECIMALS = 9
-
 # Probabilities are cut into this many bands. At 9 decimals a band holds at most a million scores.
 SCORE_BANDS = 1000
 
@@ -120,22 +117,19 @@ def approximate_roc_areas(rows: DataFrame, features: Sequence[str], label: str =
     """
     values = labelled(rows, label).unpivot(label, list(features), "feature", "value")
     grid = ", ".join(literal((step + 0.5) / SCREENING_QUANTILES) for step in range(SCREENING_QUANTILES))
-    sketches = summarize(
-        values, "feature", label, size="count(*)", quantiles=f"percentile_approx(value, array({grid}), {SCREENING_ACCURACY})"
-    )
+    quantiles = f"percentile_approx(value, array({grid}), {SCREENING_ACCURACY})"
+    sketches = summarize(values, "feature", label, size="count(*)", quantiles=quantiles)
     counts = summarize(
         project(sketches, "feature", label, "size", score="explode_outer(quantiles)"),
         "feature",
         "score",
         labelled="count(*)",
         positives=f"count_if({label} = 1)",
-        positive_rows=f"max(if({label} = 1, size, 0))",
-        negative_rows=f"max(if({label} = 0, size, 0))",
-    )
-    areas = ranking_quality(
-        coarse_curve(counts, ["feature"]), ["feature"], positive_rows="max(positive_rows)", negative_rows="max(negative_rows)"
+        ones=f"max(if({label} = 1, size, 0))",
+        zeros=f"max(if({label} = 0, size, 0))",
     )
-    return project(areas, "feature", labelled="positive_rows + negative_rows", positives="positive_rows", auc_roc="auc_roc")
+    areas = ranking_quality(coarse_curve(counts, ["feature"]), ["feature"], ones="max(ones)", zeros="max(zeros)")
+    return project(areas, "feature", labelled="ones + zeros", positives="ones", auc_roc="auc_roc")
 
 
 def _partition(by: Sequence[str]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.formulas import constant_rows, derive, literal, project, struct, summarize
-from riskweave.functions.numeric import basis_points, rounded, rounded_ratio
+from riskweave.functions.numeric import EXACT_DECIMALS, basis_points, rounded, rounded_ratio
 from riskweave.operators import metrics
 from riskweave.operators.decisions import REJECT, REVIEW, RISK_LEVELS
 from riskweave.operators.ordering import top, with_place
@@ -53,7 +53,7 @@ def risk_by_region(scored: DataFrame) -> DataFrame:
         high_clients=LEVEL_COUNTS["high_clients"],
         high_share=LEVEL_SHARES["high_share"],
     )
-    return with_place(regions, [F.expr(rounded("avg_pd", metrics.EXACT_DECIMALS)).desc(), F.asc_nulls_last("region")])
+    return with_place(regions, [F.expr(rounded("avg_pd", EXACT_DECIMALS)).desc(), F.asc_nulls_last("region")])
 
 
 def pd_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -74,9 +74,8 @@ def vintage_backtest(scored: DataFrame) -> DataFrame:
     counts = metrics.tally(derive(scored, quarter_start="trunc(origination_date, 'quarter')"), "pd", by=by)
     mean_pd = f"sum({basis_points('score')} * labelled) / 10000D / sum(labelled)"
     quarters = metrics.ranking_quality(metrics.coarse_curve(counts, by), by, avg_pd=mean_pd)
-    return quarters.selectExpr(
-        "quarter_start", "labelled", "positives AS defaults", "positives / labelled AS default_rate", "avg_pd", "auc_roc"
-    )
+    outcomes = ("positives AS defaults", "positives / labelled AS default_rate")
+    return quarters.selectExpr("quarter_start", "labelled", *outcomes, "avg_pd", "auc_roc")
 
 
 def risk_migration(scored: DataFrame, scenarios: Sequence[str]) -> DataFrame:
@@ -88,7 +87,9 @@ def risk_migration(scored: DataFrame, scenarios: Sequence[str]) -> DataFrame:
         for before in RISK_LEVELS
         for after in RISK_LEVELS
     ]
-    moves = project(scored, "scenario", from_level="base_level", to_level="risk_level", clients="1", loans="loan_amount")
+    moves = project(
+        scored, "scenario", from_level="base_level", to_level="risk_level", clients="1", loans="loan_amount"
+    )
     pairs = summarize(
         moves.unionByName(constant_rows(scored.sparkSession, empty_pairs, columns)),
         "scenario",
@@ -97,13 +98,25 @@ def risk_migration(scored: DataFrame, scenarios: Sequence[str]) -> DataFrame:
         pair_clients="sum(clients)",
         pair_loans="sum(loans)",
     )
-    origin = "PARTITION BY scenario, from_level"
-    return derive(pairs, from_clients=f"sum(pair_clients) OVER ({origin})", from_loans=f"sum(pair_loans) OVER ({origin})")
+    over_origin = "OVER (PARTITION BY scenario, from_level)"
+    return derive(pairs, from_clients=f"sum(pair_clients) {over_origin}", from_loans=f"sum(pair_loans) {over_origin}")
+
+
+def effect_by(scored: DataFrame, group: str) -> DataFrame:
+    """How far each group's mean PD and high-risk borrowers lie above their ``base_pd`` and ``base_level``."""
+    return summarize(
+        scored,
+        group,
+        avg_pd=MEAN_PD,
+        pd_change=f"sum({basis_points('pd')} - {basis_points('base_pd')}) / 10000D / count(*)",
+        newly_high_clients="count_if(risk_level = 'high' AND base_level != 'high')",
+    )
 
 
 def compare_scenarios(scored: DataFrame, stress_levels: Mapping[str, str | None], base: str) -> DataFrame:
     """One row for each scenario in ``stress_levels``, with its portfolio risk and the change from ``base``."""
-    totals = summarize(scored, "scenario", total_clients="count(*)", laid_off=f"count_if({LAID_OFF})", avg_pd=MEAN_PD, **LEVEL_SHARES)
+    figures = {"total_clients": "count(*)", "laid_off": f"count_if({LAID_OFF})", "avg_pd": MEAN_PD, **LEVEL_SHARES}
+    totals = summarize(scored, "scenario", **figures)
     compared = derive(totals, pd_change=f"avg_pd - max(if(scenario = {literal(base)}, avg_pd, NULL)) OVER ()")
     listed = constant_rows(
         scored.sparkSession,

@@ -128,7 +128,8 @@ Answer in at most 280 words, in four sections: summary, risk factors, macro cont
 
 # How the templates show each figure; any other name stands for that column as it is.
 _SHOWN = {
-    **{name: percent(name) for name in ("pd", "avg_pd", "low_share", "medium_share", "high_share", "portfolio_fraud_rate")},
+    **{name: percent(name) for name in ("pd", "avg_pd", "portfolio_fraud_rate")},
+    **{name: percent(name) for name in ("low_share", "medium_share", "high_share")},
     **{name: percent_points(name) for name in ("unemployment_forecast", "rate_forecast", "inflation_forecast")},
     **{name: money(name) for name in ("income", "loan_amount")},
     **{name: money(f"double({name})", 2) for name in ("uf", "usdclp")},

@@ -4,8 +4,10 @@ Who goes where is decided by keyed lots, so it depends on the seed and the ids,
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +35,14 @@ _SPARE_CANDIDATES = 1000
 PartSizes = Callable[[int, int], Sequence[Sequence[int]]]
 
 
+class _Place(NamedTuple):
+    """A row among those of its label, told by the bucket of its lot and its rank in that bucket."""
+
+    label: int
+    bucket: int
+    rank: int
+
+
 def uniform_sample(
     rows: DataFrame, key: str, size: int, seed: int, purpose: str, population: int | None = None
 ) -> DataFrame:
@@ -62,8 +72,8 @@ def with_subset(borrowers: DataFrame, test_share: float = TEST_SHARE, seed: int
     return derive(borrowers, subset=f"coalesce({subset}, 'unlabelled')")
 
 
-def with_folds(borrowers: DataFrame, folds: int = CALIBRATION_FOLDS, seed: int = SEED, among: str = "true") -> DataFrame:
-    """Add ``fold_no`` to the labelled rows that meet ``among``. Folds are even in size and within each label."""
+def with_folds(borrowers: DataFrame, folds: int = CALIBRATION_FOLDS, seed: int = SEED) -> DataFrame:
+    """Add ``fold_no``, which is null for unlabelled rows. Folds are even in size and within each label."""
 
     def dealt(count: int) -> np.ndarray:
         return np.array([len(range(fold, count, folds)) for fold in range(folds)])
@@ -71,11 +81,12 @@ def with_folds(borrowers: DataFrame, folds: int = CALIBRATION_FOLDS, seed: int =
     def sizes(repaid: int, defaulted: int) -> Sequence[Sequence[int]]:
         return dealt(repaid).tolist(), (dealt(repaid + defaulted) - dealt(repaid)).tolist()
 
-    fold_no = _deal(borrowers.where(among), lot("client_id", seed, "folds"), range(folds), sizes)
-    return derive(borrowers, fold_no=f"if({among}, {fold_no}, NULL)")
+    return derive(borrowers, fold_no=_deal(borrowers, lot("client_id", seed, "folds"), range(folds), sizes))
 
 
-def with_walk_forward_folds(borrowers: DataFrame, folds: int = WALK_FORWARD_FOLDS, gap: int = WALK_FORWARD_GAP_ROWS) -> DataFrame:
+def with_walk_forward_folds(
+    borrowers: DataFrame, folds: int = WALK_FORWARD_FOLDS, gap: int = WALK_FORWARD_GAP_ROWS
+) -> DataFrame:
     """Number labelled borrowers by origination and add ``test_fold`` and ``first_train_fold``.
 
     Each fold tests one of the last equal stretches of the book and trains on all that ends ``gap``
@@ -102,28 +113,38 @@ def _deal(borrowers: DataFrame, lot_formula: str, parts: Sequence[str | int], si
     """
     lots = project(labelled(borrowers), label="int(is_default)", lot=lot_formula)
     lots = derive(lots, bucket=f"shiftright(lot, {64 - _BUCKET_BITS})")
+    starts = _part_starts(lots, parts, sizes)
+    first_lots = _lots_at(lots, starts)
+
+    def part_of(label: int) -> str:
+        bounds = {part: first_lots[start] for start, part in reversed(starts.items()) if start.label == label}
+        return grade(lot_formula, ">=", bounds, parts[0]) if bounds else literal(parts[0])
+
+    return f"CASE is_default WHEN 0 THEN {part_of(0)} WHEN 1 THEN {part_of(1)} END"
+
+
+def _part_starts(lots: DataFrame, parts: Sequence[str | int], sizes: PartSizes) -> dict[_Place, str | int]:
+    """Where the first row of each part lies, for either label. An empty part has none."""
     counts = collect_bounded(summarize(lots, "label", "bucket", size="count(*)"), 2 << _BUCKET_BITS, "lot buckets")
     label_of, bucket_of, size_of = (column.to_numpy() for column in counts.sort_by("bucket").columns)
-
+    repaid, defaulted = (int(size_of[label_of == label].sum()) for label in (0, 1))
     starts = {}
-    for label, part_sizes in enumerate(sizes(*(int(size_of[label_of == label].sum()) for label in (0, 1)))):
-        buckets = bucket_of[label_of == label]
-        rows_before = np.concatenate([[0], np.cumsum(size_of[label_of == label])])
+    for label, part_sizes in enumerate(sizes(repaid, defaulted)):
+        buckets = bucket_of[label_of == label].tolist()
+        rows_before = list(accumulate(size_of[label_of == label].tolist(), initial=0))
         for part, size, first_rank in zip(parts, part_sizes, accumulate(part_sizes, initial=0)):
             if size:
-                index = np.searchsorted(rows_before, first_rank, side="right") - 1
-                starts[label, int(buckets[index]), int(first_rank - rows_before[index])] = part
-    first_lots = _lots_at(lots, starts)
-    branches = [f"WHEN is_default = {at[0]} AND {lot_formula} >= {first_lots[at]}L THEN {literal(part)}" for at, part in starts.items()]
-    return f"CASE {' '.join(reversed(branches))} WHEN is_default IN (0, 1) THEN {literal(parts[0])} END"
+                index = bisect_right(rows_before, first_rank) - 1
+                starts[_Place(label, buckets[index], first_rank - rows_before[index])] = part
+    return starts
 
 
-def _lots_at(lots: DataFrame, places: Mapping[tuple[int, int, int], object]) -> dict[tuple[int, int, int], int]:
-    """Look up the lot at each ``(label, bucket, rank within the bucket)``."""
+def _lots_at(lots: DataFrame, places: Collection[_Place]) -> dict[_Place, int]:
+    """Look up the lot at each place."""
     if not places:
         return {}
-    candidates = lots.where(f"bucket IN ({literals({bucket for _, bucket, _ in places})})")
-    ranked = derive(candidates, place="row_number() OVER (PARTITION BY label, bucket ORDER BY lot) - 1")
-    wanted = " OR ".join(f"(label = {label} AND bucket = {bucket} AND place = {place})" for label, bucket, place in places)
+    candidates = lots.where(f"bucket IN ({literals({place.bucket for place in places})})")
+    ranked = derive(candidates, rank="row_number() OVER (PARTITION BY label, bucket ORDER BY lot) - 1")
+    wanted = " OR ".join(f"label = {label} AND bucket = {bucket} AND rank = {rank}" for label, bucket, rank in places)
     found = collect_bounded(ranked.where(wanted), len(places), "first lots").to_pylist()
-    return {(row["label"], row["bucket"], row["place"]): row["lot"] for row in found}
+    return {_Place(row["label"], row["bucket"], row["rank"]): row["lot"] for row in found}

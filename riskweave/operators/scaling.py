@@ -5,15 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import derive, literal, summarize
+from riskweave.functions.formulas import array, derive, literal, summarize
 from riskweave.functions.numeric import without_noise
 
 
 class Scale(NamedTuple):
     """A feature's mean and population deviation. A constant feature has spread 0."""
 
-    center: float = 0.0
-    spread: float = 0.0
+    center: float
+    spread: float
 
     def apply(self, value: str) -> str:
         """The formula of the standardised value, which is 0 for a constant feature."""
@@ -23,25 +23,16 @@ class Scale(NamedTuple):
 
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    """Measure all features in one pass."""
-    return fit_scales_by(derive(rows, whole="0"), features, "whole").get(0, dict.fromkeys(features, Scale()))
-
-
-def fit_scales_by(rows: DataFrame, features: Sequence[str], fold: str) -> dict[int, dict[str, Scale]]:
-    """Measure all features within each of a few folds. Constants are told by range, as their deviation may be noise."""
+    """Measure all features in one pass. Constants are told by their range, as their deviation may be noise."""
     moments = summarize(
-        rows.selectExpr(fold, f"posexplode(array({', '.join(features)})) AS (position, value)"),
-        fold,
+        rows.selectExpr(f"posexplode({array(features)}) AS (position, value)"),
         "position",
-        center="if(min(value) < max(value), avg(value), min(value))",
+        center="avg(value)",
         spread="if(min(value) < max(value), stddev_pop(value), 0D)",
     )
-    scales: dict[int, dict[str, Scale]] = {}
-    for fold_no, position, center, spread in sorted(moments.collect()):
-        scales.setdefault(fold_no, {})[features[position]] = Scale(center, spread)
-    return scales
+    return {features[position]: Scale(center, spread) for position, center, spread in moments.collect()}
 
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    """Replace each feature by its standardised value."""
+    """Replace each measured feature by its standardised value."""
     return derive(rows, **{name: scale.apply(name) for name, scale in scales.items()})

@@ -10,6 +10,8 @@ from riskweave.functions.formulas import derive
 from riskweave.functions.numeric import clip
 from riskweave.operators import features
 
+SHOCKS = ("income_drop", "debt_ratio_increase", "layoff_prob", "payment_stress", "savings_drain")
+
 MAX_DEBT_RATIO = 0.98
 MAX_MISSED_PAYMENTS = 12
 
@@ -34,10 +36,9 @@ class Scenario:
     savings_drain: float = 0.0
 
     @property
-    def has_shocks(self) -> bool:
-        """Whether the scenario changes anything about individual borrowers."""
-        sizes = (self.income_drop, self.debt_ratio_increase, self.layoff_prob, self.payment_stress, self.savings_drain)
-        return max(sizes) > 0
+    def shocks(self) -> dict[str, float]:
+        """The sizes of the shocks that apply to individual borrowers, which are those above 0."""
+        return {name: getattr(self, name) for name in SHOCKS if getattr(self, name) > 0}
 
 
 @dataclass(frozen=True)

@@ -11,19 +11,31 @@ from riskweave.operators.decisions import RESULT_COLUMNS, RiskPolicy
 from riskweave.schemas import BORROWERS, CREDIT_FEATURES
 from riskweave.sources.fixed_inputs import read_credit_release
 from riskweave.sources.formats import CSV
-from riskweave.sources.inputs import read_table
+from riskweave.sources.inputs import read_spread, read_table
 from riskweave.sources.paths import output_folder
 from riskweave.sources.tables import Table
 
+# Scoring a borrower takes about this many times as long as reading them.
+SCORING_EFFORT = 4
+
+
+def read_book(spark: SparkSession, data_dir: str, passes: int = 1) -> DataFrame:
+    """All borrowers, for work that amounts to so many ``passes`` through the model."""
+    return read_spread(spark, data_dir, "borrowers", SCORING_EFFORT * passes)
+
 
 def featured_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """All borrowers with their own columns and the credit features under calm conditions."""
     return features.with_credit_features(read_table(spark, data_dir, "borrowers"))
 
 
-def book_and_release(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CreditModel, Explainer]:
+def book_and_release(spark: SparkSession, data_dir: str, passes: int = 1) -> tuple[DataFrame, CreditModel, Explainer]:
     """The featured book with the released model and explainer, which load while the features are planned."""
-    book, release = run_together(spark, lambda: featured_book(spark, data_dir), lambda: read_credit_release(spark, data_dir))
+    book, release = run_together(
+        spark,
+        lambda: features.with_credit_features(read_book(spark, data_dir, passes)),
+        lambda: read_credit_release(spark, data_dir),
+    )
     return book, *release
 
 

@@ -18,7 +18,13 @@ from riskweave.sources.tables import Versions
 LISTED_BORROWERS = 10
 SAMPLED_BORROWERS = 500
 
-DISTRIBUTION_COLUMNS = {"panel": "string", "category": "string", "display_label": "string", "row_count": "bigint", "share": "double"}
+DISTRIBUTION_COLUMNS = {
+    "panel": "string",
+    "category": "string",
+    "display_label": "string",
+    "row_count": "bigint",
+    "share": "double",
+}
 
 _BORROWER_COLUMNS = (
     "client_id",

@@ -6,18 +6,24 @@ from riskweave.operators import factors
 from riskweave.operators.decisions import REJECT
 from riskweave.plans.credit import book_and_release
 
+# Explaining a borrower takes about as long as scoring them this many times.
+_PASSES = 4
+
 
 def explain_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's exact Shapley contribution to every borrower's tree margin. Positive raises risk."""
-    book, _, explainer = book_and_release(spark, data_dir)
-    contributions = factors.by_feature(explainer.with_contributions(book), "client_id", "base_value")
+    contributions = factors.by_feature(_explained_book(spark, data_dir), "client_id", "base_value")
     return contributions.selectExpr("client_id", "feature", "contribution", "base_value")
 
 
+def contribution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same contributions with one row per borrower and one column per feature, to set beside the feature matrix."""
+    return factors.side_by_side(_explained_book(spark, data_dir), "client_id", "base_value")
+
+
 def borrower_main_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that raise, and the five that lower, each borrower's risk most."""
-    book, _, explainer = book_and_release(spark, data_dir)
-    return factors.main_factors(explainer.with_contributions(book))
+    return factors.main_factors(_explained_book(spark, data_dir))
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +31,17 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     book, model, explainer = book_and_release(spark, data_dir)
     rejected = model.score(book).where(f"decision = '{REJECT}'")
     explained = factors.with_factor_text(explainer.with_contributions(rejected))
-    return explained.selectExpr("client_id", "pd", "raising_factors", "lowering_factors", "main_contribution", "reasons")
+    return explained.selectExpr(
+        "client_id", "pd", "raising_factors", "lowering_factors", "main_contribution", "reasons"
+    )
 
 
 def factor_ranking_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive the model within each risk level, over all borrowers."""
-    book, model, explainer = book_and_release(spark, data_dir)
+    book, model, explainer = book_and_release(spark, data_dir, _PASSES)
     return factors.ranking_by(explainer.with_contributions(model.score(book)), "risk_level")
+
+
+def _explained_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    book, _, explainer = book_and_release(spark, data_dir, _PASSES)
+    return explainer.with_contributions(book)

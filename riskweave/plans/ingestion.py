@@ -2,20 +2,22 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.cluster import materialize, run_together
+from riskweave.cluster import run_together
 from riskweave.defaults import AS_OF
-from riskweave.functions.formulas import derive
+from riskweave.functions.formulas import derive, summarize
 from riskweave.operators import macro, market
 from riskweave.operators.features import with_finite_ratios
 from riskweave.operators.merging import first_load, latest_per_key, merge_changes
-from riskweave.plans.macro import bank_observations, public_observations
+from riskweave.plans.macro import bank_observations, parsed_payloads, public_observations
 from riskweave.schemas import BORROWERS, DELIVERED_TRANSACTIONS, INDICATOR_PAYLOADS, MARKET_PRICES
 from riskweave.sources import deliveries, macro_feeds
 from riskweave.sources.formats import CSV
-from riskweave.sources.inputs import read_table
+from riskweave.sources.inputs import has_table, read_table
+from riskweave.sources.landing import read_delivered_files
 from riskweave.sources.paths import SharedPath, output_folder
 from riskweave.sources.tables import AppendTable, KeyedTable, Table
 
@@ -28,16 +30,23 @@ PRICE_STORE_START = datetime(2025, 6, 1)
 DOWNLOAD_PRECEDENCE = (*market.CLOSE_PRECEDENCE, "volume")
 
 
-def quarantine(folder: SharedPath, feed: str) -> AppendTable:
-    """The table of a feed's invalid lines, each with its file, line number, text and reason."""
-    return AppendTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, deliveries.LINE_KEY)
+def land_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Add the lines of newly delivered CSV files to the table ``landed_lines``, and count them per file.
+
+    The files lie in ``files_dir``, by default the subfolder ``deliveries`` of the data folder.
+    """
+    folder = SharedPath(spark, data_dir)
+    landed = _lines(spark, data_dir) if has_table(spark, data_dir, "landed_lines") else None
+    lines = read_delivered_files(spark, files_dir or str(folder / "deliveries"), landed)
+    lines.write.mode("append").parquet(str(folder / "landed_lines.parquet"))
+    return summarize(lines, "feed", "file_name", "landed_at", lines="count(*)")
 
 
 def ingest_borrower_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every valid line of the delivered borrower files and quarantine the others."""
     folder = output_folder(spark, output_dir)
     table = AppendTable(folder / "delivered_borrowers", {"line_id": "bigint", **BORROWERS}, ["line_id"])
-    parsed = deliveries.parse_feed(read_table(spark, data_dir, "landed_lines"), "borrowers")
+    parsed = deliveries.parse_feed(_lines(spark, data_dir), "borrowers")
     load_delivery(parsed, table.add, quarantine(folder, "borrowers"))
     return table.read()
 
@@ -47,7 +56,7 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     columns = {**DELIVERED_TRANSACTIONS, **LINE_ORIGIN}
     table = KeyedTable(folder / "delivered_transactions", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
-    parsed = deliveries.parse_feed(read_table(spark, data_dir, "landed_lines"), "transactions")
+    parsed = deliveries.parse_feed(_lines(spark, data_dir), "transactions")
     load_delivery(parsed, table.merge, quarantine(folder, "transactions"))
     return table.read().drop("landed_at")
 
@@ -57,14 +66,20 @@ def ingest_price_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     columns = {"symbol": "string", **deliveries.PRICE_COLUMNS, **LINE_ORIGIN}
     table = KeyedTable(folder / "delivered_prices", columns, market.PRICE_KEY, deliveries.LINE_PRECEDENCE)
-    parsed = deliveries.parse_price_files(read_table(spark, data_dir, "landed_lines"))
-    load_delivery(parsed, table.merge, quarantine(folder, "prices"))
+    load_delivery(deliveries.parse_price_files(_lines(spark, data_dir)), table.merge, quarantine(folder, "prices"))
     return table.read().drop(*LINE_ORIGIN)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each borrower and transaction file, how many of its lines are valid, misshapen or hold a bad value."""
-    return deliveries.audit(read_table(spark, data_dir, "landed_lines"))
+    return deliveries.audit(_lines(spark, data_dir))
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line that a load would quarantine, with the reason, so that its sender can correct it."""
+    lines = _lines(spark, data_dir)
+    feeds = [deliveries.parse_feed(lines, feed) for feed in deliveries.FEED_COLUMNS]
+    return reduce(DataFrame.union, map(deliveries.faulty_lines, [*feeds, deliveries.parse_price_files(lines)]))
 
 
 def merge_borrower_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,8 +89,9 @@ def merge_borrower_deliveries(spark: SparkSession, data_dir: str, output_dir: st
     if not book.exists():
         borrowers = with_finite_ratios(read_table(spark, data_dir, "borrowers"))
         book.replace(first_load(derive(borrowers, line_id="NULL", landed_at="NULL")))
-    delivered = deliveries.valid_lines(deliveries.parse_feed(read_table(spark, data_dir, "landed_lines"), "borrowers"))
-    book.upsert(merge_changes(delivered.selectExpr(*BORROWERS, *LINE_ORIGIN), book.read(), book.key, deliveries.LINE_PRECEDENCE))
+    valid = deliveries.valid_lines(deliveries.parse_feed(_lines(spark, data_dir), "borrowers"))
+    delivered = valid.selectExpr(*BORROWERS, *LINE_ORIGIN)
+    book.upsert(merge_changes(delivered, book.read(), book.key, deliveries.LINE_PRECEDENCE))
     return book.read().drop(*LINE_ORIGIN)
 
 
@@ -94,43 +110,59 @@ def refresh_price_store(
     return store.read()
 
 
-def ingest_bank_series(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def ingest_bank_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the central banks' wide table as one long table of clean, dated series."""
     table = Table(output_folder(spark, output_dir) / "bank_observations", OBSERVATIONS)
     table.replace(bank_observations(spark, data_dir, as_of))
     return table.read()
 
 
-def unreadable_payloads(folder: SharedPath) -> Table:
-    """The table of the public service's responses that could not be read, each with the reason."""
-    return Table(folder / "unreadable_payloads", {**INDICATOR_PAYLOADS, "reason": "string"})
-
-
-def ingest_indicator_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def ingest_indicator_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the public service's JSON responses as one long table of series, and record the unreadable ones."""
     folder = output_folder(spark, output_dir)
     table = Table(folder / "public_observations", OBSERVATIONS)
-    parsed = macro_feeds.parse_payloads(read_table(spark, data_dir, "indicator_payloads"))
     run_together(
         spark,
-        lambda: table.replace(macro.observations(macro_feeds.indicator_readings(parsed, as_of))),
-        lambda: unreadable_payloads(folder).replace(macro_feeds.unreadable_payloads(parsed)),
+        lambda: table.replace(public_observations(spark, data_dir, as_of)),
+        lambda: unreadable_payloads(folder).replace(macro_feeds.unreadable_payloads(parsed_payloads(spark, data_dir))),
     )
     return table.read()
 
 
-def align_indicator_series(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def align_indicator_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store the daily and monthly public indicators side by side by date, as CSV, and return what reads back."""
     series = list(macro_feeds.INDICATOR_SERIES.values())
     columns = {"economy": "string", "obs_date": "date", **dict.fromkeys(series, "double")}
     table = Table(output_folder(spark, output_dir) / "aligned_indicators", columns, CSV)
     table.replace(macro.align_on_date(public_observations(spark, data_dir, as_of), series))
-    return table.read()
+    # CSV reads empty text as null, and an economy is never null.
+    return derive(table.read(), economy="coalesce(economy, '')")
+
+
+def quarantine(folder: SharedPath, feed: str) -> AppendTable:
+    """The table of a feed's invalid lines, each with its file, line number, text and reason."""
+    return AppendTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, deliveries.LINE_KEY)
+
+
+def unreadable_payloads(folder: SharedPath) -> Table:
+    """The table of the public service's responses that could not be read, each with the reason."""
+    return Table(folder / "unreadable_payloads", {**INDICATOR_PAYLOADS, "reason": "string"})
 
 
 def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects: AppendTable) -> None:
-    """Parse once, then ``store`` the valid lines while the faulty ones go to ``rejects``."""
-    lines = materialize(parsed)
-    run_together(
-        parsed.sparkSession, lambda: store(deliveries.valid_lines(lines)), lambda: rejects.add(deliveries.faulty_lines(lines))
-    )
+    """``store`` the valid lines while the faulty ones go to ``rejects``.
+
+    Each side parses the lines for itself, which costs less than keeping the parsed lines in between.
+    """
+    valid, faulty = deliveries.valid_lines(parsed), deliveries.faulty_lines(parsed)
+    run_together(parsed.sparkSession, lambda: store(valid), lambda: rejects.add(faulty))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landed_lines")

@@ -56,7 +56,10 @@ def _drill(stores: dict[str, ModelStore], name: str, check: Callable[[ModelStore
     files = {file: (saved / file).read_bytes() for file in (*DOCUMENTS, DIGEST_FILE)}
     altered = bytearray(files[MODEL_FILE])
     altered[len(altered) // 2] ^= 1
-    copies = {"altered": {**files, MODEL_FILE: bytes(altered)}, "digest_missing": {file: files[file] for file in DOCUMENTS}}
+    copies = {
+        "altered": {**files, MODEL_FILE: bytes(altered)},
+        "digest_missing": {file: files[file] for file in DOCUMENTS},
+    }
     for state, copy in copies.items():
         with stores[state].versions(name).publish() as version:
             for file, content in copy.items():

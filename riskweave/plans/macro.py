@@ -5,18 +5,27 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.cluster import collect_bounded, run_together
+from riskweave.cluster import run_together
 from riskweave.defaults import AS_OF, HOME_ECONOMY
-from riskweave.functions.formulas import literal, project
+from riskweave.functions.formulas import literal, literals, project
 from riskweave.functions.numeric import rounded
 from riskweave.operators import forecast, macro, market
 from riskweave.operators.conditions import Conditions
+from riskweave.operators.forecast import HORIZON
 from riskweave.operators.fraud import without_redeliveries
 from riskweave.operators.stress import Scenario
 from riskweave.plans.market import market_monitor
 from riskweave.sources import macro_feeds
 from riskweave.sources.fixed_inputs import read_baseline, read_scenarios
-from riskweave.sources.inputs import read_table
+from riskweave.sources.inputs import read_spread, read_table
+
+# JSON compresses well and parses slowly, so a small file of payloads is a lot of work.
+PAYLOAD_EFFORT = 40
+
+
+def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public service's responses with their entries."""
+    return macro_feeds.parse_payloads(read_spread(spark, data_dir, "indicator_payloads", PAYLOAD_EFFORT))
 
 
 def bank_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -26,13 +35,14 @@ def bank_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def public_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The public service's settled observations up to the as-of date."""
-    parsed = macro_feeds.parse_payloads(read_table(spark, data_dir, "indicator_payloads"))
-    return macro.observations(macro_feeds.indicator_readings(parsed, as_of))
+    return macro.observations(macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of))
 
 
 def latest_macro_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last value of each series, from the one provider chosen for each economy."""
-    return macro.latest_values(_provider_observations(spark, data_dir, as_of, all_economies=False))
+    bank = macro_feeds.bank_readings(read_table(spark, data_dir, "bank_series"), as_of)
+    public = macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of)
+    return macro.latest_values(macro.provider_observations(bank, public))
 
 
 def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -51,36 +61,41 @@ def forecast_histories(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return points.selectExpr("economy", "macro_variable", "position + 1 AS seq_no", "obs_value", "origin")
 
 
-def arima_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = forecast.HORIZON) -> DataFrame:
+def arima_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """The ARIMA(1,1,0) forecast of every history, before any scenario."""
     steps = forecast.by_step(forecast.arima(_histories(spark, data_dir, as_of), horizon))
     return steps.selectExpr("economy", "macro_variable", "step", "method", f"{rounded('phi', 4)} AS phi", "forecast")
 
 
-def linear_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = forecast.HORIZON) -> DataFrame:
+def linear_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """The damped linear projection of every central-bank series, which needs no fit."""
     steps = forecast.by_step(forecast.linear(bank_observations(spark, data_dir, as_of), horizon))
     return steps.selectExpr("economy", "series", "step", "last_observed", "forecast")
 
 
-def macro_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = forecast.HORIZON) -> DataFrame:
+def macro_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """Unemployment, policy rate and inflation month by month, for every economy and scenario."""
-    steps = forecast.by_step(_scenario_forecasts(spark, data_dir, read_scenarios(spark, data_dir), as_of, horizon))
+    paths = forecast.arima(_histories(spark, data_dir, as_of), horizon)
+    steps = forecast.by_step(forecast.under_scenarios(paths, read_scenarios(spark, data_dir)))
     return steps.selectExpr("economy", "scenario", "macro_variable", "step", "forecast", "last_observed", "direction")
 
 
-def macro_context(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = forecast.HORIZON) -> DataFrame:
+def macro_context(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """One record per economy and scenario: where the forecasts end, the stress that implies, and current quotes."""
-    return forecast.macro_context(_scenario_forecasts(spark, data_dir, read_scenarios(spark, data_dir), as_of, horizon))
+    paths = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True), horizon)
+    return forecast.macro_context(forecast.under_scenarios(paths, read_scenarios(spark, data_dir)))
 
 
-def indexed_transaction_amounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF, economy: str = HOME_ECONOMY) -> DataFrame:
+def indexed_transaction_amounts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, economy: str = HOME_ECONOMY
+) -> DataFrame:
     """Every transaction in inflation-indexed units and in dollars, at the rates in force on its day."""
     transactions = read_table(spark, data_dir, "card_transactions", ["transaction_id", "amount", "occurred_at"])
     rates = bank_observations(spark, data_dir, as_of).where(f"economy = {literal(economy)}")
     first_day = as_of - timedelta(macro_feeds.BANK_LOOKBACK_DAYS)
-    rated = macro.with_rates_in_force(without_redeliveries(transactions), rates, ["uf", "usdclp"], first_day, as_of)
-    return project(rated, "transaction_id", "uf", "usdclp", amount_uf="try_divide(amount, uf)", amount_usd="try_divide(amount, usdclp)")
+    rated = macro.with_rates_in_force(without_redeliveries(transactions), rates, macro.DAILY_SERIES, first_day, as_of)
+    amounts = {"amount_uf": "try_divide(amount, uf)", "amount_usd": "try_divide(amount, usdclp)"}
+    return project(rated, "transaction_id", *macro.DAILY_SERIES, **amounts)
 
 
 def read_conditions(
@@ -91,18 +106,23 @@ def read_conditions(
 
 
 def conditions_under(
-    spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario], as_of: date = AS_OF, economy: str = HOME_ECONOMY
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Sequence[Scenario],
+    as_of: date = AS_OF,
+    economy: str = HOME_ECONOMY,
+    horizon: int = HORIZON,
 ) -> list[Conditions]:
     """The conditions in one economy under each scenario.
 
     The filters on the economy and on the watched symbols reach the scans, so the feeds of all other
-    economies and symbols are skipped.
+    economies and symbols are skipped, and one row per scenario is fetched.
     """
 
     def outlooks() -> dict[str, dict]:
-        context = forecast.macro_context(_scenario_forecasts(spark, data_dir, scenarios, as_of, forecast.HORIZON))
-        rows = collect_bounded(context.where(f"economy = {literal(economy)}"), len(scenarios), "macro context")
-        return {row["scenario"]: row for row in rows.to_pylist()}
+        paths = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True, economy=economy), horizon)
+        context = forecast.macro_context(forecast.under_scenarios(paths, scenarios))
+        return {row.scenario: row.asDict() for row in context.collect()}
 
     def markets() -> dict:
         return market.market_risk(market_monitor(spark, data_dir, as_of)).first().asDict()
@@ -111,19 +131,20 @@ def conditions_under(
     return [Conditions(scenario, by_scenario.get(scenario.scenario, {}), market_state) for scenario in scenarios]
 
 
-def _provider_observations(spark: SparkSession, data_dir: str, as_of: date, all_economies: bool) -> DataFrame:
-    wide = read_table(spark, data_dir, "bank_series")
-    payloads = read_table(spark, data_dir, "indicator_payloads")
-    return macro.provider_observations(
+def _histories(
+    spark: SparkSession, data_dir: str, as_of: date, with_quotes: bool = False, economy: str | None = None
+) -> DataFrame:
+    """The histories of one economy or of all. Unless quotes are wanted, the daily payloads are not even parsed."""
+    chosen = "true" if economy is None else f"economy = {literal(economy)}"
+    wide = read_table(spark, data_dir, "bank_series").where(chosen)
+    payloads = read_table(spark, data_dir, "indicator_payloads").where(chosen)
+    parsed = parsed_payloads(spark, data_dir) if economy is None else macro_feeds.parse_payloads(payloads)
+    if not with_quotes:
+        parsed = parsed.where(f"series IN ({literals(macro.MONTHLY_SERIES)})")
+    observed = macro.provider_observations(
         bank=macro_feeds.bank_readings(wide, as_of),
-        public=macro_feeds.indicator_readings(macro_feeds.parse_payloads(payloads), as_of),
-        economies=wide.selectExpr("economy").union(payloads.selectExpr("economy")) if all_economies else None,
+        public=macro_feeds.indicator_readings(parsed, as_of),
+        economies=wide.selectExpr("economy").union(payloads.selectExpr("economy")),
+        latest_only=macro.DAILY_SERIES,
     )
-
-
-def _histories(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return macro.histories(_provider_observations(spark, data_dir, as_of, all_economies=True), read_baseline(spark, data_dir))
-
-
-def _scenario_forecasts(spark: SparkSession, data_dir: str, scenarios: Sequence[Scenario], as_of: date, horizon: int) -> DataFrame:
-    return forecast.under_scenarios(forecast.arima(_histories(spark, data_dir, as_of), horizon), scenarios)
+    return macro.histories(observed, read_baseline(spark, data_dir))

@@ -17,7 +17,8 @@ def market_monitor(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def market_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The one risk level, with a summary line, that the watched symbols add up to."""
-    return market.market_risk(market_monitor(spark, data_dir, as_of)).selectExpr("symbols", "points", "market_risk", "summary")
+    risk = market.market_risk(market_monitor(spark, data_dir, as_of))
+    return risk.selectExpr("symbols", "points", "market_risk", "summary")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

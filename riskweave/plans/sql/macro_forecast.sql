@@ -3,7 +3,8 @@ WITH paired AS (
     SELECT *, unnest((SELECT list(scenarios) FROM scenarios), recursive := true) FROM arima_forecast
 ), shifted AS (
     SELECT economy, scenario, macro_variable, step,
-           CASE macro_variable WHEN 'unemployment' THEN unemployment_delta WHEN 'rate' THEN rate_delta ELSE 0 END AS delta,
+           CASE macro_variable WHEN 'unemployment' THEN unemployment_delta WHEN 'rate' THEN rate_delta
+                ELSE 0 END AS delta,
            round_even(round((forecast + delta * step / 6) * 100, 7), 0) AS hundredths
     FROM paired
 ), ends AS (

@@ -28,7 +28,8 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-decreasing map from each distinct score to the default rate that the book bears out."""
     points = _curve(spark, data_dir)
     calibrated = fit_isotonic(points).transform(points)
-    return calibrated.selectExpr("all_points + 1 - point_no AS point_no", "score", "labelled", "positives AS defaults", "calibrated")
+    from_lowest = "all_points + 1 - point_no AS point_no"
+    return calibrated.selectExpr(from_lowest, "score", "labelled", "positives AS defaults", "calibrated")
 
 
 def vintage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def vintage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit feature's approximate ROC area against default. Protective features fall below 0.5."""
-    areas = metrics.approximate_roc_areas(features.feature_matrix(featured_book(spark, data_dir), "is_default"), CREDIT_FEATURES)
-    return areas.withColumnRenamed("positives", "defaults")
+    matrix = features.feature_matrix(featured_book(spark, data_dir), "is_default")
+    return metrics.approximate_roc_areas(matrix, CREDIT_FEATURES).withColumnRenamed("positives", "defaults")
 
 
 def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ Parsing gives every data line back with its typed fields, a ``fault`` and a ``re
 null on a valid line. A bad line or file therefore never stops the others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.csv_fields import split_fields, typed, unquote
-from riskweave.functions.formulas import derive, literal, lookup, project, summarize
+from riskweave.functions.csv_fields import split_fields, typed
+from riskweave.functions.formulas import derive, derive_once, literal, literals, lookup, project, summarize
 from riskweave.operators.joins import salted_join
 from riskweave.schemas import BORROWERS, DELIVERED_TRANSACTIONS, LANDED_LINES, Columns
 
@@ -27,13 +27,15 @@ TICKER_SYMBOLS = {"IPSA.SN": "ipsa", "GSPC": "sp500", "USDCLP_X": "usdclp", "HG_
 LINE_KEY = ("file_name", "line_no")
 QUARANTINE_COLUMNS = {**LANDED_LINES, "fault": "string", "reason": "string"}
 
+_EXTENSION = r"\.csv\z"
+
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """Parse the data lines of a fixed-layout feed against its declared columns. The id must be present."""
     columns = FEED_COLUMNS[feed]
     data = lines.where(f"feed = {literal(feed)} AND line_no != 1")
     positions = {name: str(position) for position, name in enumerate(columns)}
-    return _parse(data, columns, positions, width=str(len(columns)), required=[next(iter(columns))])
+    return _parse(data, columns, positions, width=str(len(columns)), required=list(columns)[:1])
 
 
 def parse_price_files(lines: DataFrame) -> DataFrame:
@@ -42,19 +44,14 @@ def parse_price_files(lines: DataFrame) -> DataFrame:
     A file that lacks a needed heading, or has one twice, is faulty in all its lines, the header included.
     """
     prices = lines.where("feed = 'prices'")
-    headings = f"transform({split_fields('line_text')}, field -> {unquote('field')})"
-    headers = project(prices.where("line_no = 1"), "file_name", headings=headings)
-    usable = " AND ".join(f"size(filter(headings, text -> text = '{heading}')) = 1" for heading in PRICE_HEADINGS.values())
-    positions = {name: f"{name}_at" for name in PRICE_HEADINGS}
-    layouts = project(
-        headers,
-        "file_name",
-        width=f"if({usable}, size(headings), NULL)",
-        **{positions[name]: f"int(array_position(headings, '{heading}')) - 1" for name, heading in PRICE_HEADINGS.items()},
-    )
+    headers = project(prices.where("line_no = 1"), "file_name", headings=split_fields("line_text"))
+    occurs_once = (f"size(array_remove(headings, '{text}')) = size(headings) - 1" for text in PRICE_HEADINGS.values())
+    places = {f"{name}_at": f"int(array_position(headings, '{text}')) - 1" for name, text in PRICE_HEADINGS.items()}
+    layouts = project(headers, "file_name", width=f"if({' AND '.join(occurs_once)}, size(headings), NULL)", **places)
     laid_out = salted_join(prices, layouts, "file_name", "line_id", "left").where("line_no != 1 OR width IS NULL")
+    positions = dict(zip(PRICE_COLUMNS, places))
     parsed = _parse(laid_out, PRICE_COLUMNS, positions, width="width", required=["price_date", "close_price"])
-    named = derive(parsed, symbol=f"regexp_replace(substring_index(file_name, '/', -1), {literal(r'[.]csv\z')}, '')")
+    named = derive(parsed, symbol=f"regexp_replace(substring_index(file_name, '/', -1), {literal(_EXTENSION)}, '')")
     return derive(named, symbol=f"coalesce({lookup('symbol', TICKER_SYMBOLS)}, symbol)")
 
 
@@ -70,11 +67,11 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
 
 def audit(lines: DataFrame) -> DataFrame:
     """Account for every line of every borrower and transaction file, files with only a header included."""
-    verdicts = project(lines.where(lines.feed.isin(*FEED_COLUMNS)).where("line_no = 1"), "file_name", "feed", verdict="'header'")
-    for feed, columns in FEED_COLUMNS.items():
-        record_id = f"if(fault IS NULL, {next(iter(columns))}, NULL)"
-        judged = project(parse_feed(lines, feed), "file_name", "feed", verdict="coalesce(fault, 'valid')", record_id=record_id)
-        verdicts = verdicts.unionByName(judged, allowMissingColumns=True)
+    headers = lines.where(f"feed IN ({literals(FEED_COLUMNS)}) AND line_no = 1")
+    verdicts = project(headers, "file_name", "feed", verdict="'header'", record_id="NULL")
+    for feed, (id_column, *_) in FEED_COLUMNS.items():
+        judged = {"verdict": "coalesce(fault, 'valid')", "record_id": f"if(fault IS NULL, {id_column}, NULL)"}
+        verdicts = verdicts.union(project(parse_feed(lines, feed), "file_name", "feed", **judged))
     return summarize(
         verdicts,
         "file_name",
@@ -87,29 +84,24 @@ def audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, columns: Columns, positions: Mapping[str, str], width: str, required: list[str]) -> DataFrame:
+def _parse(
+    lines: DataFrame, columns: Columns, positions: Mapping[str, str], width: str, required: Sequence[str]
+) -> DataFrame:
     """Read ``columns`` from the fields at ``positions`` of lines that must have ``width`` fields."""
-    split = derive(lines, fields=split_fields("line_text"))
-    texts = derive(split, **{f"{name}_text": unquote(f"get(fields, {positions[name]})") for name in columns})
+    picked = {f"{name}_text": f"get(fields, {positions[name]})" for name in columns}
+    texts = derive(derive(lines, fields=split_fields("line_text")), found="size(fields)", **picked)
     values = derive(texts, **{name: typed(f"{name}_text", kind) for name, kind in columns.items()})
-    complaints = [f"WHEN {name}_text IS NULL THEN '{name} is missing'" for name in required] + [
-        f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name} is not a valid {kind}'"
-        for name, kind in columns.items()
-        if kind != "string"
+    complaints = [
+        f"WHEN {width} IS NULL THEN 'the header does not name each needed column once'",
+        "WHEN coalesce(found, -1) < 0 THEN 'quotes are not balanced'",
+        f"WHEN found != {width} THEN concat('expected ', {width}, ' fields but found ', found)",
+        *(f"WHEN {name}_text = '' THEN '{name} is missing'" for name in required),
+        *(
+            f"WHEN {name} IS NULL AND {name}_text != '' THEN '{name} is not a valid {kind}'"
+            for name, kind in columns.items()
+            if kind != "string"
+        ),
     ]
-    checked = derive(
-        values,
-        shape_problem=f"""CASE
-            WHEN {width} IS NULL THEN 'the header does not name each needed column once'
-            WHEN fields IS NULL THEN 'quotes are not balanced'
-            WHEN size(fields) != {width} THEN concat('expected ', {width}, ' fields but found ', size(fields))
-        END""",
-        value_problem=f"CASE {' '.join(complaints)} END",
-    )
-    return project(
-        checked,
-        *LANDED_LINES,
-        *columns,
-        fault="CASE WHEN shape_problem IS NOT NULL THEN 'bad_shape' WHEN value_problem IS NOT NULL THEN 'bad_value' END",
-        reason="coalesce(shape_problem, value_problem)",
-    )
+    checked = derive_once(values, reason=f"CASE {' '.join(complaints)} END")
+    fault = f"CASE WHEN reason IS NULL THEN NULL WHEN found = {width} THEN 'bad_value' ELSE 'bad_shape' END"
+    return project(checked, *LANDED_LINES, *columns, fault=fault, reason="reason")

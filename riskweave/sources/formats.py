@@ -16,10 +16,12 @@ class FileFormat:
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    written_as_text: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, columns: Columns, folder: SharedPath) -> None:
         """Write the declared columns into a folder that does not exist yet."""
-        declared = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in columns.items()})
+        kinds = {name: "string" if kind in self.written_as_text else kind for name, kind in columns.items()}
+        declared = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in kinds.items()})
         declared.write.format(self.name).options(**self.options).save(str(folder))
 
     def read(self, spark: SparkSession, columns: Columns, *folders: SharedPath) -> DataFrame:
@@ -34,7 +36,8 @@ PARQUET = FileFormat("parquet")
 
 JSON = FileFormat("json", {"encoding": "UTF-8", "ignoreNullFields": "false", "mode": "FAILFAST"})
 
-# Spark's defaults would trim text, treat backslashes as escapes and cut records at line breaks.
+# Spark's defaults would trim text, treat backslashes as escapes, cut records at line breaks and drop
+# microseconds. A cast to text keeps those, and takes a fraction of the time of a timestamp pattern.
 CSV = FileFormat(
     "csv",
     {
@@ -46,7 +49,7 @@ CSV = FileFormat(
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "mode": "FAILFAST",
     },
+    written_as_text=("timestamp_ntz",),
 )

@@ -8,12 +8,15 @@ from riskweave.functions.formulas import require_columns
 from riskweave.schemas import INPUT_TABLES, Columns, ddl
 from riskweave.sources.paths import SharedPath
 
+# Spark gives no task less of a file than this, however much work its rows will take.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds a Parquet table of that name."""
-    return (SharedPath(spark, data_dir) / f"{name}.parquet").exists()
+    return _path(spark, data_dir, name, "parquet").exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, only: Iterable[str] | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, only: Iterable[str
     """
     declared = INPUT_TABLES[name]
     columns = {column: declared[column] for column in only or declared}
-    parquet, csv = (SharedPath(spark, data_dir) / f"{name}.{extension}" for extension in ("parquet", "csv"))
+    parquet, csv = (_path(spark, data_dir, name, extension) for extension in ("parquet", "csv"))
     if parquet.exists():
         require_columns(parquet.parquet_columns() or columns, columns, str(parquet))
         return spark.read.schema(ddl(columns)).parquet(str(parquet))
@@ -33,6 +36,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, only: Iterable[str
     raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, effort: int) -> DataFrame:
+    """``read_table`` for work that takes about ``effort`` times as long as the scan.
+
+    A table too small to give every core a split is dealt out by its first column, as widely as the
+    work is worth. A larger table is never shuffled for this.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    splits = _path(spark, data_dir, name, "parquet").size(up_to=cores * SMALLEST_SPLIT_BYTES) / SMALLEST_SPLIT_BYTES
+    tasks = min(int(splits * effort), cores)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * max(splits, 1) else rows
+
+
+def _path(spark: SparkSession, data_dir: str, name: str, extension: str) -> SharedPath:
+    return SharedPath(spark, data_dir) / f"{name}.{extension}"
+
+
 def _read_csv(spark: SparkSession, path: SharedPath, columns: Columns) -> DataFrame:
     """Read CSV by column name. Spark matches a schema by position, so it is laid out after the header."""
     header = spark.read.options(**_CSV_OPTIONS).csv(str(path)).columns

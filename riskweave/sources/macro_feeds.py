@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import derive, literal, literals, lookup, project
+from riskweave.functions.formulas import derive, derive_once, literal, literals, lookup, project
 from riskweave.functions.numeric import is_finite
 
 # tpm is the policy rate, ipc the consumer price index, uf the inflation-indexed unit of account.
@@ -22,15 +22,17 @@ INDICATOR_SERIES = {"uf": "uf", "ipc": "ipc_monthly", "tpm": "tpm", "dolar": "us
 _ENVELOPE_SCHEMA = "payload struct<serie: array<variant>>, complete boolean"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _SECONDS_PER_DAY = 86_400
 
+_READING = ("economy", "series", "obs_date", "obs_value", "fetched_at")
+
 
 def bank_readings(wide: DataFrame, as_of: date, lookback_days: int = BANK_LOOKBACK_DAYS) -> DataFrame:
     """Split the central banks' wide table into its finite values within the look-back."""
     recent = wide.where(f"obs_date BETWEEN {literal(as_of - timedelta(lookback_days))} AND {literal(as_of)}")
     readings = recent.unpivot(["economy", "obs_date", "fetched_at"], list(BANK_SERIES), "series", "obs_value")
-    return readings.where(is_finite("obs_value")).selectExpr("economy", "series", "obs_date", "obs_value", "fetched_at")
+    return readings.where(is_finite("obs_value")).selectExpr(*_READING)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -64,13 +66,11 @@ def indicator_readings(parsed: DataFrame, as_of: date) -> DataFrame:
     )
     with_seconds = "if(substr(moment, 17, 1) = ':', moment, overlay(moment, ':00', 17, 0))"
     utc_day = f"int(floor(unix_seconds(try_cast({with_seconds} AS timestamp_ltz)) / {_SECONDS_PER_DAY}))"
+    utc_date = f"if(endswith(moment, 'Z'), try_cast(substr(moment, 1, 10) AS date), date_from_unix_date({utc_day}))"
     is_number = "substr(schema_of_variant(amount), 1, 7) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    readings = project(
+    readings = derive_once(
         fields,
-        "economy",
-        "series",
-        obs_date=f"if(moment RLIKE {literal(_ISO_TIMESTAMP)}, date_from_unix_date({utc_day}), NULL)",
+        obs_date=f"if(moment RLIKE {literal(_ISO_TIMESTAMP)}, {utc_date}, NULL)",
         obs_value=f"if({is_number}, try_cast(amount AS double), NULL)",
-        fetched_at="fetched_at",
     )
-    return readings.where(f"obs_date <= {literal(as_of)} AND {is_finite('obs_value')}")
+    return readings.where(f"obs_date <= {literal(as_of)} AND {is_finite('obs_value')}").selectExpr(*_READING)

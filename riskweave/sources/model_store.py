@@ -73,8 +73,8 @@ class ModelStore:
 
     def save_explainer(self, explainer: Explainer) -> None:
         """Save the explainer's trees and background rows."""
-        trees = explainer.trees
-        self._save("explainer", {"intercept": trees.intercept, "nodes": trees.nodes, "background": explainer.background})
+        trees = {"intercept": explainer.trees.intercept, "nodes": explainer.trees.nodes}
+        self._save("explainer", {**trees, "background": explainer.background})
 
     def load_explainer(self) -> Explainer:
         """Load the explainer."""

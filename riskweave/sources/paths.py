@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from riskweave.cluster import shared_folder
@@ -15,7 +18,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
 
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
@@ -30,51 +33,69 @@ class SharedPath:
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
-        filesystem, path = self._resolve()
-        return filesystem.exists(path)
+        return self._filesystem.exists(self._path)
 
     def children(self) -> list[SharedPath]:
         """The entries of this folder in order of name; none if it does not exist."""
-        filesystem, path = self._resolve()
-        entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+        entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def size(self, up_to: int) -> int:
+        """The bytes in all files at or below this path. Listing stops once they reach ``up_to``."""
+        total = 0
+        for file in self._files() if self.exists() else ():
+            total += file.getLen()
+            if total >= up_to:
+                return up_to
+        return total
+
     def read_bytes(self) -> bytes:
         """The content of a small file, such as a model."""
-        filesystem, path = self._resolve()
-        with closing(filesystem.open(path)) as stream:
+        with closing(self._filesystem.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. It fails if the file exists."""
-        filesystem, path = self._resolve()
-        with closing(filesystem.create(path, False)) as stream:
+        with closing(self._filesystem.create(self._path, False)) as stream:
             stream.write(content)
 
     def parquet_columns(self) -> list[str] | None:
-        """The column names in the footer of the table's first data file; None if it has no file yet."""
-        filesystem, path = self._resolve()
-        files = filesystem.listFiles(path, True)
-        while files.hasNext():
-            file = files.next()
-            if file.getPath().getName().endswith(".parquet"):
-                source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-                reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
-                with closing(reader.open(source.fromStatus(file, filesystem.getConf()))) as footer:
-                    schema = footer.getFileMetaData().getSchema()
-                    stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-                folders = file.getPath().toString().split("/")
-                return stored + [folder.partition("=")[0] for folder in folders if "=" in folder]
+        """The columns of the table's first data file and of the folders that partition it; None without a file."""
+        root = self._filesystem.makeQualified(self._path).toString()
+        for file in self._files():
+            below = file.getPath().toString().removeprefix(root).split("/")
+            if any(name.startswith(("_", ".")) for name in below):
+                continue
+            source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(file, self._configuration)
+            with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as footer:
+                schema = footer.getFileMetaData().getSchema()
+                stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+            return stored + [name.partition("=")[0] for name in below if "=" in name]
         return None
 
-    def _java(self, class_name: str):
+    def _files(self) -> Iterator[JavaObject]:
+        files = self._filesystem.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next()
+
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark.sparkContext._jvm, class_name)
 
-    def _resolve(self):
-        path = self._java("org.apache.hadoop.fs.Path")(self.location)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _configuration(self) -> JavaObject:
+        return self.spark.sparkContext._jsc.hadoopConfiguration()
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.location)
+
+    @cached_property
+    def _filesystem(self) -> JavaObject:
+        return self._path.getFileSystem(self._configuration)
 
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> SharedPath:
     """The folder a job should write to: the requested one, else a new one inside the cluster's shared folder."""
-    return SharedPath(spark, requested) if requested else SharedPath(spark, shared_folder(spark)) / f"riskweave-{uuid.uuid4().hex}"
+    if requested:
+        return SharedPath(spark, requested)
+    return SharedPath(spark, shared_folder(spark)) / f"riskweave-{uuid.uuid4().hex}"

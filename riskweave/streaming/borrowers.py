@@ -31,10 +31,11 @@ def stream_borrower_decisions(
     folder = output_folder(spark, output_dir) / "borrower_decisions"
     model, _ = read_credit_release(spark, data_dir)
     decisions = KeyedTable(folder / "table", CURRENT_DECISIONS, ["client_id"], deliveries.LINE_PRECEDENCE)
+    rejects = quarantine(folder, "borrowers")
 
     def decide(valid: DataFrame) -> None:
         decisions.merge(model.score(with_credit_features(valid)))
 
     parsed = deliveries.parse_feed(read_stream(spark, data_dir, "landed_lines", files_per_batch), "borrowers")
-    drain_into(parsed, lambda batch: load_delivery(batch, decide, quarantine(folder, "borrowers")), folder / "checkpoint")
+    drain_into(parsed, lambda batch: load_delivery(batch, decide, rejects), folder / "checkpoint")
     return decisions.read().drop("landed_at")

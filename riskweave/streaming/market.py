@@ -24,7 +24,11 @@ FIGURES = {
 
 
 def stream_market_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Keep each symbol's return, volatility, drawdown, trend and alert current.
 

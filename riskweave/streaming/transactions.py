@@ -101,7 +101,9 @@ def stream_borrower_rule_alerts(
     return table.read()
 
 
-def _first_arrivals(spark: SparkSession, data_dir: str, columns: Sequence[str], files_per_batch: int | None) -> DataFrame:
+def _first_arrivals(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], files_per_batch: int | None
+) -> DataFrame:
     """The stream of transactions without redeliveries.
 
     Stateful de-duplication has no map-side step and would send a flood of copies to one task, so

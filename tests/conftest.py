@@ -10,6 +10,13 @@ from riskweave.sources.paths import SharedPath
 from tests.support import Tables
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        help="the subfolder of TEST_DATA_DIR on which jobs are compared with SQL, or 'empty' for tables without rows",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -38,6 +45,15 @@ def medium(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """The tables named by ``--tables``. By default the damaged ones, if they are there, and else the medium sample."""
+    name = request.config.getoption("tables", None) or ("odd" if (data_root / "odd").exists() else "sf0.01")
+    if name == "empty":
+        return Tables(tmp_path_factory.mktemp("empty"), data_root / "sf0.001").emptied()
+    return str(data_root / name)
+
+
 @pytest.fixture
 def tables(tmp_path, small):
     return Tables(tmp_path / "inputs", Path(small))

@@ -95,6 +95,10 @@ class Tables:
         others = [table for table in INPUT_TABLES if table not in (*contents, *without)]
         return self.add(**contents, **{table: self.sample_of(table) for table in others})
 
+    def emptied(self) -> str:
+        """The sample's scenarios, baseline and models, with no rows in any table that grows with the bank."""
+        return self.complete(**dict.fromkeys(USUAL_VALUES, ()))
+
 
 def fetch(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dicts, sorted by the ``order`` columns."""
