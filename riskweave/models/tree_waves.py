@@ -14,6 +14,9 @@ from riskweave.models.trees import Node
 _HIGHEST_BIN = 255
 _MAX_DEPTH = 7
 
+# A Newton step grows without bound where the model is sure but wrong, so no leaf may move the log-odds by more.
+_MAX_LEAF = 5.0
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -123,16 +126,19 @@ class Wave:
     def settle(self, leaf_sums: np.ndarray) -> None:
         """Give each tree in turn its shrunken Newton step.
 
-        The sums were taken before any tree of the wave was applied. A Taylor expansion moves them by
-        what the earlier trees, settled by now, add to the margins of the leaf's rows.
+        The sums were taken before any tree of the wave was applied. They are moved along the logistic
+        curve by the mean shift that the earlier trees, settled by now, give to the leaf's rows.
         """
         trees, leaves = self.values.shape
         self.values = np.zeros((trees, leaves))
-        for tree, (residuals, curvatures, bends) in enumerate(leaf_sums.reshape(trees, -1, leaves, trees * leaves)):
-            explained, bent = curvatures @ self.values.ravel(), bends @ self.values.ravel()
-            curvature = np.where(curvatures.any(axis=1), curvatures.sum(axis=1), np.inf)
-            residual = residuals.sum(axis=1) - explained * (1 + bent / curvature / 2)
-            self.values[tree] = self.settings.learning_rate * residual / (curvature * np.exp(bent / curvature))
+        for tree, sums in enumerate(leaf_sums.reshape(trees, -1, leaves, trees, leaves)):
+            is_reached = sums[1, :, tree].any(axis=-1)
+            residual, curvature, bend = sums[:, is_reached, tree].sum(axis=-1)
+            usual_probability = ((1 - bend / curvature) / 2).clip(0, 1)
+            odds_ratio = np.exp(np.tensordot(sums[1, is_reached], self.values) / curvature)
+            damping = 1 + usual_probability * (odds_ratio - 1)
+            step = (residual / curvature - (odds_ratio - 1) / damping) * damping**2 / odds_ratio
+            self.values[tree, is_reached] = (self.settings.learning_rate * step).clip(-_MAX_LEAF, _MAX_LEAF)
 
     def node_rows(self, split_points: Mapping[str, np.ndarray]) -> Iterator[Node]:
         """The settled trees as rows of a node table."""
