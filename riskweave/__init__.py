@@ -1,3 +1,10 @@
 """Credit-risk, stress-testing and card-fraud jobs for a retail loan book, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with the job, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,9 @@
 """Working with the cluster: sessions, the shared folder, bounded collects and concurrent jobs."""
 
 import tempfile
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,12 +14,17 @@ from riskweave.errors import NoSharedFolder, TooManyRows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+MAX_CONCURRENT_JOBS = 16
+
 # Tuning only: every job gives the same rows in a session without these settings.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,8 +67,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+@contextmanager
+def concurrently(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Hand out a function that starts a Spark action in the background. The block ends when all of them have."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield lambda job: pool.submit(inheritable_thread_target(spark)(job))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+    with concurrently(spark) as start:
+        return [future.result() for future in list(map(start, jobs))]

@@ -46,9 +46,8 @@ def hundredths(value: str) -> str:
     Such figures are decimals by nature and often end in an exact half, which a double misses by a
     hair. Anything within noise of a half therefore counts as one, and goes to the even neighbour.
     """
-    scaled = f"({value}) * 100D"
-    nearest_half = f"rint({scaled} * 2D) / 2D"
-    return f"(rint(if(abs({scaled} - {nearest_half}) <= {literal(NOISE * 100)}, {nearest_half}, {scaled})) / 100D + 0D)"
+    steps_per_unit = round(1 / (2 * NOISE))
+    return f"(rint(rint(({value}) * {steps_per_unit}D) / {steps_per_unit // 100}D) / 100D + 0D)"
 
 
 def basis_points(probability: str) -> str:

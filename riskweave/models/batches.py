@@ -9,15 +9,9 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-import riskweave
-
-# Task code travels with the job, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(riskweave)
-
 
 def in_batches(model: Callable[[np.ndarray], pa.Array], inputs: Mapping[str, str], result_type: str) -> Column:
     """The column that ``model`` computes from non-null ``inputs``, given to it as a features-by-rows matrix."""

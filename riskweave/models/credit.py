@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.errors import ModelNotFound
-from riskweave.functions.formulas import derive, literals, require_columns, summarize
+from riskweave.functions.formulas import constant_rows, derive, literals, require_columns, summarize
 from riskweave.models.batches import in_batches
 from riskweave.models.trees import Leaf, Node, TreeSum, leaves_by_tree
 from riskweave.operators.decisions import BLENDED_PD, RiskPolicy, decide
@@ -202,9 +202,13 @@ def with_margin_by_fold(featured: DataFrame, fold: str, learners: Mapping[int, L
 
 def feature_importance(nodes: DataFrame) -> DataFrame:
     """Rank all credit features by their share of a fold's split ``gain``, averaged over the folds."""
-    gains = {name: f"coalesce(sum(gain) FILTER (WHERE feature = '{name}'), 0D) / sum(gain)" for name in CREDIT_FEATURES}
-    shares = summarize(nodes.where("NOT is_leaf AND gain > 0"), "fold_no", **gains)
-    means = summarize(shares, **{name: f"coalesce(avg({name}), 0D)" for name in CREDIT_FEATURES})
-    importances = means.unpivot([], list(CREDIT_FEATURES), "feature", "importance")
+    names = constant_rows(nodes.sparkSession, [{"feature": name} for name in CREDIT_FEATURES], {"feature": "string"})
+    splits = nodes.where("NOT is_leaf").unionByName(names, allowMissingColumns=True)
+    # This leaves one row per fold and feature, which is no longer worth shuffling.
+    gains = summarize(splits, "fold_no", "feature", gain="sum(gain)").coalesce(1)
+    shares = derive(
+        gains, share="gain / sum(gain) OVER (PARTITION BY fold_no)", folds="size(collect_set(fold_no) OVER ())"
+    )
+    importances = summarize(shares, "feature", importance="coalesce(try_divide(sum(share), max(folds)), 0D)")
     ranked = top(importances, len(CREDIT_FEATURES), [F.desc("importance"), "feature"])
     return derive(ranked, in_top_ten=f"place <= {TOP_FEATURES}")

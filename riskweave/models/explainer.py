@@ -3,14 +3,15 @@
 A set of features is worth the mean margin over the background rows when those features are taken
 from the borrower (the interventional game of Lundberg et al., 2020). That game is a sum over
 leaves, and a leaf cares only about which of its few conditions a row meets. Its payouts are thus
-averaged over the background once, and explaining a borrower is one lookup per leaf.
+averaged over the background once, and explaining a borrower comes down to table lookups.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import product
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from riskweave.functions.formulas import derive, with_constants
 from riskweave.functions.numeric import EXACT_DECIMALS, NOISE
 from riskweave.models.batches import in_batches
 from riskweave.models.credit import BoostedLearner
+from riskweave.models.trees import Leaf
 from riskweave.operators.features import model_inputs
 from riskweave.schemas import CREDIT_FEATURES, ddl
 
@@ -28,6 +30,9 @@ MAIN_FACTORS = 5
 
 _EXPLANATION = {"contributions": "array<double>", "raising": "array<int>", "lowering": "array<int>"}
 
+# Pairs of a feature's position and a threshold. A row's outcome has one bit per pair, set if it exceeds that.
+Splits = tuple[tuple[int, float], ...]
+
 
 @dataclass(frozen=True)
 class Explainer:
@@ -51,18 +56,14 @@ class Explainer:
         ``raising`` and ``lowering`` list the positions of the largest and of the smallest ones, the
         strongest first. Ties go to the earlier feature.
         """
-        games = []
-        for leaf in (leaf for tree in self.trees.leaves for leaf in tree if leaf.box):
-            players = len(leaf.box)
-            counts = np.bincount(_conditions_met(leaf.box, self._background_inputs), minlength=1 << players)
-            games.append((leaf.box, leaf.value * (_unit_payouts(players) @ counts) / len(self.background)))
+        tables = self._payout_tables
 
         def explain(inputs: np.ndarray) -> pa.Array:
             contributions = np.zeros_like(inputs)
-            for box, payouts in games:
-                met = _conditions_met(box, inputs)
-                for feature, payout in zip(box, payouts):
-                    contributions[feature] += payout.take(met)
+            for splits, by_feature in tables.items():
+                outcomes = _outcomes(splits, inputs)
+                for feature, payouts in by_feature.items():
+                    contributions[feature] += payouts.take(outcomes)
             by_row = np.where(np.abs(contributions) > NOISE, contributions, 0.0).T
             levels = by_row.round(EXACT_DECIMALS)
             raising, lowering = (side.argsort(axis=1, kind="stable")[:, :MAIN_FACTORS] for side in (-levels, levels))
@@ -77,17 +78,36 @@ class Explainer:
     def _background_inputs(self) -> np.ndarray:
         return np.array([[row[name] for row in self.background] for name in CREDIT_FEATURES], dtype=float)
 
+    @cached_property
+    def _payout_tables(self) -> dict[Splits, dict[int, np.ndarray]]:
+        """Each feature's payout for every outcome of some splits. Leaves bounded by the same splits share a table."""
+        tables = {}
+        for leaf in (leaf for tree in self.trees.leaves for leaf in tree if leaf.box):
+            bounds = ((feature, bound) for feature, limits in leaf.box.items() for bound in limits)
+            splits = tuple(sorted(split for split in bounds if math.isfinite(split[1])))
+            met, players = _conditions_met(leaf, splits), len(leaf.box)
+            background = np.bincount(met[_outcomes(splits, self._background_inputs)], minlength=1 << players)
+            by_feature = tables.setdefault(splits, defaultdict(float))
+            for feature, payouts in zip(leaf.box, _unit_payouts(players) @ background):
+                by_feature[feature] += payouts[met] * (leaf.value / len(self.background))
+        return tables
 
-def _as_lists(by_row: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, by_row.shape[1], dtype=np.int32), by_row.ravel())
 
+def _outcomes(splits: Splits, inputs: np.ndarray) -> np.ndarray:
+    outcomes = np.zeros(inputs.shape[1], np.min_scalar_type(1 << len(splits)))
+    for feature, threshold in reversed(splits):
+        outcomes += outcomes + (inputs[feature] > threshold).view(np.uint8)
+    return outcomes.astype(np.intp)
 
-def _conditions_met(box: Mapping[int, tuple[float, float]], inputs: np.ndarray) -> np.ndarray:
-    """For each row, the bit pattern of the leaf's conditions that it meets."""
-    pattern = np.zeros(inputs.shape[1], np.uint16)
-    for bit, (feature, (above, at_most)) in enumerate(box.items()):
-        pattern |= ((inputs[feature] > above) & (inputs[feature] <= at_most)) * np.uint16(1 << bit)
-    return pattern.astype(np.intp)
+
+def _conditions_met(leaf: Leaf, splits: Splits) -> np.ndarray:
+    """For each outcome of the leaf's splits, the bit pattern of the features whose condition is then met."""
+    bits = {split: 1 << position for position, split in enumerate(splits)}
+    outcomes, met = np.arange(1 << len(splits)), 0
+    for player, (feature, limits) in enumerate(leaf.box.items()):
+        lower, upper = (bits.get((feature, bound), 0) for bound in limits)
+        met = met | (outcomes & (lower | upper) == lower) << player
+    return met
 
 
 @cache
@@ -106,5 +126,9 @@ def _unit_payouts(players: int) -> np.ndarray:
         for side, sign in ((borrower & ~background, 1), (background & ~borrower, -1)):
             members = [player for player in range(players) if side >> player & 1]
             for player in members:
-                payouts[player, borrower, background] = sign / (len(members) * comb(deciding, len(members)))
+                payouts[player, borrower, background] = sign / (len(members) * math.comb(deciding, len(members)))
     return payouts
+
+
+def _as_lists(by_row: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, by_row.size + 1, by_row.shape[1], dtype=np.int32), by_row.ravel())

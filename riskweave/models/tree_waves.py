@@ -72,21 +72,27 @@ class Wave:
         """What the trees, as far as they are grown, add to each row's log-odds."""
         return sum(values.take(reached) for values, reached in zip(self.values, places))
 
-    def subsampled(self, places: np.ndarray, lots: np.ndarray) -> np.ndarray:
-        """Move the rows that a tree does not draw to a spare last place. Each tree scrambles the lots anew."""
-        is_drawn = lots * self.scramblers <= int(self.settings.subsample * 2**64) - 1
-        return np.maximum(places, ~is_drawn * np.uint8(2**self.level)).astype(np.intp)
+    def draws(self, lots: np.ndarray) -> np.ndarray:
+        """Whether each tree draws each row. Every tree scrambles the rows' lots in its own way."""
+        return lots * self.scramblers <= int(self.settings.subsample * 2**64) - 1
 
-    def histograms(self, drawn: np.ndarray, cells: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Rows and summed residuals by tree, place, feature and bin. ``cells`` numbers each row's bins."""
+    def histograms(self, places: np.ndarray, draws: np.ndarray, cells: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Drawn rows and their summed residuals by tree, place, feature and bin. ``cells`` numbers each row's bins.
+
+        Trees of a wave often place all rows alike. They then share the sums over all rows, and each
+        subtracts just the few that it does not draw.
+        """
         per_place = cells.shape[1] * self.settings.bins
-        size = 2**self.level * per_place
-        weights, slots = np.repeat(residuals, cells.shape[1]), np.empty_like(cells)
-        histograms = np.empty((len(drawn), 2, size))
-        for histogram, places in zip(histograms, drawn):
-            np.add(cells, places[:, None] * per_place, out=slots)
-            histogram[:] = [np.bincount(slots.ravel(), terms, size)[:size] for terms in (None, weights)]
-        return histograms
+
+        def histogram(reached: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+            slots = (cells[rows] + reached[rows, None].astype(np.intp) * per_place).ravel()
+            weights = residuals[rows].repeat(cells.shape[1])
+            return np.array([np.bincount(slots, terms, 2**self.level * per_place) for terms in (None, weights)])
+
+        layouts = {reached.tobytes(): reached for reached in places}
+        of_all = {layout: histogram(reached, slice(None)) for layout, reached in layouts.items()}
+        left_out = (histogram(reached, np.flatnonzero(~is_drawn)) for reached, is_drawn in zip(places, draws))
+        return np.array([of_all[reached.tobytes()] - others for reached, others in zip(places, left_out)])
 
     def split(self, histograms: np.ndarray, usual_curvature: float) -> None:
         """Split each node of the present level where the squared error of the residuals falls most.
@@ -113,13 +119,14 @@ class Wave:
         self.values = np.where(splits, estimates, self.values).transpose(1, 2, 0).reshape(trees, -1)
         self.level += 1
 
-    def leaf_sums(self, drawn: np.ndarray, places: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        """Sums of the loss's ``derivatives`` by tree and leaf, broken down by the leaves of each tree up to it."""
+    def leaf_sums(self, places: np.ndarray, draws: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """The drawn rows' summed ``derivatives`` by tree and leaf, broken down by the leaves of each tree up to it."""
         trees, leaves = self.values.shape
         sums = np.zeros((trees, len(derivatives), leaves, trees, leaves))
+        drawn = derivatives * draws[:, None]
         for other, tree in combinations_with_replacement(range(trees), 2):
-            pairs = drawn[tree] * leaves + places[other]
-            by_pair = [np.bincount(pairs, terms, leaves**2)[: leaves**2] for terms in derivatives]
+            pairs = places[tree].astype(np.intp) * leaves + places[other]
+            by_pair = [np.bincount(pairs, terms, leaves**2) for terms in drawn[tree]]
             sums[tree, :, :, other] = np.reshape(by_pair, (-1, leaves, leaves))
         return sums
 

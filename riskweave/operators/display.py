@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import derive, lookup, project, summarize
+from riskweave.functions.formulas import array, derive, literal, lookup, project, struct, summarize
 from riskweave.functions.text import money, percent
 from riskweave.operators.decisions import DECISIONS
 
@@ -54,13 +54,18 @@ def with_label(rows: DataFrame, column: str, labels: Mapping[str, str]) -> DataF
     return derive(rows, display_label=f"coalesce({lookup(column, labels)}, {column})")
 
 
-def distribution(rows: DataFrame, column: str, labels: Mapping[str, str]) -> DataFrame:
-    """The count and share of each labelled category of a column, empty categories included."""
-    counts = {f"count_{position}": f"count_if({column} = '{category}')" for position, category in enumerate(labels)}
-    entries = ", ".join(f"'{category}', '{label}', {count}" for (category, label), count in zip(labels.items(), counts))
-    categories = summarize(rows, total="count(*)", **counts).selectExpr(
-        f"'{column}' AS panel", f"stack({len(labels)}, {entries}) AS (category, display_label, row_count)", "total"
+def distribution(rows: DataFrame, column: str, labels: Mapping[str, str], weight: str = "1") -> DataFrame:
+    """The count and share of each labelled category, empty ones included. A row counts ``weight`` times."""
+    entries = array(
+        struct(
+            category=literal(category),
+            display_label=literal(label),
+            row_count=f"coalesce(sum({weight}) FILTER (WHERE {column} = {literal(category)}), 0)",
+        )
+        for category, label in labels.items()
     )
+    counted = summarize(rows, total=f"sum({weight})", entries=entries)
+    categories = counted.selectExpr(f"{literal(column)} AS panel", "inline_outer(entries)", "total")
     return derive(categories, share="try_divide(row_count, total)").drop("total")
 
 

@@ -1,7 +1,10 @@
-"""Forecasting macro histories, shifting the forecasts by scenario and grading the stress they imply."""
+"""Forecasting macro histories, shifting the forecasts by scenario and grading the stress they imply.
+
+A fit is a row with ``last_observed``, ``last_change``, ``slope`` and ``phi``. The forecast for any
+step follows from those in closed form: by ARIMA(1,1,0), or by a damped line where ``phi`` is null.
+"""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -19,110 +22,108 @@ LINEAR_DAMPING = 0.1
 RISING_ABOVE_PERCENT = 105
 FALLING_BELOW_PERCENT = 95
 
-# Stress points and the end values above which they are given; then the points from which each level applies.
-UNEMPLOYMENT_POINTS = {2: 10.0, 1: 8.5}
-RATE_POINTS = {2: 9.0, 1: 6.0}
-INFLATION_POINTS = {1: 8.0}
+# Each variable's stress points with the end values above which they are given; then the points of each level.
+STRESS_POINTS = {"unemployment": {2: 10.0, 1: 8.5}, "rate": {2: 9.0, 1: 6.0}, "inflation": {1: 8.0}}
 STRESS_LEVEL_POINTS = {"high": 3, "medium": 1}
 
-# Halving an interval this often exhausts the precision of a double.
-_HALVINGS = 53
+_SHIFTS = ("unemployment_delta", "rate_delta")
 
 
-def arima(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Fit ARIMA(1,1,0) to each ``history`` and add ``method``, ``phi`` and the forecast ``path``.
+def arima(histories: DataFrame) -> DataFrame:
+    """Fit ARIMA(1,1,0) to each ``history`` of four or more values, and name the ``method`` that was possible.
 
-    The model is an AR(1) on the history's n changes. Its exact likelihood peaks at the only root in
-    (-1, 1) of a cubic in three sums (Beach and MacKinnon, 1978), which bisection finds without any
-    solver. If the changes are all equal or strictly alternate there is no peak, and the damped
-    linear fallback is used. Changes are counted in hundredths, so that these tests are exact.
+    The model is an AR(1) on the history's n changes. Its exact likelihood peaks at the middle root of
+    a cubic in three sums (Beach and MacKinnon, 1978), so no solver is needed. If the changes are all
+    equal or strictly alternate there is no peak, and the damped line is used. Changes are counted in
+    hundredths, so that this test is exact.
     """
     changes = derive(
         histories,
-        changes="transform(sequence(1, size(history) - 1), t -> rint(history[t] * 100) - rint(history[t - 1] * 100))",
         n="size(history) - 1",
-        last_observed="element_at(history, -1)",
+        d="transform(sequence(1, size(history) - 1), t -> rint(history[t] * 100) - rint(history[t - 1] * 100))",
     )
     sums = derive(
         changes,
-        squares="aggregate(changes, 0D, (total, d) -> total + d * d)",
-        inner_squares="aggregate(slice(changes, 2, n - 2), 0D, (total, d) -> total + d * d)",
-        products="aggregate(sequence(1, n - 1), 0D, (total, t) -> total + changes[t] * changes[t - 1])",
-        has_peak="""exists(sequence(1, n - 1), t -> changes[t] != changes[t - 1])
-            AND exists(sequence(1, n - 1), t -> changes[t] != -changes[t - 1])""",
+        end_squares="d[0] * d[0] + d[n - 1] * d[n - 1]",
+        inner_squares="aggregate(slice(d, 2, n - 2), 0D, (total, change) -> total + change * change)",
+        products="aggregate(sequence(1, n - 1), 0D, (total, t) -> total + d[t] * d[t - 1])",
+    )
+    # The cubic is p^3 + a p^2 + b p + c. Without inner changes it collapses to p = 0.
+    cubic = derive(
+        sums,
+        a="try_divide((2 - n) * products, (n - 1) * inner_squares)",
+        b="try_divide(-end_squares - (n + 1) * inner_squares, (n - 1) * inner_squares)",
+        c="try_divide(n * products, (n - 1) * inner_squares)",
+        has_peak="2 * abs(products) < end_squares + 2 * inner_squares",
+    )
+    sine = "greatest(least((c - a * b / 3 + 2 * a * a * a / 27) / (2 * power(radius, 3)), 1D), -1D)"
+    return project(
+        derive(cubic, radius="sqrt(a * a / 9 - b / 3)"),
+        *histories.columns,
+        method="if(has_peak, 'arima', 'linear')",
+        phi=f"if(has_peak, coalesce(2 * radius * sin(asin({sine}) / 3) - a / 3, 0D), NULL)",
+        last_observed="history[n]",
+        last_change="d[n - 1] / 100",
+        slope="(d[n - 1] + d[n - 2]) / 200",
     )
-    cubic = "(((1 - n) * inner_squares * p + (n - 2) * products) * p + squares + n * inner_squares) * p - n * products"
-    root = f"aggregate(sequence(1, {_HALVINGS}), 0D, (p, k) -> p - signum({cubic}) * power(0.5D, k))"
-    fitted = derive(sums, method="if(has_peak, 'arima', 'linear')", phi=f"if(has_peak, {root}, NULL)")
-    echo = "aggregate(sequence(1, step), 0D, (total, k) -> total + power(phi, k))"
-    fallback = _damped_line("last_observed", "(changes[n - 1] + changes[n - 2]) / 200")
-    at_step = f"if(has_peak, last_observed + changes[n - 1] / 100 * {echo}, {fallback})"
-    path = f"transform(transform(sequence(1, {horizon}), step -> {at_step}), value -> {hundredths('value')})"
-    return project(fitted, *histories.columns, "last_observed", "method", "phi", path=path)
-
-
-def linear(observed: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Add the damped linear ``path`` of every series, from the slope over its last three observations."""
+
+
+def linear(observed: DataFrame) -> DataFrame:
+    """Fit the damped line to every series, from the slope over its last three observations."""
     aged = derive(
         observed,
         age="row_number() OVER (PARTITION BY economy, series ORDER BY obs_date DESC)",
         obs_value=hundredths("obs_value"),
     )
-    ends = summarize(
-        aged.where("age <= 3"),
-        "economy",
-        "series",
-        last_observed="max(obs_value) FILTER (WHERE age = 1)",
-        third_last="max(obs_value) FILTER (WHERE age = 3)",
-    )
-    line = _damped_line("last_observed", "coalesce((last_observed - third_last) / 2, 0D)")
-    return derive(ends, path=f"transform(sequence(1, {horizon}), step -> {hundredths(line)})").drop("third_last")
+    last, third_last = (f"max(obs_value) FILTER (WHERE age = {age})" for age in (1, 3))
+    slope = f"coalesce(({last} - {third_last}) / 2, 0D)"
+    lines = summarize(aged.where("age <= 3"), "economy", "series", last_observed=last, slope=slope)
+    return derive(lines, phi="double(NULL)", last_change="double(NULL)")
 
 
-def under_scenarios(forecasts: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """Repeat each forecast per scenario, phase the scenario's shift into its ``path`` and add ``direction``."""
+def by_step(fits: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """One row per fit and ``step`` with its ``forecast``."""
+    return derive(_with_steps(fits, horizon), forecast=_forecast_at("step"))
+
+
+def under_scenarios(fits: DataFrame, scenarios: Sequence[Scenario], horizon: int = HORIZON) -> DataFrame:
+    """Repeat each fit per scenario, with the scenario's ``shift``, the shifted ``end_value`` and its ``direction``."""
+    shifts = [{name: getattr(scenario, name) for name in ("scenario", *_SHIFTS)} for scenario in scenarios]
     shift = "CASE macro_variable WHEN 'unemployment' THEN unemployment_delta WHEN 'rate' THEN rate_delta ELSE 0D END"
-    paired = derive(with_each(forecasts, [asdict(scenario) for scenario in scenarios]), shift=shift)
-    phased_in = hundredths("value + shift * (i + 1) / size(path)")
-    shifted = derive(paired, path=f"transform(path, (value, i) -> {phased_in})")
-    end, last = "rint(element_at(path, -1) * 100)", "rint(last_observed * 100)"
+    paired = with_each(derive(fits, unshifted=_forecast_at(str(horizon))), shifts)
+    shifted = derive(paired, shift=shift, end_value=hundredths(f"unshifted + {shift}"))
+    end, last = "rint(end_value * 100)", "rint(last_observed * 100)"
     direction = f"""CASE
         WHEN {end} * 100 > {last} * {RISING_ABOVE_PERCENT} THEN 'rising'
         WHEN {end} * 100 < {last} * {FALLING_BELOW_PERCENT} THEN 'falling'
         ELSE 'stable'
     END"""
-    return project(shifted, *forecasts.columns, "scenario", direction=direction)
-
+    return derive(shifted, direction=direction)
 
-def by_step(forecasts: DataFrame) -> DataFrame:
-    """Unfold each ``path`` into one row per ``step`` with its ``forecast``."""
-    return derive(forecasts.selectExpr("*", "posexplode_outer(path) AS (step, forecast)"), step="step + 1")
 
+def by_scenario_step(fits: DataFrame, scenarios: Sequence[Scenario], horizon: int = HORIZON) -> DataFrame:
+    """``by_step`` under each scenario, whose shift is phased in evenly over the horizon."""
+    steps = _with_steps(under_scenarios(fits, scenarios, horizon), horizon)
+    return derive(steps, forecast=hundredths(f"{_forecast_at('step')} + shift * step / {horizon}"))
 
-def macro_context(forecasts: DataFrame) -> DataFrame:
-    """Condense scenario forecasts into one record per economy and scenario, graded for stress."""
 
-    def end_of(variable: str) -> str:
-        return f"max(element_at(path, -1)) FILTER (WHERE macro_variable = '{variable}')"
-
-    figures = {
-        "unemployment_forecast": end_of("unemployment"),
-        "rate_forecast": end_of("rate"),
-        "inflation_forecast": end_of("inflation"),
-        "rate_direction": "max(direction) FILTER (WHERE macro_variable = 'rate')",
-    }
+def macro_context(fits: DataFrame, scenarios: Sequence[Scenario], horizon: int = HORIZON) -> DataFrame:
+    """Condense the fits into one record per economy and scenario, graded for stress."""
+    figures = {f"{name}_forecast": f"max(end_value) FILTER (WHERE macro_variable = '{name}')" for name in STRESS_POINTS}
+    figures["rate_direction"] = "max(direction) FILTER (WHERE macro_variable = 'rate')"
     current = {name: f"max({name})" for name in ("provider", *QUOTED_SERIES)}
-    points = " + ".join(
-        [
-            grade("unemployment_forecast", ">", UNEMPLOYMENT_POINTS, 0),
-            grade("rate_forecast", ">", RATE_POINTS, 0),
-            grade("inflation_forecast", ">", INFLATION_POINTS, 0),
-        ]
+    records = summarize(under_scenarios(fits, scenarios, horizon), "economy", "scenario", **figures, **current)
+    points = " + ".join(grade(f"{name}_forecast", ">", bounds, 0) for name, bounds in STRESS_POINTS.items())
+    stress = grade("stress_points", ">=", STRESS_LEVEL_POINTS, "low")
+    return derive(records, stress_points=points).selectExpr(
+        "economy", "scenario", *figures, "stress_points", f"{stress} AS macro_stress", *current
     )
-    records = derive(summarize(forecasts, "economy", "scenario", **figures, **current), stress_points=points)
-    graded = derive(records, macro_stress=grade("stress_points", ">=", STRESS_LEVEL_POINTS, "low"))
-    return graded.selectExpr("economy", "scenario", *figures, "stress_points", "macro_stress", *current)
 
 
-def _damped_line(last: str, slope: str) -> str:
-    return f"{last} + {literal(LINEAR_DAMPING)} * step * ({slope})"
+def _with_steps(fits: DataFrame, horizon: int) -> DataFrame:
+    return fits.selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
+
+
+def _forecast_at(step: str) -> str:
+    echo = f"last_change * phi * (1 - power(phi, {step})) / (1 - phi)"
+    return hundredths(f"last_observed + coalesce({echo}, {literal(LINEAR_DAMPING)} * {step} * slope)")

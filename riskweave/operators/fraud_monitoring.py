@@ -22,18 +22,15 @@ TRAILING_DAYS = 30
 
 _FLAGGED = "count_if(fraud_flag = 1)"
 _COUNTS = {"total_transactions": "count(*)", "flagged_transactions": _FLAGGED}
-
-# The figures of scored transactions that go into a run's summary.
-TOTALS = {
-    **_COUNTS,
-    "critical_transactions": "count_if(fraud_category = 'critical')",
-    "fraud_rate": f"coalesce({rounded_ratio(_FLAGGED, 'count(*)', 4)}, 0D)",
+_HEADLINE_COUNTS = {**_COUNTS, "critical_transactions": "count_if(fraud_category = 'critical')"}
+_SUMS = {
+    **_HEADLINE_COUNTS,
+    "flagged_amounts": "count(amount) FILTER (WHERE fraud_flag = 1)",
+    "flagged_amount": "sum(double(amount)) FILTER (WHERE fraud_flag = 1)",
 }
 
-
-def kpis(scored: DataFrame) -> DataFrame:
-    """The headline figures of scored transactions, in one row."""
-    return summarize(scored, **TOTALS, avg_flagged_amount="coalesce(avg(amount) FILTER (WHERE fraud_flag = 1), 0D)")
+# The figures of scored transactions that go into a run's summary.
+TOTALS = {**_HEADLINE_COUNTS, "fraud_rate": f"coalesce({rounded_ratio(_FLAGGED, 'count(*)', 4)}, 0D)"}
 
 
 def totals(scored: DataFrame) -> dict:
@@ -41,15 +38,40 @@ def totals(scored: DataFrame) -> dict:
     return summarize(scored, **TOTALS).first().asDict()
 
 
-def by_merchant(scored: DataFrame) -> DataFrame:
-    """Rank merchant categories, as written, by their rate of flagged transactions."""
-    rates = _flag_rates(scored, "merchant_category")
+def counts_by(scored: DataFrame, *keys: str) -> DataFrame:
+    """Count all and flagged transactions per group."""
+    return summarize(scored, *keys, **_COUNTS)
+
+
+def sums_by(scored: DataFrame, *keys: str) -> DataFrame:
+    """``counts_by`` with all further sums that the headline figures need."""
+    return summarize(scored, *keys, **_SUMS)
+
+
+def regrouped(sums: DataFrame, *keys: str) -> DataFrame:
+    """Add ``sums_by`` finer groups up into coarser ones, without going back to the transactions."""
+    return summarize(sums, *keys, **{name: f"coalesce(sum({name}), 0)" for name in _SUMS})
+
+
+def kpis(sums: DataFrame) -> DataFrame:
+    """The headline figures, from the ``sums_by`` of all transactions."""
+    return project(
+        sums,
+        *_HEADLINE_COUNTS,
+        fraud_rate=f"coalesce({rounded_ratio('flagged_transactions', 'total_transactions', 4)}, 0D)",
+        avg_flagged_amount="coalesce(try_divide(flagged_amount, flagged_amounts), 0D)",
+    )
+
+
+def merchant_ranking(counts: DataFrame) -> DataFrame:
+    """Rank the ``counts_by`` merchant category, as written, by their rate of flagged transactions."""
+    rates = _flag_rates(counts, "merchant_category")
     return with_place(rates, [F.desc("flag_rate"), F.asc_nulls_last("merchant_category")])
 
 
-def by_hour(scored: DataFrame) -> DataFrame:
-    """The rate of flagged transactions for each known hour."""
-    return _flag_rates(scored.where("hour_of_day IS NOT NULL"), "hour_of_day")
+def hourly_rates(counts: DataFrame) -> DataFrame:
+    """The rate of flagged transactions in the ``counts_by`` each known hour."""
+    return _flag_rates(counts.where("hour_of_day IS NOT NULL"), "hour_of_day")
 
 
 def label_backtest(scored: DataFrame, by: str) -> DataFrame:
@@ -137,5 +159,5 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
     return windows.where("last_day = activity_date").drop("last_day")
 
 
-def _flag_rates(scored: DataFrame, by: str) -> DataFrame:
-    return derive(summarize(scored, by, **_COUNTS), flag_rate="flagged_transactions / total_transactions")
+def _flag_rates(counts: DataFrame, by: str) -> DataFrame:
+    return project(counts, by, *_COUNTS, flag_rate="flagged_transactions / total_transactions")

@@ -6,69 +6,73 @@ into observations before any shuffle by economy, so an economy's rows are bounde
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.formulas import array, derive, literal, literals, project, struct, summarize, with_constants
+from riskweave.functions.formulas import array, derive, literal, literals, lookup, project, struct, summarize
 from riskweave.functions.numeric import hundredths
 from riskweave.operators.merging import latest_per_key
 
 # In order of preference.
 PROVIDERS = ("bank", "public", "baseline")
 
-# Forecasts start from the monthly series. Of the daily ones only the current value is quoted, as of the policy rate.
-MONTHLY_SERIES = ("unemployment", "tpm", "ipc_yoy", "ipc_monthly")
-DAILY_SERIES = ("uf", "usdclp")
-QUOTED_SERIES = (*DAILY_SERIES, "tpm")
-
-HISTORY_POINTS = 24
-INFLATION_POINTS = 12
+# The variable that each monthly series stands for, and how many of its latest values a history takes.
+# The bank's inflation is already year-on-year; the public service's monthly changes are summed first.
+SERIES_VARIABLES = {"unemployment": "unemployment", "tpm": "rate", "ipc_yoy": "inflation", "ipc_monthly": "inflation"}
+HISTORY_POINTS = {"unemployment": 24, "rate": 24, "inflation": 12}
 MIN_HISTORY_POINTS = 6
 MIN_MONTHS_TO_INTERPOLATE = 4
+INFLATION_TERMS = 12
 
-_PRECEDENCE = ("fetched_at", "obs_value")
+# The daily series are not forecast. Their current values are quoted, like that of the policy rate.
+DAILY_SERIES = ("uf", "usdclp")
+QUOTED_SERIES = (*DAILY_SERIES, "tpm")
 
+# A history needs no more than one observation per such period: a month of unemployment, and all of a daily series.
+HISTORY_PERIOD = f"""CASE
+    WHEN series = 'unemployment' THEN trunc(obs_date, 'month')
+    WHEN series NOT IN ({literals(DAILY_SERIES)}) THEN obs_date
+END"""
 
-def observations(readings: DataFrame, latest_only: Sequence[str] = ()) -> DataFrame:
-    """Settle revisions: per series and date the latest fetch wins, then the highest value.
+_PRECEDENCE = ("obs_date", "fetched_at", "obs_value")
+_BY_DATE = "PARTITION BY economy, series ORDER BY obs_date"
+_AGE = f"row_number() OVER ({_BY_DATE} DESC)"
+_TRAILING_YEAR = f"OVER ({_BY_DATE} ROWS {INFLATION_TERMS - 1} PRECEDING)"
+_TRAILING_SUM = f"sum({hundredths('obs_value')}) {_TRAILING_YEAR}"
 
-    Of the series in ``latest_only`` just the last date is kept, and the rest is dropped before the shuffle.
-    """
-    key = [name for name in readings.columns if name not in ("obs_date", *_PRECEDENCE)]
-    if not latest_only:
-        return latest_per_key(readings, [*key, "obs_date"], _PRECEDENCE).drop("fetched_at")
-    slotted = derive(readings, slot=f"if(series IN ({literals(latest_only)}), NULL, obs_date)")
-    return latest_per_key(slotted, [*key, "slot"], ["obs_date", *_PRECEDENCE]).drop("fetched_at", "slot")
 
+def observations(readings: DataFrame, period: str = "obs_date") -> DataFrame:
+    """Settle revisions: per series and ``period`` the last date wins, then the latest fetch, then the highest value."""
+    key = [name for name in readings.columns if name not in _PRECEDENCE]
+    return latest_per_key(derive(readings, period=period), [*key, "period"], _PRECEDENCE).drop("fetched_at", "period")
 
-def provider_observations(
-    bank: DataFrame, public: DataFrame, economies: DataFrame | None = None, latest_only: Sequence[str] = ()
-) -> DataFrame:
+
+def provider_observations(period: str = "obs_date", **readings: DataFrame) -> DataFrame:
     """Observations from each economy's best provider, which is taken as a whole and never mixed with another.
 
-    Any of ``economies`` that has no reading at all gets one empty row of provider ``baseline``.
+    ``readings`` are given by provider. Those of the ``baseline`` are just names of economies, so that
+    one without any real reading still gets a row.
     """
-    readings = with_constants(bank, provider="bank").unionByName(with_constants(public, provider="public"))
-    if economies is not None:
-        readings = readings.unionByName(with_constants(economies, provider="baseline"), allowMissingColumns=True)
-    preference = f"array_position(array({literals(PROVIDERS)}), provider)"
+    named = (project(rows, "*", provider=literal(name)) for name, rows in readings.items())
+    together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+    preference = lookup("provider", {name: rank for rank, name in enumerate(PROVIDERS)})
     is_best = f"{preference} = min({preference}) OVER (PARTITION BY economy)"
-    return derive(observations(readings, latest_only), chosen=is_best).where("chosen").drop("chosen")
+    return derive(observations(together, period), chosen=is_best).where("chosen").drop("chosen")
 
 
 def latest_values(observed: DataFrame) -> DataFrame:
     """The last value of every series, with its date and the number of observations."""
-    last = summarize(
+    return summarize(
         observed,
         "economy",
         "series",
         "provider",
         obs_date="max(obs_date)",
-        latest_value="max_by(obs_value, obs_date)",
+        latest_value=hundredths("max_by(obs_value, obs_date)"),
         observations="count(*)",
     )
-    return derive(last, latest_value=hundredths("latest_value"))
 
 
 def align_on_date(observed: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -77,44 +81,58 @@ def align_on_date(observed: DataFrame, series: Sequence[str]) -> DataFrame:
     return summarize(observed, "economy", "obs_date", **columns)
 
 
-def monthly_unemployment(observed: DataFrame) -> DataFrame:
-    """Unemployment on a monthly grid. Gaps are filled linearly once four months are observed."""
-    grids = _with_monthly_grid(_recent_points(observed.where("series = 'unemployment'")))
-    return grids.selectExpr("economy", "inline_outer(monthly_grid)")
+def monthly_unemployment(readings: DataFrame) -> DataFrame:
+    """Unemployment on a monthly grid. A month's last reading counts, and gaps are filled linearly."""
+    grid = _with_gaps_filled(observations(readings.where("series = 'unemployment'"), HISTORY_PERIOD))
+    return project(grid, "economy", month_start="obs_date", unemployment="obs_value", interpolated="interpolated")
 
 
 def rolling_inflation(observed: DataFrame) -> DataFrame:
     """The trailing sum of up to twelve monthly price changes, at each of the last twelve observations."""
-    sums = _with_trailing_inflation(_recent_points(observed.where("series = 'ipc_monthly'")))
-    rows = project(sums, "economy", "inline_outer(trailing_sums)", last_date="element_at(ipc_monthly, -1).obs_date")
-    return derive(rows, is_current="obs_date = last_date").drop("last_date")
+    sums = project(
+        observed.where("series = 'ipc_monthly'"),
+        "economy",
+        "obs_date",
+        inflation=hundredths(_TRAILING_SUM),
+        terms=f"int(count(*) {_TRAILING_YEAR})",
+        age=_AGE,
+    )
+    return derive(sums.where(f"age <= {HISTORY_POINTS['inflation']}"), is_current="age = 1").drop("age")
 
 
 def histories(observed: DataFrame, baseline: Mapping[str, Sequence[float]]) -> DataFrame:
     """One row per economy and macro variable with the ``history`` to forecast from, oldest value first.
 
-    A history that is too short is replaced whole by the variable's baseline; ``origin`` tells which
-    was used. The economy's provider and its current quotes are carried along for the macro context.
+    It takes ``provider_observations`` per ``HISTORY_PERIOD``. A history that is too short is replaced
+    whole by the variable's baseline; ``origin`` tells which was used. The economy's provider and its
+    current quotes are carried along for the macro context.
     """
-    economies = _with_trailing_inflation(_with_monthly_grid(_recent_points(observed, "provider")))
-    # The bank's inflation is already year-on-year and is not summed again. A provider has only one of the two.
-    own = {
-        "unemployment": _tail("monthly_grid.unemployment", HISTORY_POINTS),
-        "rate": "tpm.obs_value",
-        "inflation": _tail("concat(ipc_yoy.obs_value, trailing_sums.inflation)", INFLATION_POINTS),
+    levels = _with_gaps_filled(observed, level=f"if(series = 'ipc_monthly', {_TRAILING_SUM}, obs_value)")
+    points = derive(levels, age=_AGE, variable=lookup("series", SERIES_VARIABLES))
+    recent = {
+        name: f"collect_list(struct(obs_date, obs_value)) FILTER (WHERE variable = '{name}' AND age <= {count})"
+        for name, count in HISTORY_POINTS.items()
     }
+    quotes = {name: f"max(obs_value) FILTER (WHERE series = '{name}' AND age = 1)" for name in QUOTED_SERIES}
     variables = array(
-        struct(macro_variable=literal(name), own=values, fallback=f"array({literals(baseline[name])})")
-        for name, values in own.items()
+        struct(
+            macro_variable=literal(name),
+            own=f"sort_array({name}).obs_value",
+            fallback=f"array({literals(round(value, 2) for value in baseline[name])})",
+        )
+        for name in recent
     )
-    quotes = {name: hundredths(f"try_element_at({name}, -1).obs_value") for name in QUOTED_SERIES}
-    candidates = project(economies, "economy", "provider", f"inline({variables})", **quotes)
+    economies = summarize(points, "economy", "provider", **recent, **quotes)
     long_enough = f"size(own) >= {MIN_HISTORY_POINTS}"
-    return derive(
-        candidates,
-        history=f"transform(if({long_enough}, own, fallback), value -> {hundredths('value')})",
+    return project(
+        economies.selectExpr("*", f"inline({variables})"),
+        "economy",
+        "provider",
+        "macro_variable",
+        *quotes,
+        history=f"if({long_enough}, own, fallback)",
         origin=f"if({long_enough}, provider, 'baseline')",
-    ).drop("own", "fallback")
+    )
 
 
 def with_rates_in_force(
@@ -136,51 +154,23 @@ def with_rates_in_force(
     return derive(transactions, rate_day=day).join(F.broadcast(calendar), "rate_day", "left").drop("rate_day")
 
 
-def _recent_points(observed: DataFrame, *carried: str) -> DataFrame:
-    """One row per economy, with each series' last 24 observations as an array, oldest first.
+def _with_gaps_filled(observed: DataFrame, level: str = "obs_value") -> DataFrame:
+    """Make each ``level`` the rounded value, and bring unemployment, observed at most once a month, to month starts.
 
-    Unemployment is counted in months and not in observations, so it keeps the whole look-back.
+    Once enough months are observed, each also gives the ``interpolated`` rows that lead up to the next.
     """
-    aged = derive(observed, age="row_number() OVER (PARTITION BY economy, series ORDER BY obs_date DESC)")
-    points = {
-        name: f"sort_array(collect_list(struct(obs_date, obs_value)) FILTER (WHERE series = '{name}'))"
-        for name in MONTHLY_SERIES + DAILY_SERIES
-    }
-    return summarize(aged.where(f"age <= {HISTORY_POINTS} OR series = 'unemployment'"), "economy", *carried, **points)
-
-
-def _with_monthly_grid(economies: DataFrame) -> DataFrame:
-    month_ends = derive(
-        economies,
-        months="""filter(unemployment, (point, i) ->
-            NOT trunc(point.obs_date, 'month') <=> trunc(get(unemployment, i + 1).obs_date, 'month'))""",
-    )
-    gap = "int(months_between(trunc(get(months, i + 1).obs_date, 'month'), trunc(point.obs_date, 'month')))"
-    stretch = struct(
-        first_month="trunc(point.obs_date, 'month')",
-        level="point.obs_value",
-        rise="coalesce(get(months, i + 1).obs_value - point.obs_value, 0D)",
-        length=f"if(size(months) >= {MIN_MONTHS_TO_INTERPOLATE}, coalesce({gap}, 1), 1)",
+    months_observed = f"count(*) OVER ({_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    is_filled = f"series = 'unemployment' AND {months_observed} >= {MIN_MONTHS_TO_INTERPOLATE}"
+    months_to_next = f"months_between(trunc(lead(obs_date) OVER ({_BY_DATE}), 'month'), trunc(obs_date, 'month'))"
+    stretches = derive(
+        observed,
+        level=level,
+        rise=f"lead(obs_value) OVER ({_BY_DATE}) - obs_value",
+        months=f"coalesce(if({is_filled}, int({months_to_next}), NULL), 1)",
     )
-    month = struct(
-        month_start="add_months(stretch.first_month, k)",
-        unemployment=hundredths("stretch.level + stretch.rise * k / stretch.length"),
-        interpolated="k > 0",
+    return derive(
+        stretches.selectExpr("*", "explode(sequence(0, months - 1)) AS offset"),
+        obs_date="if(series = 'unemployment', add_months(trunc(obs_date, 'month'), offset), obs_date)",
+        obs_value=hundredths("if(offset > 0, level + rise * offset / months, level)"),
+        interpolated="offset > 0",
     )
-    stretches = f"transform(months, (point, i) -> {stretch})"
-    grid = f"flatten(transform({stretches}, stretch -> transform(sequence(0, stretch.length - 1), k -> {month})))"
-    return derive(month_ends, monthly_grid=grid).drop("months")
-
-
-def _with_trailing_inflation(economies: DataFrame) -> DataFrame:
-    terms = f"least(i + 1, {INFLATION_POINTS})"
-    total = f"""aggregate(
-        slice(ipc_monthly.obs_value, i + 2 - {terms}, {terms}), 0D,
-        (total, change) -> total + {hundredths("change")},
-        total -> {hundredths("total")})"""
-    entry = struct(obs_date="point.obs_date", inflation=total, terms=terms)
-    return derive(economies, trailing_sums=_tail(f"transform(ipc_monthly, (point, i) -> {entry})", INFLATION_POINTS))
-
-
-def _tail(values: str, count: int) -> str:
-    return f"reverse(slice(reverse({values}), 1, {count}))"

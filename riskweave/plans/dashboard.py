@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.cluster import materialize, run_together
 from riskweave.defaults import SEED
 from riskweave.operators import display, fraud_monitoring, portfolio
+from riskweave.operators.fraud_monitoring import regrouped
 from riskweave.operators.sampling import uniform_sample
 from riskweave.plans.run import RunSettings, ScoringRun
 from riskweave.sources.formats import PARQUET
@@ -33,13 +34,11 @@ _BORROWER_COLUMNS = (
     "employment_status",
     "missed_payments",
     "region",
-    "is_default",
     "pd",
     "risk_level",
     "decision",
     "credit_score",
 )
-_TRANSACTION_COLUMNS = ("amount", "merchant_category", "hour_of_day", "fraud_flag", "fraud_category")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
@@ -65,13 +64,19 @@ def refresh_panels(folder: SharedPath) -> SharedPath:
 
 
 def _panels(outputs: RunOutputs) -> dict[str, Callable[[], DataFrame]]:
-    """The two large outputs are parsed once, down to the columns that panels show."""
-    borrowers, transactions = run_together(
+    """The two large outputs are parsed once: borrowers down to the shown columns, transactions down to counts."""
+    cells = ("merchant_category", "hour_of_day", "fraud_category")
+    borrowers, payments = run_together(
         outputs.folder.spark,
         lambda: materialize(outputs.read("scored_borrowers").selectExpr(*_BORROWER_COLUMNS)),
-        lambda: materialize(outputs.read("scored_transactions").selectExpr(*_TRANSACTION_COLUMNS)),
+        lambda: materialize(fraud_monitoring.sums_by(outputs.read("scored_transactions"), *cells)),
     )
     summary, importance = outputs.read("summary"), outputs.read("feature_importance")
+
+    def merchants() -> DataFrame:
+        ranked = fraud_monitoring.merchant_ranking(regrouped(payments, "merchant_category"))
+        return display.with_label(ranked, "merchant_category", display.MERCHANT_LABELS)
+
     return {
         "headline": lambda: summary.selectExpr(
             "scenario_label", "portfolio.*", "fraud.fraud_rate", "macro.market_risk", "model.auc_roc_ensemble"
@@ -80,16 +85,14 @@ def _panels(outputs: RunOutputs) -> dict[str, Callable[[], DataFrame]]:
         "distributions": lambda: (
             display.distribution(borrowers, "risk_level", display.RISK_LABELS)
             .union(display.distribution(borrowers, "decision", display.DECISION_LABELS))
-            .union(display.distribution(transactions, "fraud_category", display.FRAUD_LABELS))
+            .union(display.distribution(payments, "fraud_category", display.FRAUD_LABELS, "total_transactions"))
         ),
         "regions": lambda: portfolio.risk_by_region(borrowers),
         "histogram": lambda: portfolio.pd_histogram(borrowers),
         "riskiest": lambda: display.borrower_listing(portfolio.riskiest(borrowers, LISTED_BORROWERS)),
         "sample": lambda: uniform_sample(borrowers, "client_id", SAMPLED_BORROWERS, SEED, "dashboard"),
         "features": lambda: display.with_label(importance.where("in_top_ten"), "feature", display.FEATURE_LABELS),
-        "fraud": lambda: fraud_monitoring.kpis(transactions),
-        "merchants": lambda: display.with_label(
-            fraud_monitoring.by_merchant(transactions), "merchant_category", display.MERCHANT_LABELS
-        ),
-        "hours": lambda: fraud_monitoring.by_hour(transactions),
+        "fraud": lambda: fraud_monitoring.kpis(regrouped(payments)),
+        "merchants": merchants,
+        "hours": lambda: fraud_monitoring.hourly_rates(regrouped(payments, "hour_of_day")),
     }

@@ -77,17 +77,19 @@ def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline fraud figures."""
-    return fraud_monitoring.kpis(scored_transactions(spark, data_dir, "amount"))
+    return fraud_monitoring.kpis(fraud_monitoring.sums_by(scored_transactions(spark, data_dir, "amount")))
 
 
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant categories ranked by their rate of flagged transactions."""
-    return fraud_monitoring.by_merchant(scored_transactions(spark, data_dir, "merchant_category"))
+    scored = scored_transactions(spark, data_dir, "merchant_category")
+    return fraud_monitoring.merchant_ranking(fraud_monitoring.counts_by(scored, "merchant_category"))
 
 
 def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of flagged transactions for each hour of the day."""
-    return fraud_monitoring.by_hour(scored_transactions(spark, data_dir, "hour_of_day"))
+    scored = scored_transactions(spark, data_dir, "hour_of_day")
+    return fraud_monitoring.hourly_rates(fraud_monitoring.counts_by(scored, "hour_of_day"))
 
 
 def fraud_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

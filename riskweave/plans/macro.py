@@ -30,7 +30,7 @@ def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The central banks' settled observations within the look-back."""
-    return macro.observations(macro_feeds.bank_readings(read_table(spark, data_dir, "bank_series"), as_of))
+    return macro.observations(_bank_readings(spark, data_dir, as_of))
 
 
 def public_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -40,9 +40,9 @@ def public_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def latest_macro_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last value of each series, from the one provider chosen for each economy."""
-    bank = macro_feeds.bank_readings(read_table(spark, data_dir, "bank_series"), as_of)
+    bank = _bank_readings(spark, data_dir, as_of)
     public = macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of)
-    return macro.latest_values(macro.provider_observations(bank, public))
+    return macro.latest_values(macro.provider_observations(bank=bank, public=public))
 
 
 def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -52,7 +52,7 @@ def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def monthly_unemployment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Quarterly or gapped unemployment brought to a monthly grid, as the forecast needs it."""
-    return macro.monthly_unemployment(bank_observations(spark, data_dir, as_of))
+    return macro.monthly_unemployment(_bank_readings(spark, data_dir, as_of))
 
 
 def forecast_histories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -63,27 +63,27 @@ def forecast_histories(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def arima_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """The ARIMA(1,1,0) forecast of every history, before any scenario."""
-    steps = forecast.by_step(forecast.arima(_histories(spark, data_dir, as_of), horizon))
+    steps = forecast.by_step(forecast.arima(_histories(spark, data_dir, as_of)), horizon)
     return steps.selectExpr("economy", "macro_variable", "step", "method", f"{rounded('phi', 4)} AS phi", "forecast")
 
 
 def linear_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """The damped linear projection of every central-bank series, which needs no fit."""
-    steps = forecast.by_step(forecast.linear(bank_observations(spark, data_dir, as_of), horizon))
+    steps = forecast.by_step(forecast.linear(bank_observations(spark, data_dir, as_of)), horizon)
     return steps.selectExpr("economy", "series", "step", "last_observed", "forecast")
 
 
 def macro_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """Unemployment, policy rate and inflation month by month, for every economy and scenario."""
-    paths = forecast.arima(_histories(spark, data_dir, as_of), horizon)
-    steps = forecast.by_step(forecast.under_scenarios(paths, read_scenarios(spark, data_dir)))
+    fits = forecast.arima(_histories(spark, data_dir, as_of))
+    steps = forecast.by_scenario_step(fits, read_scenarios(spark, data_dir), horizon)
     return steps.selectExpr("economy", "scenario", "macro_variable", "step", "forecast", "last_observed", "direction")
 
 
 def macro_context(spark: SparkSession, data_dir: str, as_of: date = AS_OF, horizon: int = HORIZON) -> DataFrame:
     """One record per economy and scenario: where the forecasts end, the stress that implies, and current quotes."""
-    paths = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True), horizon)
-    return forecast.macro_context(forecast.under_scenarios(paths, read_scenarios(spark, data_dir)))
+    fits = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True))
+    return forecast.macro_context(fits, read_scenarios(spark, data_dir), horizon)
 
 
 def indexed_transaction_amounts(
@@ -120,9 +120,8 @@ def conditions_under(
     """
 
     def outlooks() -> dict[str, dict]:
-        paths = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True, economy=economy), horizon)
-        context = forecast.macro_context(forecast.under_scenarios(paths, scenarios))
-        return {row.scenario: row.asDict() for row in context.collect()}
+        fits = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True, economy=economy))
+        return {row.scenario: row.asDict() for row in forecast.macro_context(fits, scenarios, horizon).collect()}
 
     def markets() -> dict:
         return market.market_risk(market_monitor(spark, data_dir, as_of)).first().asDict()
@@ -131,6 +130,10 @@ def conditions_under(
     return [Conditions(scenario, by_scenario.get(scenario.scenario, {}), market_state) for scenario in scenarios]
 
 
+def _bank_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return macro_feeds.bank_readings(read_table(spark, data_dir, "bank_series"), as_of)
+
+
 def _histories(
     spark: SparkSession, data_dir: str, as_of: date, with_quotes: bool = False, economy: str | None = None
 ) -> DataFrame:
@@ -140,11 +143,11 @@ def _histories(
     payloads = read_table(spark, data_dir, "indicator_payloads").where(chosen)
     parsed = parsed_payloads(spark, data_dir) if economy is None else macro_feeds.parse_payloads(payloads)
     if not with_quotes:
-        parsed = parsed.where(f"series IN ({literals(macro.MONTHLY_SERIES)})")
+        parsed = parsed.where(f"series IN ({literals(macro.SERIES_VARIABLES)})")
     observed = macro.provider_observations(
+        macro.HISTORY_PERIOD,
         bank=macro_feeds.bank_readings(wide, as_of),
         public=macro_feeds.indicator_readings(parsed, as_of),
-        economies=wide.selectExpr("economy").union(payloads.selectExpr("economy")),
-        latest_only=macro.DAILY_SERIES,
+        baseline=wide.selectExpr("economy").union(payloads.selectExpr("economy")),
     )
     return macro.histories(observed, read_baseline(spark, data_dir))

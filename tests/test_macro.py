@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, timedelta
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -37,7 +38,8 @@ def month(offset):
 
 def fitted(spark, histories):
     rows = spark.createDataFrame(list(enumerate(histories)), "place int, history array<double>")
-    return fetch(forecast.arima(rows), "place")
+    steps = fetch(forecast.by_step(forecast.arima(rows)), "place", "step")
+    return [{**path[0], "path": [step["forecast"] for step in path]} for path in batched(steps, forecast.HORIZON)]
 
 
 def test_a_bad_entry_does_not_spoil_its_neighbours(spark):
@@ -113,6 +115,7 @@ def test_a_provider_is_taken_whole_and_short_histories_fall_back(spark, tables):
 def test_arima_finds_the_peak_of_the_exact_likelihood(spark):
     random = np.random.default_rng(7)
     histories = [random.normal(0, 1, random.integers(6, 25)).cumsum().round(2).tolist() for _ in range(60)]
+    histories += [[5.0] * 7 + [9.0], [1.0, 2.0, 3.0, 4.0, 5.0, 6.01], [1.0, 9.0, 1.0, 9.0, 1.0, 9.01]]
     candidates = np.linspace(-1, 1, 200_001)[1:-1]
     for history, fit in zip(histories, fitted(spark, histories), strict=True):
         changes = np.diff(history)
