@@ -29,6 +29,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "the seed of the draw"},
     "count": {"type": int, "help": "the number of borrowers to list"},
     "files_per_batch": {"type": int, "help": "the most files that a stream takes in one batch"},
+    "max_delay": {"help": "how far a booking can lag behind the newest one, such as '45 days'; later ones are dropped"},
 }
 
 

@@ -105,6 +105,12 @@ def constant_rows(spark: SparkSession, records: Sequence[Mapping[str, Value]], c
     return spark.sql(f"SELECT * FROM VALUES {tuples} AS t({', '.join(columns)}) LIMIT {len(records)}")
 
 
+def with_every(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each name, so that grouping by ``column`` lists even the names without rows."""
+    blanks = constant_rows(rows.sparkSession, [{column: name} for name in names], {column: "string"})
+    return rows.unionByName(blanks, allowMissingColumns=True)
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Fail with the names of the ``needed`` columns that are not ``present``."""
     available = set(present)

@@ -9,6 +9,7 @@ from riskweave.plans import (
     integrity,
     macro,
     market,
+    release,
     reports,
     run,
     stress,
@@ -113,6 +114,7 @@ JOBS = {
         fraud.approx_amount_quantiles,
         fraud.approx_active_accounts,
         integrity.model_store_integrity,
+        release.export_release,
         transaction_streams.stream_fraud_scoring,
         transaction_streams.stream_hourly_rule_alerts,
         transaction_streams.stream_borrower_rule_alerts,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.errors import ModelNotFound
-from riskweave.functions.formulas import constant_rows, derive, literals, require_columns, summarize
+from riskweave.functions.formulas import derive, literals, require_columns, summarize, with_every
 from riskweave.models.batches import in_batches
 from riskweave.models.trees import Leaf, Node, TreeSum, leaves_by_tree
 from riskweave.operators.decisions import BLENDED_PD, RiskPolicy, decide
@@ -202,8 +202,7 @@ def with_margin_by_fold(featured: DataFrame, fold: str, learners: Mapping[int, L
 
 def feature_importance(nodes: DataFrame) -> DataFrame:
     """Rank all credit features by their share of a fold's split ``gain``, averaged over the folds."""
-    names = constant_rows(nodes.sparkSession, [{"feature": name} for name in CREDIT_FEATURES], {"feature": "string"})
-    splits = nodes.where("NOT is_leaf").unionByName(names, allowMissingColumns=True)
+    splits = with_every(nodes.where("NOT is_leaf"), "feature", CREDIT_FEATURES)
     # This leaves one row per fold and feature, which is no longer worth shuffling.
     gains = summarize(splits, "fold_no", "feature", gain="sum(gain)").coalesce(1)
     shares = derive(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from riskweave.functions.formulas import derive, with_constants
 from riskweave.functions.numeric import EXACT_DECIMALS, NOISE
 from riskweave.models.batches import in_batches
-from riskweave.models.credit import BoostedLearner
+from riskweave.models.credit import BoostedLearner, CreditModel
 from riskweave.models.trees import Leaf
 from riskweave.operators.features import model_inputs
 from riskweave.schemas import CREDIT_FEATURES, ddl
@@ -50,6 +50,10 @@ class Explainer:
         """The background's mean margin. A borrower's contributions add up to their margin minus this."""
         return float(self.trees.margin_function()(self._background_inputs).mean())
 
+    def explains(self, model: CreditModel) -> bool:
+        """Whether these are the trees that the model's explanations refer to."""
+        return self.trees.leaves == model.explained_trees.leaves
+
     def with_contributions(self, featured: DataFrame) -> DataFrame:
         """Add ``base_value`` and the array ``contributions``, in the order of the credit features.
 

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskweave.cluster import collect_bounded
 from riskweave.defaults import SEED
@@ -24,7 +22,7 @@ from riskweave.models.trees import MAX_NODES, Node, StepSum, leaves_by_tree
 from riskweave.operators import fraud
 from riskweave.operators.fraud import ANOMALY_FEATURES, ScoreRange
 from riskweave.operators.sampling import uniform_sample
-from riskweave.schemas import FRAUD_TREES, ddl
+from riskweave.schemas import FRAUD_TREES, arrow_schema, ddl
 
 
 @dataclass(frozen=True)
@@ -115,7 +113,7 @@ def fit_fraud_detector(deliveries: DataFrame, settings: ForestSettings = ForestS
     transactions = fraud.without_redeliveries(deliveries.selectExpr("transaction_id", *fraud.SCORE_INPUTS))
     pool = uniform_sample(transactions, "transaction_id", len(different), settings.seed, "forest", population=count)
     samples = project(pool.join(F.broadcast(spark.createDataFrame(picks)), "draw_no"), "tree_no", **ANOMALY_FEATURES)
-    node_schema = to_arrow_schema(StructType.fromDDL(ddl(FRAUD_TREES)))
+    node_schema = arrow_schema(FRAUD_TREES)
 
     def grow(sample: pa.Table) -> pa.Table:
         tree_no = sample["tree_no"][0].as_py()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskweave.cluster import collect_bounded, run_together
-from riskweave.functions.formulas import constant_rows, lookup, project, struct, summarize
+from riskweave.functions.formulas import constant_rows, lookup, project, struct, summarize, with_every
 from riskweave.functions.numeric import rounded
 from riskweave.models.boosting import fit_boosted_trees
 from riskweave.models.credit import with_margin_by_fold
@@ -43,10 +43,8 @@ def model_curves(probabilities: DataFrame) -> DataFrame:
 
 def model_quality(curves: DataFrame) -> DataFrame:
     """ROC area and average precision of each of the ``model_curves``, to 4 decimals. Every model gets a row."""
-    names = [{"model_name": name} for name in MODEL_COLUMNS]
-    models = constant_rows(curves.sparkSession, names, {"model_name": "string"})
     return project(
-        metrics.ranking_quality(curves.unionByName(models, allowMissingColumns=True), _BY_MODEL),
+        metrics.ranking_quality(with_every(curves, "model_name", MODEL_COLUMNS), _BY_MODEL),
         "model_name",
         "labelled",
         defaults="positives",

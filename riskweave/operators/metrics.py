@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskweave.cluster import materialize
-from riskweave.functions.formulas import derive, literal, project, summarize
+from riskweave.functions.formulas import derive, literal, project, summarize, with_every
 from riskweave.functions.numeric import EXACT_DECIMALS, NOISE, clip, rounded
 from riskweave.operators.joins import join_null_safe
 
@@ -128,7 +128,8 @@ def approximate_roc_areas(rows: DataFrame, features: Sequence[str], label: str =
         ones=f"max(if({label} = 1, size, 0))",
         zeros=f"max(if({label} = 0, size, 0))",
     )
-    areas = ranking_quality(coarse_curve(counts, ["feature"]), ["feature"], ones="max(ones)", zeros="max(zeros)")
+    points = with_every(coarse_curve(counts, ["feature"]), "feature", features)
+    areas = ranking_quality(points, ["feature"], ones="coalesce(max(ones), 0)", zeros="coalesce(max(zeros), 0)")
     return project(areas, "feature", labelled="ones + zeros", positives="ones", auc_roc="auc_roc")
 
 

@@ -45,9 +45,12 @@ def latest_macro_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return macro.latest_values(macro.provider_observations(bank=bank, public=public))
 
 
-def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Trailing twelve-month inflation from the public service's monthly price changes."""
-    return macro.rolling_inflation(public_observations(spark, data_dir, as_of))
+def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_terms: int = 1) -> DataFrame:
+    """Trailing twelve-month inflation from the public service's monthly price changes.
+
+    A young series seems to rise while its sums fill up. Raise ``min_terms`` to leave such sums out.
+    """
+    return macro.rolling_inflation(public_observations(spark, data_dir, as_of)).where(f"terms >= {literal(min_terms)}")
 
 
 def monthly_unemployment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -9,9 +9,11 @@ from riskweave.operators import market
 from riskweave.sources.inputs import read_table
 
 
-def market_monitor(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def market_monitor(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = market.LOOKBACK_DAYS
+) -> DataFrame:
     """Each symbol's one-year return, volatility, drawdown, trend and alert at the as-of date."""
-    prices = market.within_lookback(read_table(spark, data_dir, "market_prices"), as_of)
+    prices = market.within_lookback(read_table(spark, data_dir, "market_prices"), as_of, lookback_days)
     return market.monitor(market.usable_closes(prices))
 
 

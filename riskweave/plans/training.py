@@ -16,6 +16,7 @@ from riskweave.models.training_sets import TrainingSets
 from riskweave.operators import features, fraud, fraud_monitoring, metrics, sampling
 from riskweave.operators.decisions import RESULT_COLUMNS
 from riskweave.operators.fingerprint import fingerprint
+from riskweave.operators.fraud import ScoreRange
 from riskweave.plans.credit import feature_matrix, featured_book
 from riskweave.schemas import CREDIT_FEATURES
 from riskweave.sources.formats import CSV
@@ -109,11 +110,12 @@ def train_fraud_detector(
     """Train and save an isolation forest on all transactions, without labels, and score them with it."""
     deliveries = read_table(spark, data_dir, "card_transactions", ["transaction_id", *fraud.SCORE_INPUTS])
     detector = fit_fraud_detector(deliveries, settings)
-    scored = detector.score_once(deliveries, detector.score_range(deliveries))
+    scale = detector.score_range(deliveries)
+    scored = detector.score_once(deliveries, scale)
     verdicts = materialize(
         scored.selectExpr("transaction_id", "raw_score", "anomaly_score", "rule_score", *fraud.RESULT_COLUMNS)
     )
-    record = fraud_record(fraud_monitoring.totals(verdicts), settings)
+    record = fraud_record(fraud_monitoring.totals(verdicts), scale, settings)
     model_store(output_folder(spark, output_dir)).save_fraud(detector, record)
     return verdicts
 
@@ -123,9 +125,10 @@ def model_store(folder: SharedPath) -> ModelStore:
     return ModelStore(folder / "models")
 
 
-def fraud_record(totals: dict, settings: ForestSettings) -> dict:
-    """What is recorded with a new forest, given the totals of the transactions that it was trained on."""
-    return {"trained_on": totals["total_transactions"], "detected_fraud_rate": totals["fraud_rate"], **asdict(settings)}
+def fraud_record(totals: dict, scale: ScoreRange, settings: ForestSettings) -> dict:
+    """What is recorded about a new forest and its training rows. Their range of scores is the scale for streams."""
+    found = {"trained_on": totals["total_transactions"], "detected_fraud_rate": totals["fraud_rate"]}
+    return {**found, "score_range": asdict(scale), **asdict(settings)}
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

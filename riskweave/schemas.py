@@ -2,6 +2,10 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 Columns = Mapping[str, str]
 
 BORROWER_FEATURES = (
@@ -143,3 +147,8 @@ INPUT_TABLES: Mapping[str, Columns] = {
 def ddl(columns: Columns) -> str:
     """Write columns as the schema string that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def arrow_schema(columns: Columns) -> pa.Schema:
+    """The same columns as Arrow describes them. It needs a running session to read the types."""
+    return to_arrow_schema(StructType.fromDDL(ddl(columns)))

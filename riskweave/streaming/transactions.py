@@ -1,7 +1,8 @@
 """Streams over card transactions. Each transaction counts exactly once, however late or often it arrives.
 
-The ledger books some transactions weeks late and promises no limit, so there is no watermark: one
-would drop or double whatever came after it. The price is state that grows by one id per transaction.
+The ledger promises no limit on lateness, so by default there is no watermark: one would drop
+whatever came after it. The price is state that grows by one id per transaction. Where the feed does
+promise a limit, pass it as ``max_delay``, such as ``"45 days"``, and older ids are forgotten.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.functions.formulas import derive, summarize, with_constants
+from riskweave.functions.formulas import derive, project, summarize, with_constants
 from riskweave.operators import fraud
 from riskweave.operators.fraud import ScoreRange
 from riskweave.sources.fixed_inputs import read_fraud_release
@@ -46,45 +47,57 @@ def stream_fraud_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    max_delay: str | None = None,
     scale: ScoreRange = STREAM_SCORE_RANGE,
 ) -> DataFrame:
     """Score arriving transactions, append them to a table, and return all that were scored so far."""
     folder = output_folder(spark, output_dir) / "fraud_scoring"
-    arrivals = _first_arrivals(spark, data_dir, ["client_id", *fraud.SCORE_INPUTS], files_per_batch)
+    stream = read_stream(spark, data_dir, "card_transactions", files_per_batch)
+    arrivals = _first_arrivals(stream, ["client_id", *fraud.SCORE_INPUTS], max_delay)
     verdicts = read_fraud_release(spark, data_dir).score(arrivals, scale).selectExpr(*VERDICTS)
     drain(spark, verdicts.writeStream.format("parquet").option("path", str(folder / "table")), folder / "checkpoint")
     return PARQUET.read(spark, VERDICTS, folder / "table")
 
 
 def stream_hourly_rule_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep rule hits per hour and channel current. A late transaction updates the hour in which it happened."""
     folder = output_folder(spark, output_dir) / "hourly_rule_alerts"
-    arrivals = _first_arrivals(spark, data_dir, ["occurred_at", "channel", *fraud.RULE_INPUTS], files_per_batch)
+    stream = read_stream(spark, data_dir, "card_transactions", files_per_batch).where("occurred_at IS NOT NULL")
+    arrivals = _first_arrivals(fraud.with_rules(stream), ["occurred_at", "channel", "amount", "rule_score"], max_delay)
     # date_trunc would go through the session's time zone and shift the hours that daylight saving skips.
-    hour_start = "timestampadd(HOUR, hour(occurred_at), CAST(date(occurred_at) AS timestamp_ntz))"
     hours = summarize(
-        derive(arrivals.where("occurred_at IS NOT NULL"), hour_start=hour_start, rule_score=fraud.RULE_SCORE),
-        "hour_start",
+        derive(arrivals, day="date(occurred_at)", hour="hour(occurred_at)"),
+        "day",
+        "hour",
         "channel",
         total_transactions="count(*)",
         alerts="count_if(rule_score > 0)",
         alert_amount="coalesce(sum(if(rule_score > 0, amount, NULL)), 0)",
     )
     table = KeyedTable(folder / "table", HOURLY_ALERTS, ["hour_start", "channel"])
-    drain_into(hours, table.upsert, folder / "checkpoint")
+    hour_start = "timestampadd(HOUR, hour, CAST(day AS timestamp_ntz))"
+    drain_into(derive(hours, hour_start=hour_start), table.upsert, folder / "checkpoint")
     return table.read()
 
 
 def stream_borrower_rule_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep running rule totals for every account, marked by whether it has a loan."""
     folder = output_folder(spark, output_dir) / "borrower_rule_alerts"
-    arrivals = _first_arrivals(spark, data_dir, ["client_id", "occurred_at", *fraud.RULE_INPUTS], files_per_batch)
+    stream = read_stream(spark, data_dir, "card_transactions", files_per_batch).where("client_id IS NOT NULL")
     accounts = summarize(
-        derive(arrivals.where("client_id IS NOT NULL"), rule_score=fraud.RULE_SCORE),
+        _first_arrivals(fraud.with_rules(stream), ["client_id", "occurred_at", "rule_score"], max_delay),
         "client_id",
         total_transactions="count(*)",
         alerts="count_if(rule_score > 0)",
@@ -101,10 +114,8 @@ def stream_borrower_rule_alerts(
     return table.read()
 
 
-def _first_arrivals(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], files_per_batch: int | None
-) -> DataFrame:
-    """The stream of transactions without redeliveries.
+def _first_arrivals(stream: DataFrame, columns: Sequence[str], max_delay: str | None) -> DataFrame:
+    """The stream without redeliveries, reduced to the id and ``columns``.
 
     Stateful de-duplication has no map-side step and would send a flood of copies to one task, so
     copies within each Arrow batch are dropped before the shuffle.
@@ -114,5 +125,9 @@ def _first_arrivals(
         for batch in batches:
             yield batch.take(np.unique(batch["transaction_id"].to_numpy(), return_index=True)[1])
 
-    stream = read_stream(spark, data_dir, "card_transactions", files_per_batch).selectExpr("transaction_id", *columns)
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["transaction_id"])
+    booking = {"booked": "CAST(booked_at AS timestamp_ltz)"} if max_delay else {}
+    narrow = project(stream, "transaction_id", *columns, **booking)
+    thinned = narrow.mapInArrow(thin_out, narrow.schema)
+    if max_delay:
+        return thinned.withWatermark("booked", max_delay).dropDuplicatesWithinWatermark(["transaction_id"])
+    return thinned.dropDuplicates(["transaction_id"])

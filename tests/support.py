@@ -11,10 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from riskweave.schemas import INPUT_TABLES, ddl
+from riskweave.schemas import INPUT_TABLES, arrow_schema
 from riskweave.sql_statements import statement
 
 NOON = datetime(2025, 6, 2, 12)
@@ -63,7 +61,7 @@ def records(table: str, rows: Iterable[Mapping]) -> list[dict]:
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist(records(table, rows), to_arrow_schema(StructType.fromDDL(ddl(INPUT_TABLES[table]))))
+    return pa.Table.from_pylist(records(table, rows), arrow_schema(INPUT_TABLES[table]))
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
