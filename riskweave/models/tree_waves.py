@@ -56,7 +56,7 @@ class Wave:
 
     @property
     def is_fully_grown(self) -> bool:
-        """Whether all splits are chosen, so that only the leaf values are left to ``settle``."""
+        """Whether all splits are chosen, so that only the ``leaf_values`` are left to settle."""
         return self.level == self.settings.depth
 
     def places(self, bins: np.ndarray) -> np.ndarray:
@@ -94,29 +94,35 @@ class Wave:
         left_out = (histogram(reached, np.flatnonzero(~is_drawn)) for reached, is_drawn in zip(places, draws))
         return np.array([of_all[reached.tobytes()] - others for reached, others in zip(places, left_out)])
 
-    def split(self, histograms: np.ndarray, usual_curvature: float) -> None:
-        """Split each node of the present level where the squared error of the residuals falls most.
+    def best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """For each node of the present level, the split by which the squared error of the residuals falls most.
 
-        The new nodes get estimated values, by which later waves can allow for this one until it is settled.
+        By tree and place, it gives the split's cell, its gain, and the mean residual on its left and on its right.
         """
-        trees, width, settings = len(self.tree_nos), 2**self.level, self.settings
-        left = histograms.reshape(trees, 2, width, -1, settings.bins).swapaxes(0, 1).cumsum(axis=-1)
+        trees, width = self.values.shape
+        left = histograms.reshape(trees, 2, width, -1, self.settings.bins).swapaxes(0, 1).cumsum(axis=-1)
         # By side, tree, place and candidate split.
         rows, residuals = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, trees, width, -1)
         means = residuals / rows.clip(min=1)
         gains = rows[0] * rows[1] / rows.sum(axis=0).clip(min=1) * (means[0] - means[1]) ** 2
-        gains *= rows.min(axis=0) >= settings.min_leaf_rows
+        gains *= rows.min(axis=0) >= self.settings.min_leaf_rows
 
         # Features that order the rows alike tie exactly. Each should get its turn, so ties go by lot.
         best = (gains * (1 + NOISE * self._random().random(gains.shape))).argmax(axis=-1)
         tree, place = np.indices(best.shape)
-        node = width + place
-        splits = (gains[tree, place, best] > NOISE) & ((node == 1) | (self.gain[tree, node // 2] > 0))
-        self.feature[tree, node] = best // settings.bins
-        self.last_left_bin[tree, node] = np.where(splits, best % settings.bins, _HIGHEST_BIN)
-        self.gain[tree, node] = np.where(splits, gains[tree, place, best], 0.0)
-        estimates = settings.learning_rate * means[:, tree, place, best] / usual_curvature
-        self.values = np.where(splits, estimates, self.values).transpose(1, 2, 0).reshape(trees, -1)
+        return np.array([best, gains[tree, place, best], *means[:, tree, place, best]])
+
+    def grow(self, best_splits: np.ndarray, usual_curvature: float) -> None:
+        """Add a level. Its nodes get estimated values, by which later waves allow for this one until it is settled."""
+        trees, width = self.values.shape
+        cell, gain, *means = best_splits.reshape(-1, trees, width)
+        nodes = np.arange(width, 2 * width)
+        is_split = (gain > NOISE) & ((nodes == 1) | (self.gain[:, nodes // 2] > 0))
+        self.feature[:, nodes] = cell // self.settings.bins
+        self.last_left_bin[:, nodes] = np.where(is_split, cell % self.settings.bins, _HIGHEST_BIN)
+        self.gain[:, nodes] = np.where(is_split, gain, 0.0)
+        estimates = self.settings.learning_rate * np.stack(means, axis=-1) / usual_curvature
+        self.values = np.where(is_split[..., None], estimates, self.values[..., None]).reshape(trees, -1)
         self.level += 1
 
     def leaf_sums(self, places: np.ndarray, draws: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
@@ -130,22 +136,23 @@ class Wave:
             sums[tree, :, :, other] = np.reshape(by_pair, (-1, leaves, leaves))
         return sums
 
-    def settle(self, leaf_sums: np.ndarray) -> None:
-        """Give each tree in turn its shrunken Newton step.
+    def leaf_values(self, leaf_sums: np.ndarray) -> np.ndarray:
+        """The final values: for each tree in turn, its shrunken Newton steps.
 
         The sums were taken before any tree of the wave was applied. They are moved along the logistic
         curve by the mean shift that the earlier trees, settled by now, give to the leaf's rows.
         """
         trees, leaves = self.values.shape
-        self.values = np.zeros((trees, leaves))
+        values = np.zeros((trees, leaves))
         for tree, sums in enumerate(leaf_sums.reshape(trees, -1, leaves, trees, leaves)):
             is_reached = sums[1, :, tree].any(axis=-1)
             residual, curvature, bend = sums[:, is_reached, tree].sum(axis=-1)
             usual_probability = ((1 - bend / curvature) / 2).clip(0, 1)
-            odds_ratio = np.exp(np.tensordot(sums[1, is_reached], self.values) / curvature)
+            odds_ratio = np.exp(np.tensordot(sums[1, is_reached], values) / curvature)
             damping = 1 + usual_probability * (odds_ratio - 1)
             step = (residual / curvature - (odds_ratio - 1) / damping) * damping**2 / odds_ratio
-            self.values[tree, is_reached] = (self.settings.learning_rate * step).clip(-_MAX_LEAF, _MAX_LEAF)
+            values[tree, is_reached] = (self.settings.learning_rate * step).clip(-_MAX_LEAF, _MAX_LEAF)
+        return values
 
     def node_rows(self, split_points: Mapping[str, np.ndarray]) -> Iterator[Node]:
         """The settled trees as rows of a node table."""

@@ -1,11 +1,15 @@
--- uses: feature_values
-WITH RECURSIVE walk AS (
+-- uses: feature_values, feature_order
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT client_id, list_value(*COLUMNS(* EXCLUDE (client_id))) AS inputs FROM feature_matrix
+), splits AS MATERIALIZED (
+    SELECT * FROM credit_trees JOIN feature_order USING (feature)
+), walk AS (
     SELECT client_id, unnest((SELECT list({fold_no: fold_no, tree_no: tree_no, node_no: node_no})
                               FROM credit_trees WHERE node_no = 1), recursive := true)
     FROM feature_matrix
     UNION ALL
-    SELECT client_id, fold_no, tree_no, 2 * node_no + (input > threshold)::INTEGER
-    FROM walk JOIN credit_trees USING (fold_no, tree_no, node_no) JOIN feature_values USING (client_id, feature)
+    SELECT client_id, fold_no, tree_no, 2 * node_no + (inputs[feature_no] > threshold)::INTEGER
+    FROM walk JOIN splits USING (fold_no, tree_no, node_no) JOIN vectors USING (client_id)
 ), margins AS (
     SELECT client_id, fold_no, 'gbm' AS learner, any_value(gbm_intercept) + sum(leaf_value) AS score
     FROM walk JOIN credit_trees USING (fold_no, tree_no, node_no) JOIN credit_folds USING (fold_no)

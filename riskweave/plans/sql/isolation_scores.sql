@@ -1,12 +1,17 @@
 -- uses: transaction_features
-WITH RECURSIVE inputs AS (
-    UNPIVOT transaction_features ON COLUMNS(* EXCLUDE (transaction_id)) INTO NAME feature VALUE input
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT transaction_id, list_value(*COLUMNS(* EXCLUDE (transaction_id))) AS inputs FROM transaction_features
+), splits AS MATERIALIZED (
+    SELECT *, list_position(['amount_log', 'is_foreign', 'is_weekend', 'merchant_risk', 'channel_risk', 'night_flag',
+                             'hour_sin', 'hour_cos'], feature) AS feature_no
+    FROM fraud_trees
+    WHERE NOT is_leaf
 ), walk AS (
     SELECT transaction_id, unnest((SELECT list(DISTINCT tree_no) FROM fraud_trees)) AS tree_no, 1::BIGINT AS node_no
     FROM transaction_features
     UNION ALL
-    SELECT transaction_id, tree_no, 2 * node_no + (input > threshold)::INTEGER
-    FROM walk JOIN fraud_trees USING (tree_no, node_no) JOIN inputs USING (transaction_id, feature)
+    SELECT transaction_id, tree_no, 2 * node_no + (inputs[feature_no] > threshold)::INTEGER
+    FROM walk JOIN splits USING (tree_no, node_no) JOIN vectors USING (transaction_id)
 ), nodes AS (
     SELECT *, length(bin(node_no)) - 1 AS depth,
            if(sample_rows <= 2, sample_rows - 1,
