@@ -27,6 +27,15 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     return join_null_safe(rows, other.selectExpr(*key), key, "left_anti")
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``.
+
+    Spark cannot broadcast the left side of an outer or anti join, so looking a few rows up in a huge
+    table would shuffle that table. Narrowed down like this first, it is only scanned.
+    """
+    return join_null_safe(rows, other.selectExpr(*key).distinct(), key, "left_semi")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -100,13 +100,14 @@ def rolling_inflation(observed: DataFrame) -> DataFrame:
     return derive(sums.where(f"age <= {HISTORY_POINTS['inflation']}"), is_current="age = 1").drop("age")
 
 
-def histories(observed: DataFrame, baseline: Mapping[str, Sequence[float]]) -> DataFrame:
+def histories(fallbacks: Mapping[str, Sequence[float]], **readings: DataFrame) -> DataFrame:
     """One row per economy and macro variable with the ``history`` to forecast from, oldest value first.
 
-    It takes ``provider_observations`` per ``HISTORY_PERIOD``. A history that is too short is replaced
-    whole by the variable's baseline; ``origin`` tells which was used. The economy's provider and its
+    ``readings`` are given as to ``provider_observations``. A history that is too short is replaced
+    whole by the variable's fallback; ``origin`` tells which was used. The economy's provider and its
     current quotes are carried along for the macro context.
     """
+    observed = provider_observations(HISTORY_PERIOD, **readings)
     levels = _with_gaps_filled(observed, level=f"if(series = 'ipc_monthly', {_TRAILING_SUM}, obs_value)")
     points = derive(levels, age=_AGE, variable=lookup("series", SERIES_VARIABLES))
     recent = {
@@ -118,7 +119,7 @@ def histories(observed: DataFrame, baseline: Mapping[str, Sequence[float]]) -> D
         struct(
             macro_variable=literal(name),
             own=f"sort_array({name}).obs_value",
-            fallback=f"array({literals(round(value, 2) for value in baseline[name])})",
+            fallback=f"array({literals(round(value, 2) for value in fallbacks[name])})",
         )
         for name in recent
     )

@@ -35,13 +35,12 @@ def bank_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def public_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The public service's settled observations up to the as-of date."""
-    return macro.observations(macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of))
+    return macro.observations(_public_readings(spark, data_dir, as_of))
 
 
 def latest_macro_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last value of each series, from the one provider chosen for each economy."""
-    bank = _bank_readings(spark, data_dir, as_of)
-    public = macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of)
+    bank, public = _bank_readings(spark, data_dir, as_of), _public_readings(spark, data_dir, as_of)
     return macro.latest_values(macro.provider_observations(bank=bank, public=public))
 
 
@@ -118,14 +117,20 @@ def conditions_under(
 ) -> list[Conditions]:
     """The conditions in one economy under each scenario.
 
-    The filters on the economy and on the watched symbols reach the scans, so the feeds of all other
-    economies and symbols are skipped, and one row per scenario is fetched.
+    The filters on the economy and on the watched symbols reach the scans, and one row per scenario
+    is fetched. The public service's payloads are read only if the central bank has nothing.
     """
 
-    def outlooks() -> dict[str, dict]:
-        fits = forecast.arima(_histories(spark, data_dir, as_of, with_quotes=True, economy=economy))
+    def outlooks_from(**readings: DataFrame) -> dict[str, dict]:
+        own = {provider: rows.where(f"economy = {literal(economy)}") for provider, rows in readings.items()}
+        fits = forecast.arima(macro.histories(read_baseline(spark, data_dir), **own))
         return {row.scenario: row.asDict() for row in forecast.macro_context(fits, scenarios, horizon).collect()}
 
+    def outlooks() -> dict[str, dict]:
+        return outlooks_from(bank=_bank_readings(spark, data_dir, as_of)) or outlooks_from(
+            public=_public_readings(spark, data_dir, as_of), baseline=_economies(spark, data_dir)
+        )
+
     def markets() -> dict:
         return market.market_risk(market_monitor(spark, data_dir, as_of)).first().asDict()
 
@@ -137,20 +142,21 @@ def _bank_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
     return macro_feeds.bank_readings(read_table(spark, data_dir, "bank_series"), as_of)
 
 
-def _histories(
-    spark: SparkSession, data_dir: str, as_of: date, with_quotes: bool = False, economy: str | None = None
-) -> DataFrame:
-    """The histories of one economy or of all. Unless quotes are wanted, the daily payloads are not even parsed."""
-    chosen = "true" if economy is None else f"economy = {literal(economy)}"
-    wide = read_table(spark, data_dir, "bank_series").where(chosen)
-    payloads = read_table(spark, data_dir, "indicator_payloads").where(chosen)
-    parsed = parsed_payloads(spark, data_dir) if economy is None else macro_feeds.parse_payloads(payloads)
-    if not with_quotes:
-        parsed = parsed.where(f"series IN ({literals(macro.SERIES_VARIABLES)})")
-    observed = macro.provider_observations(
-        macro.HISTORY_PERIOD,
-        bank=macro_feeds.bank_readings(wide, as_of),
-        public=macro_feeds.indicator_readings(parsed, as_of),
-        baseline=wide.selectExpr("economy").union(payloads.selectExpr("economy")),
+def _public_readings(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return macro_feeds.indicator_readings(parsed_payloads(spark, data_dir), as_of)
+
+
+def _economies(spark: SparkSession, data_dir: str) -> DataFrame:
+    bank, public = (read_table(spark, data_dir, name, ["economy"]) for name in ("bank_series", "indicator_payloads"))
+    return bank.union(public).distinct()
+
+
+def _histories(spark: SparkSession, data_dir: str, as_of: date, with_quotes: bool = False) -> DataFrame:
+    """The histories of all economies. Unless quotes are wanted, the daily payloads are not even parsed."""
+    public = _public_readings(spark, data_dir, as_of)
+    return macro.histories(
+        read_baseline(spark, data_dir),
+        bank=_bank_readings(spark, data_dir, as_of),
+        public=public if with_quotes else public.where(f"series IN ({literals(macro.SERIES_VARIABLES)})"),
+        baseline=_economies(spark, data_dir),
     )
-    return macro.histories(observed, read_baseline(spark, data_dir))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskweave.functions.formulas import with_constants
-from riskweave.operators.joins import without_keys_of
+from riskweave.operators.joins import with_keys_of, without_keys_of
 from riskweave.operators.merging import latest_per_key, newer_than_stored
 from riskweave.schemas import Columns
 from riskweave.sources.formats import PARQUET, FileFormat
@@ -99,7 +99,8 @@ class AppendTable(Table):
     def add(self, rows: DataFrame) -> None:
         """Store the rows whose key is new, so that adding the same rows again adds nothing."""
         if self.exists():
-            self._write(without_keys_of(rows, self.read(), self.key), full=False)
+            known = with_keys_of(self.read(), rows, self.key)
+            self._write(without_keys_of(rows, known, self.key), full=False)
         else:
             self.replace(rows)
 
@@ -129,7 +130,8 @@ class KeyedTable(Table):
         """Upsert each key's row of highest ``precedence``, unless the stored row ranks as high."""
         incoming = rows.selectExpr(*self.columns)
         if self.exists():
-            self.upsert(newer_than_stored(incoming, self.read(), self.key, self.precedence))
+            known = with_keys_of(self.read(), incoming, self.key)
+            self.upsert(newer_than_stored(incoming, known, self.key, self.precedence))
         else:
             self.replace(latest_per_key(incoming, self.key, self.precedence))
 

@@ -111,6 +111,12 @@ def test_a_provider_is_taken_whole_and_short_histories_fall_back(spark, tables):
     starts = jobs.forecast_histories(spark, data_dir).where("macro_variable = 'rate' AND seq_no = 1")
     assert column(starts, "origin", "economy") == ["bank", "baseline", "baseline", "public", "baseline"]
 
+    def provider_of(economy):
+        (conditions,) = jobs.conditions_under(spark, data_dir, [Scenario("normal")], economy=economy)
+        return conditions.macro.get("provider")
+
+    assert [provider_of(name) for name in ("d_bank_is_silent", "e_nothing", "unknown")] == ["public", "baseline", None]
+
 
 def test_arima_finds_the_peak_of_the_exact_likelihood(spark):
     random = np.random.default_rng(7)

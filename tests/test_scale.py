@@ -48,7 +48,7 @@ def largest_share(rows):
         (fraud.fraud_kpis, 2, 1),
         (market.market_monitor, 2, 0),
         (market.trend_signals, 2, 0),
-        (macro.macro_context, 2, 0),
+        (macro.macro_context, 3, 0),
         (ingestion.delivery_audit, 2, 0),
     ],
 )
@@ -64,6 +64,17 @@ def test_the_watch_list_and_the_look_back_reach_the_scan(spark, small):
     assert "In(symbol" in pushed and "GreaterThanOrEqual(price_date,2024-06-30)" in pushed and "volume" not in plan
 
 
+def test_one_economys_rates_are_filtered_in_the_scan_and_broadcast(spark, small):
+    plan = plan_of(macro.indexed_transaction_amounts(spark, small))
+    assert "EqualTo(economy,home)" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_daily_payloads_are_dropped_before_they_are_parsed(spark, small):
+    lines = plan_of(macro.arima_forecast(spark, small)).splitlines()
+    parse = next(number for number, line in enumerate(lines) if "from_json" in line)
+    assert "Filter" in lines[parse + 1] and "ipc_yoy" in lines[parse + 1]
+
+
 def test_a_delivered_line_is_split_once(spark, small):
     assert plan_of(ingestion.delivery_audit(spark, small)).count("regexp_extract_all") == 2
 
