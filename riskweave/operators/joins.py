@@ -1,4 +1,4 @@
-"""Joins that need more care than ``DataFrame.join`` gives: null keys and hot keys."""
+"""Joins that need more care than ``DataFrame.join`` gives: null keys, hot keys and sides of very unequal size."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,9 @@ ROWS_PER_TASK = 2_000_000
 # result, and holds less than one part in this many of all rows.
 MAX_HOT_KEYS = 10_000
 
+# This many numeric keys make a broadcast of less than 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``key``, treating null as a key value like any other. The left key columns are kept."""
@@ -36,6 +39,16 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return join_null_safe(rows, other.selectExpr(*key).distinct(), key, "left_semi")
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop rows whose key is not ``wanted`` before costly work, provided the keys are few enough to broadcast.
+
+    With more keys all rows stay, so the caller's own join must still select them.
+    """
+    if wanted.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(wanted.selectExpr(key)), key, "left_semi")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -49,23 +49,10 @@ def observations(readings: DataFrame, period: str = "obs_date") -> DataFrame:
     return latest_per_key(derive(readings, period=period), [*key, "period"], _PRECEDENCE).drop("fetched_at", "period")
 
 
-def provider_observations(period: str = "obs_date", **readings: DataFrame) -> DataFrame:
-    """Observations from each economy's best provider, which is taken as a whole and never mixed with another.
-
-    ``readings`` are given by provider. Those of the ``baseline`` are just names of economies, so that
-    one without any real reading still gets a row.
-    """
-    named = (project(rows, "*", provider=literal(name)) for name, rows in readings.items())
-    together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
-    preference = lookup("provider", {name: rank for rank, name in enumerate(PROVIDERS)})
-    is_best = f"{preference} = min({preference}) OVER (PARTITION BY economy)"
-    return derive(observations(together, period), chosen=is_best).where("chosen").drop("chosen")
-
-
-def latest_values(observed: DataFrame) -> DataFrame:
-    """The last value of every series, with its date and the number of observations."""
-    return summarize(
-        observed,
+def latest_values(**readings: DataFrame) -> DataFrame:
+    """The last value, its date and the number of observations of every series, from ``readings`` by provider."""
+    last = summarize(
+        observations(_with_providers(readings)),
         "economy",
         "series",
         "provider",
@@ -73,6 +60,7 @@ def latest_values(observed: DataFrame) -> DataFrame:
         latest_value=hundredths("max_by(obs_value, obs_date)"),
         observations="count(*)",
     )
+    return _from_best_provider(last)
 
 
 def align_on_date(observed: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -103,11 +91,12 @@ def rolling_inflation(observed: DataFrame) -> DataFrame:
 def histories(fallbacks: Mapping[str, Sequence[float]], **readings: DataFrame) -> DataFrame:
     """One row per economy and macro variable with the ``history`` to forecast from, oldest value first.
 
-    ``readings`` are given as to ``provider_observations``. A history that is too short is replaced
-    whole by the variable's fallback; ``origin`` tells which was used. The economy's provider and its
-    current quotes are carried along for the macro context.
+    ``readings`` are given by provider. Those of the ``baseline`` are just names of economies, so that
+    one without any real reading is forecast too. A history that is too short is replaced whole by the
+    variable's fallback; ``origin`` tells which was used. The economy's provider and its current quotes
+    are carried along for the macro context.
     """
-    observed = provider_observations(HISTORY_PERIOD, **readings)
+    observed = _from_best_provider(observations(_with_providers(readings), HISTORY_PERIOD))
     levels = _with_gaps_filled(observed, level=f"if(series = 'ipc_monthly', {_TRAILING_SUM}, obs_value)")
     points = derive(levels, age=_AGE, variable=lookup("series", SERIES_VARIABLES))
     recent = {
@@ -155,6 +144,18 @@ def with_rates_in_force(
     return derive(transactions, rate_day=day).join(F.broadcast(calendar), "rate_day", "left").drop("rate_day")
 
 
+def _with_providers(readings: Mapping[str, DataFrame]) -> DataFrame:
+    named = (project(rows, "*", provider=literal(name)) for name, rows in readings.items())
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+
+
+def _from_best_provider(rows: DataFrame) -> DataFrame:
+    """Keep each economy's best provider, which is taken as a whole and never mixed with another."""
+    preference = lookup("provider", {name: rank for rank, name in enumerate(PROVIDERS)})
+    is_best = f"{preference} = min({preference}) OVER (PARTITION BY economy)"
+    return derive(rows, chosen=is_best).where("chosen").drop("chosen")
+
+
 def _with_gaps_filled(observed: DataFrame, level: str = "obs_value") -> DataFrame:
     """Make each ``level`` the rounded value, and bring unemployment, observed at most once a month, to month starts.
 

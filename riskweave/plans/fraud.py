@@ -4,11 +4,15 @@ Anomaly scores are scaled over the whole table, so every job first scans it for
 Scanning twice costs less than storing a score for each transaction in between.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.cluster import materialize, run_together
 from riskweave.functions.formulas import project, summarize, with_constants
+from riskweave.models.isolation import FraudDetector
 from riskweave.operators import fraud, fraud_monitoring
+from riskweave.operators.joins import prefiltered
 from riskweave.plans.credit import scored_book
 from riskweave.schemas import CARD_TRANSACTIONS
 from riskweave.sources.fixed_inputs import read_fraud_release
@@ -24,18 +28,21 @@ def distinct_transactions(spark: SparkSession, data_dir: str, *columns: str) ->
     return fraud.without_redeliveries(_deliveries(spark, data_dir, *columns))
 
 
-def scored_transactions(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
-    """Each transaction once, scored on the scale of the whole table, with the ``carried`` input columns."""
-    detector = read_fraud_release(spark, data_dir)
-    deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, *carried)
-    return detector.score_once(deliveries, detector.score_range(deliveries), carried)
+def scored_transactions(
+    spark: SparkSession, data_dir: str, *carried: str, requests: DataFrame | None = None
+) -> DataFrame:
+    """Each transaction once, scored on the scale of the whole table, with the ``carried`` input columns.
 
+    Given ``requests``, the accounts that they do not name may be left out.
+    """
+    detector, deliveries, scale = _ready_to_score(spark, data_dir, carried, requests)
+    return detector.score_once(deliveries, scale, carried)
 
-def flagged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that have flagged transactions, with the number of those."""
-    detector = read_fraud_release(spark, data_dir)
-    deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, "client_id")
-    return fraud_monitoring.flagged_accounts(detector.score(deliveries, detector.score_range(deliveries)))
+
+def flagged_accounts(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """The accounts that have flagged transactions, with the number of those. ``requests`` may narrow them down."""
+    detector, deliveries, scale = _ready_to_score(spark, data_dir, ["client_id"], requests)
+    return fraud_monitoring.flagged_accounts(detector.score(deliveries, scale))
 
 
 def flagged_accounts_and_rate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
@@ -134,5 +141,14 @@ def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions", ["transaction_id", *columns])
 
 
+def _ready_to_score(
+    spark: SparkSession, data_dir: str, carried: Sequence[str], requests: DataFrame | None
+) -> tuple[FraudDetector, DataFrame, fraud.ScoreRange]:
+    detector = read_fraud_release(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, *carried)
+    needed = deliveries if requests is None else prefiltered(deliveries, requests, "client_id")
+    return detector, needed, detector.score_range(deliveries)
+
+
 def _account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_monitoring.account_alerts(scored_transactions(spark, data_dir, "client_id"))

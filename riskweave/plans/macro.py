@@ -41,7 +41,7 @@ def public_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def latest_macro_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The last value of each series, from the one provider chosen for each economy."""
     bank, public = _bank_readings(spark, data_dir, as_of), _public_readings(spark, data_dir, as_of)
-    return macro.latest_values(macro.provider_observations(bank=bank, public=public))
+    return macro.latest_values(bank=bank, public=public)
 
 
 def rolling_inflation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_terms: int = 1) -> DataFrame:

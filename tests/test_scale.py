@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from riskweave.operators.joins import salted_join
+from riskweave.operators.joins import prefiltered, salted_join
 from riskweave.operators.ordering import with_row_number
 from riskweave.plans import credit, explanations, fraud, ingestion, macro, market, stress, training
 from tests.support import assert_same_rows, column, session_settings
@@ -88,6 +88,13 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_loses_nothing(spark, how):
     assert largest_share(joined) < 0.2
 
 
+def test_wanted_keys_are_broadcast_only_while_they_are_few(spark):
+    rows, wanted = spark.range(100), spark.range(10)
+    few, many = (prefiltered(rows, wanted, "id", max_keys) for max_keys in (10, 9))
+    assert "Broadcast" in plan_of(few) and few.count() == 10
+    assert "Broadcast" not in plan_of(many) and many.count() == 100
+
+
 def test_rows_are_numbered_in_parallel_though_most_share_a_value(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 > 0, 5, id) AS day").repartition(5)
     numbered = with_row_number(rows, "row_no", ["day", "id"])
