@@ -76,31 +76,30 @@ class Wave:
         """Whether each tree draws each row. Every tree scrambles the rows' lots in its own way."""
         return lots * self.scramblers <= int(self.settings.subsample * 2**64) - 1
 
-    def histograms(self, places: np.ndarray, draws: np.ndarray, cells: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Drawn rows and their summed residuals by tree, place, feature and bin. ``cells`` numbers each row's bins.
+    def histograms(self, places: np.ndarray, draws: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """The number of drawn rows, and then their summed residuals, by tree, feature, place and bin.
 
-        Trees of a wave often place all rows alike. They then share the sums over all rows, and each
-        subtracts just the few that it does not draw.
+        One sum gives both: a row adds its residual on top of a unit that all residuals together cannot reach.
         """
-        per_place = cells.shape[1] * self.settings.bins
-
-        def histogram(reached: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-            slots = (cells[rows] + reached[rows, None].astype(np.intp) * per_place).ravel()
-            weights = residuals[rows].repeat(cells.shape[1])
-            return np.array([np.bincount(slots, terms, 2**self.level * per_place) for terms in (None, weights)])
-
-        layouts = {reached.tobytes(): reached for reached in places}
-        of_all = {layout: histogram(reached, slice(None)) for layout, reached in layouts.items()}
-        left_out = (histogram(reached, np.flatnonzero(~is_drawn)) for reached, is_drawn in zip(places, draws))
-        return np.array([of_all[reached.tobytes()] - others for reached, others in zip(places, left_out)])
+        unit, slots = 2.0 ** (len(residuals).bit_length() + 1), 2**self.level * self.settings.bins
+        first_slots = places.astype(np.uint16) * self.settings.bins
+        packed = np.array(
+            [
+                [np.bincount(first + feature, weights, slots) for feature in bins]
+                for first, weights in zip(first_slots, (unit + residuals) * draws)
+            ]
+        )
+        rows = np.rint(packed / unit)
+        return np.array([rows, packed - rows * unit])
 
     def best_splits(self, histograms: np.ndarray) -> np.ndarray:
         """For each node of the present level, the split by which the squared error of the residuals falls most.
 
-        By tree and place, it gives the split's cell, its gain, and the mean residual on its left and on its right.
+        By tree and place, it gives the split's feature and bin as one cell number, its gain, and the
+        mean residual on its left and on its right.
         """
         trees, width = self.values.shape
-        left = histograms.reshape(trees, 2, width, -1, self.settings.bins).swapaxes(0, 1).cumsum(axis=-1)
+        left = histograms.reshape(2, trees, -1, width, self.settings.bins).swapaxes(2, 3).cumsum(axis=-1)
         # By side, tree, place and candidate split.
         rows, residuals = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, trees, width, -1)
         means = residuals / rows.clip(min=1)
@@ -115,7 +114,7 @@ class Wave:
     def grow(self, best_splits: np.ndarray, usual_curvature: float) -> None:
         """Add a level. Its nodes get estimated values, by which later waves allow for this one until it is settled."""
         trees, width = self.values.shape
-        cell, gain, *means = best_splits.reshape(-1, trees, width)
+        cell, gain, *means = best_splits
         nodes = np.arange(width, 2 * width)
         is_split = (gain > NOISE) & ((nodes == 1) | (self.gain[:, nodes // 2] > 0))
         self.feature[:, nodes] = cell // self.settings.bins

@@ -82,8 +82,10 @@ def fit_boosted_trees(
     """Fit and save boosted trees on the training rows, and return their uncalibrated predictions for both subsets."""
     matrix = training.split_book(metrics.labelled(featured_book(spark, data_dir)), settings)
     (trees,) = boosting.fit_boosted_trees(TrainingSets.of(matrix, ["subset = 'train'"]), settings.boosting)
-    model_store(output_folder(spark, output_dir)).save_boosted_trees(trees)
-    return project(credit.with_margin(matrix, trees), *_SPLIT, "margin", probability="1 / (1 + exp(-margin))")
+    store = model_store(output_folder(spark, output_dir))
+    store.save_boosted_trees(trees)
+    predicted = credit.with_margin(matrix, store.load_boosted_trees())
+    return project(predicted, *_SPLIT, "margin", probability="1 / (1 + exp(-margin))")
 
 
 def walk_forward_auc(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
