@@ -1,5 +1,7 @@
 """Arithmetic for which the nearest built-in treats nulls, NaN or halves differently than risk rules need."""
 
+import sys
+
 from riskweave.functions.formulas import literal
 
 # Differences smaller than this are floating-point noise.
@@ -11,7 +13,7 @@ EXACT_DECIMALS = 9
 
 def is_finite(value: str) -> str:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one comparison rules out both."""
-    return f"abs({value}) < double('inf')"
+    return f"abs({value}) <= {literal(sys.float_info.max)}"
 
 
 def finite(value: str) -> str:

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from riskweave.cluster import materialize
 from riskweave.errors import UnknownScenario
 from riskweave.operators.conditions import Conditions, stressed_by
 from riskweave.operators.stress import Scenario, ShockSettings
@@ -28,8 +29,8 @@ def shocked(borrowers, *scenarios, **settings):
 
 @pytest.fixture(scope="module")
 def alike(spark):
-    """Many borrowers who differ in nothing but their id."""
-    return frame(spark, "borrowers", [{}] * 20_000)
+    """Many borrowers who differ in nothing but their id. Unless stored, they would be worked on by the optimizer."""
+    return materialize(frame(spark, "borrowers", [{}] * 20_000))
 
 
 @pytest.fixture(scope="module")
