@@ -19,36 +19,41 @@ _REMEMBERED_STEPS = 8
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A sparse matrix in coordinate form that can be multiplied with a vector from either side."""
+    """A sparse matrix, row after row, that can be multiplied with a vector from either side."""
 
-    shape: tuple[int, int]
-    rows: np.ndarray
+    width: int
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     __array_ufunc__ = None
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of rows and columns."""
+        return len(self.lengths), self.width
+
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        terms, filled = weights.take(self.columns), self.lengths > 0
+        terms *= self.values
+        sums = np.zeros(len(self.lengths))
+        sums[filled] = np.add.reduceat(terms, (np.cumsum(self.lengths) - self.lengths)[filled])
+        return sums
 
     def __rmatmul__(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * errors[self.rows], self.shape[1])
+        terms = np.repeat(errors, self.lengths)
+        terms *= self.values
+        return np.bincount(self.columns, terms, self.width)
 
     def __getitem__(self, chosen: np.ndarray) -> SparseRows:
-        cells, numbers = chosen[self.rows], np.cumsum(chosen, dtype=np.int32) - 1
-        shape = int(chosen.sum()), self.shape[1]
-        return SparseRows(shape, numbers[self.rows[cells]], self.columns[cells], self.values[cells])
+        cells = np.repeat(chosen, self.lengths)
+        return SparseRows(self.width, self.lengths[chosen], self.columns[cells], self.values[cells])
 
     @classmethod
     def stacked(cls, parts: Sequence[SparseRows]) -> SparseRows:
         """The rows of one or more matrices, one below the other."""
-        firsts = np.cumsum([0, *(part.shape[0] for part in parts)]).tolist()
-        return cls(
-            (firsts[-1], parts[0].shape[1]),
-            np.concatenate([part.rows + first for part, first in zip(parts, firsts, strict=False)]),
-            np.concatenate([part.columns for part in parts]),
-            np.concatenate([part.values for part in parts]),
-        )
+        arrays = zip(*((part.lengths, part.columns, part.values) for part in parts), strict=True)
+        return cls(parts[0].width, *map(np.concatenate, arrays))
 
 
 @dataclass(frozen=True)
@@ -86,12 +91,13 @@ def hashed_features(n_rows: int, grams: Iterable[Grams], bits: int) -> SparseRow
     kind = np.uint32 if n_rows << bits <= 2**32 else np.uint64
     cells = np.concatenate([rows.astype(kind) << bits | hashes >> (32 - bits) for rows, hashes in grams])
     cells, counts = np.unique(cells, return_counts=True)
-    rows, columns = (cells >> bits).astype(np.int32), (cells & (2**bits - 1)).astype(np.int32)
-    shares = counts / np.bincount(rows, counts)[rows]
-    return SparseRows((n_rows, 2**bits), rows, columns, np.sqrt(shares, dtype=np.float32))
+    bounds = np.append(cells.searchsorted(np.arange(n_rows, dtype=kind) << bits), len(cells))
+    lengths, totals = np.diff(bounds), np.diff(np.append(0, np.cumsum(counts))[bounds])
+    values = np.sqrt(counts / np.repeat(totals, lengths), dtype=np.float32)
+    return SparseRows(2**bits, lengths, (cells & (2**bits - 1)).astype(np.intp), values)
 
 
-def fit_logistic(features: SparseRows | np.ndarray, targets: np.ndarray, penalty: float, steps: int = 40) -> Logistic:
+def fit_logistic(features: SparseRows | np.ndarray, targets: np.ndarray, penalty: float, steps: int = 25) -> Logistic:
     """Minimise the summed log-loss plus ``penalty`` / 2 times the squared coefficients, by L-BFGS.
 
     Without rows, all coefficients are zero and every probability is one half.
