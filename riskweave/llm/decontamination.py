@@ -80,7 +80,9 @@ def with_templates(rows: DataFrame) -> DataFrame:
     )
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def benchmark_matches(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (item_id, text) that it holds.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``item_tokens``, ``matched_tokens`` and ``changed_slots``,
@@ -113,7 +115,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, settings: Matc
     return matches.where(F.col("matched_tokens") >= enough).drop("item_hash")
 
 
-def with_contamination(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def with_contamination(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """Add ``contaminated`` and, null for a clean document, ``item_id``, ``matched_tokens`` and ``changed_slots``.
 
     They are those of the item with the most matched tokens, and in a tie the smallest id. Null and empty texts are
@@ -125,7 +129,9 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, settings: Mat
     return attach(documents, facts, identity()).withColumn("contaminated", F.col("matched_tokens").isNotNull())
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """The rows that hold no item of the benchmark, unchanged."""
     found = free_name(documents)
     facts = benchmark_matches(documents, benchmark, settings).select(*IDENTITY, F.lit(True).alias(found)).distinct()

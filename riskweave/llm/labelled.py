@@ -26,7 +26,9 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, boun
 
     Ids are drawn first, so no text is shuffled. Null ids and labels other than 0 and 1 are left out.
     """
-    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
+        "doc_id IS NOT NULL AND label IN (0, 1)"
+    )
     drawn = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(bound.rows)
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
 
@@ -45,7 +47,9 @@ def fetch_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[bytes],
         .withColumn("lot", F.xxhash64("text"))
     )
     so_far = F.sum(F.length("text")).over(Window.orderBy("lot"))
-    within = agreed.orderBy("lot").limit(bound.rows).withColumn("so_far", so_far).where(F.col("so_far") <= bound.text_bytes)
+    within = agreed.orderBy("lot").limit(bound.rows).withColumn("so_far", so_far).where(
+        F.col("so_far") <= bound.text_bytes
+    )
     sample = collect_bounded(within.select("text", "label", "lot"), bound.rows, "labelled texts")
     sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_numpy()

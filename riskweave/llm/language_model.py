@@ -30,6 +30,7 @@ _SHARD = pa.schema(
 _ANSWER = pa.schema({"block": pa.int64(), "shard": pa.int32(), "counts": pa.binary()})
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
+_SHARD_PARTS = ("filter", "words", "word_counts")
 _NO_SHARD = (bytes(8), b"", b"")
 
 
@@ -53,7 +54,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored shards, each with its part of the filter and the exact counts of its single tokens, and their totals."""
+    """The stored shards, each with its part of the filter and exact counts of single tokens, and their totals."""
 
     settings: ModelSettings
     shards: DataFrame
@@ -82,9 +83,8 @@ def fit_language_model(documents: DataFrame, settings: ModelSettings = ModelSett
             "shard int, filter binary, words binary, word_counts binary, tokens bigint",
         )
     )
-    n_bytes, tokens, word_bytes = shards.agg(
-        F.sum(F.length("filter") + F.length("words") + F.length("word_counts")), F.sum("tokens"), F.sum(F.length("words"))
-    ).first()
+    size = F.length("filter") + F.length("words") + F.length("word_counts")
+    n_bytes, tokens, word_bytes = shards.agg(F.sum(size), F.sum("tokens"), F.sum(F.length("words"))).first()
     return LanguageModel(settings, shards, n_shards, n_bytes or 0, tokens or 0, (word_bytes or 0) // 8)
 
 
@@ -161,7 +161,9 @@ class _Scorer:
                 "doc_id": ids,
                 "n_tokens": np.bincount(block.rows),
                 "n_known": np.bincount(block.rows[exact > 0], minlength=len(ids)),
-                "unigram_score": np.bincount(block.rows, np.log10((exact + self.settings.pseudocount) / self.smoothed_total)),
+                "unigram_score": np.bincount(
+                    block.rows, np.log10((exact + self.settings.pseudocount) / self.smoothed_total)
+                ),
                 "score": np.bincount(block.rows, np.log10(probability.clip(max=1))),
             }
         )
@@ -180,7 +182,9 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
     return {int(shards[first]): slice(first, last) for first, last in pairwise(bounds)}
 
 
-def _count_blocks(settings: ModelSettings, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_blocks(
+    settings: ModelSettings, n_shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _blocks(batches, settings.block_bytes):
         for length, grams in enumerate(_Block(rows["text"], settings.order).grams, start=1):
             keys, counts = np.unique(grams, return_counts=True)
@@ -217,7 +221,7 @@ def _summed(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _probe_broadcast_shards(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    fetched = shards.select("shard", "filter", "words", "word_counts").collect()
+    fetched = shards.select("shard", *_SHARD_PARTS).collect()
     everywhere = texts.sparkSession.sparkContext.broadcast({row[0]: tuple(map(bytes, row[1:])) for row in fetched})
 
     def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +242,9 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _blocks(batches, scorer.settings.block_bytes):
-            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in rows.column_names})
+            yield pa.record_batch(
+                {name: pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in rows.column_names}
+            )
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,14 +252,18 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
                 keys, _ = _Block(packed.values, scorer.settings.order).distinct()
                 parts = _by_shard(keys, scorer.n_shards)
                 asked = [keys[part].tobytes() for part in parts.values()]
-                yield pa.record_batch({"block": [number] * len(parts), "shard": pa.array(list(parts), pa.int32()), "keys": asked})
+                yield pa.record_batch(
+                    {"block": [number] * len(parts), "shard": pa.array(list(parts), pa.int32()), "keys": asked}
+                )
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = tuple(stored[name][0].as_py() for name in ("filter", "words", "word_counts")) if len(stored) else _NO_SHARD
+        shard = tuple(stored[name][0].as_py() for name in _SHARD_PARTS) if len(stored) else _NO_SHARD
         asked = questions["keys"].to_pylist()
         counts = scorer.look_up(shard, np.frombuffer(b"".join(asked), np.uint64))
         bounds = pairwise(np.cumsum([0, *(len(keys) // 8 for keys in asked)]))
-        return pa.table([questions["block"], questions["shard"], [counts[a:b].tobytes() for a, b in bounds]], schema=_ANSWER)
+        return pa.table(
+            [questions["block"], questions["shard"], [counts[a:b].tobytes() for a, b in bounds]], schema=_ANSWER
+        )
 
     def conclude(packed: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(packed["text"][0].values, scorer.settings.order)
@@ -263,5 +273,7 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
     packed = texts.mapInArrow(pack, "doc_id array<bigint>, text array<binary>")
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
-    answers = questions.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(answer, "block bigint, shard int, counts binary")
+    answers = questions.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(
+        answer, "block bigint, shard int, counts binary"
+    )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, _SCORES)

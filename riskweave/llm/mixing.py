@@ -71,7 +71,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each unchanged row as often as ``with_copies`` says."""
     copies = free_name(documents)
     decided = _decisions(documents, mixture).select(*_unit(), F.col("copies").alias(copies))
-    repeated = attach(documents, decided, _unit()).withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies))))
+    repeated = attach(documents, decided, _unit()).withColumn(
+        copies, F.explode(F.array_repeat(F.lit(1), F.col(copies)))
+    )
     return repeated.drop(copies)
 
 
@@ -80,7 +82,9 @@ def _unit() -> dict[str, Column]:
 
 
 def _decisions(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    sized = documents.select(*named(_unit()), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+    sized = documents.select(
+        *named(_unit()), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    )
     units = materialize(sized.groupBy(*_unit(), "size").agg(F.sum("size").alias("mass")))
     totals = units.groupBy("source").agg(F.sum("mass").alias("source_size"), F.count("*").alias("n_units"))
     sources = collect_bounded(totals, mixture.max_sources, "sources").to_pylist()
@@ -88,10 +92,14 @@ def _decisions(documents: DataFrame, mixture: Mixture) -> DataFrame:
     for row in sources:
         row.update(target=targets[row["source"]], leaves=math.ceil(row["n_units"] / mixture.fan_in))
     plan = documents.sparkSession.createDataFrame(pa.Table.from_pylist(sources, _PLAN))
-    planned = attach(units, join_side(plan, F.coalesce(F.octet_length("source"), F.lit(0))), {"source": F.col("source")})
+    planned = attach(
+        units, join_side(plan, F.coalesce(F.octet_length("source"), F.lit(0))), {"source": F.col("source")}
+    )
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     lot = F.xxhash64(F.lit(mixture.seed), *_unit())
-    entrants = planned.withColumns({"sure": F.floor(rate), "chance": rate % 1, "lot": lot, "node": F.pmod(lot, "leaves")})
+    entrants = planned.withColumns(
+        {"sure": F.floor(rate), "chance": rate % 1, "lot": lot, "node": F.pmod(lot, "leaves")}
+    )
     rounded = _round_up_the_tree(entrants, max((row["leaves"] for row in sources), default=1), mixture.fan_in)
     copies = (F.col("sure") + F.round("chance")).cast("int")
     return rounded.select(*_unit(), "size", "source_size", "target", copies.alias("copies"))

@@ -18,9 +18,9 @@ SYMBOLS = b"#*$%&|<>"
 # Bytes that begin no code point of a word: ASCII white space and the continuation bytes of UTF-8.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
-_FIELDS = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, quality double"
-)
+SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+_FIELDS = ", ".join([*(f"{signal} bigint" for signal in SIGNALS), "quality double"])
 
 _TEXTS_PER_BLOCK = 64
 

@@ -11,7 +11,7 @@ from riskweave.llm.decontamination import with_contamination
 from riskweave.llm.frames import join_side
 from riskweave.llm.language_model import fit_language_model, score_texts
 from riskweave.llm.mixing import Mixture, with_copies
-from riskweave.llm.quality import fit_quality_model, with_quality
+from riskweave.llm.quality import SIGNALS, fit_quality_model, with_quality
 from riskweave.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from riskweave.llm.simhash import near_duplicate_classes
 from riskweave.llm.suffix_dedup import remove_repeated_passages
@@ -30,7 +30,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each document whether it holds a benchmark item, as written or with other numbers, names or units."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return with_contamination(documents, benchmark).select("doc_id", "contaminated", "item_id", "matched_tokens", "changed_slots")
+    return with_contamination(documents, benchmark).select(
+        "doc_id", "contaminated", "item_id", "matched_tokens", "changed_slots"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +71,8 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's signs of junk, and say whether the rules and the classifier keep it."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return with_quality(documents, fit_quality_model(documents, labels)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    judged = with_quality(documents, fit_quality_model(documents, labels))
+    return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "quality")
 
 
 def shard_assignments(

@@ -68,7 +68,7 @@ class SecretModel:
 
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """One row for each candidate in each text: ``doc_id``, ``path``, ``start``, ``end``, ``before``, ``candidate``, ``after``.
+    """A row for each candidate: ``doc_id``, ``path``, ``start``, ``end``, ``before``, ``candidate``, ``after``.
 
     ``start`` and ``end`` count code points from 0, and the end is not included. ``path`` names the column that says
     where a text comes from. A null text has no candidates, and rows that agree in id, path and text are listed once.
@@ -81,12 +81,13 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     )
     surroundings = F.arrays_zip("match", "gap", F.slice("gap", 2, F.size("match")).alias("next_gap"))
     pieces = texts.select(*IDENTITY, "path", F.posexplode(surroundings).alias("number", "piece"))
+    lead_in = F.regexp_extract("piece.match", f"^{_LEAD_IN}", 0)
     found = pieces.where(F.col("piece.match").isNotNull()).select(
         *IDENTITY,
         "path",
         "number",
         (F.length("piece.gap") + F.length("piece.match")).alias("advance"),
-        F.right(F.concat("piece.gap", F.regexp_extract("piece.match", f"^{_LEAD_IN}", 0)), F.lit(CONTEXT_CHARACTERS)).alias("before"),
+        F.right(F.concat("piece.gap", lead_in), F.lit(CONTEXT_CHARACTERS)).alias("before"),
         F.regexp_replace("piece.match", f"^{_LEAD_IN}", "").alias("candidate"),
         F.left("piece.next_gap", F.lit(CONTEXT_CHARACTERS)).alias("after"),
     )
@@ -102,7 +103,8 @@ def fit_secret_model(findings: DataFrame, training: ForestTraining = ForestTrain
     Rows without a candidate or a verdict are left out, and repeated rows count once. Unless both verdicts occur
     there is nothing to tell apart, and the model takes every candidate for a secret.
     """
-    labelled = findings.select(*_FINDING, F.col("is_secret").cast("double").alias("label")).dropna(subset=["candidate", "label"])
+    reviewed = findings.dropna(subset=["candidate", "is_secret"])
+    labelled = reviewed.select(*_FINDING, F.col("is_secret").cast("double").alias("label"))
     sample = materialize(labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(training.max_findings))
     dictionary = tuple(sorted({*BASE_DICTIONARY, *_common_words(sample, training.dictionary_words)}))
     if sample.select("label").distinct().count() < 2:

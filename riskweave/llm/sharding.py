@@ -56,7 +56,9 @@ def assign_shards(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) ->
     # Each row tries its prefix of every depth in use. Exactly one of them is in the directory.
     tries = rows.withColumn(bucket, F.explode(F.array(*(_bucket(F.col(hashed), depth) for depth in depths))))
     placed = tries.join(join_side(directory.select(F.col("shard_id").alias(bucket))), bucket, "left_semi")
-    return Shards(placed.drop("shard_id").withColumn("shard_id", F.col(bucket)).drop(bucket, hashed), directory.drop("lowest"))
+    return Shards(
+        placed.drop("shard_id").withColumn("shard_id", F.col(bucket)).drop(bucket, hashed), directory.drop("lowest")
+    )
 
 
 def write_shards(shards: Shards, folder: SharedPath) -> Shards:
@@ -89,7 +91,9 @@ def _grow_directory(rows: DataFrame, hashed: str, max_bytes: int) -> DataFrame:
     """The buckets that need no split although their parents did. Later passes see only buckets still too large."""
     pending = rows.select(F.col(hashed).alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
     siblings = Window.partitionBy(F.shiftright("shard_id", 1))
-    parent_splits = (F.sum("n_bytes").over(siblings) > max_bytes) & (F.min("lowest").over(siblings) < F.max("highest").over(siblings))
+    parent_splits = (F.sum("n_bytes").over(siblings) > max_bytes) & (
+        F.min("lowest").over(siblings) < F.max("highest").over(siblings)
+    )
     leaves = []
     for deepest in range(_BITS_PER_PASS, _HASH_BITS + 1, _BITS_PER_PASS):
         depths = range(deepest - _BITS_PER_PASS + 1 if leaves else 0, deepest + 1)
@@ -100,11 +104,15 @@ def _grow_directory(rows: DataFrame, hashed: str, max_bytes: int) -> DataFrame:
             .withColumn("reached", parent_splits | (F.col("depth") == 0))
             .where("reached")
         )
-        leaves.append(buckets.where("NOT splits").select("shard_id", "depth", "n_documents", "n_bytes", "oversized", "lowest"))
+        leaves.append(
+            buckets.where("NOT splits").select("shard_id", "depth", "n_documents", "n_bytes", "oversized", "lowest")
+        )
         unfinished = buckets.where(F.col("splits") & (F.col("depth") == deepest)).select("shard_id")
         if not unfinished.count():
             break
-        pending = materialize(pending.join(join_side(unfinished), _bucket(F.col("hash"), deepest) == F.col("shard_id"), "left_semi"))
+        pending = materialize(
+            pending.join(join_side(unfinished), _bucket(F.col("hash"), deepest) == F.col("shard_id"), "left_semi")
+        )
     return reduce(DataFrame.union, leaves)
 
 
@@ -116,7 +124,9 @@ def _bucket_totals(sizes: DataFrame, depths: range) -> DataFrame:
         F.min("hash").alias("lowest"),
         F.max("hash").alias("highest"),
     )
-    ancestors = [F.struct(F.lit(depth).alias("depth"), _bucket(F.col("lowest"), depth).alias("shard_id")) for depth in depths]
+    ancestors = [
+        F.struct(F.lit(depth).alias("depth"), _bucket(F.col("lowest"), depth).alias("shard_id")) for depth in depths
+    ]
     return (
         deepest.select("n_documents", "n_bytes", "lowest", "highest", F.inline(F.array(*ancestors)))
         .groupBy("shard_id", "depth")
@@ -130,7 +140,7 @@ def _bucket_totals(sizes: DataFrame, depths: range) -> DataFrame:
 
 
 def _spread_repeats(rows: DataFrame, hashed: str, crowds: DataFrame) -> DataFrame:
-    """Give each row whose hash is in ``crowds`` its own. Equal rows travel as one, and are multiplied out in many tasks."""
+    """Give each row whose hash is in ``crowds`` its own. Equal rows travel as one and are multiplied in many tasks."""
     crowded, copies, first, number = (f"{hashed}_{name}" for name in ("crowded", "copies", "first", "number"))
     marked = attach(rows, join_side(crowds.withColumn(crowded, F.lit(True))), {"hash": F.col(hashed)})
     packed = marked.where(crowded).drop(crowded).select(F.struct("*").alias("row"))

@@ -88,7 +88,9 @@ def close_links(nodes: DataFrame, settings: SimHashSettings = SimHashSettings())
         F.min("rank").alias("lowest"),
         F.max("rank").alias("highest"),
     )
-    cells = spark.sparkContext.broadcast(collect_bounded(summaries, _MAX_CELLS + turns, "index cells").sort_by("lowest"))
+    cells = spark.sparkContext.broadcast(
+        collect_bounded(summaries, _MAX_CELLS + turns, "index cells").sort_by("lowest")
+    )
     visitors = entries.mapInArrow(lambda batches: _visit_cells(cells.value, settings, batches), entries.schema)
     node_type = entries.schema["node"].dataType
     links = StructType().add("node", node_type).add("other", node_type)
@@ -128,13 +130,15 @@ def _rotated(code: Column, bits: int) -> Column:
 
 
 def _gray_rank(code: Column) -> Column:
-    """The place of a code in the cycle of the reflected Gray code: each bit is the parity of the code's bits down to it."""
+    """A code's place in the cycle of the reflected Gray code: each bit is the parity of its bits down to there."""
     for shift in (1, 2, 4, 8, 16, 32):
         code = code.bitwiseXOR(F.shiftrightunsigned(code, shift))
     return code
 
 
-def _visit_cells(cells: pa.Table, settings: SimHashSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit_cells(
+    cells: pa.Table, settings: SimHashSettings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each entry once more for every other cell that the upper levels cannot rule out."""
     upper = {}
     for turn in pc.unique(cells["turn"]).to_pylist():
@@ -148,7 +152,9 @@ def _visit_cells(cells: pa.Table, settings: SimHashSettings, batches: Iterable[p
             codes, ranks, homes = (rows[name].to_numpy() for name in ("code", "rank", "cell"))
             for query, leaf in index.search(codes, ranks, settings.max_distance, settings.block_bits):
                 away = numbers[leaf] != homes[query]
-                yield rows.take(query[away]).set_column(rows.column_names.index("cell"), "cell", pa.array(numbers[leaf[away]]))
+                yield rows.take(query[away]).set_column(
+                    rows.column_names.index("cell"), "cell", pa.array(numbers[leaf[away]])
+                )
 
 
 def _link_cell(settings: SimHashSettings, cell: pa.Table) -> pa.Table:

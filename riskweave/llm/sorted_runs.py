@@ -30,8 +30,10 @@ def common_prefix_lengths(strings: Sequence[bytes]) -> np.ndarray:
     return np.minimum(shared, np.minimum(lengths, np.roll(lengths, 1)))
 
 
-def encode_run(strings: Sequence[bytes], shared: np.ndarray, numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Front-code sorted strings and add a row of ``numbers`` for each. The numbers' bytes are grouped by significance."""
+def encode_run(
+    strings: Sequence[bytes], shared: np.ndarray, numbers: np.ndarray, compressor: zstandard.ZstdCompressor
+) -> bytes:
+    """Front-code sorted strings and add a row of ``numbers`` for each. Their bytes are grouped by significance."""
     shared = np.append(0, shared[1:])
     rests = [string[length:] for string, length in zip(strings, shared.tolist(), strict=True)]
     table = np.column_stack([shared, np.fromiter(map(len, rests), np.int64), numbers]).astype("<i8", order="C")
@@ -39,7 +41,9 @@ def encode_run(strings: Sequence[bytes], shared: np.ndarray, numbers: np.ndarray
     return compressor.compress(b"".join([header.tobytes(), table.view(np.uint8).T.tobytes(), *rests]))
 
 
-def decode_run(encoded: bytes, first_number: int, decompressor: zstandard.ZstdDecompressor) -> tuple[Iterator[Entry], np.ndarray]:
+def decode_run(
+    encoded: bytes, first_number: int, decompressor: zstandard.ZstdDecompressor
+) -> tuple[Iterator[Entry], np.ndarray]:
     """The entries of a run, numbered from ``first_number`` and expanded only as they are read, and its ``numbers``."""
     content = decompressor.decompress(encoded)
     n_rows, n_columns = np.frombuffer(content, "<i8", 2).tolist()
@@ -47,7 +51,9 @@ def decode_run(encoded: bytes, first_number: int, decompressor: zstandard.ZstdDe
 
     def entries() -> Iterator[Entry]:
         string, start = b"", 16 + table.nbytes
-        for number, (shared, length) in enumerate(zip(table[:, 0].tolist(), table[:, 1].tolist(), strict=True), first_number):
+        for number, (shared, length) in enumerate(
+            zip(table[:, 0].tolist(), table[:, 1].tolist(), strict=True), first_number
+        ):
             string = string[:shared] + content[start : start + length]
             start += length
             yield string, shared, number

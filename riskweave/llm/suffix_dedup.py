@@ -66,7 +66,9 @@ def remove_repeated_passages(documents: DataFrame, settings: RepeatSettings = Re
         pieces = findings.where("content IS NOT NULL").drop("end")
         if not pieces.count():
             break
-    by_document = reduce(DataFrame.union, found).groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "end")).alias(spans))
+    by_document = reduce(DataFrame.union, found).groupBy("doc", "tie").agg(
+        F.collect_list(F.struct("start", "end")).alias(spans)
+    )
     marked = attach(numbered, by_document, {"doc": F.col(doc), "tie": F.col(tie)})
     cut = F.arrow_udf(_cut, "struct<kept binary, removed array<struct<start bigint, end bigint>>>")
     return with_fields(marked, cut(text_bytes(), F.col(spans))).drop(doc, tie, spans)
@@ -79,7 +81,12 @@ def _numbered(documents: DataFrame, doc: str, tie: str) -> tuple[DataFrame, Data
     """
     rows = documents.withColumn(doc, ordered_id())
     clashes = join_side(rows.groupBy(doc).count().where("count > 1").select(doc, F.lit(True).alias(tie)))
-    piece = [F.col(doc).alias("doc"), F.col(tie).alias("tie"), F.lit(0).cast("bigint").alias("start"), text_bytes().alias("content")]
+    piece = [
+        F.col(doc).alias("doc"),
+        F.col(tie).alias("tie"),
+        F.lit(0).cast("bigint").alias("start"),
+        text_bytes().alias("content"),
+    ]
     if not clashes.count():
         rows = rows.withColumn(tie, F.lit(0).cast("bigint"))
         return rows, rows.select(piece)
@@ -93,7 +100,9 @@ def _sort_and_compare(pieces: DataFrame, anchoring: Anchoring, settings: RepeatS
     splitters = _choose_splitters(pieces, anchoring, settings)
     context = pieces.sparkSession.sparkContext
     bounds = context.broadcast(splitters)
-    divided = context.broadcast({splitter[: anchoring.anchor] for splitter in splitters if len(splitter) > anchoring.anchor})
+    divided = context.broadcast(
+        {splitter[: anchoring.anchor] for splitter in splitters if len(splitter) > anchoring.anchor}
+    )
     runs = pieces.mapInArrow(
         lambda batches: _sorted_runs(anchoring, settings.run_suffixes, bounds.value, batches),
         "range int, run binary, settled binary",
@@ -112,15 +121,18 @@ def _choose_splitters(pieces: DataFrame, anchoring: Anchoring, settings: RepeatS
     length = anchoring.length
     stride = length * max(settings.range_suffixes // _SAMPLES_PER_RANGE, 1)
     first, size = F.pmod(F.xxhash64("doc", "tie", "start"), stride) - length, F.length("content")
-    stretches = pieces.where((size >= length) & (first < size)).withColumn("at", F.explode(F.sequence(first, size, F.lit(stride))))
-    begin = F.greatest(F.col("at") - length, F.lit(0))
-    surrounded = stretches.select(
-        "doc", "tie", (begin - F.col("at")).alias("start"), F.substring("content", (begin + 1).cast("int"), 3 * length).alias("content")
+    stretches = pieces.where((size >= length) & (first < size)).withColumn(
+        "at", F.explode(F.sequence(first, size, F.lit(stride)))
     )
+    begin = F.greatest(F.col("at") - length, F.lit(0))
+    around = F.substring("content", (begin + 1).cast("int"), 3 * length)
+    surrounded = stretches.select("doc", "tie", (begin - F.col("at")).alias("start"), around.alias("content"))
     sample = materialize(surrounded.mapInArrow(partial(_sample_suffixes, anchoring), "suffix binary").distinct())
     n_ranges = math.ceil(sample.count() * stride / length / settings.range_suffixes)
     n_ranges = min(max(n_ranges, pieces.sparkSession.sparkContext.defaultParallelism), _MAX_RANGES)
-    lowest = sample.repartitionByRange(n_ranges, "suffix").groupBy(F.spark_partition_id()).agg(F.min("suffix").alias("suffix"))
+    lowest = sample.repartitionByRange(n_ranges, "suffix").groupBy(F.spark_partition_id()).agg(
+        F.min("suffix").alias("suffix")
+    )
     quantiles = collect_bounded(lowest.select("suffix"), n_ranges, "splitters")["suffix"].to_pylist()
     anchors = Counter(quantile[: anchoring.anchor] for quantile in quantiles)
     return sorted({*anchors, *(quantile for quantile in quantiles if anchors[quantile[: anchoring.anchor]] > 1)})[1:]
@@ -136,7 +148,9 @@ def _sample_suffixes(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) ->
     """The suffixes anchored in the first window's length from position 0; the bytes around only complete them."""
     for suffixes, places in anchoring.suffixes(_pieces(batches)):
         anchors = places[:, START] + places[:, LEAD]
-        yield pa.record_batch({"suffix": pa.array(suffixes, pa.binary()).filter((anchors >= 0) & (anchors < anchoring.length))})
+        yield pa.record_batch(
+            {"suffix": pa.array(suffixes, pa.binary()).filter((anchors >= 0) & (anchors < anchoring.length))}
+        )
 
 
 def _sorted_runs(
@@ -154,7 +168,7 @@ def _sorted_runs(
 
 
 def _sort_run(suffixes: list[bytes], places: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted suffixes of distinct fragments, their common prefixes and places, and the spans of the later copies."""
+    """The sorted suffixes of distinct fragments, their common prefixes and places, and the later copies' spans."""
     order = np.lexsort((places[:, START], places[:, TIE], places[:, DOC], places[:, LEAD])).tolist()
     order.sort(key=suffixes.__getitem__)
     suffixes, places = [suffixes[row] for row in order], places[order]
@@ -184,8 +198,10 @@ def _cut_run(
     )
 
 
-def _merge_range(anchoring: Anchoring, divided: set[bytes], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range. Only suffixes that share their anchor with a neighbour are kept for a closer look."""
+def _merge_range(
+    anchoring: Anchoring, divided: set[bytes], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one range. Only suffixes that share their anchor with a neighbour get a closer look."""
     decompressor = zstandard.ZstdDecompressor()
     runs, tables, n_suffixes = [], [], 0
     for batch in batches:
@@ -212,7 +228,10 @@ def _merge_range(anchoring: Anchoring, divided: set[bytes], batches: Iterable[pa
         yield _findings(anchoring.repeated_spans(suffixes, np.array(shared), places[rows]))
     if deferred:
         places = places[[row for _, _, row in deferred]]
-        yield _findings(places, [fragment_of(entry[0], lead) for entry, lead in zip(deferred, places[:, LEAD].tolist(), strict=True)])
+        yield _findings(
+            places,
+            [fragment_of(entry[0], lead) for entry, lead in zip(deferred, places[:, LEAD].tolist(), strict=True)],
+        )
 
 
 def _findings(table: np.ndarray, contents: list[bytes] | None = None) -> pa.RecordBatch:
@@ -233,6 +252,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             yield b"".join(content[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 
     removed = pa.StructArray.from_arrays([pa.array(merged[:, START]), pa.array(merged[:, END])], fields=list(_SPAN))
-    return pa.StructArray.from_arrays(
-        [pa.array(remains(), pa.binary()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), removed)], ["kept", "removed"]
-    )
+    by_text = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), removed)
+    return pa.StructArray.from_arrays([pa.array(remains(), pa.binary()), by_text], ["kept", "removed"])

@@ -83,7 +83,9 @@ class ToxicityModel:
         """The probability that each text is toxic."""
         grades = self.dictionaries.grade_windows(texts, self.training)
         judged = np.array([len(windows) > 0 for windows in grades]) & bool(self.dictionaries.toxic)
-        return {"toxicity": np.where(judged, self.calibration.probabilities(_evidence(grades, self.grade_weights)), 0.0)}
+        return {
+            "toxicity": np.where(judged, self.calibration.probabilities(_evidence(grades, self.grade_weights)), 0.0)
+        }
 
 
 def fit_toxicity_model(
@@ -135,7 +137,9 @@ def _document_counts(terms_by_document: list[np.ndarray]) -> tuple[np.ndarray, n
     return np.unique(np.concatenate([np.empty(0, np.uint64), *terms_by_document]), return_counts=True)
 
 
-def _train(own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], training: ToxicityTraining) -> bytes:
+def _train(
+    own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], training: ToxicityTraining
+) -> bytes:
     """The content of one class's dictionary. The strongest terms come last, where a match is cheapest."""
     (terms, here), (other_terms, other_counts) = own, other
     if not len(terms) or not len(other_terms):
@@ -178,4 +182,4 @@ def _evidence(grades: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     for row, windows in enumerate(grades):
         running = np.append(0, weights[windows].cumsum())
         evidence[row] = (running - np.minimum.accumulate(running)).max() - np.log(len(running))
-    return np.log1p(evidence.clip(min=0))
+    return np.log1p(np.logaddexp(0, evidence))

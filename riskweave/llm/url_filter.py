@@ -75,7 +75,9 @@ def with_url_verdicts(
     """
     split = pages.withColumns(_host_and_path())
     scored = with_fields(split, per_text(model.measure, F.concat("host", "path").cast("binary"), "block_score double"))
-    by_model = _ruling(F.lit(None).cast("string"), F.when(F.col("block_score") > block_above, "block").otherwise("allow"))
+    by_model = _ruling(
+        F.lit(None).cast("string"), F.when(F.col("block_score") > block_above, "block").otherwise("allow")
+    )
     ranked = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
     by_rules = [F.when(_fits(rule), _ruling(F.lit(str(rule)), F.lit(rule.verdict))) for rule in ranked]
     return with_fields(scored, F.coalesce(*by_rules, by_model))

@@ -26,7 +26,9 @@ def prose(seed, n_words=80):
 def frame(spark, rows, **types):
     """A DataFrame from tuples, with columns of the given Arrow types."""
     schema = pa.schema(types)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    )
 
 
 def documents(spark, rows, clashing=False):

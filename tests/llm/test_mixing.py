@@ -35,7 +35,9 @@ def test_a_deep_tree_is_exact_fair_to_all_lengths_and_blind_to_layout(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "a"), (2, "", "b"), (None, "x y", "a"), (4, prose(1, 100_000), None), (5, "z", "a"), (5, "z", "a")]
+    rows = [
+        (1, None, "a"), (2, "", "b"), (None, "x y", "a"), (4, prose(1, 100_000), None), (5, "z", "a"), (5, "z", "a")
+    ]
     docs = documents(spark, [*rows, (6, "left out", "c")], clashing=True)
     mixed = mix_sources(docs, Mixture({"a": 1, "b": 1, None: 1}, total_share=3))
     taken = mixed.collect()

@@ -19,7 +19,9 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, small, tmp_pa
         1007: f"{leaky} {table(small, 'benchmark').text[0]}",
     }
     stored = pq.read_table(f"{small}/documents.parquet")
-    added = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()] * 2, stored.schema)
+    added = pa.Table.from_pylist(
+        [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()] * 2, stored.schema
+    )
     docs, results = spark.createDataFrame(pa.concat_tables([stored, added])), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == stored.column_names

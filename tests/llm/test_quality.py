@@ -4,12 +4,10 @@ import pytest
 
 from riskweave.llm.labelled import SampleBound, fetch_sample
 from riskweave.llm.linear import character_ngrams, fit_calibration, fit_logistic, hashed_features
-from riskweave.llm.quality import drop_low_quality, fit_quality_model, with_quality
+from riskweave.llm.quality import SIGNALS, drop_low_quality, fit_quality_model, with_quality
 from riskweave.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.support import by_id, by_sql, documents, frame, keeps_own_columns, plan_of, prose, table
 
-SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
 
 @pytest.fixture(scope="module")
 def model(spark, medium):
@@ -49,7 +47,9 @@ def test_signals_worked_by_hand(model):
 
 def test_odd_rows_without_any_labels(spark):
     half_repeated = " ".join([prose(1, 25), prose(2, 50), prose(1, 25)])
-    rows = [(1, None), (2, ""), (None, prose(3, 50)), (4, prose(4, 49)), (5, prose(5, 200_000)), *[(6, half_repeated)] * 2]
+    rows = [
+        (1, None), (2, ""), (None, prose(3, 50)), (4, prose(4, 49)), (5, prose(5, 200_000)), *[(6, half_repeated)] * 2
+    ]
     docs = documents(spark, rows, clashing=True)
     labels = frame(spark, [(None, 1), (4, None), (5, 7)], doc_id="int64", quality="int32")
     unlabelled = fit_quality_model(docs, labels)
@@ -76,7 +76,7 @@ def test_the_sample_keeps_its_bounds_and_leaves_out_contradictions(spark):
 
 def test_ngrams_are_of_characters_and_stay_inside_their_text():
     features = hashed_features(4, character_ngrams(["ñañaña".encode(), b"", b"x", "ña".encode()], (2,)), 16)
-    assert features.rows.tolist() == [0, 0, 3]
+    assert features.lengths.tolist() == [2, 0, 0, 1]
     assert sorted(features.values**2) == pytest.approx([0.4, 0.6, 1.0])
 
 

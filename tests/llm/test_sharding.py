@@ -29,12 +29,15 @@ def inserted_one_by_one(rows, limit):
 
 def hashed(docs):
     bits = F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0")
-    return docs.select("doc_id", bits.alias("bits"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).collect()
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    return docs.select("doc_id", bits.alias("bits"), size.alias("size")).collect()
 
 
 def test_written_shards_equal_the_textbook_method(spark, data_dir, out):
     placed = by_id(shard_assignments(spark, data_dir, out, max_bytes=200_000))
-    assert placed.shard_id.to_dict() == inserted_one_by_one(hashed(spark.read.parquet(f"{data_dir}/documents.parquet")), 200_000)
+    assert placed.shard_id.to_dict() == inserted_one_by_one(
+        hashed(spark.read.parquet(f"{data_dir}/documents.parquet")), 200_000
+    )
     assert (placed.groupby("shard_id").n_bytes.transform("sum") == placed.shard_bytes).all()
     assert (placed.shard_bytes <= 200_000).all()
     assert len(list(Path(out).glob("documents/*/*.parquet"))) == placed.shard_id.nunique()

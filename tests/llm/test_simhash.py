@@ -65,7 +65,9 @@ def test_components_of_a_shuffled_path_a_hub_and_loops(spark):
 
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
-    rows = [(9, None), (8, ""), (7, " \n"), (6, long_text), (5, f"{long_text} end"), (None, "two words"), (4, "TWO\twords")]
+    rows = [
+        (9, None), (8, ""), (7, " \n"), (6, long_text), (5, f"{long_text} end"), (None, "two words"), (4, "TWO\twords")
+    ]
     rows += [(None, "alone"), (3, prose(2)), (3, prose(2)), (3, prose(3))]
     docs = documents(spark, rows, clashing=True)
     classes = sorted(near_duplicate_classes(docs).select("doc_id", "component_id").collect(), key=str)

@@ -21,7 +21,9 @@ def insulting(seed, ending=""):
 def fit(spark, toxic_every):
     rows = [(seed, prose(seed) if seed % toxic_every else insulting(seed)) for seed in range(1, 300)]
     labels = [(seed, int(seed % toxic_every == 0)) for seed, _ in rows] + [(None, 1), (1, None), (300, 0)]
-    return fit_toxicity_model(documents(spark, [*rows, (300, None)]), frame(spark, labels, doc_id="int64", toxic="int32"))
+    return fit_toxicity_model(
+        documents(spark, [*rows, (300, None)]), frame(spark, labels, doc_id="int64", toxic="int32")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +48,11 @@ def test_stems_case_and_punctuation_do_not_hide_a_term(model):
 
 def test_odd_rows_and_a_passage_at_the_very_end(spark, model):
     long_text = prose(2000, 100_000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, long_text), (None, f"{long_text} {insulting(7)}"), *[(6, insulting(8))] * 2]
-    scored = with_toxicity(documents(spark, rows, clashing=True).withColumnRenamed("source", "toxicity"), model).collect()
+    rows = [
+        (1, None), (2, ""), (3, "?!"), (4, long_text), (None, f"{long_text} {insulting(7)}"), *[(6, insulting(8))] * 2
+    ]
+    docs = documents(spark, rows, clashing=True).withColumnRenamed("source", "toxicity")
+    scored = with_toxicity(docs, model).collect()
     assert [row.toxicity for row in scored[:3]] == [0, 0, 0]
     assert [row.is_toxic for row in scored[3:]] == [False, True, True, True]
     assert keeps_own_columns(scored) and scored[-1] == scored[-2]
@@ -55,6 +60,8 @@ def test_odd_rows_and_a_passage_at_the_very_end(spark, model):
 
 def test_without_toxic_examples_or_rows_nothing_is_toxic(spark, model):
     nothing = documents(spark, [])
-    for untrained in (fit(spark, toxic_every=1000), fit_toxicity_model(nothing, frame(spark, [], doc_id="int64", toxic="int32"))):
+    for untrained in (
+        fit(spark, toxic_every=1000), fit_toxicity_model(nothing, frame(spark, [], doc_id="int64", toxic="int32"))
+    ):
         assert untrained.measure([insulting(1).encode()])["toxicity"].tolist() == [0]
     assert with_toxicity(nothing, model).count() == 0

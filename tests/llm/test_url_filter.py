@@ -66,5 +66,6 @@ def test_a_rule_overrides_the_model_and_repeats_agree(spark, model):
 
 def test_empty_tables(spark, model):
     untrained = fit_url_model(frame(spark, [], url="string", blocked="int32"))
-    assert [(row.block_score, row.verdict) for row in judge(spark, ["https://casino.test/"], untrained)] == [(0.5, "allow")]
+    (judged,) = judge(spark, ["https://casino.test/"], untrained)
+    assert (judged.block_score, judged.verdict) == (0.5, "allow")
     assert judge(spark, [], model, RULES) == []
