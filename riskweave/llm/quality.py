@@ -23,6 +23,7 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _FIELDS = ", ".join([*(f"{signal} bigint" for signal in SIGNALS), "quality double"])
 
 _TEXTS_PER_BLOCK = 64
+_CHARACTERS_PER_WORD = 6
 
 
 @dataclass(frozen=True)
@@ -132,12 +133,16 @@ class _Words:
 
 
 def _features(texts: list[bytes], words: _Words, training: QualityTraining) -> SparseRows:
-    """All repeated runs of three words hash to one column, since what is repeated differs from text to text."""
+    """All repeated runs of three words hash to one column, since what is repeated differs from text to text.
+
+    A repeated word counts there about as often as it adds character n-grams, or those would drown it out.
+    """
+    repeats = np.repeat(words.rows[words.repeated], _CHARACTERS_PER_WORD * len(training.character_sizes))
     paired = words.rows[:-1] == words.rows[1:]
     grams = [
         (words.rows, words.hashes.astype(np.uint32)),
         (words.rows[1:][paired], words.pairs[paired].astype(np.uint32)),
-        (words.rows[words.repeated], np.zeros(words.repeated.sum(), np.uint32)),
+        (repeats, np.zeros(len(repeats), np.uint32)),
         *character_ngrams(texts, training.character_sizes),
     ]
     return hashed_features(len(texts), grams, training.hash_bits)
