@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame
 from riskweave.cluster import collect_bounded, run_together
 from riskweave.functions.formulas import constant_rows, lookup, project, struct, summarize, with_every
 from riskweave.functions.numeric import rounded
-from riskweave.models.boosting import fit_boosted_trees
+from riskweave.models.boosting import BoostingSettings, fit_boosted_trees
 from riskweave.models.credit import with_margin_by_fold
 from riskweave.models.training_sets import TrainingSets
-from riskweave.models.tree_waves import BoostingSettings
 from riskweave.operators import metrics, sampling
 from riskweave.operators.features import feature_matrix
 
 # The smaller, uncalibrated model that validates through time.
-WALK_FORWARD_TREES = BoostingSettings(trees=100, depth=3, learning_rate=0.1, subsample=1.0, min_leaf_rows=1, wave=3)
+WALK_FORWARD_TREES = BoostingSettings(trees=100, depth=3, learning_rate=0.1, subsample=1.0, min_leaf_rows=1)
 
 # A ROC area over fewer defaults than this says too little to be reported.
 MIN_TEST_DEFAULTS = 5
@@ -31,6 +30,8 @@ WALK_FORWARD_COLUMNS = {
     "auc_std": "double",
 }
 
+RECORDED_FOLD_COLUMNS = {name: WALK_FORWARD_COLUMNS[name] for name in ("fold_no", "train_rows", "test_rows", "auc_roc")}
+
 _BY_MODEL = ["model_name"]
 
 
@@ -99,7 +100,7 @@ def walk_forward_figures(featured: DataFrame, settings: BoostingSettings = WALK_
     return {
         "walk_forward_mean": folds[0]["auc_mean"] if folds else None,
         "walk_forward_std": folds[0]["auc_std"] if folds else None,
-        "walk_forward_folds": [fold["auc_roc"] for fold in folds],
+        "walk_forward_folds": [{name: fold[name] for name in RECORDED_FOLD_COLUMNS} for fold in folds],
     }
 
 

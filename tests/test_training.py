@@ -5,10 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from riskweave.models.boosting import BoostingSettings
 from riskweave.models.credit import IMPORTANCE_COLUMNS
 from riskweave.models.training import TrainingSettings
 from riskweave.models.training_sets import inputs_of
-from riskweave.models.tree_waves import BoostingSettings
 from riskweave.models.validation import WALK_FORWARD_TREES, walk_forward_figures
 from riskweave.plans import credit, training
 from riskweave.schemas import CREDIT_FEATURES
@@ -33,8 +33,9 @@ def test_the_trained_model_is_accurate_calibrated_and_audited(spark, medium, out
     assert (record["train_size"], record["test_size"]) == (len(labelled) - len(tested), len(tested))
     assert record["data_hash"] == only(training.training_data_fingerprint(spark, medium))["data_hash"]
     assert record["features"] == list(CREDIT_FEATURES) and 0 < record["optimal_threshold"] < 0.5
-    assert len(record["walk_forward_folds"]) == 5 and record["walk_forward_mean"] >= 0.75
-    assert record["walk_forward_std"] == pytest.approx(np.std(record["walk_forward_folds"]), abs=1e-4)
+    areas = [fold["auc_roc"] for fold in record["walk_forward_folds"]]
+    assert len(areas) == 5 and record["walk_forward_mean"] >= 0.75
+    assert record["walk_forward_std"] == pytest.approx(np.std(areas), abs=1e-4)
 
     assert len({(node["fold_no"], node["tree_no"]) for node in store.load_credit().node_rows()}) == 5 * 300
     importances = Table(folder / "feature_importance", IMPORTANCE_COLUMNS, CSV).read()
