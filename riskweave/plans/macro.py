@@ -17,15 +17,12 @@ from riskweave.operators.stress import Scenario
 from riskweave.plans.market import market_monitor
 from riskweave.sources import macro_feeds
 from riskweave.sources.fixed_inputs import read_baseline, read_scenarios
-from riskweave.sources.inputs import read_spread, read_table
-
-# JSON compresses well and parses slowly, so a small file of payloads is a lot of work.
-PAYLOAD_EFFORT = 40
+from riskweave.sources.inputs import read_table
 
 
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public service's responses with their entries."""
-    return macro_feeds.parse_payloads(read_spread(spark, data_dir, "indicator_payloads", PAYLOAD_EFFORT))
+    return macro_feeds.parse_payloads(read_table(spark, data_dir, "indicator_payloads"))
 
 
 def bank_observations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,17 +1,24 @@
 """Reading the input tables. A table called NAME is the file or folder ``NAME.parquet`` or ``NAME.csv``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.functions.formulas import require_columns
 from riskweave.schemas import INPUT_TABLES, Columns, ddl
 from riskweave.sources.paths import SharedPath
 
-# Spark gives no task less of a file than this, however much work its rows will take.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Set this to true if CSV inputs hold line breaks inside quoted fields. Each file is then read by a single task.
+MULTI_LINE_SETTING = "spark.riskweave.csv.multiLine"
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+# Up to this many footers are read without starting a job for it.
+FEW_FILES = 8
+
+_CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -22,31 +29,46 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str, only: Iterable[str] | None = None) -> DataFrame:
     """Read an input table, or ``only`` some of its columns, with its declared schema.
 
-    Spark would fill a declared column that the files lack with nulls, and the jobs would then score
-    on defaults without anybody noticing. A missing column is therefore an error.
+    Spark would fill a declared column that a file lacks with nulls, and the jobs would then score
+    on defaults without anybody noticing. A column that is missing from any file is therefore an error.
     """
     declared = INPUT_TABLES[name]
     columns = {column: declared[column] for column in only or declared}
     parquet, csv = (_path(spark, data_dir, name, extension) for extension in ("parquet", "csv"))
     if parquet.exists():
-        require_columns(parquet.parquet_columns() or columns, columns, str(parquet))
+        require_in_every_file(parquet, columns)
         return spark.read.schema(ddl(columns)).parquet(str(parquet))
     if csv.exists():
         return _read_csv(spark, csv, columns)
     raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, effort: int) -> DataFrame:
-    """``read_table`` for work that takes about ``effort`` times as long as the scan.
+def require_in_every_file(table: SharedPath, columns: Collection[str]) -> None:
+    """Fail if a file of a Parquet table lacks one of the columns, both in its footer and among its folders' names."""
+    files = list(islice(table.data_files(), FEW_FILES + 1))
+    for file in files if len(files) <= FEW_FILES else _doubtful_files(table, set(columns)):
+        require_columns([*file.parquet_columns(), *_partition_columns(str(file))], columns, str(file))
 
-    A table too small to give every core a split is dealt out by its first column, as widely as the
-    work is worth. A larger table is never shuffled for this.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    splits = _path(spark, data_dir, name, "parquet").size(up_to=cores * SMALLEST_SPLIT_BYTES) / SMALLEST_SPLIT_BYTES
-    tasks = min(int(splits * effort), cores)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * max(splits, 1) else rows
+
+def _doubtful_files(table: SharedPath, columns: set[str]) -> Iterator[SharedPath]:
+    """Have the executors read all footers. What remains lacks a column, or lies in a store that Arrow cannot open."""
+
+    def is_complete(uri: str) -> bool:
+        try:
+            return columns <= {*pq.read_schema(uri).names, *_partition_columns(uri)}
+        except (OSError, pa.ArrowException):
+            return False
+
+    def keep_doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter([not is_complete(uri) for uri in batch["path"].to_pylist()]) for batch in batches)
+
+    listing = table.spark.read.load(str(table), "binaryFile", recursiveFileLookup=True).select("path")
+    doubtful = listing.coalesce(table.spark.sparkContext.defaultParallelism).mapInArrow(keep_doubtful, "path string")
+    return (SharedPath.from_uri(table.spark, row.path) for row in doubtful.orderBy("path").toLocalIterator())
+
+
+def _partition_columns(path: str) -> list[str]:
+    return [folder.partition("=")[0] for folder in path.split("/")[:-1] if "=" in folder]
 
 
 def _path(spark: SparkSession, data_dir: str, name: str, extension: str) -> SharedPath:
@@ -58,4 +80,20 @@ def _read_csv(spark: SparkSession, path: SharedPath, columns: Columns) -> DataFr
     header = spark.read.options(**_CSV_OPTIONS).csv(str(path)).columns
     require_columns(header, columns, str(path))
     layout = {f"`{name}`": columns.get(name, "string") for name in header}
-    return spark.read.options(**_CSV_OPTIONS).schema(ddl(layout)).csv(str(path)).select(*columns)
+    if spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true":
+        return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(ddl(layout)).csv(str(path)).select(*columns)
+    return _parse_lines(spark.read.text(str(path)), header, layout).select(*columns)
+
+
+def _parse_lines(lines: DataFrame, header: list[str], layout: Columns) -> DataFrame:
+    """One record per line, so that a file can be split. Spark's reader would check only the fields that a job uses."""
+    line = F.col("value")
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_broken"}
+    records = lines.where(~F.replace(line, F.lit('"')).isin("", ",".join(header))).select(
+        F.inline(F.array(F.from_csv(line, ddl({**layout, "_broken": "string"}), options))),
+        (F.regexp_count(line, F.lit('"')) % 2 == 0).alias("_balanced"),
+        F.col("_metadata.file_path").alias("_file"),
+    )
+    advice = f"A line of %s is no whole record. If its fields hold line breaks, set {MULTI_LINE_SETTING} to true."
+    is_whole = F.col("_broken").isNull() & F.col("_balanced")
+    return records.where(F.assert_true(is_whole, F.format_string(advice, "_file")).isNull())

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ class SharedPath:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """The path that a percent-encoded address names."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
@@ -40,14 +46,20 @@ class SharedPath:
         entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def size(self, up_to: int) -> int:
-        """The bytes in all files at or below this path. Listing stops once they reach ``up_to``."""
-        total = 0
-        for file in self._files() if self.exists() else ():
-            total += file.getLen()
-            if total >= up_to:
-                return up_to
-        return total
+    def data_files(self) -> Iterator[SharedPath]:
+        """The files at or below this path that Spark would read, listed only as far as they are asked for."""
+        root = self._filesystem.makeQualified(self._path).toString()
+        files = self._filesystem.listFiles(self._path, True)
+        while files.hasNext():
+            location = files.next().getPath().toString()
+            if not any(name.startswith(("_", ".")) for name in location.removeprefix(root).split("/")):
+                yield SharedPath(self.spark, location)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give a folder that this job has just written its final place, which must be free."""
+        self._filesystem.mkdirs(target._path.getParent())
+        if target.exists() or not self._filesystem.rename(self._path, target._path):
+            raise FileExistsError(f"{self} cannot be moved to {target}.")
 
     def read_bytes(self) -> bytes:
         """The content of a small file, such as a model."""
@@ -59,24 +71,12 @@ class SharedPath:
         with closing(self._filesystem.create(self._path, False)) as stream:
             stream.write(content)
 
-    def parquet_columns(self) -> list[str] | None:
-        """The columns of the table's first data file and of the folders that partition it; None without a file."""
-        root = self._filesystem.makeQualified(self._path).toString()
-        for file in self._files():
-            below = file.getPath().toString().removeprefix(root).split("/")
-            if any(name.startswith(("_", ".")) for name in below):
-                continue
-            source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(file, self._configuration)
-            with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as footer:
-                schema = footer.getFileMetaData().getSchema()
-                stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-            return stored + [name.partition("=")[0] for name in below if "=" in name]
-        return None
-
-    def _files(self) -> Iterator[JavaObject]:
-        files = self._filesystem.listFiles(self._path, True)
-        while files.hasNext():
-            yield files.next()
+    def parquet_columns(self) -> list[str]:
+        """The columns that this Parquet file's footer names."""
+        source = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._configuration)
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as footer:
+            schema = footer.getFileMetaData().getSchema()
+            return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark.sparkContext._jvm, class_name)
