@@ -23,7 +23,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
 def newer_than_stored(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """Reduce incoming rows to those that change a stored table: per key the winner, if it beats the stored row.
+    """Reduce incoming rows, the winner of each key, to those that change a stored table by beating its row.
 
     The result does not depend on the order or the number of times that rows arrive. The row that
     is beaten comes along in the struct ``stored``, which is null for a new key.
@@ -31,11 +31,8 @@ def newer_than_stored(
     current = project(stored, *key, stored="struct(*)")
     incoming_rank = ", ".join(precedence)
     stored_rank = ", ".join(f"stored.{name}" for name in precedence)
-    return (
-        latest_per_key(incoming, key, precedence)
-        .join(current, list(key), "left")
-        .where(f"stored.{key[0]} IS NULL OR struct({incoming_rank}) > struct({stored_rank})")
-    )
+    beats_stored = f"stored.{key[0]} IS NULL OR struct({incoming_rank}) > struct({stored_rank})"
+    return incoming.join(current, list(key), "left").where(beats_stored)
 
 
 def first_load(rows: DataFrame) -> DataFrame:

@@ -1,25 +1,26 @@
 """Loading deliveries and feeds into typed tables. Every load can be repeated, also after a stop, without harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.cluster import run_together
+from riskweave.cluster import materialize, run_together
 from riskweave.defaults import AS_OF
 from riskweave.functions.formulas import derive, summarize
 from riskweave.operators import macro, market
 from riskweave.operators.features import with_finite_ratios
+from riskweave.operators.fraud import without_redeliveries
 from riskweave.operators.merging import first_load, latest_per_key, merge_changes
 from riskweave.plans.macro import bank_observations, parsed_payloads, public_observations
-from riskweave.schemas import BORROWERS, DELIVERED_TRANSACTIONS, INDICATOR_PAYLOADS, MARKET_PRICES
+from riskweave.schemas import BORROWERS, CARD_TRANSACTIONS, DELIVERED_TRANSACTIONS, INDICATOR_PAYLOADS, MARKET_PRICES
 from riskweave.sources import deliveries, macro_feeds
 from riskweave.sources.formats import CSV
 from riskweave.sources.inputs import has_table, read_table
 from riskweave.sources.landing import read_delivered_files
 from riskweave.sources.paths import SharedPath, output_folder
-from riskweave.sources.tables import AppendTable, KeyedTable, Table
+from riskweave.sources.tables import KeyedTable, Table
 
 OBSERVATIONS = {"economy": "string", "series": "string", "obs_date": "date", "obs_value": "double"}
 LINE_ORIGIN = {"line_id": "bigint", "landed_at": "timestamp_ntz"}
@@ -45,7 +46,7 @@ def land_files(spark: SparkSession, data_dir: str, files_dir: str | None = None)
 def ingest_borrower_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every valid line of the delivered borrower files and quarantine the others."""
     folder = output_folder(spark, output_dir)
-    table = AppendTable(folder / "delivered_borrowers", {"line_id": "bigint", **BORROWERS}, ["line_id"])
+    table = KeyedTable(folder / "delivered_borrowers", {"line_id": "bigint", **BORROWERS}, ["line_id"])
     parsed = deliveries.parse_feed(_lines(spark, data_dir), "borrowers")
     load_delivery(parsed, table.add, quarantine(folder, "borrowers"))
     return table.read()
@@ -83,18 +84,45 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_borrower_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert valid delivered records into the stored loan book, which starts as a copy of the borrowers table."""
+    """Upsert valid delivered records into the stored loan book, which starts as a copy of the borrowers table.
+
+    Invalid lines go to quarantine.
+    """
     folder = output_folder(spark, output_dir)
     book = KeyedTable(folder / "loan_book", {**BORROWERS, **MERGE_ACTION, **LINE_ORIGIN}, ["client_id"])
-    if not book.exists():
-        borrowers = with_finite_ratios(read_table(spark, data_dir, "borrowers"))
-        book.replace(first_load(derive(borrowers, line_id="NULL", landed_at="NULL")))
-    valid = deliveries.valid_lines(deliveries.parse_feed(_lines(spark, data_dir), "borrowers"))
-    delivered = valid.selectExpr(*BORROWERS, *LINE_ORIGIN)
-    book.upsert(merge_changes(delivered, book.read(), book.key, deliveries.LINE_PRECEDENCE))
+
+    def merge(valid: DataFrame) -> None:
+        if not book.exists():
+            borrowers = with_finite_ratios(read_table(spark, data_dir, "borrowers"))
+            book.replace(first_load(derive(borrowers, line_id="NULL", landed_at="NULL")))
+        _merge_marked(book, valid.selectExpr(*BORROWERS, *LINE_ORIGIN), deliveries.LINE_PRECEDENCE)
+
+    load_delivery(deliveries.parse_feed(_lines(spark, data_dir), "borrowers"), merge, quarantine(folder, "borrowers"))
     return book.read().drop(*LINE_ORIGIN)
 
 
+def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert valid delivered transactions into the stored ledger, which starts as each card transaction once.
+
+    A delivered transaction has no timestamps. Invalid lines go to quarantine.
+    """
+    folder = output_folder(spark, output_dir)
+    columns = {**CARD_TRANSACTIONS, **LINE_ORIGIN}
+    ledger = KeyedTable(folder / "ledger", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
+
+    def completed(rows: DataFrame) -> DataFrame:
+        return derive(rows, **{name: f"CAST(NULL AS {columns[name]})" for name in columns if name not in rows.columns})
+
+    def merge(valid: DataFrame) -> None:
+        if not ledger.exists():
+            ledger.replace(completed(without_redeliveries(read_table(spark, data_dir, "card_transactions"))))
+        ledger.merge(completed(valid))
+
+    parsed = deliveries.parse_feed(_lines(spark, data_dir), "transactions")
+    load_delivery(parsed, merge, quarantine(folder, "transactions"))
+    return ledger.read().drop(*LINE_ORIGIN)
+
+
 def refresh_price_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_start: datetime = PRICE_STORE_START
 ) -> DataFrame:
@@ -106,7 +134,7 @@ def refresh_price_store(
         is_early = f"fetched_at < TIMESTAMP_NTZ'{store_start.isoformat()}'"
         store.replace(first_load(latest_per_key(downloads.where(is_early), store.key, DOWNLOAD_PRECEDENCE)))
         downloads = downloads.where(f"NOT {is_early}")
-    store.upsert(merge_changes(downloads, store.read(), store.key, DOWNLOAD_PRECEDENCE))
+    _merge_marked(store, downloads, DOWNLOAD_PRECEDENCE)
     return store.read()
 
 
@@ -145,9 +173,9 @@ def align_indicator_series(
     return derive(table.read(), economy="coalesce(economy, '')")
 
 
-def quarantine(folder: SharedPath, feed: str) -> AppendTable:
+def quarantine(folder: SharedPath, feed: str) -> KeyedTable:
     """The table of a feed's invalid lines, each with its file, line number, text and reason."""
-    return AppendTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, deliveries.LINE_KEY)
+    return KeyedTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, deliveries.LINE_KEY)
 
 
 def unreadable_payloads(folder: SharedPath) -> Table:
@@ -155,7 +183,7 @@ def unreadable_payloads(folder: SharedPath) -> Table:
     return Table(folder / "unreadable_payloads", {**INDICATOR_PAYLOADS, "reason": "string"})
 
 
-def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects: AppendTable) -> None:
+def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects: KeyedTable) -> None:
     """``store`` the valid lines while the faulty ones go to ``rejects``.
 
     Each side parses the lines for itself, which costs less than keeping the parsed lines in between.
@@ -164,5 +192,11 @@ def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects
     run_together(parsed.sparkSession, lambda: store(valid), lambda: rejects.add(faulty))
 
 
+def _merge_marked(table: KeyedTable, rows: DataFrame, precedence: Sequence[str]) -> None:
+    """Upsert the rows that beat the stored ones, with their ``merge_action``. Only their own buckets are read."""
+    incoming = materialize(latest_per_key(rows, table.key, precedence))
+    table.upsert(merge_changes(incoming, table.read_near(incoming), table.key, precedence))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_lines")

@@ -18,11 +18,12 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     written_as_text: tuple[str, ...] = ()
 
-    def write(self, rows: DataFrame, columns: Columns, folder: SharedPath) -> None:
-        """Write the declared columns into a folder that does not exist yet."""
+    def write(self, rows: DataFrame, columns: Columns, folder: SharedPath, part: str | None = None) -> None:
+        """Write the declared columns into a new folder or, by the formula ``part``, into its subfolders ``part=N``."""
         kinds = {name: "string" if kind in self.written_as_text else kind for name, kind in columns.items()}
-        declared = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in kinds.items()})
-        declared.write.format(self.name).options(**self.options).save(str(folder))
+        parts = {"part": part} if part else {}
+        declared = project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in kinds.items()}, **parts)
+        declared.write.format(self.name).options(**self.options).save(str(folder), partitionBy=list(parts) or None)
 
     def read(self, spark: SparkSession, columns: Columns, *folders: SharedPath) -> DataFrame:
         """Read folders with a declared schema; nothing is inferred. No folders give no rows."""

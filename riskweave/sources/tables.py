@@ -5,14 +5,15 @@ a new numbered subfolder, and a marker file publishes it once it is whole. Reade
 versions only, and nothing is ever removed. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.formulas import with_constants
+from riskweave.cluster import materialize
+from riskweave.functions.formulas import project, summarize, with_constants
 from riskweave.operators.joins import with_keys_of, without_keys_of
 from riskweave.operators.merging import latest_per_key, newer_than_stored
 from riskweave.schemas import Columns
@@ -21,10 +22,15 @@ from riskweave.sources.paths import SharedPath
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
-# After this many partial versions a keyed table is written out in full, which keeps reads cheap.
-MAX_CHANGE_SETS = 16
+# The number of buckets that a new keyed table gets for good. Aim at about a gigabyte for each.
+BUCKETS_SETTING = "spark.riskweave.table.buckets"
+DEFAULT_BUCKETS = 16
+
+# After this many change sets a bucket is written out in full, which keeps reads cheap.
+MAX_CHANGE_SETS = 8
 
 _VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
+_LAYERS_FILE = "_layers.json"
 
 
 class Versions:
@@ -33,20 +39,9 @@ class Versions:
     def __init__(self, folder: SharedPath):
         self.folder = folder
 
-    def current(self) -> list[SharedPath]:
-        """The published versions that make up the content: the last full one, then later changes."""
-        found = []
-        for version in reversed(self._all()):
-            if (version / PUBLISHED_MARKER).exists():
-                found.insert(0, version)
-                if version.name.endswith("full"):
-                    break
-        return found
-
     def latest(self) -> SharedPath | None:
         """The last published version, if there is one."""
-        current = self.current()
-        return current[-1] if current else None
+        return next((version for version in reversed(self._all()) if (version / PUBLISHED_MARKER).exists()), None)
 
     @contextmanager
     def publish(self, full: bool = True) -> Iterator[SharedPath]:
@@ -75,73 +70,117 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; none before the first write. Later writes do not affect the result."""
-        return self._read(*self.versions.current())
+        return self.file_format.read(self.spark, self.columns, *filter(None, [self.versions.latest()]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. If writing fails, the earlier content stays."""
-        self._write(rows, full=True)
-
-    def _read(self, *versions: SharedPath) -> DataFrame:
-        return self.file_format.read(self.spark, self.columns, *versions)
-
-    def _write(self, rows: DataFrame, full: bool) -> None:
-        with self.versions.publish(full) as version:
+        with self.versions.publish() as version:
             self.file_format.write(rows, self.columns, version)
 
+    def adopt(self, staged: SharedPath) -> None:
+        """Make a folder that this job has just written the table's content. If it wrote none, there are no rows."""
+        with self.versions.publish() as version:
+            if staged.exists():
+                staged.move_to(version)
 
-class AppendTable(Table):
-    """A table of rows that never change, such as delivered lines."""
-
-    def __init__(self, folder: SharedPath, columns: Columns, key: Sequence[str]):
-        super().__init__(folder, columns)
-        self.key = key
-
-    def add(self, rows: DataFrame) -> None:
-        """Store the rows whose key is new, so that adding the same rows again adds nothing."""
-        if self.exists():
-            known = with_keys_of(self.read(), rows, self.key)
-            self._write(without_keys_of(rows, known, self.key), full=False)
-        else:
-            self.replace(rows)
 
+class KeyedTable:
+    """A table with one row per key, in which the cost of a change follows the buckets that it touches.
 
-class KeyedTable(Table):
-    """A table with one row per key, where an upsert writes the changed rows and not the whole table."""
+    Rows are dealt into buckets by a hash of the first column of the key. A change adds a layer to each of its
+    buckets, and rewrites only those of them that have gathered too many. Each version lists every bucket's layers.
+    """
 
     def __init__(self, folder: SharedPath, columns: Columns, key: Sequence[str], precedence: Sequence[str] = ()):
-        super().__init__(folder, columns)
+        self.spark = folder.spark
+        self.columns = columns
         self.key = key
         self.precedence = precedence
+        self.versions = Versions(folder)
+
+    def exists(self) -> bool:
+        """Whether any write to the table has finished."""
+        return self.versions.latest() is not None
 
     def read(self) -> DataFrame:
-        """The row that was written last for each key."""
-        versions = self.versions.current()
-        return self._overlay([self._read(version) for version in versions]) if versions else self._read()
+        """The row that was written last for each key; none before the first write."""
+        return self._read(dict(enumerate(self._layers())))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """``read`` for only the buckets that hold the first key column's values in ``rows``."""
+        layers = self._layers()
+        return self._read({bucket: layers[bucket] for bucket in self._touched(rows, len(layers))})
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which hold each key at most once, the table's content."""
+        self._write(rows, [[] for _ in self._layers()], full=True)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        versions = self.versions.current()
-        if len(versions) > MAX_CHANGE_SETS:
-            self.replace(self._overlay([*map(self._read, versions), rows.selectExpr(*self.columns)]))
-        else:
-            self._write(rows, full=not versions)
+        if not self.exists():
+            return self.replace(rows)
+        layers, changes = self._layers(), rows.selectExpr(*self.columns)
+        crowded = {bucket for bucket, names in enumerate(layers) if len(names) > MAX_CHANGE_SETS}
+        if crowded:
+            changes = materialize(changes)
+            crowded.intersection_update(self._touched(changes, len(layers)))
+            unchanged = without_keys_of(self._read({bucket: layers[bucket] for bucket in crowded}), changes, self.key)
+            changes = changes.unionByName(unchanged)
+        self._write(changes, [[] if bucket in crowded else names for bucket, names in enumerate(layers)], full=False)
+
+    def add(self, rows: DataFrame) -> None:
+        """Store the rows whose key is new, so that adding the same rows again adds nothing."""
+        if not self.exists():
+            return self.replace(rows)
+        incoming = materialize(rows.selectExpr(*self.columns))
+        self.upsert(without_keys_of(incoming, with_keys_of(self.read_near(incoming), incoming, self.key), self.key))
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert each key's row of highest ``precedence``, unless the stored row ranks as high."""
-        incoming = rows.selectExpr(*self.columns)
-        if self.exists():
-            known = with_keys_of(self.read(), incoming, self.key)
-            self.upsert(newer_than_stored(incoming, known, self.key, self.precedence))
-        else:
-            self.replace(latest_per_key(incoming, self.key, self.precedence))
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Lay change sets over the first layer. While they are small, that layer is scanned but not shuffled."""
-        base, *change_sets = layers
-        if not change_sets:
+        winners = latest_per_key(rows.selectExpr(*self.columns), self.key, self.precedence)
+        if not self.exists():
+            return self.replace(winners)
+        incoming = materialize(winners)
+        known = with_keys_of(self.read_near(incoming), incoming, self.key)
+        self.upsert(newer_than_stored(incoming, known, self.key, self.precedence))
+
+    def _layers(self) -> list[list[str]]:
+        """For each bucket, the names of the versions that hold its rows, oldest first."""
+        if latest := self.versions.latest():
+            return json.loads((latest / _LAYERS_FILE).read_bytes())
+        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))]
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64(CAST({self.key[0]} AS {self.columns[self.key[0]]})), {buckets})"
+
+    def _touched(self, rows: DataFrame, buckets: int) -> Collection[int]:
+        return summarize(rows, touched=f"collect_set({self._bucket(buckets)})").first().touched
+
+    def _read(self, layers: Mapping[int, Sequence[str]]) -> DataFrame:
+        """Lay the change sets over the first layers. While they are small, those are scanned but not shuffled."""
+        first, later = (
+            [
+                self.versions.folder / name / f"part={bucket}"
+                for bucket, names in layers.items()
+                for name in names[which]
+            ]
+            for which in (slice(1), slice(1, None))
+        )
+        base = PARQUET.read(self.spark, self.columns, *first)
+        if not later:
             return base
-        numbered = [with_constants(rows, change_no=number) for number, rows in enumerate(change_sets)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        if len(change_sets) > 1:
-            changes = latest_per_key(changes, self.key, ["change_no"])
-        return without_keys_of(base, changes, self.key).unionByName(changes.drop("change_no"))
+        changes = PARQUET.read(self.spark, {**self.columns, "layer": "string"}, *later)
+        if any(len(names) > 2 for names in layers.values()):
+            changes = latest_per_key(changes, self.key, ["layer"])
+        return without_keys_of(base, changes, self.key).unionByName(changes.drop("layer"))
+
+    def _write(self, rows: DataFrame, layers: list[list[str]], full: bool) -> None:
+        """Publish ``rows`` as one more layer on top of ``layers``."""
+        dealt = project(rows, *self.columns, bucket=self._bucket(len(layers))).hint("rebalance", "bucket")
+        with self.versions.publish(full) as version:
+            layer = with_constants(dealt, layer=version.name)
+            PARQUET.write(layer, {**self.columns, "layer": "string"}, version, part="bucket")
+            for entry in version.children():
+                if entry.name.startswith("part="):
+                    layers[int(entry.name.removeprefix("part="))].append(version.name)
+            (version / _LAYERS_FILE).write_bytes(json.dumps(layers).encode())

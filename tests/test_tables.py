@@ -13,8 +13,8 @@ from riskweave import cluster
 from riskweave.errors import MissingColumns, NoSharedFolder, TooManyRows
 from riskweave.sources import tables as stored
 from riskweave.sources.formats import CSV
-from riskweave.sources.inputs import read_spread, read_table
-from riskweave.sources.tables import AppendTable, KeyedTable, Table
+from riskweave.sources.inputs import FEW_FILES, MULTI_LINE_SETTING, read_table
+from riskweave.sources.tables import KeyedTable, Table
 from tests.support import arrow_table, assert_same_rows, column, fetch, session_settings
 
 COLUMNS = {"name": "string", "revision": "bigint"}
@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_the_earlier_rows_readable(spark, folder):
 
 
 def test_adding_the_same_rows_again_adds_nothing(spark, folder):
-    table = AppendTable(folder, COLUMNS, ["name"])
+    table = KeyedTable(folder, COLUMNS, ["name"])
     table.add(revisions(spark, ("a", 1), (None, 1)))
     table.add(revisions(spark, ("a", 1), (None, 1), ("b", 1)))
     assert content(table) == [("a", 1), ("b", 1), (None, 1)]
@@ -50,11 +50,30 @@ def test_adding_the_same_rows_again_adds_nothing(spark, folder):
 def test_upserts_replace_by_key_also_across_a_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
     table, expected = KeyedTable(folder, COLUMNS, ["name"]), {}
-    for revision, names in enumerate([["a", "b", None], ["b"], ["b", None], ["c"], ["a"]]):
+    for revision, names in enumerate([["a", "b", None], ["b"], ["b", None], ["c"], ["a", "b"]]):
         table.upsert(revisions(spark, *((name, revision) for name in names)))
         expected |= dict.fromkeys(names, revision)
         assert sorted(content(table), key=str) == sorted(expected.items(), key=str)
-    assert len(table.versions.current()) == 2
+    assert len(table.read_near(revisions(spark, ("b", 0))).inputFiles()) == 1
+
+
+def test_a_change_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, folder, out, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 1)
+    table = KeyedTable(folder, COLUMNS, ["name"], ["revision"])
+    table.merge(spark.range(500).selectExpr("string(id) AS name", "0L AS revision"))
+    (own,) = {Path(file).parent.name for file in table.read_near(revisions(spark, ("7", 1))).inputFiles()}
+    others = {file: file.read_bytes() for file in Path(out).glob("*/part=*/*.parquet") if file.parent.name != own}
+    assert len(others) == stored.DEFAULT_BUCKETS - 1
+
+    # The other buckets are corrupted on purpose, so that any read of them would fail.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    for revision in (1, 2):
+        table.merge(revisions(spark, ("7", revision)))
+    assert [part.name for part in Path(out).glob("*-changes/part=*")] == [own, own]
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert column(table.read(), "revision") == [0] * 499 + [2]
 
 
 def test_an_older_row_that_is_merged_later_replaces_nothing(spark, folder):
@@ -74,7 +93,8 @@ def test_csv_keeps_microseconds_and_hours_that_the_sessions_zone_skips(spark, fo
 def test_a_csv_input_is_read_by_column_name(spark, tmp_path):
     borrowers = arrow_table("borrowers", [{"region": 'a "b",\nc'}, {"age": None}])
     pyarrow.csv.write_csv(borrowers.select(borrowers.column_names[::-1]), tmp_path / "borrowers.csv")
-    assert_same_rows(read_table(spark, str(tmp_path), "borrowers").toArrow(), borrowers)
+    with session_settings(spark, {MULTI_LINE_SETTING: "true"}):
+        assert_same_rows(read_table(spark, str(tmp_path), "borrowers").toArrow(), borrowers)
     pyarrow.csv.write_csv(borrowers.select(["client_id"]), tmp_path / "report_requests.csv")
     with pytest.raises(MissingColumns, match="request_id, requested_at"):
         read_table(spark, str(tmp_path), "report_requests")
@@ -89,11 +109,30 @@ def test_a_partitioned_input_has_its_partition_column(spark, tmp_path):
         read_table(spark, str(tmp_path), "scenarios")
 
 
-def test_a_small_table_is_spread_only_for_costly_work(spark, medium):
-    def tasks(effort):
-        return read_spread(spark, medium, "borrowers", effort).selectExpr("spark_partition_id()").distinct().count()
-
-    assert (tasks(effort=1), tasks(effort=100_000)) == (1, spark.sparkContext.defaultParallelism)
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    borrowers = arrow_table("borrowers", [{"region": 'a "b", c\\'}, {"age": None}, {"region": " RM "}] * 200)
+    pyarrow.csv.write_csv(borrowers.select(borrowers.column_names[::-1]), tmp_path / "borrowers.csv")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = read_table(spark, str(tmp_path), "borrowers")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_same_rows(rows.toArrow(), borrowers)
+
+
+@pytest.mark.parametrize("record", ['2,0.5,"two\nlines"', "2,0.5", "2,0.5,rate,more", "2,high,rate"])
+def test_a_broken_csv_record_fails_even_in_columns_that_are_not_used(spark, tmp_path, record):
+    (tmp_path / "baseline_history.csv").write_text(f"seq_no,obs_value,macro_variable\n1,0.5,rate\n{record}\n")
+    with pytest.raises(PySparkException, match="baseline_history.csv is no whole record"):
+        read_table(spark, str(tmp_path), "baseline_history").select("seq_no").collect()
+
+
+@pytest.mark.parametrize(("before", "after"), [(0, 1), (1, 0), (FEW_FILES, FEW_FILES)])
+def test_a_column_that_any_one_file_lacks_is_an_error(spark, tables, before, after):
+    whole = arrow_table("borrowers", [{}])
+    for file in [whole] * before + [whole.drop_columns("income")] + [whole] * after:
+        data_dir = tables.add(borrowers=file)
+    with pytest.raises(MissingColumns, match=f"part-{before:04d}.parquet: income"):
+        read_table(spark, data_dir, "borrowers")
+    assert read_table(spark, data_dir, "borrowers", ["age"]).count() == before + 1 + after
 
 
 def test_a_bounded_collect_fails_and_never_truncates(spark):
