@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.operators.features import with_credit_features
 from riskweave.plans.ingestion import LINE_ORIGIN, load_delivery, quarantine
 from riskweave.sources import deliveries
-from riskweave.sources.fixed_inputs import read_credit_release
 from riskweave.sources.paths import output_folder
+from riskweave.sources.served_models import ServedModels
 from riskweave.sources.tables import KeyedTable
 from riskweave.streaming.runner import drain_into, read_stream
 
@@ -21,7 +21,11 @@ CURRENT_DECISIONS = {
 
 
 def stream_borrower_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Validate and score arriving borrower lines, and keep for each borrower the decision on the latest one.
 
@@ -29,7 +33,7 @@ def stream_borrower_decisions(
     order of arrival does not matter and a repeated batch changes nothing.
     """
     folder = output_folder(spark, output_dir) / "borrower_decisions"
-    model, _ = read_credit_release(spark, data_dir)
+    model = ServedModels.at(spark, data_dir, models_dir).credit()
     decisions = KeyedTable(folder / "table", CURRENT_DECISIONS, ["client_id"], deliveries.LINE_PRECEDENCE)
     rejects = quarantine(folder, "borrowers")
 

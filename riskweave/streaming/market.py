@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.cluster import materialize
 from riskweave.defaults import AS_OF
 from riskweave.operators import market
 from riskweave.schemas import MARKET_PRICES
@@ -33,7 +34,7 @@ def stream_market_monitor(
     """Keep each symbol's return, volatility, drawdown, trend and alert current.
 
     A revised close can lower an earlier peak, so running figures cannot be patched. The closes of
-    the look-back are kept in a table, and the symbols that a batch touches are worked out anew.
+    the look-back are kept in buckets by symbol, and the symbols that a batch touches are worked out anew.
     """
     folder = output_folder(spark, output_dir) / "market_monitor" / as_of.isoformat()
     closes = KeyedTable(folder / "closes", CLOSES, market.PRICE_KEY, market.CLOSE_PRECEDENCE)
@@ -41,8 +42,8 @@ def stream_market_monitor(
 
     def refresh(downloads: DataFrame) -> None:
         closes.merge(downloads)
-        touched = closes.read().join(downloads.selectExpr("symbol").distinct(), "symbol", "left_semi")
-        figures.upsert(market.monitor(touched))
+        symbols = materialize(downloads.selectExpr("symbol").distinct())
+        figures.upsert(market.monitor(closes.read_near(symbols).join(symbols, "symbol", "left_semi")))
 
     prices = read_stream(spark, data_dir, "market_prices", files_per_batch)
     drain_into(market.usable_downloads(market.within_lookback(prices, as_of)), refresh, folder / "checkpoint")

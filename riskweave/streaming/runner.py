@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.schemas import INPUT_TABLES, ddl
+from riskweave.sources.inputs import require_in_every_file
 from riskweave.sources.paths import SharedPath
 
+STATE_PARTITIONS = 64
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Every transaction id is remembered, so state has to live on disk and be checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +29,13 @@ _STATE_SETTINGS = {
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as its files arrive, at most ``files_per_batch`` at a time."""
+    """Follow an input table as its files arrive, at most ``files_per_batch`` at a time.
+
+    The stream does not start if a file that has arrived lacks a column.
+    """
+    table = SharedPath(spark, data_dir) / f"{name}.parquet"
+    if table.exists():
+        require_in_every_file(table, INPUT_TABLES[name])
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -32,10 +43,19 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath) -> None:
-    """Run a stream until all that has arrived is processed. Settings that the session makes itself are respected."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _session_defaults(spark, defaults):
+def drain(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath, state_partitions: int | None = None
+) -> None:
+    """Run a stream until all that has arrived is processed. Settings that the session makes itself are respected.
+
+    The first start fixes the number of ``state_partitions`` for good. By default it is the session's number of
+    shuffle partitions, and STATE_PARTITIONS if that is not set; it never depends on the cores of the moment.
+    """
+    defaults = {**_STATE_SETTINGS, _PARTITIONS: str(STATE_PARTITIONS)}
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if state_partitions:
+        settings[_PARTITIONS] = str(state_partitions)
+    with _session_settings(spark, settings):
         query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -43,20 +63,28 @@ def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: SharedPath)
         query.stop()
 
 
-def drain_into(stream: DataFrame, apply_batch: Callable[[DataFrame], None], checkpoint: SharedPath) -> None:
+def drain_into(
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame], None],
+    checkpoint: SharedPath,
+    state_partitions: int | None = None,
+) -> None:
     """``drain`` a stream's new and changed rows into ``apply_batch``, which may get a batch twice after a stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply_batch(batch))
-    drain(stream.sparkSession, writer, checkpoint)
+    drain(stream.sparkSession, writer, checkpoint, state_partitions)
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

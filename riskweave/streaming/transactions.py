@@ -1,8 +1,7 @@
 """Streams over card transactions. Each transaction counts exactly once, however late or often it arrives.
 
-The ledger promises no limit on lateness, so by default there is no watermark: one would drop
-whatever came after it. The price is state that grows by one id per transaction. Where the feed does
-promise a limit, pass it as ``max_delay``, such as ``"45 days"``, and older ids are forgotten.
+The ledger promises no limit on lateness, so there is no watermark: one would drop whatever came after
+it. The price is state that grows by one id per transaction, so choose ``state_partitions`` for all ids to come.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,17 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.functions.formulas import derive, project, summarize, with_constants
+from riskweave.cluster import materialize
+from riskweave.functions.formulas import derive, literal, summarize, with_constants
 from riskweave.operators import fraud
 from riskweave.operators.fraud import ScoreRange
-from riskweave.sources.fixed_inputs import read_fraud_release
 from riskweave.sources.formats import PARQUET
 from riskweave.sources.inputs import read_table
 from riskweave.sources.paths import output_folder
+from riskweave.sources.served_models import ServedModels
 from riskweave.sources.tables import KeyedTable
 from riskweave.streaming.runner import drain, drain_into, read_stream
 
-# A stream has no batch to scale over, so the released forest's usual range of raw scores stands in.
+# A stream has no batch to scale over, so the supplied forest's usual range of raw scores stands in.
 STREAM_SCORE_RANGE = ScoreRange(lowest=-0.76, highest=-0.39)
 
 VERDICTS = {"transaction_id": "bigint", "client_id": "bigint", **fraud.RESULT_COLUMNS}
@@ -47,15 +47,23 @@ def stream_fraud_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str | None = None,
-    scale: ScoreRange = STREAM_SCORE_RANGE,
+    state_partitions: int | None = None,
+    scale: ScoreRange | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Score arriving transactions, append them to a table, and return all that were scored so far."""
+    """Score arriving transactions, append them to a table, and return all that were scored so far.
+
+    Without a ``scale``, a saved detector uses the range of its training scores and a supplied one STREAM_SCORE_RANGE.
+    """
+    served = ServedModels.at(spark, data_dir, models_dir)
+    trained_range = served.facts("fraud").get("score_range")
+    scale = scale or (ScoreRange(**trained_range) if trained_range else STREAM_SCORE_RANGE)
     folder = output_folder(spark, output_dir) / "fraud_scoring"
     stream = read_stream(spark, data_dir, "card_transactions", files_per_batch)
-    arrivals = _first_arrivals(stream, ["client_id", *fraud.SCORE_INPUTS], max_delay)
-    verdicts = read_fraud_release(spark, data_dir).score(arrivals, scale).selectExpr(*VERDICTS)
-    drain(spark, verdicts.writeStream.format("parquet").option("path", str(folder / "table")), folder / "checkpoint")
+    arrivals = _first_arrivals(stream, ["client_id", *fraud.SCORE_INPUTS])
+    verdicts = served.detector().score(arrivals, scale).selectExpr(*VERDICTS)
+    writer = verdicts.writeStream.format("parquet").option("path", str(folder / "table"))
+    drain(spark, writer, folder / "checkpoint", state_partitions)
     return PARQUET.read(spark, VERDICTS, folder / "table")
 
 
@@ -64,12 +72,12 @@ def stream_hourly_rule_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep rule hits per hour and channel current. A late transaction updates the hour in which it happened."""
     folder = output_folder(spark, output_dir) / "hourly_rule_alerts"
     stream = read_stream(spark, data_dir, "card_transactions", files_per_batch).where("occurred_at IS NOT NULL")
-    arrivals = _first_arrivals(fraud.with_rules(stream), ["occurred_at", "channel", "amount", "rule_score"], max_delay)
+    arrivals = _first_arrivals(fraud.with_rules(stream), ["occurred_at", "channel", "amount", "rule_score"])
     # date_trunc would go through the session's time zone and shift the hours that daylight saving skips.
     hours = summarize(
         derive(arrivals, day="date(occurred_at)", hour="hour(occurred_at)"),
@@ -82,7 +90,7 @@ def stream_hourly_rule_alerts(
     )
     table = KeyedTable(folder / "table", HOURLY_ALERTS, ["hour_start", "channel"])
     hour_start = "timestampadd(HOUR, hour, CAST(day AS timestamp_ntz))"
-    drain_into(derive(hours, hour_start=hour_start), table.upsert, folder / "checkpoint")
+    drain_into(derive(hours, hour_start=hour_start), table.upsert, folder / "checkpoint", state_partitions)
     return table.read()
 
 
@@ -91,13 +99,13 @@ def stream_borrower_rule_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep running rule totals for every account, marked by whether it has a loan."""
     folder = output_folder(spark, output_dir) / "borrower_rule_alerts"
     stream = read_stream(spark, data_dir, "card_transactions", files_per_batch).where("client_id IS NOT NULL")
     accounts = summarize(
-        _first_arrivals(fraud.with_rules(stream), ["client_id", "occurred_at", "rule_score"], max_delay),
+        _first_arrivals(fraud.with_rules(stream), ["client_id", "occurred_at", "rule_score"]),
         "client_id",
         total_transactions="count(*)",
         alerts="count_if(rule_score > 0)",
@@ -107,14 +115,19 @@ def stream_borrower_rule_alerts(
     borrowers = with_constants(read_table(spark, data_dir, "borrowers", ["client_id"]), has_loan=True)
     table = KeyedTable(folder / "table", ACCOUNT_ALERTS, ["client_id"])
 
-    def store(changed: DataFrame) -> None:
-        table.upsert(derive(changed.join(borrowers, "client_id", "left"), is_borrower="has_loan IS NOT NULL"))
+    def store(batch: DataFrame) -> None:
+        """The range of the changed ids reaches the scan of the book, and only their rows go on to the join."""
+        changed = materialize(batch)
+        ids = summarize(changed, lowest="min(client_id)", highest="max(client_id)").first()
+        in_range = borrowers.where(f"client_id BETWEEN {literal(ids.lowest)} AND {literal(ids.highest)}")
+        with_loans = with_keys_of(in_range, changed, ["client_id"])
+        table.upsert(derive(changed.join(with_loans, "client_id", "left"), is_borrower="has_loan IS NOT NULL"))
 
-    drain_into(accounts, store, folder / "checkpoint")
+    drain_into(accounts, store, folder / "checkpoint", state_partitions)
     return table.read()
 
 
-def _first_arrivals(stream: DataFrame, columns: Sequence[str], max_delay: str | None) -> DataFrame:
+def _first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stream without redeliveries, reduced to the id and ``columns``.
 
     Stateful de-duplication has no map-side step and would send a flood of copies to one task, so
@@ -125,9 +138,5 @@ def _first_arrivals(stream: DataFrame, columns: Sequence[str], max_delay: str |
         for batch in batches:
             yield batch.take(np.unique(batch["transaction_id"].to_numpy(), return_index=True)[1])
 
-    booking = {"booked": "CAST(booked_at AS timestamp_ltz)"} if max_delay else {}
-    narrow = project(stream, "transaction_id", *columns, **booking)
-    thinned = narrow.mapInArrow(thin_out, narrow.schema)
-    if max_delay:
-        return thinned.withWatermark("booked", max_delay).dropDuplicatesWithinWatermark(["transaction_id"])
-    return thinned.dropDuplicates(["transaction_id"])
+    narrow = stream.selectExpr("transaction_id", *columns)
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["transaction_id"])
