@@ -29,5 +29,9 @@ class ModelRefused(JobError, RuntimeError):
     """A stored model is damaged, altered or lacks its digests, and must not be used."""
 
 
+class NoFinishedRun(JobError, LookupError):
+    """An output folder holds no scored borrowers to answer from."""
+
+
 class NoSharedFolder(JobError, RuntimeError):
     """A cluster names no folder that all executors can reach, so nothing can be checkpointed."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.cluster import collect_bounded
+from riskweave.cluster import collect_bounded, materialize
 from riskweave.defaults import SEED
 from riskweave.errors import ModelNotFound, NotEnoughData
 from riskweave.functions.formulas import derive, literal, project, require_columns, summarize
@@ -50,17 +50,29 @@ class FraudDetector:
         return self._judge(self._measure(transactions), scale)
 
     def score_once(self, deliveries: DataFrame, scale: ScoreRange, carried: Sequence[str] = ()) -> DataFrame:
-        """``score`` for rows that may repeat: each transaction once, with its id and the ``carried`` columns.
+        """``score`` for rows that may repeat: each transaction once, with its id and the ``carried`` columns."""
+        return self._judge(self._measure_once(deliveries, carried), scale)
 
-        Rows are measured before repeats are removed, so two numbers are shuffled in place of all the inputs.
+    def score_range(self, deliveries: DataFrame) -> ScoreRange:
+        """The extreme raw scores of a batch. Repeated rows cannot move them, so this pass shuffles no rows."""
+        return self._range_of(self._measure(deliveries))
+
+    def score_and_keep(self, deliveries: DataFrame, carried: Sequence[str] = ()) -> tuple[DataFrame, ScoreRange]:
+        """``score_once`` on the batch's own range, for scores that are read more than once.
+
+        The forest is applied in a single scan, whose measures are kept in the shared folder.
         """
+        measured = materialize(self._measure_once(deliveries, carried))
+        scale = self._range_of(measured)
+        return self._judge(measured, scale), scale
+
+    def _measure_once(self, deliveries: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Rows are measured before repeats are removed, so two numbers are shuffled in place of all the inputs."""
         key = dict.fromkeys(["transaction_id", *carried])
-        measures = summarize(self._measure(deliveries), *key, mean_path="max(mean_path)", rule_score="max(rule_score)")
-        return self._judge(measures, scale)
+        return summarize(self._measure(deliveries), *key, mean_path="max(mean_path)", rule_score="max(rule_score)")
 
-    def score_range(self, deliveries: DataFrame) -> ScoreRange:
-        """The extreme raw scores of a batch. Repeated rows cannot move them, so this pass shuffles no rows."""
-        paths = summarize(self._measure(deliveries), shortest="min(mean_path)", longest="max(mean_path)")
+    def _range_of(self, measured: DataFrame) -> ScoreRange:
+        paths = summarize(measured, shortest="min(mean_path)", longest="max(mean_path)")
         (extremes,) = paths.selectExpr(*(f"coalesce({self._raw_score(path)}, 0D)" for path in paths.columns)).collect()
         return ScoreRange(*extremes)
 

@@ -38,6 +38,11 @@ def totals(scored: DataFrame) -> dict:
     return summarize(scored, **TOTALS).first().asDict()
 
 
+def unrounded_rate(totals: dict) -> float:
+    """The share of flagged transactions in some ``totals``; 0 without any."""
+    return totals["flagged_transactions"] / max(totals["total_transactions"], 1)
+
+
 def counts_by(scored: DataFrame, *keys: str) -> DataFrame:
     """Count all and flagged transactions per group."""
     return summarize(scored, *keys, **_COUNTS)

@@ -44,9 +44,8 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MA
 
     With more keys all rows stay, so the caller's own join must still select them.
     """
-    if wanted.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(wanted.selectExpr(key)), key, "left_semi")
+    keys = wanted.selectExpr(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
 
 
 def salted_join(
@@ -55,18 +54,16 @@ def salted_join(
     key: str,
     fact_id: str,
     how: str = "inner",
-    keys: DataFrame | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Give each fact its key's dimension row (``inner`` or ``left``), however many facts share a key.
 
     Both sides may be too large to broadcast. The facts of a hot key are dealt into salts by their
     ``fact_id``, as many as their number calls for, and only that key's dimension row is repeated.
-    Facts with a null key match nothing and are scattered. If the facts are costly to compute, pass
-    ``keys``, a cheaper table with about the same key counts, to find the hot keys in.
+    Facts with a null key match nothing and are scattered.
     """
     hot_keys = F.broadcast(
-        summarize(facts if keys is None else keys, key, salts=f"int(ceil(count(*) / {rows_per_task}))")
+        summarize(facts, key, salts=f"int(ceil(count(*) / {rows_per_task}))")
         .where("salts > 1")
         .orderBy(F.desc("salts"), key)
         .limit(MAX_HOT_KEYS)

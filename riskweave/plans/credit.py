@@ -1,47 +1,37 @@
-"""Scoring the loan book with the released default model under calm conditions, and summing up the scores."""
+"""Scoring the loan book with the default model in service under calm conditions, and summing up the scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.cluster import run_together
 from riskweave.models import credit
 from riskweave.models.credit import CreditModel
-from riskweave.models.explainer import Explainer
 from riskweave.operators import display, features, portfolio, scaling
 from riskweave.operators.decisions import RESULT_COLUMNS, RiskPolicy
 from riskweave.schemas import BORROWERS, CREDIT_FEATURES
-from riskweave.sources.fixed_inputs import read_credit_release
 from riskweave.sources.formats import CSV
-from riskweave.sources.inputs import read_spread, read_table
+from riskweave.sources.inputs import read_table
 from riskweave.sources.paths import output_folder
+from riskweave.sources.served_models import ServedModels
 from riskweave.sources.tables import Table
 
-# Scoring a borrower takes about this many times as long as reading them.
-SCORING_EFFORT = 4
-
-
-def read_book(spark: SparkSession, data_dir: str, passes: int = 1) -> DataFrame:
-    """All borrowers, for work that amounts to so many ``passes`` through the model."""
-    return read_spread(spark, data_dir, "borrowers", SCORING_EFFORT * passes)
-
 
 def featured_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """All borrowers with their own columns and the credit features under calm conditions."""
     return features.with_credit_features(read_table(spark, data_dir, "borrowers"))
 
 
-def book_and_release(spark: SparkSession, data_dir: str, passes: int = 1) -> tuple[DataFrame, CreditModel, Explainer]:
-    """The featured book with the released model and explainer, which load while the features are planned."""
-    book, release = run_together(
-        spark,
-        lambda: features.with_credit_features(read_book(spark, data_dir, passes)),
-        lambda: read_credit_release(spark, data_dir),
-    )
-    return book, *release
+def book_and_model(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> tuple[DataFrame, CreditModel]:
+    """The featured book with the model in service, which loads while the features are planned."""
+    served = ServedModels.at(spark, data_dir, models_dir)
+    book, model = run_together(spark, lambda: featured_book(spark, data_dir), served.credit)
+    return book, model
 
 
-def scored_book(spark: SparkSession, data_dir: str, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """The featured book with the released model's results."""
-    book, model, _ = book_and_release(spark, data_dir)
+def scored_book(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, policy: RiskPolicy = RiskPolicy()
+) -> DataFrame:
+    """The featured book with the results of the model in service."""
+    book, model = book_and_model(spark, data_dir, models_dir)
     return model.score(book, policy)
 
 
@@ -71,38 +61,44 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.standardize(matrix, scaling.fit_scales(matrix, CREDIT_FEATURES))
 
 
-def score_borrowers(spark: SparkSession, data_dir: str, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+def score_borrowers(
+    spark: SparkSession, data_dir: str, policy: RiskPolicy = RiskPolicy(), models_dir: str | None = None
+) -> DataFrame:
     """Each borrower's probability of default, risk level, decision and credit score."""
-    return scored_book(spark, data_dir, policy).selectExpr("client_id", *RESULT_COLUMNS)
+    return scored_book(spark, data_dir, models_dir, policy).selectExpr("client_id", *RESULT_COLUMNS)
 
 
-def scored_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scored_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Export borrowers and their results as CSV, replacing the last export, and return what reads back."""
     export = Table(output_folder(spark, output_dir) / "scored_export", {**BORROWERS, **RESULT_COLUMNS}, CSV)
-    export.replace(scored_book(spark, data_dir))
+    export.replace(scored_book(spark, data_dir, models_dir))
     return export.read()
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The headline figures of the scored book."""
-    return portfolio.kpis(scored_book(spark, data_dir))
+    return portfolio.kpis(scored_book(spark, data_dir, models_dir))
 
 
-def risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_by_region(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Regions ranked by mean probability of default, with their share of high-risk borrowers."""
-    return portfolio.risk_by_region(scored_book(spark, data_dir))
+    return portfolio.risk_by_region(scored_book(spark, data_dir, models_dir))
 
 
-def pd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_histogram(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How the probability of default is spread within each risk level."""
-    return portfolio.pd_histogram(scored_book(spark, data_dir))
+    return portfolio.pd_histogram(scored_book(spark, data_dir, models_dir))
 
 
-def riskiest_borrowers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def riskiest_borrowers(spark: SparkSession, data_dir: str, count: int = 10, models_dir: str | None = None) -> DataFrame:
     """The borrowers most likely to default, formatted for display."""
-    return display.borrower_listing(portfolio.riskiest(scored_book(spark, data_dir), count))
+    return display.borrower_listing(portfolio.riskiest(scored_book(spark, data_dir, models_dir), count))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credit features ranked by how much the released model's trees gain from them."""
+def feature_importance(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The credit features ranked by how much the trees of the model in service gain from them."""
+    if models_dir:
+        return ServedModels.at(spark, data_dir, models_dir).credit().importances(spark)
     return credit.feature_importance(read_table(spark, data_dir, "credit_trees"))

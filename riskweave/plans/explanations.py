@@ -1,34 +1,35 @@
-"""Why the released model scores borrowers as it does."""
+"""Why the model in service scores borrowers as it does."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.errors import ModelNotFound
+from riskweave.models.credit import CreditModel
+from riskweave.models.explainer import Explainer
 from riskweave.operators import factors
 from riskweave.operators.decisions import REJECT
-from riskweave.plans.credit import book_and_release
+from riskweave.plans.credit import book_and_model
+from riskweave.sources.served_models import ServedModels
 
-# Explaining a borrower takes about as long as scoring them this many times.
-_PASSES = 4
 
-
-def explain_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_portfolio(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Every feature's exact Shapley contribution to every borrower's tree margin. Positive raises risk."""
-    contributions = factors.by_feature(_explained_book(spark, data_dir), "client_id", "base_value")
+    contributions = factors.by_feature(_explained_book(spark, data_dir, models_dir), "client_id", "base_value")
     return contributions.selectExpr("client_id", "feature", "contribution", "base_value")
 
 
-def contribution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def contribution_matrix(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The same contributions with one row per borrower and one column per feature, to set beside the feature matrix."""
-    return factors.side_by_side(_explained_book(spark, data_dir), "client_id", "base_value")
+    return factors.side_by_side(_explained_book(spark, data_dir, models_dir), "client_id", "base_value")
 
 
-def borrower_main_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_main_factors(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The five features that raise, and the five that lower, each borrower's risk most."""
-    return factors.main_factors(_explained_book(spark, data_dir))
+    return factors.main_factors(_explained_book(spark, data_dir, models_dir))
 
 
-def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_reasons(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The documented reasons for every rejected application. Only the rejected are explained."""
-    book, model, explainer = book_and_release(spark, data_dir)
+    book, model, explainer = _book_and_models(spark, data_dir, models_dir)
     rejected = model.score(book).where(f"decision = '{REJECT}'")
     explained = factors.with_factor_text(explainer.with_contributions(rejected))
     return explained.selectExpr(
@@ -36,12 +37,22 @@ def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def factor_ranking_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_ranking_by_risk(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Which features drive the model within each risk level, over all borrowers."""
-    book, model, explainer = book_and_release(spark, data_dir, _PASSES)
+    book, model, explainer = _book_and_models(spark, data_dir, models_dir)
     return factors.ranking_by(explainer.with_contributions(model.score(book)), "risk_level")
 
 
-def _explained_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    book, _, explainer = book_and_release(spark, data_dir, _PASSES)
+def _book_and_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None
+) -> tuple[DataFrame, CreditModel, Explainer]:
+    book, model = book_and_model(spark, data_dir, models_dir)
+    explainer = ServedModels.at(spark, data_dir, models_dir).explainer(model)
+    if explainer is None:
+        raise ModelNotFound("The model in service has no explainer; a risk_run builds and saves one.")
+    return book, model, explainer
+
+
+def _explained_book(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    book, _, explainer = _book_and_models(spark, data_dir, models_dir)
     return explainer.with_contributions(book)

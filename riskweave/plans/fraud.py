@@ -1,4 +1,4 @@
-"""Scoring card transactions for fraud with the released detector, and the figures that monitor it.
+"""Scoring card transactions for fraud with the detector in service, and the figures that monitor it.
 
 Anomaly scores are scaled over the whole table, so every job first scans it for the extreme scores.
 Scanning twice costs less than storing a score for each transaction in between.
@@ -15,9 +15,9 @@ from riskweave.operators import fraud, fraud_monitoring
 from riskweave.operators.joins import prefiltered
 from riskweave.plans.credit import scored_book
 from riskweave.schemas import CARD_TRANSACTIONS
-from riskweave.sources.fixed_inputs import read_fraud_release
 from riskweave.sources.inputs import read_table
 from riskweave.sources.paths import output_folder
+from riskweave.sources.served_models import ServedModels
 from riskweave.sources.tables import Table
 
 SCORED_TRANSACTIONS = {**CARD_TRANSACTIONS, **fraud.RESULT_COLUMNS}
@@ -29,27 +29,29 @@ def distinct_transactions(spark: SparkSession, data_dir: str, *columns: str) ->
 
 
 def scored_transactions(
-    spark: SparkSession, data_dir: str, *carried: str, requests: DataFrame | None = None
+    spark: SparkSession, data_dir: str, models_dir: str | None, *carried: str, requests: DataFrame | None = None
 ) -> DataFrame:
     """Each transaction once, scored on the scale of the whole table, with the ``carried`` input columns.
 
     Given ``requests``, the accounts that they do not name may be left out.
     """
-    detector, deliveries, scale = _ready_to_score(spark, data_dir, carried, requests)
+    detector, deliveries, scale = _ready_to_score(spark, data_dir, models_dir, carried, requests)
     return detector.score_once(deliveries, scale, carried)
 
 
-def flagged_accounts(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+def flagged_accounts(
+    spark: SparkSession, data_dir: str, models_dir: str | None, requests: DataFrame | None = None
+) -> DataFrame:
     """The accounts that have flagged transactions, with the number of those. ``requests`` may narrow them down."""
-    detector, deliveries, scale = _ready_to_score(spark, data_dir, ["client_id"], requests)
+    detector, deliveries, scale = _ready_to_score(spark, data_dir, models_dir, ["client_id"], requests)
     return fraud_monitoring.flagged_accounts(detector.score(deliveries, scale))
 
 
-def flagged_accounts_and_rate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+def flagged_accounts_and_rate(spark: SparkSession, data_dir: str, models_dir: str | None) -> tuple[DataFrame, float]:
     """``flagged_accounts``, with the unrounded share of flagged transactions in the portfolio."""
 
     def accounts_and_count() -> tuple[DataFrame, int]:
-        accounts = materialize(flagged_accounts(spark, data_dir))
+        accounts = materialize(flagged_accounts(spark, data_dir, models_dir))
         return accounts, summarize(accounts, flagged="coalesce(sum(flagged_transactions), 0)").first().flagged
 
     (accounts, flagged), total = run_together(
@@ -70,52 +72,58 @@ def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ruled.selectExpr("transaction_id", *fraud.RULES, "rule_score")
 
 
-def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolation_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How anomalous each transaction is under the isolation forest, raw and scaled over all transactions."""
-    return scored_transactions(spark, data_dir).selectExpr("transaction_id", "mean_path", "raw_score", "anomaly_score")
+    scored = scored_transactions(spark, data_dir, models_dir)
+    return scored.selectExpr("transaction_id", "mean_path", "raw_score", "anomaly_score")
 
 
-def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Score, flag and band every transaction, store it with all its columns, and return the verdicts."""
     table = Table(output_folder(spark, output_dir) / "scored_transactions", SCORED_TRANSACTIONS)
-    table.replace(scored_transactions(spark, data_dir, *CARD_TRANSACTIONS))
+    table.replace(scored_transactions(spark, data_dir, models_dir, *CARD_TRANSACTIONS))
     return table.read().selectExpr("transaction_id", "client_id", "amount", *fraud.RESULT_COLUMNS)
 
 
-def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_kpis(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The headline fraud figures."""
-    return fraud_monitoring.kpis(fraud_monitoring.sums_by(scored_transactions(spark, data_dir, "amount")))
+    return fraud_monitoring.kpis(fraud_monitoring.sums_by(scored_transactions(spark, data_dir, models_dir, "amount")))
 
 
-def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_merchant(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Merchant categories ranked by their rate of flagged transactions."""
-    scored = scored_transactions(spark, data_dir, "merchant_category")
+    scored = scored_transactions(spark, data_dir, models_dir, "merchant_category")
     return fraud_monitoring.merchant_ranking(fraud_monitoring.counts_by(scored, "merchant_category"))
 
 
-def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_hour(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The rate of flagged transactions for each hour of the day."""
-    scored = scored_transactions(spark, data_dir, "hour_of_day")
+    scored = scored_transactions(spark, data_dir, models_dir, "hour_of_day")
     return fraud_monitoring.hourly_rates(fraud_monitoring.counts_by(scored, "hour_of_day"))
 
 
-def fraud_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_label_backtest(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The detector's flags and scores against confirmed fraud, for each channel."""
-    return fraud_monitoring.label_backtest(scored_transactions(spark, data_dir, "channel", "fraud"), "channel")
+    scored = scored_transactions(spark, data_dir, models_dir, "channel", "fraud")
+    return fraud_monitoring.label_backtest(scored, "channel")
 
 
-def borrower_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_fraud_alerts(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Each borrower's transactions and flagged transactions, beside the fraud rate of the whole portfolio."""
     counts = ("client_id", "total_transactions", "flagged_transactions")
-    accounts = materialize(_account_alerts(spark, data_dir))
+    accounts = materialize(_account_alerts(spark, data_dir, models_dir))
     portfolio = summarize(accounts, rate="coalesce(sum(flagged_transactions) / sum(total_transactions), 0D)").first()
     alerted = fraud_monitoring.with_account_alerts(read_table(spark, data_dir, "borrowers", ["client_id"]), accounts)
     return with_constants(alerted.selectExpr(*counts), portfolio_fraud_rate=portfolio.rate)
 
 
-def decisions_with_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decisions_with_fraud_alerts(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """How much approved, reviewed and rejected lending goes to borrowers of each gravest fraud category."""
-    book, accounts = run_together(spark, lambda: scored_book(spark, data_dir), lambda: _account_alerts(spark, data_dir))
+    book, accounts = run_together(
+        spark, lambda: scored_book(spark, data_dir, models_dir), lambda: _account_alerts(spark, data_dir, models_dir)
+    )
     return summarize(
         fraud_monitoring.with_account_alerts(book, accounts),
         "decision",
@@ -142,13 +150,13 @@ def _deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _ready_to_score(
-    spark: SparkSession, data_dir: str, carried: Sequence[str], requests: DataFrame | None
+    spark: SparkSession, data_dir: str, models_dir: str | None, carried: Sequence[str], requests: DataFrame | None
 ) -> tuple[FraudDetector, DataFrame, fraud.ScoreRange]:
-    detector = read_fraud_release(spark, data_dir)
+    detector = ServedModels.at(spark, data_dir, models_dir).detector()
     deliveries = _deliveries(spark, data_dir, *fraud.SCORE_INPUTS, *carried)
     needed = deliveries if requests is None else prefiltered(deliveries, requests, "client_id")
     return detector, needed, detector.score_range(deliveries)
 
 
-def _account_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud_monitoring.account_alerts(scored_transactions(spark, data_dir, "client_id"))
+def _account_alerts(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    return fraud_monitoring.account_alerts(scored_transactions(spark, data_dir, models_dir, "client_id"))

@@ -11,10 +11,10 @@ from riskweave.functions.formulas import constant_rows, summarize
 from riskweave.operators.fraud import SCORE_INPUTS, ScoreRange
 from riskweave.operators.portfolio import MEAN_PD
 from riskweave.plans.credit import featured_book
-from riskweave.sources.fixed_inputs import read_credit_release, read_fraud_release
 from riskweave.sources.inputs import read_table
 from riskweave.sources.model_store import DIGEST_FILE, DOCUMENTS, MODEL_FILE, ModelStore
 from riskweave.sources.paths import output_folder
+from riskweave.sources.served_models import ServedModels
 from riskweave.sources.tables import Versions
 
 STORE_STATES = ("intact", "altered", "digest_missing", "absent")
@@ -39,13 +39,13 @@ def model_store_integrity(spark: SparkSession, data_dir: str, output_dir: str |
         return store.load_explainer().base_value
 
     checks = {"credit": mean_pd, "explainer": base_value, "fraud": mean_raw_score}
-    (model, explainer), detector = run_together(
-        spark, lambda: read_credit_release(spark, data_dir), lambda: read_fraud_release(spark, data_dir)
-    )
+    supplied = ServedModels(spark, data_dir)
+    model, detector = run_together(spark, supplied.credit, supplied.detector)
     with Versions(output_folder(spark, output_dir) / "integrity_drills").publish() as drill:
         stores = {state: ModelStore(drill / state) for state in STORE_STATES}
         stores["intact"].save_credit(model)
-        stores["intact"].save_explainer(explainer)
+        if explainer := supplied.explainer(model):
+            stores["intact"].save_explainer(explainer)
         stores["intact"].save_fraud(detector)
         outcomes = run_together(spark, *(partial(_drill, stores, name, check) for name, check in checks.items()))
     return constant_rows(spark, [row for rows in outcomes for row in rows], OUTCOME_COLUMNS)

@@ -1,12 +1,12 @@
-"""Promoting newly trained models to the tables that the scoring jobs and streams read."""
+"""Writing newly trained models as the tables that are supplied with the inputs, for use on another site."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.errors import ModelRefused
 from riskweave.functions.formulas import constant_rows
-from riskweave.plans.training import model_store
 from riskweave.schemas import INPUT_TABLES, arrow_schema
+from riskweave.sources.model_store import model_store
 from riskweave.sources.paths import output_folder
 from riskweave.sources.tables import Versions
 

@@ -1,10 +1,10 @@
 """Training: the splits, the single learners, and the two complete jobs that save a new model."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.cluster import materialize
 from riskweave.defaults import SEED
 from riskweave.errors import NotEnoughData
 from riskweave.functions.formulas import constant_rows, project
@@ -16,13 +16,12 @@ from riskweave.models.training_sets import TrainingSets
 from riskweave.operators import features, fraud, fraud_monitoring, metrics, sampling
 from riskweave.operators.decisions import RESULT_COLUMNS
 from riskweave.operators.fingerprint import fingerprint
-from riskweave.operators.fraud import ScoreRange
 from riskweave.plans.credit import feature_matrix, featured_book
 from riskweave.schemas import CREDIT_FEATURES
 from riskweave.sources.formats import CSV
 from riskweave.sources.inputs import read_table
-from riskweave.sources.model_store import ModelStore
-from riskweave.sources.paths import SharedPath, output_folder
+from riskweave.sources.model_store import ModelStore, model_store
+from riskweave.sources.paths import output_folder
 from riskweave.sources.tables import Table
 
 _SPLIT = ("client_id", "is_default", "subset")
@@ -111,26 +110,20 @@ def train_fraud_detector(
 ) -> DataFrame:
     """Train and save an isolation forest on all transactions, without labels, and score them with it."""
     deliveries = read_table(spark, data_dir, "card_transactions", ["transaction_id", *fraud.SCORE_INPUTS])
-    detector = fit_fraud_detector(deliveries, settings)
-    scale = detector.score_range(deliveries)
-    scored = detector.score_once(deliveries, scale)
-    verdicts = materialize(
-        scored.selectExpr("transaction_id", "raw_score", "anomaly_score", "rule_score", *fraud.RESULT_COLUMNS)
-    )
-    record = fraud_record(fraud_monitoring.totals(verdicts), scale, settings)
-    model_store(output_folder(spark, output_dir)).save_fraud(detector, record)
-    return verdicts
-
-
-def model_store(folder: SharedPath) -> ModelStore:
-    """The models that were trained into an output folder."""
-    return ModelStore(folder / "models")
+    scored = train_and_score(deliveries, model_store(output_folder(spark, output_dir)), settings)
+    return scored.selectExpr("transaction_id", "raw_score", "anomaly_score", "rule_score", *fraud.RESULT_COLUMNS)
 
 
-def fraud_record(totals: dict, scale: ScoreRange, settings: ForestSettings) -> dict:
-    """What is recorded about a new forest and its training rows. Their range of scores is the scale for streams."""
+def train_and_score(
+    deliveries: DataFrame, store: ModelStore, settings: ForestSettings, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Grow a forest, score the transactions and save it with what it found. Their range is the scale for streams."""
+    detector = fit_fraud_detector(deliveries, settings)
+    scored, scale = detector.score_and_keep(deliveries, carried)
+    totals = fraud_monitoring.totals(scored)
     found = {"trained_on": totals["total_transactions"], "detected_fraud_rate": totals["fraud_rate"]}
-    return {**found, "score_range": asdict(scale), **asdict(settings)}
+    store.save_fraud(detector, {**found, "score_range": asdict(scale), **asdict(settings)})
+    return scored
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

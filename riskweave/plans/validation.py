@@ -1,40 +1,40 @@
-"""Checking the released model, and its inputs, against the defaults that actually happened."""
+"""Checking the model in service, and its inputs, against the defaults that actually happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.models.calibration import fit_isotonic
 from riskweave.models.validation import model_curves, model_quality
 from riskweave.operators import features, metrics, portfolio
-from riskweave.plans.credit import book_and_release, featured_book, scored_book
+from riskweave.plans.credit import book_and_model, featured_book, scored_book
 from riskweave.schemas import CREDIT_FEATURES
 
 
-def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_metrics(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """ROC area and average precision of both learners and of their blend."""
-    return model_quality(model_curves(_probabilities(spark, data_dir)))
+    return model_quality(model_curves(_probabilities(spark, data_dir, models_dir)))
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Precision and recall at every possible cut-off."""
-    return metrics.precision_recall(_curve(spark, data_dir))
+    return metrics.precision_recall(_curve(spark, data_dir, models_dir))
 
 
-def f2_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def f2_threshold(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The cut-off with the best F2 score, which weighs missed defaults most. It is reported, and decides nothing."""
-    return metrics.best_f2(_curve(spark, data_dir))
+    return metrics.best_f2(_curve(spark, data_dir, models_dir))
 
 
-def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def isotonic_calibration(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The non-decreasing map from each distinct score to the default rate that the book bears out."""
-    points = _curve(spark, data_dir)
+    points = _curve(spark, data_dir, models_dir)
     calibrated = fit_isotonic(points).transform(points)
     from_lowest = "all_points + 1 - point_no AS point_no"
     return calibrated.selectExpr(from_lowest, "score", "labelled", "positives AS defaults", "calibrated")
 
 
-def vintage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_backtest(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Predicted against actual defaults for each origination quarter."""
-    return portfolio.vintage_backtest(scored_book(spark, data_dir))
+    return portfolio.vintage_backtest(scored_book(spark, data_dir, models_dir))
 
 
 def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,10 @@ def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approximate_roc_areas(matrix, CREDIT_FEATURES).withColumnRenamed("positives", "defaults")
 
 
-def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    book, model, _ = book_and_release(spark, data_dir)
+def _probabilities(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    book, model = book_and_model(spark, data_dir, models_dir)
     return model.with_probabilities(book)
 
 
-def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.curve(metrics.tally(_probabilities(spark, data_dir), "pd"))
+def _curve(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    return metrics.curve(metrics.tally(_probabilities(spark, data_dir, models_dir), "pd"))

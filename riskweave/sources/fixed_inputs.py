@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from riskweave.cluster import collect_bounded, run_together
-from riskweave.errors import ModelNotFound, UnknownScenario
+from riskweave.errors import MissingColumns, ModelNotFound, UnknownScenario
 from riskweave.models.credit import CreditModel
 from riskweave.models.explainer import Explainer
 from riskweave.models.isolation import FraudDetector
 from riskweave.models.trees import MAX_NODES
 from riskweave.operators.stress import Scenario
+from riskweave.schemas import CREDIT_FOLDS
 from riskweave.sources.inputs import has_table, read_table
 
 MAX_ROWS = {
@@ -43,27 +44,36 @@ def read_baseline(spark: SparkSession, data_dir: str) -> dict[str, list[float]]:
     return dict(histories)
 
 
-def read_credit_release(spark: SparkSession, data_dir: str) -> tuple[CreditModel, Explainer]:
-    """The default model in service, and the explainer of its first fold's trees."""
+def read_credit_model(spark: SparkSession, data_dir: str) -> CreditModel:
+    """The supplied default model. It needs no background."""
     folds, nodes = run_together(
         spark,
-        lambda: _fetch_model(spark, data_dir, "credit_folds"),
+        lambda: _fetch_model(spark, data_dir, "credit_folds", [name for name in CREDIT_FOLDS if name != "background"]),
         lambda: _fetch_model(spark, data_dir, "credit_trees"),
     )
-    model = CreditModel.from_rows(folds, nodes)
-    return model, Explainer(model.explained_trees, min(folds, key=lambda row: row["fold_no"])["background"])
+    return CreditModel.from_rows(folds, nodes)
 
 
-def read_fraud_release(spark: SparkSession, data_dir: str) -> FraudDetector:
-    """The fraud detector in service."""
+def read_explainer(spark: SparkSession, data_dir: str, model: CreditModel) -> Explainer | None:
+    """The explainer of the supplied model's first fold. There is none if its background is absent, null or empty."""
+    try:
+        folds = _fetch_model(spark, data_dir, "credit_folds", ["fold_no", "background"])
+    except MissingColumns:
+        return None
+    background = min(folds, key=lambda row: row["fold_no"])["background"]
+    return Explainer(model.explained_trees, background) if background else None
+
+
+def read_fraud_detector(spark: SparkSession, data_dir: str) -> FraudDetector:
+    """The supplied fraud detector."""
     return FraudDetector(_fetch_model(spark, data_dir, "fraud_trees"))
 
 
-def _fetch_model(spark: SparkSession, data_dir: str, name: str) -> list[dict]:
+def _fetch_model(spark: SparkSession, data_dir: str, name: str, only: Sequence[str] | None = None) -> list[dict]:
     if not has_table(spark, data_dir, name):
         raise ModelNotFound(f"There is no model table {name} in {data_dir}; train a model first.")
-    return _fetch(spark, data_dir, name)
+    return _fetch(spark, data_dir, name, only)
 
 
-def _fetch(spark: SparkSession, data_dir: str, name: str) -> list[dict]:
-    return collect_bounded(read_table(spark, data_dir, name), MAX_ROWS[name], name).to_pylist()
+def _fetch(spark: SparkSession, data_dir: str, name: str, only: Sequence[str] | None = None) -> list[dict]:
+    return collect_bounded(read_table(spark, data_dir, name, only), MAX_ROWS[name], name).to_pylist()

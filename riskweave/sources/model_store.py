@@ -117,5 +117,10 @@ class ModelStore:
         return json.loads(files[wanted])
 
 
+def model_store(output_folder: SharedPath) -> ModelStore:
+    """The models that were trained into an output folder."""
+    return ModelStore(output_folder / "models")
+
+
 def _digests(files: Mapping[str, bytes]) -> bytes:
     return "".join(f"{hashlib.sha256(content).hexdigest()}  {file}\n" for file, content in files.items()).encode()

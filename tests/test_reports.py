@@ -4,14 +4,18 @@ import io
 import json
 import math
 
+import pyarrow as pa
 import pytest
 
+from riskweave.errors import ModelNotFound
 from riskweave.functions.formulas import with_constants
-from riskweave.operators import narratives, reports
+from riskweave.operators import display, narratives, reports
 from riskweave.operators.conditions import Conditions
 from riskweave.operators.narratives import HostedModel, LocalModel, configured_writers, narrate
 from riskweave.operators.stress import Scenario
+from riskweave.plans import credit, explanations
 from riskweave.plans import reports as jobs
+from riskweave.schemas import CREDIT_FEATURES
 from tests.support import column, fetch, frame, only, session_settings
 
 MACRO = {
@@ -93,23 +97,55 @@ def test_writers_are_tried_in_order_with_the_template_last(spark, small):
 
     writers = {"hosted": hosted, "local": lambda prompt: "To be reviewed." if "REVISAR" in prompt else ""}
     written = fetch(jobs.generate_narratives(spark, small, writers=writers))
-    by_author = {author: [row for row in written if row["author"] == author] for author in (*writers, "template")}
-    assert {(row["decision"], row["narrative"]) for row in by_author["hosted"]} == {("APROBAR", "Approved.")}
-    assert {(row["decision"], row["narrative"]) for row in by_author["local"]} == {("REVISAR", "To be reviewed.")}
-    assert all(f"borrower {row['client_id']}\n" in row["narrative"] for row in by_author["template"])
+    authors = {("APROBAR", "hosted"), ("REVISAR", "local"), ("RECHAZAR", "template")}
+    assert {(row["decision"], row["author"]) for row in written} == authors
+    for row in written:
+        expected = {"hosted": "Approved.", "local": "To be reviewed."}.get(row["author"])
+        assert row["narrative"] == expected if expected else f"borrower {row['client_id']}\n" in row["narrative"]
 
 
-def test_a_task_gives_up_on_a_writer_that_keeps_failing(spark):
-    attempts = iter([""] * narratives.MAX_FAILURES_IN_A_ROW + ["recovered"] * 50)
-    rows = spark.range(0, 50, 1, 1).selectExpr("'prompt' AS prompt", "'template' AS report")
-    narrated = narrate(rows, {"flaky": lambda prompt: next(attempts)}, requests_per_task=1)
-    assert set(column(narrated, "narrative")) == {"template"}
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_three_failures_in_a_row_leave_exactly_three_templates(spark, partitions):
+    def flaky(prompt):
+        if prompt in ("11", "12", "13"):
+            raise TimeoutError
+        return "written"
+
+    rows = spark.range(0, 200, 1, partitions).selectExpr("id", "string(id) AS prompt", "'template' AS report")
+    narrated = fetch(narrate(rows, {"flaky": flaky}), "id")
+    assert [row["id"] for row in narrated if row["narrative"] == "template"] == [11, 12, 13]
+
+
+def test_the_wait_after_errors_doubles_up_to_its_limit():
+    assert [narratives.Backoff(1, 5).after(seconds) for seconds in (0, 1, 2, 4, 5)] == [1, 2, 4, 5, 5]
+
+
+def test_the_portfolio_report_can_be_written_from_its_prompt(spark, small, out, folder):
+    graded = only(jobs.portfolio_report(spark, small, out, writers={"echo": str.upper}))
+    prompt = only(jobs.portfolio_table(folder).read())["prompt"]
+    assert graded["report"] == prompt.upper() and "unavailable" not in prompt
+    assert_in_order(prompt, graded["pd_grade"], graded["concentration"], "Macro stress", "fraud rate")
+
+
+@pytest.mark.parametrize("background", ["absent", "null"])
+def test_without_an_explainer_scores_and_reports_are_still_delivered(spark, tables, background):
+    folds = tables.sample_of("credit_folds")
+    bare = folds.drop_columns("background")
+    if background == "null":
+        bare = bare.append_column("background", pa.nulls(len(folds), folds["background"].type))
+    data_dir = tables.complete(credit_folds=bare)
+    assert credit.score_borrowers(spark, data_dir).count() == len(tables.sample_of("borrowers"))
+    written = fetch(jobs.riskiest_borrower_reports(spark, data_dir))
+    assert [(row["raising_factors"], bool(row["report"])) for row in written] == [(None, True)] * 5
+    with pytest.raises(ModelNotFound, match="explainer"):
+        explanations.explain_portfolio(spark, data_dir)
 
 
-def test_the_portfolio_briefing_is_written_from_its_prompt(spark, small):
-    briefing = only(jobs.portfolio_narrative(spark, small, writers={"echo": str.upper}))
-    assert briefing["narrative"] == briefing["prompt"].upper() and "unavailable" not in briefing["prompt"]
-    assert_in_order(briefing["prompt"], briefing["pd_grade"], briefing["concentration"], "Macro stress", "fraud rate")
+def test_a_value_without_a_caption_is_shown_as_it_is(spark):
+    assert list(display.FEATURE_LABELS) == list(CREDIT_FEATURES)
+    payments = frame(spark, "card_transactions", [{"merchant_category": name} for name in ("atm", "ATM", None)])
+    shown = display.with_label(payments, "merchant_category", display.MERCHANT_LABELS)
+    assert column(shown, "display_label", "transaction_id") == ["Giros de efectivo", "ATM", None]
 
 
 def test_models_are_asked_at_the_endpoints_that_the_session_names(spark, monkeypatch):

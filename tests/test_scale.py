@@ -3,12 +3,13 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 
 from riskweave.operators.joins import prefiltered, salted_join
 from riskweave.operators.ordering import with_row_number
-from riskweave.plans import credit, explanations, fraud, ingestion, macro, market, stress, training
+from riskweave.plans import credit, explanations, fraud, ingestion, macro, market, reports, run, stress, training
 from tests.support import assert_same_rows, column, session_settings
 
 # Nothing is broadcast or merged for being small, so these plans are the ones that large tables get.
@@ -58,6 +59,32 @@ def test_a_plan_has_no_more_shuffles_or_python_than_it_needs(spark, small, job,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def scans_during(spark, action):
+    """How often each input table is scanned by all the queries that an action runs."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    spark.range(1).count()
+    bus.waitUntilEmpty()
+    first = history.executionsList().last().executionId() + 1
+    action()
+    bus.waitUntilEmpty()
+    numbers = range(first, history.executionsList().last().executionId() + 1)
+    plans = "".join(history.execution(number).get().physicalPlanDescription() for number in numbers)
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet\]", plans))
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (run.risk_run, {"card_transactions": 1, "borrowers": 1}),
+        (reports.borrower_lookup, {"card_transactions": 2, "borrowers": 1}),
+        (stress.stress_test_run, {"borrowers": 1}),
+    ],
+)
+def test_a_job_scans_the_large_tables_no_more_often_than_it_must(spark, small, job, expected):
+    scans = scans_during(spark, lambda: job(spark, small).collect())
+    assert {table: scans[table] for table in expected} == expected
+
+
 def test_the_watch_list_and_the_look_back_reach_the_scan(spark, small):
     plan = plan_of(market.market_risk(spark, small))
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan)[1]
@@ -89,7 +116,7 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_loses_nothing(spark, how):
 
 
 def test_wanted_keys_are_broadcast_only_while_they_are_few(spark):
-    rows, wanted = spark.range(100), spark.range(10)
+    rows, wanted = spark.range(100), spark.range(50).selectExpr("id % 10 AS id")
     few, many = (prefiltered(rows, wanted, "id", max_keys) for max_keys in (10, 9))
     assert "Broadcast" in plan_of(few) and few.count() == 10
     assert "Broadcast" not in plan_of(many) and many.count() == 100

@@ -13,7 +13,7 @@ from riskweave.operators.conditions import Conditions, stressed_by
 from riskweave.operators.stress import Scenario, ShockSettings
 from riskweave.plans import stress
 from riskweave.schemas import CREDIT_FEATURES
-from riskweave.sources.fixed_inputs import read_credit_release
+from riskweave.sources.fixed_inputs import read_credit_model
 from riskweave.sql_statements import statement
 from tests.support import assert_same_rows, fetch, frame, only, query
 
@@ -101,7 +101,7 @@ def test_scenario_scores_follow_from_the_shocked_values_and_the_interactions(spa
     inputs = inputs.merge(query(small, statement("macro_interactions")).to_pandas(), on=KEY)
     unshocked = query(small, statement("feature_matrix")).to_pandas()
     inputs = inputs.merge(unshocked[["client_id", *unshocked.columns.difference(inputs.columns)]], on="client_id")
-    model, _ = read_credit_release(spark, small)
+    model = read_credit_model(spark, small)
     expected = model.score(spark.createDataFrame(pa.Table.from_pandas(inputs))).toPandas().sort_values(KEY)
     assert scores.sort_values(KEY)["pd"].tolist() == expected["pd"].tolist()
     base = query(small, statement("risk_run")).to_pandas().set_index("client_id")["pd"]
