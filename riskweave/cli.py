@@ -18,6 +18,7 @@ from riskweave.plans.run import RunSettings
 # A job offers those of these options for which it has a parameter.
 _OPTIONS = {
     "output_dir": {"help": "the folder that keeps tables, models and checkpoints from one run to the next"},
+    "models_dir": {"help": "the output folder of a training, whose models then serve in place of the supplied ones"},
     "files_dir": {"help": "the folder of delivered files, with a subfolder per feed"},
     "scenario": {"help": "a name from the scenarios table"},
     "scenarios": {"nargs": "+", "help": "names from the scenarios table; by default all"},
@@ -29,7 +30,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "the seed of the draw"},
     "count": {"type": int, "help": "the number of borrowers to list"},
     "files_per_batch": {"type": int, "help": "the most files that a stream takes in one batch"},
-    "max_delay": {"help": "how far a booking can lag behind the newest one, such as '45 days'; later ones are dropped"},
+    "state_partitions": {"type": int, "help": "the number of parts that a stream's state gets on its first start"},
 }
 
 

@@ -1,6 +1,7 @@
 """All jobs by name. Each takes a session and the folder of input tables, and returns a DataFrame."""
 
 from riskweave.plans import (
+    answers,
     credit,
     dashboard,
     explanations,
@@ -11,6 +12,8 @@ from riskweave.plans import (
     market,
     release,
     reports,
+    rescoring,
+    rollout,
     run,
     stress,
     training,
@@ -27,6 +30,13 @@ JOBS = {
         run.run_summary,
         run.retraining_run,
         dashboard.dashboard_refresh,
+        rescoring.delivery_rescoring_run,
+        rollout.model_rollout,
+        rollout.model_validation_record,
+        answers.finished_run_answers,
+        answers.serve_answers,
+        answers.serve_lookup,
+        answers.serve_dashboard,
         ingestion.land_files,
         ingestion.ingest_borrower_files,
         ingestion.ingest_transaction_files,
@@ -34,6 +44,7 @@ JOBS = {
         ingestion.delivery_audit,
         ingestion.rejected_lines,
         ingestion.merge_borrower_deliveries,
+        ingestion.merge_transaction_deliveries,
         ingestion.refresh_price_store,
         ingestion.ingest_bank_series,
         ingestion.ingest_indicator_payloads,
@@ -100,7 +111,6 @@ JOBS = {
         reports.report_prompts,
         reports.generate_narratives,
         reports.portfolio_report,
-        reports.portfolio_narrative,
         fraud.transaction_features,
         fraud.fraud_rule_scores,
         fraud.isolation_scores,

@@ -45,7 +45,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """Do a run, refresh every panel from its outputs, and return the risk, decision and fraud distributions."""
     run = ScoringRun(spark, data_dir, output_dir, RunSettings(**settings))
     run.execute()
-    return PARQUET.read(spark, DISTRIBUTION_COLUMNS, refresh_panels(run.folder) / "distributions")
+    return read_distributions(refresh_panels(run.folder))
+
+
+def read_distributions(panels: SharedPath) -> DataFrame:
+    """The risk, decision and fraud distributions out of a folder of panels."""
+    return PARQUET.read(panels.spark, DISTRIBUTION_COLUMNS, panels / "distributions")
 
 
 def refresh_panels(folder: SharedPath) -> SharedPath:
