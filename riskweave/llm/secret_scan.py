@@ -162,7 +162,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "settings_path": path.rlike(f"(?i){_SETTINGS_PATHS}"),
         "after_secret_word": before.rlike(rf"(?i)(?:{_SECRET_WORDS})\W*$"),
         "after_identifier_word": before.rlike(rf"(?i)(?<![a-z])(?:{_IDENTIFIER_WORDS})\W*$"),
-        "near_example_word": F.concat(before, candidate, after).rlike(f"(?i){_EXAMPLE_WORDS}"),
+        "near_example_word": F.concat(before, candidate, after).rlike(f"(?i)(?<![.@])(?:{_EXAMPLE_WORDS})"),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
 
