@@ -14,6 +14,7 @@ from riskweave.cluster import materialize
 from riskweave.functions.formulas import derive, literal, summarize, with_constants
 from riskweave.operators import fraud
 from riskweave.operators.fraud import ScoreRange
+from riskweave.operators.joins import with_keys_of
 from riskweave.sources.formats import PARQUET
 from riskweave.sources.inputs import read_table
 from riskweave.sources.paths import output_folder
