@@ -125,9 +125,9 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, name: str, worded: Sequence[str] = ()) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, name: str, worded: Sequence[str] = ()) -> None:
     """Compare a result with the named SQL statement. ``worded`` columns hold prose, and need only be filled."""
-    actual = rows.toArrow()
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
     assert all(actual[text].null_count == 0 for text in worded)
     assert_same_rows(actual.drop_columns(list(worded)), query(data_dir, statement(name)))
 
