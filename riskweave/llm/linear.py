@@ -97,17 +97,24 @@ def hashed_features(n_rows: int, grams: Iterable[Grams], bits: int) -> SparseRow
     return SparseRows(2**bits, lengths, (cells & (2**bits - 1)).astype(np.intp), values)
 
 
-def fit_logistic(features: SparseRows | np.ndarray, targets: np.ndarray, penalty: float, steps: int = 25) -> Logistic:
+def fit_logistic(
+    features: SparseRows | np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    steps: int = 25,
+    fixed_intercept: float | None = None,
+) -> Logistic:
     """Minimise the summed log-loss plus ``penalty`` / 2 times the squared coefficients, by L-BFGS.
 
-    Without rows, all coefficients are zero and every probability is one half.
+    Without rows, all coefficients but a ``fixed_intercept`` are zero.
     """
+    offset, is_free = fixed_intercept or 0.0, fixed_intercept is None
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = features @ point[1:] + point[0]
+        margins = features @ point[1:] + point[0] + offset
         errors = _sigmoid(margins) - targets
         loss = (np.logaddexp(0, margins) - targets * margins).sum() + penalty / 2 * (point @ point)
-        return loss, np.append(errors.sum(), errors @ features) + penalty * point
+        return loss, np.append(is_free * errors.sum(), errors @ features) + penalty * point
 
     point = np.zeros(features.shape[1] + 1)
     loss, slope = loss_and_slope(point)
@@ -120,7 +127,7 @@ def fit_logistic(features: SparseRows | np.ndarray, targets: np.ndarray, penalty
             move /= 2
         history.append((move, trial[1] - slope))
         point, (loss, slope) = point + move, trial
-    return Logistic(point[1:].astype(np.float32), float(point[0]))
+    return Logistic(point[1:].astype(np.float32), float(point[0] + offset))
 
 
 def fit_calibration(evidence: np.ndarray, labels: np.ndarray) -> Logistic:

@@ -1,5 +1,6 @@
 """Allowing and blocking URLs: explicit rules first, then a logistic regression on character n-grams."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -31,12 +32,17 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlTraining:
-    """How the classifier is fitted."""
+    """How the classifier is fitted.
+
+    ``prior`` is the score of an address with no known n-gram. It is given and not fitted, because a table of
+    examples says nothing about how much of the web ought to be blocked.
+    """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=2**21)
     ngram_sizes: tuple[int, ...] = (3, 4, 5)
     hash_bits: int = 17
     penalty: float = 0.01
+    prior: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -54,13 +60,14 @@ class UrlModel:
 def fit_url_model(labelled_urls: DataFrame, training: UrlTraining = UrlTraining()) -> UrlModel:
     """Fit on a sample, bounded by ``training.sample``, of a table of ``url`` and ``blocked`` (0/1).
 
-    Rows with a null in either are left out. Without any labelled URL every score is 0.5, which blocks nothing.
+    Rows with a null in either are left out. Without any labelled URL every score is the prior.
     """
     examples = labelled_urls.where(F.col("url").isNotNull()).select(
         F.concat(*_host_and_path().values()).alias("text"), F.col("blocked").cast("int").alias("label")
     )
     addresses, blocked = fetch_sample(examples, training.sample)
-    return UrlModel(training, fit_logistic(_features(addresses, training), blocked, training.penalty))
+    features, log_odds = _features(addresses, training), math.log(training.prior / (1 - training.prior))
+    return UrlModel(training, fit_logistic(features, blocked, training.penalty, fixed_intercept=log_odds))
 
 
 def with_url_verdicts(

@@ -39,6 +39,10 @@ def test_unseen_addresses_are_classified(spark, model):
     assert sum(verdict == label for verdict, label in zip(verdicts, blocked, strict=True)) >= 0.98 * len(urls)
 
 
+def test_addresses_unlike_all_examples_are_allowed(spark, model):
+    assert {row.verdict for row in judge(spark, [None, "", "https://qwzx.invalid/", "http://例え.テスト/"], model)} == {"allow"}
+
+
 def test_parsing_and_the_longest_rule(spark, model):
     cases = {
         "HTTP://WWW.Example.ORG/es/A?x=/y#z": ("www.example.org", "/es/A", "example.org/es/"),
@@ -67,5 +71,5 @@ def test_a_rule_overrides_the_model_and_repeats_agree(spark, model):
 def test_empty_tables(spark, model):
     untrained = fit_url_model(frame(spark, [], url="string", blocked="int32"))
     (judged,) = judge(spark, ["https://casino.test/"], untrained)
-    assert (judged.block_score, judged.verdict) == (0.5, "allow")
+    assert (judged.block_score, judged.verdict) == (pytest.approx(0.05), "allow")
     assert judge(spark, [], model, RULES) == []
