@@ -80,7 +80,7 @@ def test_empty_categories_are_shown_and_unknown_labels_pass_through(spark):
     assert {row["display_label"]: row["share"] for row in fetch(shares)} == {"Bajo": 0.75, "Medio": 0, "Alto": 0.25}
     payments = frame(spark, "card_transactions", [{"merchant_category": name} for name in ("luxury", "pets", None)])
     labelled = display.with_label(payments, "merchant_category", display.MERCHANT_LABELS)
-    assert column(labelled, "display_label", "transaction_id") == ["Lujo", "pets", None]
+    assert column(labelled, "display_label", "transaction_id") == ["Joyas y bienes suntuarios", "pets", None]
 
 
 def test_a_model_interpolates_its_knots_and_blends_its_learners(spark):
