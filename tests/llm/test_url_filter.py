@@ -40,7 +40,8 @@ def test_unseen_addresses_are_classified(spark, model):
 
 
 def test_addresses_unlike_all_examples_are_allowed(spark, model):
-    assert {row.verdict for row in judge(spark, [None, "", "https://qwzx.invalid/", "http://例え.テスト/"], model)} == {"allow"}
+    strange = [None, "", "https://qwzx.invalid/", "http://例え.テスト/"]
+    assert {row.verdict for row in judge(spark, strange, model)} == {"allow"}
 
 
 def test_parsing_and_the_longest_rule(spark, model):
