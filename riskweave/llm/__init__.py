@@ -2,7 +2,7 @@
 
 The operators take a DataFrame of documents with a ``doc_id`` (bigint) and a ``text``. These rules hold for all:
 
-- A null text is an empty one. Texts are always taken whole; a task needs memory for a few times the longest.
+- A null text is an empty one. Texts are always taken whole; a task needs memory in proportion to the longest.
 - Ids may be null or repeated. A document is known by its id and its text together, so rows that agree in both get
   the same result, and rows that share only the id are judged apart. Wherever ids decide an order, null comes last.
 - Other columns pass through, except that a result column replaces an input column of its name.

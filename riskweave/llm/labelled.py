@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.cluster import collect_bounded
@@ -21,20 +21,27 @@ class SampleBound:
     text_bytes: int
 
 
+def draw(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
+    """Up to ``limit`` distinct rows, those with the lowest ``lot``, which is a 64-bit hash.
+
+    Only about twice as many pass the scan, however many partitions there are.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).distinct().orderBy(lot, *rows.columns).limit(limit)
+
+
 def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> DataFrame:
     """``text`` and ``label`` for a sample of the ids in ``labels``.
 
-    Ids are drawn first, so no text is shuffled. Null ids and labels other than 0 and 1 are left out.
+    Ids are drawn first, so only their texts leave the scan. Null ids and labels other than 0 and 1 are left out.
     """
-    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
-        "doc_id IS NOT NULL AND label IN (0, 1)"
-    )
-    drawn = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(bound.rows)
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    drawn = draw(given.where("doc_id IS NOT NULL AND label IN (0, 1)"), F.xxhash64("doc_id"), bound.rows)
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
 def fetch_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[bytes], np.ndarray]:
-    """Distinct texts of ``examples`` within the bound, and their 0/1 labels, ordered by label.
+    """Distinct texts of a small table of ``examples`` within the bound, and their 0/1 labels, ordered by label.
 
     A text that carries both labels teaches nothing and is left out. Since the order is by label, every n-th row
     makes a stratified fold.
@@ -47,9 +54,7 @@ def fetch_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[bytes],
         .withColumn("lot", F.xxhash64("text"))
     )
     so_far = F.sum(F.length("text")).over(Window.orderBy("lot"))
-    within = agreed.orderBy("lot").limit(bound.rows).withColumn("so_far", so_far).where(
-        F.col("so_far") <= bound.text_bytes
-    )
+    within = agreed.orderBy("lot").limit(bound.rows).withColumn("fits", so_far <= bound.text_bytes).where("fits")
     sample = collect_bounded(within.select("text", "label", "lot"), bound.rows, "labelled texts")
     sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_numpy()
