@@ -19,9 +19,9 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each linked node that is not itself the smallest.
 
-    ``links`` has two non-null columns of one ordered type. Each round hangs a node and its smaller neighbours from
+    ``links`` has two non-null columns of one ordered type. Each step hangs a node and its smaller neighbours from
     the smallest of them, and then moves every link up to its end's parent, which halves the paths. Links never
-    multiply, and the many links into a hub meet only in a join, which Spark can split. Each round is checkpointed.
+    multiply, and the many links into a hub meet only in a join, which Spark can split. Each step is checkpointed.
     """
     one, other = (links[name] for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
