@@ -47,15 +47,16 @@ def require_in_every_file(table: SharedPath, columns: Collection[str]) -> None:
     """Fail if a file of a Parquet table lacks one of the columns, both in its footer and among its folders' names."""
     files = list(islice(table.data_files(), FEW_FILES + 1))
     for file in files if len(files) <= FEW_FILES else _doubtful_files(table, set(columns)):
-        require_columns([*file.parquet_columns(), *_partition_columns(str(file))], columns, str(file))
+        require_columns([*file.parquet_columns(), *_partition_columns(str(file), table.name)], columns, str(file))
 
 
 def _doubtful_files(table: SharedPath, columns: set[str]) -> Iterator[SharedPath]:
     """Have the executors read all footers. What remains lacks a column, or lies in a store that Arrow cannot open."""
+    table_name = table.name
 
     def is_complete(uri: str) -> bool:
         try:
-            return columns <= {*pq.read_schema(uri).names, *_partition_columns(uri)}
+            return columns <= {*pq.read_schema(uri).names, *_partition_columns(uri, table_name)}
         except (OSError, pa.ArrowException):
             return False
 
@@ -64,11 +65,12 @@ def _doubtful_files(table: SharedPath, columns: set[str]) -> Iterator[SharedPath
 
     listing = table.spark.read.load(str(table), "binaryFile", recursiveFileLookup=True).select("path")
     doubtful = listing.coalesce(table.spark.sparkContext.defaultParallelism).mapInArrow(keep_doubtful, "path string")
-    return (SharedPath.from_uri(table.spark, row.path) for row in doubtful.orderBy("path").toLocalIterator())
+    return (SharedPath(table.spark, row.path) for row in doubtful.orderBy("path").toLocalIterator())
 
 
-def _partition_columns(path: str) -> list[str]:
-    return [folder.partition("=")[0] for folder in path.split("/")[:-1] if "=" in folder]
+def _partition_columns(path: str, table_name: str) -> list[str]:
+    folders = path.partition(f"/{table_name}/")[2].split("/")[:-1]
+    return [folder.partition("=")[0] for folder in folders if "=" in folder]
 
 
 def _path(spark: SparkSession, data_dir: str, name: str, extension: str) -> SharedPath:
@@ -82,14 +84,14 @@ def _read_csv(spark: SparkSession, path: SharedPath, columns: Columns) -> DataFr
     layout = {f"`{name}`": columns.get(name, "string") for name in header}
     if spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true":
         return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(ddl(layout)).csv(str(path)).select(*columns)
-    return _parse_lines(spark.read.text(str(path)), header, layout).select(*columns)
+    return _parse_lines(spark.read.text(str(path)).where("value != ''"), layout).select(*columns)
 
 
-def _parse_lines(lines: DataFrame, header: list[str], layout: Columns) -> DataFrame:
+def _parse_lines(lines: DataFrame, layout: Columns) -> DataFrame:
     """One record per line, so that a file can be split. Spark's reader would check only the fields that a job uses."""
-    line = F.col("value")
+    line, header = F.col("value"), lines.first().value
     options = {"escape": '"', "columnNameOfCorruptRecord": "_broken"}
-    records = lines.where(~F.replace(line, F.lit('"')).isin("", ",".join(header))).select(
+    records = lines.where(line != header).select(
         F.inline(F.array(F.from_csv(line, ddl({**layout, "_broken": "string"}), options))),
         (F.regexp_count(line, F.lit('"')) % 2 == 0).alias("_balanced"),
         F.col("_metadata.file_path").alias("_file"),

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -15,17 +14,12 @@ from riskweave.cluster import shared_folder
 
 
 class SharedPath:
-    """A file or folder, reached through Hadoop's file system API. It can create files but not remove any."""
+    """A file or folder, reached through Hadoop's file system API. It has no means to remove anything."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
-        """The path that a percent-encoded address names."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")
 
