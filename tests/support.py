@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,11 +13,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.models.boosting import BoostingSettings
+from riskweave.models.isolation import ForestSettings
+from riskweave.models.training import TrainingSettings
+from riskweave.models.validation import WALK_FORWARD_TREES
 from riskweave.schemas import INPUT_TABLES, arrow_schema
+from riskweave.sources.model_store import model_store
+from riskweave.sources.paths import SharedPath
 from riskweave.sql_statements import statement
 
 NOON = datetime(2025, 6, 2, 12)
 
+# For tests that are about the flow of a run. The quality of full-size models is tested with the training jobs.
+SMALL_MODELS = {
+    "training": TrainingSettings(boosting=BoostingSettings(trees=5), walk_forward=replace(WALK_FORWARD_TREES, trees=3)),
+    "forest": ForestSettings(trees=8),
+}
+
 # The values that a built row has unless the test says otherwise. Other columns are null.
 USUAL_VALUES = {
     "borrowers": {
@@ -115,6 +128,11 @@ def only(rows: DataFrame) -> dict:
     return row
 
 
+def saves(folder: SharedPath) -> list[int]:
+    """How often the credit model, the explainer and the fraud detector have been saved."""
+    return [len(model_store(folder).versions(name).folder.children()) for name in ("credit", "explainer", "fraud")]
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's input tables as views."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

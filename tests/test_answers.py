@@ -6,28 +6,9 @@ from pathlib import Path
 import pytest
 
 from riskweave.errors import NoFinishedRun
-from riskweave.operators.lookups import VERDICT
 from riskweave.plans import answers, reports
 from riskweave.sources.paths import SharedPath
-from riskweave.sql_statements import statement
-from tests.support import assert_matches_sql, assert_same_rows, fetch, query
-
-LOOKUP = f"""
-    SELECT listed.* REPLACE ({", ".join(f"scored.{name} AS {name}" for name in VERDICT)})
-    FROM ({statement("borrower_lookup")}) AS listed JOIN ({statement("risk_run")}) AS scored USING (client_id)
-"""
-ANSWERS = f"""
-    WITH scored AS ({statement("risk_run")}), summary AS ({statement("run_summary")}),
-    profiles AS (
-        SELECT client_id, pd, risk_level, decision, credit_score, flagged_transactions,
-               if(isfinite(debt_ratio), debt_ratio, NULL) AS debt_ratio, missed_payments,
-               (SELECT avg(fraud_flag) FROM ({statement("score_transactions")})) AS portfolio_fraud_rate,
-               scenario_label, market_risk, macro_stress
-        FROM scored JOIN borrowers USING (client_id), summary
-    )
-    SELECT request_id, client_id, pd IS NOT NULL AS found, profiles.* EXCLUDE (client_id)
-    FROM report_requests LEFT JOIN profiles USING (client_id)
-"""
+from tests.support import assert_matches_sql, fetch
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +19,7 @@ def finished(spark, small, tmp_path_factory):
 
 def test_answers_equal_sql_and_the_portfolio_report_is_delivered(spark, small, finished):
     out, answered = finished
-    assert_same_rows(answered.drop_columns("report"), query(small, ANSWERS))
+    assert_matches_sql(answered.drop_columns("report"), small, "answer_facts")
     assert all((row["report"] is not None) == row["found"] for row in answered.to_pylist())
     stored = reports.portfolio_table(SharedPath(spark, str(out))).read()
     assert_matches_sql(stored, small, "portfolio_grades", worded=["report", "prompt"])
@@ -48,7 +29,7 @@ def test_lookups_and_panels_need_only_the_requests_and_leave_the_run_alone(spark
     out, _ = finished
     files = {file: file.stat().st_mtime_ns for file in (out / "runs").rglob("*")}
     data_dir = tables.add(report_requests=tables.sample_of("report_requests"))
-    assert_same_rows(answers.serve_lookup(spark, data_dir, str(out)).toArrow(), query(small, LOOKUP))
+    assert_matches_sql(answers.serve_lookup(spark, data_dir, str(out)), small, "serve_lookup")
     assert_matches_sql(answers.serve_dashboard(spark, data_dir, str(out)), small, "dashboard_refresh")
     assert files == {file: file.stat().st_mtime_ns for file in (out / "runs").rglob("*")}
 

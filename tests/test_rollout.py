@@ -7,13 +7,12 @@ import pytest
 
 from riskweave.errors import ModelNotFound, ModelRefused
 from riskweave.plans import credit, fraud, ingestion, rescoring, rollout
-from riskweave.schemas import CARD_TRANSACTIONS, CREDIT_FEATURES
+from riskweave.schemas import CREDIT_FEATURES
 from riskweave.sources.model_store import model_store
 from riskweave.sources.run_outputs import RunOutputs
 from riskweave.sql_statements import statement
 from riskweave.streaming.transactions import stream_fraud_scoring
-from tests.support import assert_matches_sql, assert_same_rows, fetch, only, query
-from tests.test_run import SMALL_MODELS, saves
+from tests.support import SMALL_MODELS, assert_matches_sql, assert_same_rows, fetch, only, query, saves
 
 
 def test_later_jobs_and_streams_score_with_the_retrained_models(spark, small, out, folder):
@@ -57,13 +56,8 @@ def test_a_later_summary_states_all_validation_figures_and_both_origins(spark, s
 
 def test_rescoring_equals_a_run_on_the_merged_tables(spark, small, tables, out, folder):
     rescored = rescoring.delivery_rescoring_run(spark, small, out)
-    ledger = f"""
-        WITH delivered AS ({statement("ingest_transaction_files")})
-        SELECT {", ".join(CARD_TRANSACTIONS)}
-        FROM (FROM card_transactions ANTI JOIN delivered USING (transaction_id) UNION ALL BY NAME FROM delivered)
-    """
-    book = query(small, statement("merge_borrower_deliveries"))
-    merged = tables.complete(borrowers=book.drop_columns("merge_action"), card_transactions=query(small, ledger))
+    book, ledger = (query(small, statement(f"merge_{feed}_deliveries")) for feed in ("borrower", "transaction"))
+    merged = tables.complete(borrowers=book.drop_columns("merge_action"), card_transactions=ledger)
     now = ["client_id", "pd", "risk_level", "decision", "credit_score", "flagged_transactions"]
     rows = rescored.toArrow()
     assert_same_rows(rows.select(now), query(merged, statement("risk_run")).select(now))
