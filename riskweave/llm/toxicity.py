@@ -82,7 +82,7 @@ class ToxicityModel:
     def measure(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         """The probability that each text is toxic."""
         grades = self.dictionaries.grade_windows(texts, self.training)
-        judged = np.array([len(windows) > 0 for windows in grades]) & bool(self.dictionaries.toxic)
+        judged = np.array([len(windows) > 0 for windows in grades], bool) & bool(self.dictionaries.toxic)
         return {
             "toxicity": np.where(judged, self.calibration.probabilities(_evidence(grades, self.grade_weights)), 0.0)
         }
