@@ -133,7 +133,7 @@ def _choose_splitters(pieces: DataFrame, anchoring: Anchoring, settings: RepeatS
     lowest = sample.repartitionByRange(n_ranges, "suffix").groupBy(F.spark_partition_id()).agg(
         F.min("suffix").alias("suffix")
     )
-    quantiles = collect_bounded(lowest.select("suffix"), n_ranges, "splitters")["suffix"].to_pylist()
+    quantiles = collect_bounded(lowest.select("suffix"), _MAX_RANGES, "splitters")["suffix"].to_pylist()
     anchors = Counter(quantile[: anchoring.anchor] for quantile in quantiles)
     return sorted({*anchors, *(quantile for quantile in quantiles if anchors[quantile[: anchoring.anchor]] > 1)})[1:]
 
