@@ -188,7 +188,7 @@ def _cut_run(
         ranges.append(bisect_right(splitters, suffixes[bounds[-1]]))
         is_last = ranges[-1] == len(splitters)
         bounds.append(len(suffixes) if is_last else bisect_left(suffixes, splitters[ranges[-1]], bounds[-1]))
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=6)
     return pa.record_batch(
         {
             "range": pa.array(ranges, pa.int32()),
