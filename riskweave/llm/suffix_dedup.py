@@ -2,7 +2,8 @@
 
 Tasks sort the suffixes of their texts into runs and cut them at splitters drawn from a sample. The pieces travel
 front-coded, and one task for each range merges them with a loser tree. Repeats are read from the common prefixes
-that the merge yields. All decisions rest on the bytes themselves; hashes only choose the anchors.
+that the merge yields. All decisions rest on the bytes themselves; hashes only choose the anchors. With more ranges
+than a run should be cut into, runs go to groups of ranges first, and are merged and cut again level by level.
 
 Nothing gathers a common passage in one place. Equal fragments within a run are settled there, and only the first
 travels. Where many different fragments share an anchor, splitters fall among them; those are sorted again with a
@@ -10,6 +11,7 @@ longer anchor, in the end with the whole window, which no splitter divides.
 """
 
 import math
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -20,12 +22,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.cluster import collect_bounded, materialize
 from riskweave.llm.frames import attach, free_name, join_side, ordered_id, with_fields
-from riskweave.llm.sorted_runs import common_prefix_lengths, decode_run, encode_run, merge_runs
+from riskweave.llm.sorted_runs import Entry, common_prefix_lengths, decode_run, encode_run, merge_runs
 from riskweave.llm.suffixes import DOC, END, LEAD, START, TIE, Anchoring, Piece, fragment_of, merged_spans
 from riskweave.llm.texts import text_bytes
 
@@ -37,16 +40,24 @@ _SAMPLES_PER_RANGE = 256
 # A row without content is a repeated span. One with content is a fragment for the next sort.
 _FINDINGS = "doc bigint, tie bigint, start bigint, end bigint, content binary"
 
+_RUNS = "range int, run binary, settled binary"
+
+_NO_SPANS = np.empty((0, 4), np.int64)
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """The shortest passage, in bytes, that counts as a repeat, and how many suffixes a task sorts or merges at once."""
+    """The shortest passage, in bytes, that counts as a repeat, and how the sort is cut up.
+
+    A task sorts about ``run_suffixes`` or merges about ``range_suffixes`` at once, and cuts a run into at most
+    ``fan_out`` pieces. None of these changes the result.
+    """
 
     min_bytes: int = 100
     run_suffixes: int = 200_000
     range_suffixes: int = 200_000
+    fan_out: int = 8192
 
 
 def remove_repeated_passages(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -98,18 +109,19 @@ def _numbered(documents: DataFrame, doc: str, tie: str) -> tuple[DataFrame, Data
 
 def _sort_and_compare(pieces: DataFrame, anchoring: Anchoring, settings: RepeatSettings) -> DataFrame:
     splitters = _choose_splitters(pieces, anchoring, settings)
-    context = pieces.sparkSession.sparkContext
-    bounds = context.broadcast(splitters)
-    divided = context.broadcast(
-        {splitter[: anchoring.anchor] for splitter in splitters if len(splitter) > anchoring.anchor}
-    )
-    runs = pieces.mapInArrow(
-        lambda batches: _sorted_runs(anchoring, settings.run_suffixes, bounds.value, batches),
-        "range int, run binary, settled binary",
-    )
-    return runs.repartitionById(len(splitters) + 1, "range").mapInArrow(
-        lambda batches: _merge_range(anchoring, divided.value, batches), _FINDINGS
+    context, anchor, n_ranges = pieces.sparkSession.sparkContext, anchoring.anchor, len(splitters) + 1
+    divided = context.broadcast({splitter[:anchor] for splitter in splitters if len(splitter) > anchor})
+    n_levels = max(math.ceil(math.log(n_ranges, settings.fan_out)), 1)
+    branching = math.ceil(n_ranges ** (1 / n_levels))
+    # A fixed order makes a repeated task send exactly the runs that its lost attempt sent.
+    rows, step = pieces.sortWithinPartitions("doc", "tie", "start"), partial(
+        _sort_runs, anchoring, settings.run_suffixes
     )
+    for group_size in (branching**level for level in reversed(range(n_levels))):
+        cutter = _Cutter(context.broadcast(splitters[group_size - 1 :: group_size]), group_size)
+        n_tasks = math.ceil(n_ranges / group_size) * group_size
+        rows, step = rows.mapInArrow(partial(step, cutter), _RUNS).repartitionById(n_tasks, "range"), _merge_and_cut
+    return rows.mapInArrow(lambda batches: _merge_range(anchoring, divided.value, batches), _FINDINGS)
 
 
 def _choose_splitters(pieces: DataFrame, anchoring: Anchoring, settings: RepeatSettings) -> list[bytes]:
@@ -153,69 +165,92 @@ def _sample_suffixes(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) ->
         )
 
 
-def _sorted_runs(
-    anchoring: Anchoring, run_suffixes: int, splitters: list[bytes], batches: Iterable[pa.RecordBatch]
+@dataclass(frozen=True)
+class _Cutter:
+    """Cuts runs between groups of ranges, and deals each piece to one of its group's ``group_size`` tasks."""
+
+    splitters: Broadcast
+    group_size: int
+
+    def cut(self, suffixes: list[bytes], shared: np.ndarray, places: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        """A row for each group that a sorted run reaches. The spans settled so far ride along in equal shares."""
+        suffixes, shared, places, copies = _without_copies(suffixes, shared, places)
+        splitters, groups, bounds = self.splitters.value, [], [0]
+        while bounds[-1] < len(suffixes):
+            groups.append(bisect_right(splitters, suffixes[bounds[-1]]))
+            is_last = groups[-1] == len(splitters)
+            bounds.append(len(suffixes) if is_last else bisect_left(suffixes, splitters[groups[-1]], bounds[-1]))
+        compressor = zstandard.ZstdCompressor(level=6)
+        runs = [encode_run(suffixes[a:b], shared[a:b], places[a:b], compressor) for a, b in pairwise(bounds)]
+        tasks = np.multiply(groups, self.group_size) + np.mod(list(map(zlib.crc32, runs)), self.group_size)
+        shares = np.array_split(merged_spans(np.concatenate([settled, copies])), len(runs))
+        return pa.record_batch(
+            {"range": tasks.astype(np.int32), "run": runs, "settled": [share.tobytes() for share in shares]}
+        )
+
+
+def _without_copies(
+    suffixes: list[bytes], shared: np.ndarray, places: np.ndarray
+) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """A sorted run with only the earliest of equal fragments, and the spans of the later ones."""
+    sizes = np.fromiter(map(len, suffixes), np.int64)
+    same_suffix = np.cumsum(shared < sizes)
+    places = places[np.lexsort((places[:, START], places[:, TIE], places[:, DOC], places[:, LEAD], same_suffix))]
+    is_copy = (shared == sizes) & (places[:, LEAD] == np.roll(places[:, LEAD], 1))
+    copies = np.column_stack([places[is_copy, :LEAD], places[is_copy, START] + sizes[is_copy]])
+    firsts = np.flatnonzero(~is_copy)
+    return [suffixes[row] for row in firsts.tolist()], shared[firsts], places[firsts], copies
+
+
+def _sort_runs(
+    anchoring: Anchoring, run_suffixes: int, cutter: _Cutter, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def sort_and_cut(suffixes: list[bytes], places: list[np.ndarray]) -> pa.RecordBatch:
+        order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+        ordered = [suffixes[row] for row in order]
+        return cutter.cut(ordered, common_prefix_lengths(ordered), np.concatenate(places)[order], _NO_SPANS)
+
     suffixes, places = [], []
     for more_suffixes, more_places in anchoring.suffixes(_pieces(batches)):
         suffixes += more_suffixes
         places.append(more_places)
         if len(suffixes) >= run_suffixes:
-            yield _cut_run(*_sort_run(suffixes, np.concatenate(places)), splitters)
+            yield sort_and_cut(suffixes, places)
             suffixes, places = [], []
     if suffixes:
-        yield _cut_run(*_sort_run(suffixes, np.concatenate(places)), splitters)
+        yield sort_and_cut(suffixes, places)
 
 
-def _sort_run(suffixes: list[bytes], places: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted suffixes of distinct fragments, their common prefixes and places, and the later copies' spans."""
-    order = np.lexsort((places[:, START], places[:, TIE], places[:, DOC], places[:, LEAD])).tolist()
-    order.sort(key=suffixes.__getitem__)
-    suffixes, places = [suffixes[row] for row in order], places[order]
-    shared, sizes = common_prefix_lengths(suffixes), np.fromiter(map(len, suffixes), np.int64)
-    is_copy = (shared == sizes) & (places[:, LEAD] == np.roll(places[:, LEAD], 1))
-    copies = np.column_stack([places[is_copy, :LEAD], places[is_copy, START] + sizes[is_copy]])
-    firsts = np.flatnonzero(~is_copy)
-    return [suffixes[row] for row in firsts.tolist()], shared[firsts], places[firsts], merged_spans(copies)
-
-
-def _cut_run(
-    suffixes: list[bytes], shared: np.ndarray, places: np.ndarray, settled: np.ndarray, splitters: list[bytes]
-) -> pa.RecordBatch:
-    """A row for each range that the run reaches. The settled spans ride along in equal shares."""
-    ranges, bounds = [], [0]
-    while bounds[-1] < len(suffixes):
-        ranges.append(bisect_right(splitters, suffixes[bounds[-1]]))
-        is_last = ranges[-1] == len(splitters)
-        bounds.append(len(suffixes) if is_last else bisect_left(suffixes, splitters[ranges[-1]], bounds[-1]))
-    compressor = zstandard.ZstdCompressor(level=6)
-    return pa.record_batch(
-        {
-            "range": pa.array(ranges, pa.int32()),
-            "run": [encode_run(suffixes[a:b], shared[a:b], places[a:b], compressor) for a, b in pairwise(bounds)],
-            "settled": [share.tobytes() for share in np.array_split(settled, len(ranges))],
-        }
-    )
-
-
-def _merge_range(
-    anchoring: Anchoring, divided: set[bytes], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range. Only suffixes that share their anchor with a neighbour get a closer look."""
+def _merged(batches: Iterable[pa.RecordBatch]) -> tuple[Iterable[Entry], np.ndarray, np.ndarray]:
+    """A task's runs as one, the places that its entries point to, and the settled spans that came with them."""
     decompressor = zstandard.ZstdDecompressor()
-    runs, tables, n_suffixes = [], [], 0
+    runs, tables, settled, n_suffixes = [iter(())], [_NO_SPANS], [], 0
     for batch in batches:
-        yield _findings(np.frombuffer(b"".join(batch["settled"].to_pylist()), np.int64).reshape(-1, 4))
+        settled += batch["settled"].to_pylist()
         for encoded in batch["run"]:
             entries, table = decode_run(encoded.as_py(), n_suffixes, decompressor)
             runs.append(entries)
             tables.append(table)
             n_suffixes += len(table)
-    if not runs:
-        return
-    places, anchor = np.concatenate(tables), anchoring.anchor
+    return merge_runs(runs), np.concatenate(tables), np.frombuffer(b"".join(settled), np.int64).reshape(-1, 4)
+
+
+def _merge_and_cut(cutter: _Cutter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries, places, settled = _merged(batches)
+    if len(places):
+        suffixes, shared, rows = map(list, zip(*entries, strict=True))
+        yield cutter.cut(suffixes, np.array(shared), places[rows], settled)
+
+
+def _merge_range(
+    anchoring: Anchoring, divided: set[bytes], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one range. Only suffixes that share their anchor with a neighbour get a closer look."""
+    entries, places, settled = _merged(batches)
+    yield _findings(settled)
+    anchor = anchoring.anchor
     related, deferred, alone = [], [], None
-    for entry in merge_runs(runs):
+    for entry in entries:
         if divided and entry[0][:anchor] in divided:
             deferred.append(entry)
         elif entry[1] < anchor:
