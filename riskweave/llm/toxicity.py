@@ -63,7 +63,7 @@ class Dictionaries:
         step = training.window_terms * _CODE_BYTES
         grades = []
         for text in texts:
-            coded = _term_codes(text, training.stem_bytes).tobytes()
+            coded = _term_codes(_words(text), training.stem_bytes).tobytes()
             windows = (_LEAD + coded[start : start + step] + _TAIL for start in range(0, len(coded), step))
             savings = [len(ordinary(window)) - len(toxic(window)) for window in windows]
             grades.append(_SAVING_THRESHOLDS.searchsorted(savings))
@@ -97,12 +97,12 @@ def fit_toxicity_model(
     dictionaries of the other folds. If no term marks toxic text, as when a class has no examples, all scores are 0.
     """
     texts, toxic = fetch_sample(labelled_documents(documents, labels, "toxic", training.sample), training.sample)
-    terms = [np.unique_counts(_term_codes(text, training.stem_bytes)).values for text in texts]
+    terms = [_term_codes(list(set(_words(text))), training.stem_bytes) for text in texts]
     fold_of = np.arange(len(texts)) % training.folds
 
     def trained_without(fold: int) -> Dictionaries:
         ordinary, offensive = (
-            _document_counts([terms[row] for row in np.flatnonzero((toxic == label) & (fold_of != fold))])
+            _term_counts([terms[row] for row in np.flatnonzero((toxic == label) & (fold_of != fold))])
             for label in (0, 1)
         )
         return Dictionaries(_train(offensive, ordinary, training), _train(ordinary, offensive, training))
@@ -124,16 +124,20 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, toxic_from: float
     return scored.withColumn("is_toxic", F.col("toxicity") >= toxic_from)
 
 
-def _term_codes(text: bytes, stem_bytes: tuple[int, ...]) -> np.ndarray:
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_FOLD).split()
+
+
+def _term_codes(words: list[bytes], stem_bytes: tuple[int, ...]) -> np.ndarray:
     """For each word in turn, the codes of its stems that are shorter than the word, and then its own."""
-    words = text.translate(_FOLD).split()
     heads = np.array(words, f"S{_CODE_BYTES}").view("<u8")[:, None]
     stem_bits = 8 * np.array(stem_bytes, np.uint64)
     codes = np.column_stack([scramble(heads & ((1 << stem_bits) - 1)), hash_all(words)])
     return codes[np.column_stack([heads >> stem_bits > 0, np.ones(len(words), bool)])]
 
 
-def _document_counts(terms_by_document: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _term_counts(terms_by_document: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A word counts once per document, and a stem once for each different word that it begins."""
     return np.unique(np.concatenate([np.empty(0, np.uint64), *terms_by_document]), return_counts=True)
 
 
