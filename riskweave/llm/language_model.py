@@ -221,15 +221,16 @@ def _summed(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _probe_broadcast_shards(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    fetched = shards.select("shard", *_SHARD_PARTS).collect()
-    everywhere = texts.sparkSession.sparkContext.broadcast({row[0]: tuple(map(bytes, row[1:])) for row in fetched})
+    """Shards are fetched and broadcast one by one, so the submitting process never holds the whole filter."""
+    context, stored = texts.sparkSession.sparkContext, shards.select("shard", *_SHARD_PARTS)
+    everywhere = {row.shard: context.broadcast(row[1:]) for row in stored.toLocalIterator(prefetchPartitions=True)}
 
     def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _blocks(batches, scorer.settings.block_bytes):
             block = _Block(rows["text"], scorer.settings.order)
             keys, which = block.distinct()
             answers = [
-                scorer.look_up(everywhere.value.get(shard, _NO_SHARD), keys[part])
+                scorer.look_up(everywhere[shard].value if shard in everywhere else _NO_SHARD, keys[part])
                 for shard, part in _by_shard(keys, scorer.n_shards).items()
             ]
             yield scorer.score(rows["doc_id"], block, which, answers)
