@@ -6,6 +6,7 @@ too high, with a probability that falls exponentially, but never too low.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,8 @@ class LogFrequencyCoding:
         bits = np.zeros(64 * (int(levels.sum()) * self.bits_per_insertion // 64 + 1), bool)
         level = 1
         while len(keys):
-            for attempt in range(self.hashes):
-                bits[self._positions(keys, level, attempt, len(bits))] = True
+            for positions in self._positions(keys, level, len(bits)):
+                bits[positions] = True
             keys, levels = keys[levels > level], levels[levels > level]
             level += 1
         return np.packbits(bits, bitorder="little").tobytes()
@@ -42,9 +43,10 @@ class LogFrequencyCoding:
         counts = np.zeros(len(keys))
         present = np.arange(len(keys))
         for level, middle in enumerate(np.sqrt(lowest[:-1] * (lowest[1:] - 1)), start=1):
-            for attempt in range(self.hashes):
-                positions = self._positions(keys[present], level, attempt, 8 * len(octets))
-                present = present[octets[positions >> 3] >> (positions & 7) & 1 == 1]
+            found = np.ones(len(present), np.uint8)
+            for positions in self._positions(keys[present], level, 8 * len(octets)):
+                found &= octets.take(positions >> 3) >> (positions.astype(np.uint8) & 7)
+            present = present.compress(found)
             if not len(present):
                 break
             counts[present] = middle
@@ -53,5 +55,10 @@ class LogFrequencyCoding:
     def _lowest_counts(self) -> np.ndarray:
         return np.unique(np.ceil(self.base ** np.arange(math.log(_LARGEST_COUNT, self.base))))
 
-    def _positions(self, keys: np.ndarray, level: int, attempt: int, n_bits: int) -> np.ndarray:
-        return (chain_hashes(keys, np.uint64(level * self.hashes + attempt)) % np.uint64(n_bits)).view(np.int64)
+    def _positions(self, keys: np.ndarray, level: int, n_bits: int) -> Iterator[np.ndarray]:
+        """The bits of each key at a level, by double hashing (Kirsch and Mitzenmacher, 2006)."""
+        hashes = chain_hashes(keys, np.uint64(level))
+        stride = hashes << np.uint64(32)
+        for _ in range(self.hashes):
+            yield ((hashes >> np.uint64(32)) * np.uint64(n_bits) >> np.uint64(32)).view(np.int64)
+            hashes += stride
