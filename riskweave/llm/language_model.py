@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskweave.cluster import materialize
 from riskweave.llm.bloom import LogFrequencyCoding
@@ -67,8 +68,8 @@ class LanguageModel:
 def fit_language_model(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count all n-grams of all texts. A null text is one end mark, and a repeated row counts each time.
 
-    Counts are summed within each block of texts before the shuffle, so the commonest word weighs on its shard
-    no more than any other. Without rows the model is empty, and gives every text probability 1.
+    Counts are summed within each block of texts before the shuffle, so even the commonest word reaches its
+    shard once per block. Without rows the model is empty, and gives every text probability 1.
     """
     texts = documents.select(text_bytes().alias("text"))
     n_shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / settings.text_bytes_per_shard)
@@ -76,11 +77,8 @@ def fit_language_model(documents: DataFrame, settings: ModelSettings = ModelSett
         partial(_count_blocks, settings, n_shards), "shard int, single boolean, keys binary, counts binary"
     )
     shards = materialize(
-        counted.repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda pieces: _build_shard(settings.coding, pieces),
-            "shard int, filter binary, words binary, word_counts binary, tokens bigint",
+        counted.repartitionById(n_shards, "shard").mapInArrow(
+            partial(_build_shard, settings.coding), from_arrow_schema(_SHARD)
         )
     )
     size = F.length("filter") + F.length("words") + F.length("word_counts")
@@ -199,25 +197,47 @@ def _count_blocks(
             )
 
 
-def _build_shard(coding: LogFrequencyCoding, pieces: pa.Table) -> pa.Table:
-    words, word_counts = _summed(pieces.filter(pieces["single"]))
-    shard = {
-        "shard": pieces["shard"][0].as_py(),
-        "filter": coding.encode(*_summed(pieces)),
-        "words": words.tobytes(),
-        "word_counts": word_counts.astype(np.min_scalar_type(word_counts.max(initial=0))).tobytes(),
-        "tokens": int(word_counts.sum()),
-    }
-    return pa.Table.from_pylist([shard], _SHARD)
-
-
-def _summed(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(pieces["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(pieces["counts"].to_pylist()), np.uint32)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+class _Tally:
+    """Counts by key. What has been added is summed whenever it outgrows the sums, which bounds the memory."""
+
+    def __init__(self):
+        self.keys, self.counts, self.waiting = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+
+    def add(self, pieces: pa.RecordBatch) -> None:
+        """Take in the packed keys and counts of some blocks."""
+        self.keys.append(np.frombuffer(b"".join(pieces["keys"].to_pylist()), np.uint64))
+        self.counts.append(np.frombuffer(b"".join(pieces["counts"].to_pylist()), np.uint32))
+        self.waiting += len(self.keys[-1])
+        if self.waiting > len(self.keys[0]):
+            self.sums()
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in ascending order, and their counts."""
+        if self.waiting:
+            keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
+            order = np.argsort(keys)
+            keys = keys[order]
+            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            self.keys, self.counts, self.waiting = [keys[firsts]], [np.add.reduceat(counts[order], firsts)], 0
+        return self.keys[0], self.counts[0]
+
+
+def _build_shard(coding: LogFrequencyCoding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number, grams, singles = None, _Tally(), _Tally()
+    for pieces in batches:
+        number = pieces["shard"][0].as_py()
+        grams.add(pieces)
+        singles.add(pieces.filter(pieces["single"]))
+    if number is not None:
+        words, word_counts = singles.sums()
+        shard = {
+            "shard": number,
+            "filter": coding.encode(*grams.sums()),
+            "words": words.tobytes(),
+            "word_counts": word_counts.astype(np.min_scalar_type(word_counts.max(initial=0))).tobytes(),
+            "tokens": int(word_counts.sum()),
+        }
+        yield pa.RecordBatch.from_pylist([shard], _SHARD)
 
 
 def _probe_broadcast_shards(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
@@ -257,14 +277,18 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
                     {"block": [number] * len(parts), "shard": pa.array(list(parts), pa.int32()), "keys": asked}
                 )
 
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        shard = tuple(stored[name][0].as_py() for name in _SHARD_PARTS) if len(stored) else _NO_SHARD
-        asked = questions["keys"].to_pylist()
-        counts = scorer.look_up(shard, np.frombuffer(b"".join(asked), np.uint64))
-        bounds = pairwise(np.cumsum([0, *(len(keys) // 8 for keys in asked)]))
-        return pa.table(
-            [questions["block"], questions["shard"], [counts[a:b].tobytes() for a, b in bounds]], schema=_ANSWER
-        )
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task gets its shard first, as a row without a block, and then streams through the questions."""
+        shard = _NO_SHARD
+        for batch in batches:
+            if not batch["block"][0].is_valid:
+                shard, batch = tuple(batch[name][0].as_py() for name in _SHARD_PARTS), batch[1:]
+            asked = batch["keys"].to_pylist()
+            counts = scorer.look_up(shard, np.frombuffer(b"".join(asked), np.uint64))
+            bounds = pairwise(np.cumsum([0, *(len(keys) // 8 for keys in asked)]))
+            yield pa.record_batch(
+                [batch["block"], batch["shard"], [counts[a:b].tobytes() for a, b in bounds]], schema=_ANSWER
+            )
 
     def conclude(packed: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(packed["text"][0].values, scorer.settings.order)
@@ -274,7 +298,10 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
     packed = texts.mapInArrow(pack, "doc_id array<bigint>, text array<binary>")
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
-    answers = questions.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(
-        answer, "block bigint, shard int, counts binary"
+    answers = (
+        questions.unionByName(shards, allowMissingColumns=True)
+        .repartitionById(scorer.n_shards, "shard")
+        .sortWithinPartitions(F.asc_nulls_first("block"))
+        .mapInArrow(answer, from_arrow_schema(_ANSWER))
     )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, _SCORES)
