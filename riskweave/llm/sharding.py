@@ -56,9 +56,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) ->
     # Each row tries its prefix of every depth in use. Exactly one of them is in the directory.
     tries = rows.withColumn(bucket, F.explode(F.array(*(_bucket(F.col(hashed), depth) for depth in depths))))
     placed = tries.join(join_side(directory.select(F.col("shard_id").alias(bucket))), bucket, "left_semi")
-    return Shards(
-        placed.drop("shard_id").withColumn("shard_id", F.col(bucket)).drop(bucket, hashed), directory.drop("lowest")
-    )
+    return Shards(placed.drop("shard_id", hashed).withColumnRenamed(bucket, "shard_id"), directory.drop("lowest"))
 
 
 def write_shards(shards: Shards, folder: SharedPath) -> Shards:
@@ -91,9 +89,8 @@ def _grow_directory(rows: DataFrame, hashed: str, max_bytes: int) -> DataFrame:
     """The buckets that need no split although their parents did. Later passes see only buckets still too large."""
     pending = rows.select(F.col(hashed).alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
     siblings = Window.partitionBy(F.shiftright("shard_id", 1))
-    parent_splits = (F.sum("n_bytes").over(siblings) > max_bytes) & (
-        F.min("lowest").over(siblings) < F.max("highest").over(siblings)
-    )
+    parent_is_mixed = F.min("lowest").over(siblings) < F.max("highest").over(siblings)
+    parent_splits = parent_is_mixed & (F.sum("n_bytes").over(siblings) > max_bytes)
     leaves = []
     for deepest in range(_BITS_PER_PASS, _HASH_BITS + 1, _BITS_PER_PASS):
         depths = range(deepest - _BITS_PER_PASS + 1 if leaves else 0, deepest + 1)

@@ -37,6 +37,9 @@ _MAX_RANGES = 2**20
 
 _SAMPLES_PER_RANGE = 256
 
+# The anchor's length in each sort, in fifths of a window. A short anchor leaves few suffixes; a long one, no crowds.
+_ANCHOR_FIFTHS = (1, 3, 5)
+
 # A row without content is a repeated span. One with content is a fragment for the next sort.
 _FINDINGS = "doc bigint, tie bigint, start bigint, end bigint, content binary"
 
@@ -71,15 +74,14 @@ def remove_repeated_passages(documents: DataFrame, settings: RepeatSettings = Re
     doc, tie, spans = (f"{free_name(documents)}_{name}" for name in ("doc", "tie", "spans"))
     numbered, pieces = _numbered(documents, doc, tie)
     found = []
-    for anchor in sorted({math.ceil(settings.min_bytes * fifths / 5) for fifths in (1, 3, 5)}):
+    for anchor in sorted({math.ceil(settings.min_bytes * fifths / 5) for fifths in _ANCHOR_FIFTHS}):
         findings = materialize(_sort_and_compare(pieces, Anchoring(settings.min_bytes, anchor), settings))
         found.append(findings.where("content IS NULL"))
         pieces = findings.where("content IS NOT NULL").drop("end")
         if not pieces.count():
             break
-    by_document = reduce(DataFrame.union, found).groupBy("doc", "tie").agg(
-        F.collect_list(F.struct("start", "end")).alias(spans)
-    )
+    repeats = reduce(DataFrame.union, found)
+    by_document = repeats.groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "end")).alias(spans))
     marked = attach(numbered, by_document, {"doc": F.col(doc), "tie": F.col(tie)})
     cut = F.arrow_udf(_cut, "struct<kept binary, removed array<struct<start bigint, end bigint>>>")
     return with_fields(marked, cut(text_bytes(), F.col(spans))).drop(doc, tie, spans)
@@ -114,13 +116,13 @@ def _sort_and_compare(pieces: DataFrame, anchoring: Anchoring, settings: RepeatS
     n_levels = max(math.ceil(math.log(n_ranges, settings.fan_out)), 1)
     branching = math.ceil(n_ranges ** (1 / n_levels))
     # A fixed order makes a repeated task send exactly the runs that its lost attempt sent.
-    rows, step = pieces.sortWithinPartitions("doc", "tie", "start"), partial(
-        _sort_runs, anchoring, settings.run_suffixes
-    )
+    rows = pieces.sortWithinPartitions("doc", "tie", "start")
+    make_runs = partial(_sort_runs, anchoring, settings.run_suffixes)
     for group_size in (branching**level for level in reversed(range(n_levels))):
         cutter = _Cutter(context.broadcast(splitters[group_size - 1 :: group_size]), group_size)
         n_tasks = math.ceil(n_ranges / group_size) * group_size
-        rows, step = rows.mapInArrow(partial(step, cutter), _RUNS).repartitionById(n_tasks, "range"), _merge_and_cut
+        rows = rows.mapInArrow(partial(make_runs, cutter), _RUNS).repartitionById(n_tasks, "range")
+        make_runs = _merge_and_cut
     return rows.mapInArrow(lambda batches: _merge_range(anchoring, divided.value, batches), _FINDINGS)
 
 
@@ -133,18 +135,16 @@ def _choose_splitters(pieces: DataFrame, anchoring: Anchoring, settings: RepeatS
     length = anchoring.length
     stride = length * max(settings.range_suffixes // _SAMPLES_PER_RANGE, 1)
     first, size = F.pmod(F.xxhash64("doc", "tie", "start"), stride) - length, F.length("content")
-    stretches = pieces.where((size >= length) & (first < size)).withColumn(
-        "at", F.explode(F.sequence(first, size, F.lit(stride)))
-    )
+    positions = F.explode(F.sequence(first, size, F.lit(stride)))
+    stretches = pieces.where((size >= length) & (first < size)).withColumn("at", positions)
     begin = F.greatest(F.col("at") - length, F.lit(0))
     around = F.substring("content", (begin + 1).cast("int"), 3 * length)
     surrounded = stretches.select("doc", "tie", (begin - F.col("at")).alias("start"), around.alias("content"))
     sample = materialize(surrounded.mapInArrow(partial(_sample_suffixes, anchoring), "suffix binary").distinct())
     n_ranges = math.ceil(sample.count() * stride / length / settings.range_suffixes)
     n_ranges = min(max(n_ranges, pieces.sparkSession.sparkContext.defaultParallelism), _MAX_RANGES)
-    lowest = sample.repartitionByRange(n_ranges, "suffix").groupBy(F.spark_partition_id()).agg(
-        F.min("suffix").alias("suffix")
-    )
+    dealt = sample.repartitionByRange(n_ranges, "suffix")
+    lowest = dealt.groupBy(F.spark_partition_id()).agg(F.min("suffix").alias("suffix"))
     quantiles = collect_bounded(lowest.select("suffix"), _MAX_RANGES, "splitters")["suffix"].to_pylist()
     anchors = Counter(quantile[: anchoring.anchor] for quantile in quantiles)
     return sorted({*anchors, *(quantile for quantile in quantiles if anchors[quantile[: anchoring.anchor]] > 1)})[1:]
