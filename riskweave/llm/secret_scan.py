@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.cluster import materialize
 from riskweave.llm.frames import IDENTITY, identity, named
+from riskweave.llm.labelled import draw
 
 CONTEXT_CHARACTERS = 48
 
@@ -105,7 +106,7 @@ def fit_secret_model(findings: DataFrame, training: ForestTraining = ForestTrain
     """
     reviewed = findings.dropna(subset=["candidate", "is_secret"])
     labelled = reviewed.select(*_FINDING, F.col("is_secret").cast("double").alias("label"))
-    sample = materialize(labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(training.max_findings))
+    sample = materialize(draw(labelled, F.xxhash64(*labelled.columns), training.max_findings))
     dictionary = tuple(sorted({*BASE_DICTIONARY, *_common_words(sample, training.dictionary_words)}))
     if sample.select("label").distinct().count() < 2:
         return SecretModel(dictionary, ("1",))
