@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -258,6 +259,18 @@ def _probe_broadcast_shards(texts: DataFrame, shards: DataFrame, scorer: _Scorer
     return texts.mapInArrow(score_blocks, _SCORES)
 
 
+def _squeeze(arrays: Iterable[np.ndarray]) -> list[bytes]:
+    """Compress arrays of eight-byte numbers, with their bytes grouped by significance."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(array.view(np.uint8).reshape(-1, 8).T.tobytes()) for array in arrays]
+
+
+def _expand(squeezed: pa.Array, kind: type[np.generic]) -> list[np.ndarray]:
+    """The arrays that ``_squeeze`` was given, flattened."""
+    planes = map(zstandard.ZstdDecompressor().decompress, squeezed.to_pylist())
+    return [np.frombuffer(content, np.uint8).reshape(8, -1).T.ravel().view(kind) for content in planes]
+
+
 def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     """Blocks are stored under a number, ask for each of their n-grams once, and meet the answers by that number."""
 
@@ -272,7 +285,7 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
             for number, packed in zip(batch["block"].to_pylist(), batch["text"], strict=True):
                 keys, _ = _Block(packed.values, scorer.settings.order).distinct()
                 parts = _by_shard(keys, scorer.n_shards)
-                asked = [keys[part].tobytes() for part in parts.values()]
+                asked = _squeeze(keys[part] for part in parts.values())
                 yield pa.record_batch(
                     {"block": [number] * len(parts), "shard": pa.array(list(parts), pa.int32()), "keys": asked}
                 )
@@ -283,16 +296,16 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
         for batch in batches:
             if not batch["block"][0].is_valid:
                 shard, batch = tuple(batch[name][0].as_py() for name in _SHARD_PARTS), batch[1:]
-            asked = batch["keys"].to_pylist()
-            counts = scorer.look_up(shard, np.frombuffer(b"".join(asked), np.uint64))
-            bounds = pairwise(np.cumsum([0, *(len(keys) // 8 for keys in asked)]))
+            asked = _expand(batch["keys"], np.uint64)
+            counts = scorer.look_up(shard, np.concatenate([np.empty(0, np.uint64), *asked]))
+            bounds = pairwise(np.cumsum([0, *map(len, asked)]))
             yield pa.record_batch(
-                [batch["block"], batch["shard"], [counts[a:b].tobytes() for a, b in bounds]], schema=_ANSWER
+                [batch["block"], batch["shard"], _squeeze(counts[a:b] for a, b in bounds)], schema=_ANSWER
             )
 
     def conclude(packed: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(packed["text"][0].values, scorer.settings.order)
-        counts = [np.frombuffer(part).reshape(-1, 2) for part in answers.sort_by("shard")["counts"].to_pylist()]
+        counts = [part.reshape(-1, 2) for part in _expand(answers.sort_by("shard")["counts"], np.float64)]
         return pa.table(scorer.score(packed["doc_id"][0].values, block, block.distinct()[1], counts))
 
     packed = texts.mapInArrow(pack, "doc_id array<bigint>, text array<binary>")
