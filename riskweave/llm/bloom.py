@@ -36,21 +36,25 @@ class LogFrequencyCoding:
             level += 1
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def decode(self, encoded: bytes, keys: np.ndarray) -> np.ndarray:
-        """The approximate count of each key: the geometric middle of its level, or 0."""
+    def probe(self, encoded: bytes, keys: np.ndarray) -> np.ndarray:
+        """The level of each key: how many membership probes in a row find it."""
         octets = np.frombuffer(encoded, np.uint8)
-        lowest = self._lowest_counts()
-        counts = np.zeros(len(keys))
+        levels = np.zeros(len(keys), np.intp)
         present = np.arange(len(keys))
-        for level, middle in enumerate(np.sqrt(lowest[:-1] * (lowest[1:] - 1)), start=1):
+        for level in range(1, len(self._lowest_counts())):
             found = np.ones(len(present), np.uint8)
             for positions in self._positions(keys[present], level, 8 * len(octets)):
                 found &= octets.take(positions >> 3) >> (positions.astype(np.uint8) & 7)
             present = present.compress(found)
             if not len(present):
                 break
-            counts[present] = middle
-        return counts
+            levels[present] = level
+        return levels
+
+    def counts_at(self, levels: np.ndarray) -> np.ndarray:
+        """The count that each level stands for: the geometric middle of its range, and 0 at level 0."""
+        lowest = self._lowest_counts()
+        return np.append(0, np.sqrt(lowest[:-1] * (lowest[1:] - 1)))[levels]
 
     def _lowest_counts(self) -> np.ndarray:
         return np.unique(np.ceil(self.base ** np.arange(math.log(_LARGEST_COUNT, self.base))))

@@ -1,39 +1,53 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words of a text, with A-Z in lower case, and one end mark. Every n-gram of every training text is
-counted, by its 64-bit hash, and none is pruned. The filter is built in shards by hash range. While the shards
-together are small enough they are broadcast; beyond that, each block of texts sends its distinct n-grams to the
-shards instead. Both ways give the same scores.
+counted, by its hash, and none is pruned. The filter is built in shards by hash range. While the shards together
+are small enough they are broadcast; beyond that, each block of texts sends its distinct n-grams to the shards
+instead. Both ways give the same scores. Keys, counts and answers are Rice-coded wherever they are shuffled.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskweave.cluster import materialize
+from riskweave.llm import rice
 from riskweave.llm.bloom import LogFrequencyCoding
-from riskweave.llm.texts import block_bounds, chain_hashes, flatten, hash_all, text_bytes
+from riskweave.llm.ngrams import NGrams, ShardCuts, Tally
+from riskweave.llm.texts import block_bounds, text_bytes
 
-# No word holds a space, so this token is no word. It also stands before the first word of a text.
-_END = b" "
 
-_SHARD = pa.schema(
-    {"shard": pa.int32(), "filter": pa.binary(), "words": pa.binary(), "word_counts": pa.binary(), "tokens": pa.int64()}
-)
-_ANSWER = pa.schema({"block": pa.int64(), "shard": pa.int32(), "counts": pa.binary()})
+class _Shard(NamedTuple):
+    """A shard's filter, the ascending keys of its single tokens, and their exact counts. By default it is empty."""
+
+    filter: bytes = bytes(8)
+    words: bytes = b""
+    word_counts: bytes = b""
+
+
+class _Answer(NamedTuple):
+    """What a shard knows of some keys: their levels in the filter and, of single tokens, the exact counts."""
+
+    word_levels: np.ndarray
+    word_counts: np.ndarray
+    phrase_levels: np.ndarray
+
+
+_SHARD = pa.schema({"shard": pa.int32(), **dict.fromkeys(_Shard._fields, pa.binary()), "tokens": pa.int64()})
+_ANSWER = pa.schema({"block": pa.int64(), "shard": pa.int32(), **dict.fromkeys(_Answer._fields, pa.binary())})
+_COUNTS = "shard int, words binary, word_counts binary, phrases binary, phrase_counts binary"
+_QUESTIONS = "block bigint, shard int, asked_words binary, asked_phrases binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-_SHARD_PARTS = ("filter", "words", "word_counts")
-_NO_SHARD = (bytes(8), b"", b"")
+_TEXT_COMPRESSION_LEVEL = 6
 
 
 @dataclass(frozen=True)
@@ -74,9 +88,7 @@ def fit_language_model(documents: DataFrame, settings: ModelSettings = ModelSett
     """
     texts = documents.select(text_bytes().alias("text"))
     n_shards = math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / settings.text_bytes_per_shard)
-    counted = texts.mapInArrow(
-        partial(_count_blocks, settings, n_shards), "shard int, single boolean, keys binary, counts binary"
-    )
+    counted = texts.mapInArrow(partial(_count_blocks, settings, n_shards), _COUNTS)
     shards = materialize(
         counted.repartitionById(n_shards, "shard").mapInArrow(
             partial(_build_shard, settings.coding), from_arrow_schema(_SHARD)
@@ -103,28 +115,6 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return probe(texts, model.shards, scorer)
 
 
-class _Block:
-    """The n-grams of a block of texts: for each order, the hash of the one that ends at each token."""
-
-    def __init__(self, texts: pa.Array, order: int):
-        self.rows, tokens = flatten([hash_all([*text.lower().split(), _END]) for text in texts.to_pylist()])
-        self.firsts = np.flatnonzero(np.diff(self.rows, prepend=-1))
-        self.grams = [tokens]
-        for length in range(2, order + 1):
-            contexts = self.shifted(self.grams[-1], at_start=tokens[-1])
-            self.grams.append(chain_hashes(contexts + np.uint64(length), tokens))
-
-    def shifted(self, values: np.ndarray, at_start: np.generic) -> np.ndarray:
-        """For each token, the value of the token before it in its text."""
-        before = np.roll(values, 1)
-        before[self.firsts] = at_start
-        return before
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes in ascending order, and by order and token the index of its n-gram among them."""
-        return np.unique(np.stack(self.grams), return_inverse=True)
-
-
 @dataclass(frozen=True)
 class _Scorer:
     """What a task has to know of the model besides its shards."""
@@ -133,37 +123,56 @@ class _Scorer:
     n_shards: int
     smoothed_total: float
 
-    def look_up(self, shard: tuple[bytes, bytes, bytes], keys: np.ndarray) -> np.ndarray:
-        """For each key, its count by the filter and its exact count as a single token."""
-        encoded, words, word_counts = shard[0], np.frombuffer(shard[1], np.uint64), shard[2]
-        exact = np.zeros(len(keys))
-        if len(words):
-            nearest = words.searchsorted(keys).clip(max=len(words) - 1)
-            counts = np.frombuffer(word_counts, f"<u{len(word_counts) // len(words)}")
-            exact = np.where(words[nearest] == keys, counts[nearest], 0)
-        return np.column_stack([self.settings.coding.decode(encoded, keys), exact])
-
-    def score(self, ids: pa.Array, block: _Block, which: np.ndarray, answers: list[np.ndarray]) -> pa.RecordBatch:
-        """The scores of a block's texts, given what the shards answered for its distinct n-grams."""
-        approximate, exact = np.concatenate(answers).T
-        exact, counts = exact[which[0]], approximate[which[0]]
+    def look_up(self, shard: _Shard, words: np.ndarray, phrases: np.ndarray) -> _Answer:
+        """Probe a shard for keys that belong to it."""
+        known, exact = np.frombuffer(shard.words, np.uint64), np.zeros(len(words), np.uint64)
+        if len(known):
+            nearest = known.searchsorted(words).clip(max=len(known) - 1)
+            counts = np.frombuffer(shard.word_counts, f"<u{len(shard.word_counts) // len(known)}")
+            exact = np.where(known[nearest] == words, counts[nearest], exact)
+        levels = self.settings.coding.probe(shard.filter, np.concatenate([words, phrases]))
+        return _Answer(levels[: len(words)], exact, levels[len(words) :])
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """The probability, without a context, of tokens with these counts."""
+        return (counts + self.settings.pseudocount) / self.smoothed_total
+
+
+class _Block:
+    """Some rows to score, and their distinct n-grams, for each of which a shard is asked once."""
+
+    def __init__(self, rows: pa.RecordBatch, scorer: _Scorer):
+        self.ids, self.scorer = rows["doc_id"], scorer
+        self.grams = NGrams(rows["text"], scorer.settings.order, scorer.n_shards)
+        self.words, self.word_of = np.unique(self.grams.words, return_inverse=True)
+        self.phrases, self.phrase_of = np.unique(self.grams.phrases, return_inverse=True)
+
+    def questions(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """In ascending order, each shard that has to be asked, with the keys of its words and of its phrases."""
+        cuts = ShardCuts(self.words, self.phrases, self.scorer.n_shards)
+        words, phrases = np.split(self.words, cuts.words), np.split(self.phrases, cuts.phrases)
+        return zip(cuts.shards.tolist(), words, phrases, strict=True)
+
+    def scores(self, answers: Iterable[_Answer]) -> pa.RecordBatch:
+        """The scores of the rows, given the answers to ``questions`` in their order."""
+        settings, rows = self.scorer.settings, self.grams.rows
+        found = _Answer(*map(np.concatenate, zip(*answers, strict=True)))
+        exact, counts = found.word_counts[self.word_of], settings.coding.counts_at(found.word_levels)[self.word_of]
         n_texts_seen = counts[-1]
-        probability = (counts + self.settings.pseudocount) / self.smoothed_total
-        for longer in which[1:]:
-            contexts = block.shifted(counts, at_start=n_texts_seen)
+        probability = self.scorer.alone(counts)
+        for longer in settings.coding.counts_at(found.phrase_levels)[self.phrase_of]:
+            contexts = self.grams.shifted(counts, at_start=n_texts_seen)
             # No n-gram is commoner than its parts, which takes back many of the filter's false positives.
-            counts = np.minimum(approximate[longer], np.minimum(contexts, counts))
-            backoff = self.settings.backoff_weight * np.sqrt(contexts.clip(min=1))
+            counts = np.minimum(longer, np.minimum(contexts, counts))
+            backoff = settings.backoff_weight * np.sqrt(contexts.clip(min=1))
             probability = (counts + backoff * probability) / (contexts + backoff)
         return pa.record_batch(
             {
-                "doc_id": ids,
-                "n_tokens": np.bincount(block.rows),
-                "n_known": np.bincount(block.rows[exact > 0], minlength=len(ids)),
-                "unigram_score": np.bincount(
-                    block.rows, np.log10((exact + self.settings.pseudocount) / self.smoothed_total)
-                ),
-                "score": np.bincount(block.rows, np.log10(probability.clip(max=1))),
+                "doc_id": self.ids,
+                "n_tokens": np.bincount(rows),
+                "n_known": np.bincount(rows[exact > 0], minlength=len(self.ids)),
+                "unigram_score": np.bincount(rows, np.log10(self.scorer.alone(exact))),
+                "score": np.bincount(rows, np.log10(probability.clip(max=1))),
             }
         )
 
@@ -174,66 +183,37 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             yield batch[first:last]
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> dict[int, slice]:
-    """The stretch of ascending ``keys`` that belongs to each shard that has any."""
-    shards = (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-    bounds = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(keys)]
-    return {int(shards[first]): slice(first, last) for first, last in pairwise(bounds)}
-
-
 def _count_blocks(
     settings: ModelSettings, n_shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in _blocks(batches, settings.block_bytes):
-        for length, grams in enumerate(_Block(rows["text"], settings.order).grams, start=1):
-            keys, counts = np.unique(grams, return_counts=True)
-            parts = _by_shard(keys, n_shards)
-            yield pa.record_batch(
-                {
-                    "shard": pa.array(list(parts), pa.int32()),
-                    "single": [length == 1] * len(parts),
-                    "keys": [keys[part].tobytes() for part in parts.values()],
-                    "counts": [counts[part].astype(np.uint32).tobytes() for part in parts.values()],
-                }
-            )
-
-
-class _Tally:
-    """Counts by key. What has been added is summed whenever it outgrows the sums, which bounds the memory."""
-
-    def __init__(self):
-        self.keys, self.counts, self.waiting = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-
-    def add(self, pieces: pa.RecordBatch) -> None:
-        """Take in the packed keys and counts of some blocks."""
-        self.keys.append(np.frombuffer(b"".join(pieces["keys"].to_pylist()), np.uint64))
-        self.counts.append(np.frombuffer(b"".join(pieces["counts"].to_pylist()), np.uint32))
-        self.waiting += len(self.keys[-1])
-        if self.waiting > len(self.keys[0]):
-            self.sums()
-
-    def sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in ascending order, and their counts."""
-        if self.waiting:
-            keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
-            order = np.argsort(keys)
-            keys = keys[order]
-            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            self.keys, self.counts, self.waiting = [keys[firsts]], [np.add.reduceat(counts[order], firsts)], 0
-        return self.keys[0], self.counts[0]
+        grams = NGrams(rows["text"], settings.order, n_shards)
+        words, word_counts = np.unique(grams.words, return_counts=True)
+        phrases, phrase_counts = np.unique(grams.phrases, return_counts=True)
+        cuts = ShardCuts(words, phrases, n_shards)
+        yield pa.record_batch(
+            {
+                "shard": cuts.shards,
+                "words": list(map(rice.pack_ascending, np.split(words, cuts.words))),
+                "word_counts": list(map(rice.pack, np.split(word_counts, cuts.words))),
+                "phrases": list(map(rice.pack_ascending, np.split(phrases, cuts.phrases))),
+                "phrase_counts": list(map(rice.pack, np.split(phrase_counts, cuts.phrases))),
+            }
+        )
 
 
 def _build_shard(coding: LogFrequencyCoding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, grams, singles = None, _Tally(), _Tally()
-    for pieces in batches:
-        number = pieces["shard"][0].as_py()
-        grams.add(pieces)
-        singles.add(pieces.filter(pieces["single"]))
+    number, singles, longer = None, Tally(), Tally()
+    for batch in batches:
+        for piece in batch.to_pylist():
+            number = piece["shard"]
+            singles.add(rice.unpack_ascending(piece["words"]), rice.unpack(piece["word_counts"]))
+            longer.add(rice.unpack_ascending(piece["phrases"]), rice.unpack(piece["phrase_counts"]))
     if number is not None:
-        words, word_counts = singles.sums()
+        (words, word_counts), (phrases, phrase_counts) = singles.sums(), longer.sums()
         shard = {
             "shard": number,
-            "filter": coding.encode(*grams.sums()),
+            "filter": coding.encode(np.concatenate([words, phrases]), np.concatenate([word_counts, phrase_counts])),
             "words": words.tobytes(),
             "word_counts": word_counts.astype(np.min_scalar_type(word_counts.max(initial=0))).tobytes(),
             "tokens": int(word_counts.sum()),
@@ -243,78 +223,82 @@ def _build_shard(coding: LogFrequencyCoding, batches: Iterable[pa.RecordBatch])
 
 def _probe_broadcast_shards(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     """Shards are fetched and broadcast one by one, so the submitting process never holds the whole filter."""
-    context, stored = texts.sparkSession.sparkContext, shards.select("shard", *_SHARD_PARTS)
+    context, stored = texts.sparkSession.sparkContext, shards.select("shard", *_Shard._fields)
     everywhere = {row.shard: context.broadcast(row[1:]) for row in stored.toLocalIterator(prefetchPartitions=True)}
 
+    def shard_of(number: int) -> _Shard:
+        return _Shard(*everywhere[number].value) if number in everywhere else _Shard()
+
     def score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _blocks(batches, scorer.settings.block_bytes):
-            block = _Block(rows["text"], scorer.settings.order)
-            keys, which = block.distinct()
-            answers = [
-                scorer.look_up(everywhere[shard].value if shard in everywhere else _NO_SHARD, keys[part])
-                for shard, part in _by_shard(keys, scorer.n_shards).items()
-            ]
-            yield scorer.score(rows["doc_id"], block, which, answers)
+            block = _Block(rows, scorer)
+            yield block.scores(scorer.look_up(shard_of(number), *keys) for number, *keys in block.questions())
 
     return texts.mapInArrow(score_blocks, _SCORES)
 
 
-def _squeeze(arrays: Iterable[np.ndarray]) -> list[bytes]:
-    """Compress arrays of eight-byte numbers, with their bytes grouped by significance."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(array.view(np.uint8).reshape(-1, 8).T.tobytes()) for array in arrays]
+def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
+    """Blocks are stored under a number, ask for each of their n-grams once, and meet the answers by that number."""
+    packed = texts.mapInArrow(partial(_compress_blocks, scorer.settings.block_bytes), "rows binary")
+    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+    answers = (
+        blocks.mapInArrow(partial(_ask, scorer), _QUESTIONS)
+        .unionByName(shards, allowMissingColumns=True)
+        .repartitionById(scorer.n_shards, "shard")
+        .sortWithinPartitions(F.asc_nulls_first("block"))
+        .mapInArrow(partial(_answer, scorer), from_arrow_schema(_ANSWER))
+    )
 
+    def conclude(stored: pa.Table, answered: pa.Table) -> pa.Table:
+        parts = answered.sort_by("shard").select(_Answer._fields).to_pylist()
+        block = _stored_block(stored["rows"][0], scorer)
+        return pa.table(block.scores(_Answer(*map(rice.unpack, part.values())) for part in parts))
 
-def _expand(squeezed: pa.Array, kind: type[np.generic]) -> list[np.ndarray]:
-    """The arrays that ``_squeeze`` was given, flattened."""
-    planes = map(zstandard.ZstdDecompressor().decompress, squeezed.to_pylist())
-    return [np.frombuffer(content, np.uint8).reshape(8, -1).T.ravel().view(kind) for content in planes]
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, _SCORES)
 
 
-def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    """Blocks are stored under a number, ask for each of their n-grams once, and meet the answers by that number."""
+def _compress_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _TEXT_COMPRESSION_LEVEL), use_threads=False)
+    for rows in _blocks(batches, block_bytes):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _blocks(batches, scorer.settings.block_bytes):
-            yield pa.record_batch(
-                {name: pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in rows.column_names}
-            )
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, packed in zip(batch["block"].to_pylist(), batch["text"], strict=True):
-                keys, _ = _Block(packed.values, scorer.settings.order).distinct()
-                parts = _by_shard(keys, scorer.n_shards)
-                asked = _squeeze(keys[part] for part in parts.values())
-                yield pa.record_batch(
-                    {"block": [number] * len(parts), "shard": pa.array(list(parts), pa.int32()), "keys": asked}
-                )
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task gets its shard first, as a row without a block, and then streams through the questions."""
-        shard = _NO_SHARD
-        for batch in batches:
-            if not batch["block"][0].is_valid:
-                shard, batch = tuple(batch[name][0].as_py() for name in _SHARD_PARTS), batch[1:]
-            asked = _expand(batch["keys"], np.uint64)
-            counts = scorer.look_up(shard, np.concatenate([np.empty(0, np.uint64), *asked]))
-            bounds = pairwise(np.cumsum([0, *map(len, asked)]))
+def _stored_block(compressed: pa.BinaryScalar, scorer: _Scorer) -> _Block:
+    return _Block(pa.ipc.open_stream(compressed.as_buffer()).read_next_batch(), scorer)
+
+
+def _ask(scorer: _Scorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, compressed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+            shards, words, phrases = zip(*_stored_block(compressed, scorer).questions(), strict=True)
             yield pa.record_batch(
-                [batch["block"], batch["shard"], _squeeze(counts[a:b] for a, b in bounds)], schema=_ANSWER
+                {
+                    "block": [number] * len(shards),
+                    "shard": pa.array(shards, pa.int32()),
+                    "asked_words": list(map(rice.pack_ascending, words)),
+                    "asked_phrases": list(map(rice.pack_ascending, phrases)),
+                }
             )
 
-    def conclude(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(packed["text"][0].values, scorer.settings.order)
-        counts = [part.reshape(-1, 2) for part in _expand(answers.sort_by("shard")["counts"], np.float64)]
-        return pa.table(scorer.score(packed["doc_id"][0].values, block, block.distinct()[1], counts))
 
-    packed = texts.mapInArrow(pack, "doc_id array<bigint>, text array<binary>")
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    questions = blocks.mapInArrow(ask, "block bigint, shard int, keys binary")
-    answers = (
-        questions.unionByName(shards, allowMissingColumns=True)
-        .repartitionById(scorer.n_shards, "shard")
-        .sortWithinPartitions(F.asc_nulls_first("block"))
-        .mapInArrow(answer, from_arrow_schema(_ANSWER))
-    )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, _SCORES)
+def _answer(scorer: _Scorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task gets its shard first, as a row without a block, and then streams through the questions."""
+    shard = _Shard()
+    for batch in batches:
+        if not batch["block"][0].is_valid:
+            shard, batch = _Shard(*(batch[name][0].as_py() for name in _Shard._fields)), batch[1:]
+        if not len(batch):
+            continue
+        (words, word_cuts), (phrases, phrase_cuts) = map(_joined_keys, (batch["asked_words"], batch["asked_phrases"]))
+        found = zip(scorer.look_up(shard, words, phrases), (word_cuts, word_cuts, phrase_cuts), strict=True)
+        packed = [list(map(rice.pack, np.split(numbers, cuts))) for numbers, cuts in found]
+        yield pa.record_batch([batch["block"], batch["shard"], *packed], schema=_ANSWER)
+
+
+def _joined_keys(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of several questions in one array, and where to split it again."""
+    parts = list(map(rice.unpack_ascending, packed.to_pylist()))
+    return np.concatenate(parts), np.cumsum(list(map(len, parts)))[:-1]
