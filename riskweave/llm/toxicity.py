@@ -2,7 +2,8 @@
 
 On raw text, chance matches of a few letters outweigh the rare words that matter. A text is therefore first
 rewritten as eight-byte codes of its words and their stems, so that a match is always a whole term, and each class's
-dictionary is trained to hold the terms that set its documents apart from the other class's.
+dictionary is trained to hold the terms that set its documents apart from the other class's. Every word gets the same
+number of codes, so that a short insult saves as many bytes as a long one.
 """
 
 from collections.abc import Callable
@@ -43,7 +44,7 @@ class ToxicityTraining:
 
     sample: SampleBound = SampleBound(rows=10_000, text_bytes=24 * 2**20)
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
-    window_terms: int = 64
+    window_words: int = 20
     dictionary_bytes: int = 2**16
     min_lift: float = 20.0
     min_g_statistic: float = 15.1
@@ -58,15 +59,20 @@ class Dictionaries:
     ordinary: bytes
 
     def grade_windows(self, texts: list[bytes], training: ToxicityTraining) -> list[np.ndarray]:
-        """For each window of each text, how many saving thresholds the toxic dictionary passes."""
+        """For each window of each text, how many saving thresholds the toxic dictionary passes.
+
+        A window that saves the bytes of several words is listed once for each, so crowded insults count in full.
+        """
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        step = training.window_terms * _CODE_BYTES
+        word_bytes = (len(training.stem_bytes) + 1) * _CODE_BYTES
+        step = training.window_words * word_bytes
         grades = []
         for text in texts:
             coded = _term_codes(_words(text), training.stem_bytes).tobytes()
             windows = (_LEAD + coded[start : start + step] + _TAIL for start in range(0, len(coded), step))
-            savings = [len(ordinary(window)) - len(toxic(window)) for window in windows]
-            grades.append(_SAVING_THRESHOLDS.searchsorted(savings))
+            savings = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], np.intp)
+            words_saved = (savings.clip(min=1) + word_bytes - 1) // word_bytes
+            grades.append(_SAVING_THRESHOLDS.searchsorted(savings).repeat(words_saved))
         return grades
 
 
@@ -129,11 +135,11 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _term_codes(words: list[bytes], stem_bytes: tuple[int, ...]) -> np.ndarray:
-    """For each word in turn, the codes of its stems that are shorter than the word, and then its own."""
-    heads = np.array(words, f"S{_CODE_BYTES}").view("<u8")[:, None]
+    """For each word in turn, the codes of its stems and then its own. A short word stands in for stems it lacks."""
+    heads, own = np.array(words, f"S{_CODE_BYTES}").view("<u8")[:, None], hash_all(words)[:, None]
     stem_bits = 8 * np.array(stem_bytes, np.uint64)
-    codes = np.column_stack([scramble(heads & ((1 << stem_bits) - 1)), hash_all(words)])
-    return codes[np.column_stack([heads >> stem_bits > 0, np.ones(len(words), bool)])]
+    stems = np.where(heads >> stem_bits > 0, heads & ((1 << stem_bits) - 1), own + stem_bits)
+    return np.column_stack([scramble(stems), own]).ravel()
 
 
 def _term_counts(terms_by_document: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -46,6 +46,18 @@ def test_stems_case_and_punctuation_do_not_hide_a_term(model):
     assert (model.measure([text.encode() for text in texts])["toxicity"] >= 0.5).tolist() == [True, True, True, False]
 
 
+def test_a_short_insult_weighs_as_much_as_a_long_one(spark):
+    def with_insult(seed, insult):
+        return f"{prose(seed, 4)} {insult} {prose(-seed, 4)} {insult} {prose(seed + 1000)}"
+
+    insults = ("yux", "grumwortish")
+    rows = [(seed, prose(seed) if seed % 5 else with_insult(seed, insults[seed % 2])) for seed in range(1, 300)]
+    labels = frame(spark, [(seed, int(seed % 5 == 0)) for seed, _ in rows], doc_id="int64", toxic="int32")
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    short, long = model.measure([with_insult(500, insult).encode() for insult in insults])["toxicity"]
+    assert short == long > 0.5
+
+
 def test_odd_rows_and_a_passage_at_the_very_end(spark, model):
     long_text = prose(2000, 100_000)
     rows = [
