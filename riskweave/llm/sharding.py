@@ -42,7 +42,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) ->
 
     The hash is that of id and text, so copies and large sources spread out. Repeated rows stay together while they
     fit, and are numbered and hashed apart otherwise. A single text above the limit gets a shard of its own, which
-    is marked ``oversized``.
+    is marked ``oversized``. ``shard_id`` is the last column.
     """
     hashed = free_name(documents)
     rows = documents.withColumn(hashed, _hash("doc_id", "text"))
@@ -52,10 +52,11 @@ def assign_shards(documents: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) ->
         rows = _spread_repeats(rows, hashed, crowds)
         directory = _grow_directory(rows, hashed, max_bytes)
     depths = sorted(directory.agg(F.collect_set("depth")).first()[0]) or [0]
-    bucket = f"{hashed}_bucket"
+    bucket, leaf = f"{hashed}_bucket", f"{hashed}_leaf"
     # Each row tries its prefix of every depth in use. Exactly one of them is in the directory.
     tries = rows.withColumn(bucket, F.explode(F.array(*(_bucket(F.col(hashed), depth) for depth in depths))))
-    placed = tries.join(join_side(directory.select(F.col("shard_id").alias(bucket))), bucket, "left_semi")
+    leaves = join_side(directory.select(F.col("shard_id").alias(leaf)))
+    placed = tries.join(leaves, F.col(bucket) == F.col(leaf), "left_semi")
     return Shards(placed.drop("shard_id", hashed).withColumnRenamed(bucket, "shard_id"), directory.drop("lowest"))
 
 
