@@ -3,16 +3,15 @@
 Both sides are turned into templates, in which these slots are typed placeholders, and windows of the templates are
 joined by hash. Windows at the same offset between a document and an item form an alignment. Its slots are
 consistent if each value of the item is always replaced by the same value, and no two names by one. A window counts
-if it is verbatim or its alignment is consistent.
+if it is verbatim, or if its alignment is consistent and has enough plain words, those outside slots, to be no chance.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.cluster import materialize
 from riskweave.llm.frames import IDENTITY, attach, free_name, identity, join_side, named
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -46,6 +45,7 @@ SENTENCE_OPENERS = """
 class MatchSettings:
     """A document holds an item if it matches ``min_tokens`` of the item's tokens, or ``min_coverage`` of them all.
 
+    A passage with changed values counts if it has ``min_plain_words`` words outside its slots.
     An item shorter than a window has to occur whole and verbatim. One below ``min_item_tokens``, such as a bare
     "Yes", is evidence of nothing and matches no document.
     """
@@ -54,6 +54,7 @@ class MatchSettings:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_item_tokens: int = 5
+    min_plain_words: int = 4
 
 
 def with_templates(rows: DataFrame) -> DataFrame:
@@ -91,25 +92,21 @@ def benchmark_matches(
     """
     index = join_side(_item_windows(benchmark, settings), 4 * F.octet_length(F.to_json("expected")))
     lengths = sorted(index.agg(F.collect_set("length")).first()[0]) or [settings.window_tokens]
-    windows = _windows(with_templates(documents.select(*named(identity()), "text")), lengths, settings)
-    hits = (
-        windows.select(*IDENTITY, "key", F.col("at").alias("found_at"), _window_of("words").alias("found"))
-        .join(join_side(index.select("key").distinct()), "key", "left_semi")
-        .join(index, "key")
-    )
+    hits = _hits(_windows(with_templates(documents.select(*named(identity()), "text")), lengths), index)
     pair = [*IDENTITY, "item_id", "item_hash", "item_tokens"]
     covered = F.sequence("at", F.col("at") + F.col("length") - 1)
     slots = F.filter(F.arrays_zip("kind", "expected", "found"), lambda cell: cell["kind"].isin(NUMBER, NAME, UNIT))
-    alignments = hits.groupBy(*pair, (F.col("found_at") - F.col("at")).alias("offset")).agg(
+    alignments = hits.groupBy(*pair, "offset").agg(
         _union(covered).alias("covered"),
         _union(F.when(F.col("found") == F.col("expected"), covered)).alias("verbatim"),
         _union(slots).alias("slots"),
+        F.size(_union(F.col("plain"))).alias("plain_words"),
     )
-    consistent = _consistent(F.col("slots"))
+    credible = (F.col("plain_words") >= settings.min_plain_words) & _consistent(F.col("slots"))
     changed = F.filter("slots", lambda cell: cell["expected"] != cell["found"])["expected"]
     matches = alignments.groupBy(*pair).agg(
-        F.size(_union(F.when(consistent, F.col("covered")).otherwise(F.col("verbatim")))).alias("matched_tokens"),
-        F.size(_union(F.when(consistent, changed))).alias("changed_slots"),
+        F.size(_union(F.when(credible, F.col("covered")).otherwise(F.col("verbatim")))).alias("matched_tokens"),
+        F.size(_union(F.when(credible, changed))).alias("changed_slots"),
     )
     enough = F.least(F.lit(settings.min_tokens), settings.min_coverage * F.col("item_tokens"))
     return matches.where(F.col("matched_tokens") >= enough).drop("item_hash")
@@ -139,7 +136,10 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The windows of each item as written, and with its names as plain words for copies in one case throughout."""
+    """The windows of each item as written, and with its names as plain words for copies in one case throughout.
+
+    ``plain`` lists the positions of a window's plain words. A ``blank`` key is made of placeholders alone.
+    """
     items = with_templates(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct())
     nameless = F.zip_with("template", "words", lambda kind, word: F.when(kind == NAME, word).otherwise(kind))
     variants = items.select(
@@ -151,33 +151,59 @@ def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
         F.explode(F.array("template", nameless)).alias("template"),
     )
     lengths = list(range(min(settings.min_item_tokens, settings.window_tokens), settings.window_tokens + 1))
+    places = F.transform(_window_of("template"), lambda token, step: F.when(~token.startswith("<"), F.col("at") + step))
     return (
-        _windows(variants, lengths, settings)
+        _windows(variants, lengths)
         .where(F.col("length") == F.least("item_tokens", F.lit(settings.window_tokens)))
-        .withColumns({"expected": _window_of("words"), "kind": _window_of("kinds")})
-        .select("key", "item_id", "item_hash", "item_tokens", "at", "length", "expected", "kind")
+        .withColumns({"expected": _window_of("words"), "kind": _window_of("kinds"), "plain": F.array_compact(places)})
+        .withColumn("blank", ~F.col("literal") & (F.size("plain") == 0))
+        .select("key", "item_id", "item_hash", "item_tokens", "at", "length", "expected", "kind", "plain", "blank")
         .distinct()
     )
 
 
-def _windows(templates: DataFrame, lengths: list[int], settings: MatchSettings) -> DataFrame:
-    """A row for each position ``at`` and ``length``, with the window's ``key``.
+def _windows(templates: DataFrame, lengths: list[int]) -> DataFrame:
+    """For each position ``at`` and ``length``, the ``key`` of the ``literal`` words and, with slots, of the template.
 
-    A window that is short or mostly slots would fit almost anywhere, so it is hashed by its words instead. The
-    outer form of the generator keeps Spark from tokenising a second time just to skip empty texts.
+    The literal key finds a verbatim copy whatever its case. The outer form of the generator keeps Spark from
+    tokenising a second time just to skip empty texts.
     """
     at = F.col("at")
 
-    def key(length: int) -> Column:
-        words, template = ([F.get(name, at + step) for step in range(length)] for name in ("words", "template"))
-        if length < settings.window_tokens:
-            return F.xxhash64(*words)
-        n_slots = reduce(add, (token.startswith("<").cast("int") for token in template))
-        return F.when(2 * n_slots > length, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
+    def key(tokens: str, length: int) -> Column:
+        return F.xxhash64(*(F.get(tokens, at + step) for step in range(length)))
+
+    def entries(length: int) -> list[Column]:
+        by_words, by_template = F.col(f"words_{length}"), F.col(f"template_{length}")
+        return [
+            F.struct(F.lit(length).alias("length"), F.lit(literal).alias("literal"), value.alias("key"))
+            for literal, value in ((True, by_words), (False, F.when(by_template != by_words, by_template)))
+        ]
 
-    keys = [F.struct(F.lit(length).alias("length"), key(length).alias("key")) for length in lengths]
-    positions = templates.select("*", F.posexplode_outer("template").alias("at", "token"))
-    return positions.select("*", F.inline(F.array(*keys))).where(at + F.col("length") <= F.size("words"))
+    hashes = {f"{tokens}_{length}": key(tokens, length) for tokens in ("words", "template") for length in lengths}
+    positions = templates.select("*", F.posexplode_outer("template").alias("at", "token")).withColumns(hashes)
+    keyed = positions.select("*", F.inline(F.array(*(entry for length in lengths for entry in entries(length)))))
+    return keyed.where(F.col("key").isNotNull() & (at + F.col("length") <= F.size("words"))).drop(*hashes)
+
+
+def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The items' windows, each with the words ``found`` under its key in a document and their ``offset``.
+
+    A blank key fits every place in a list of numbers or names, and cannot count without plain words in the same
+    alignment. It is therefore looked up at the offsets that other windows propose, not paired with all those places.
+    """
+    found = windows.select(*IDENTITY, "key", F.col("at").alias("found_at"), _window_of("words").alias("found"))
+    candidates = found.join(join_side(index.select("key").distinct()), "key", "left_semi")
+    blanks, offset = index.where("blank"), F.col("found_at") - F.col("at")
+    if blanks.isEmpty():
+        return candidates.join(index, "key").withColumn("offset", offset)
+    candidates = materialize(candidates)
+    anchored = candidates.join(index.where(~F.col("blank")), "key").withColumn("offset", offset)
+    offsets = anchored.join(blanks, "item_hash", "left_semi").select(*IDENTITY, "item_hash", "offset").distinct()
+    proposed = offsets.join(blanks, "item_hash").withColumn("found_at", F.col("offset") + F.col("at"))
+    place = F.struct(*IDENTITY, "found_at", "key").alias("place")
+    filled = proposed.select("*", place).join(candidates.select(place, "found"), "place").drop("place")
+    return anchored.unionByName(filled)
 
 
 def _window_of(tokens: str) -> Column:
