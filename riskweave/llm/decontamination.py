@@ -16,8 +16,18 @@ from riskweave.llm.frames import IDENTITY, attach, free_name, identity, join_sid
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# A token is a number with its separators, a run of letters or the sign of a unit. Punctuation is none.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
+# A token is a run of letters, a number with its separators, the sign of a unit or, in a script without spaces, one
+# letter with its marks. Punctuation is none. ASCII letters are tried first, which spares them the test of the ranges.
+_TOKEN = (
+    rf"(?:[a-zA-Z]++|(?=[^\x00-\x7F])[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++"
+    r"|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]|\p{L}\p{M}*+"
+)
 
 # English numbers that are written as words.
 NUMBER_WORDS = """
@@ -45,9 +55,9 @@ SENTENCE_OPENERS = """
 class MatchSettings:
     """A document holds an item if it matches ``min_tokens`` of the item's tokens, or ``min_coverage`` of them all.
 
-    A passage with changed values counts if it has ``min_plain_words`` words outside its slots.
-    An item shorter than a window has to occur whole and verbatim. One below ``min_item_tokens``, such as a bare
-    "Yes", is evidence of nothing and matches no document.
+    A passage with changed values counts if it has ``min_plain_words`` words outside its slots. An item below
+    ``min_item_tokens``, such as a bare "Yes", is evidence of nothing and matches no document. One that is shorter
+    than a window has to occur whole, and may have changed values if its plain words alone reach ``min_item_tokens``.
     """
 
     window_tokens: int = 8
@@ -102,7 +112,9 @@ def benchmark_matches(
         _union(slots).alias("slots"),
         F.size(_union(F.col("plain"))).alias("plain_words"),
     )
-    credible = (F.col("plain_words") >= settings.min_plain_words) & _consistent(F.col("slots"))
+    short = F.col("item_tokens") < settings.window_tokens
+    plain_needed = F.when(short, settings.min_item_tokens).otherwise(settings.min_plain_words)
+    credible = (F.col("plain_words") >= plain_needed) & _consistent(F.col("slots"))
     changed = F.filter("slots", lambda cell: cell["expected"] != cell["found"])["expected"]
     matches = alignments.groupBy(*pair).agg(
         F.size(_union(F.when(credible, F.col("covered")).otherwise(F.col("verbatim")))).alias("matched_tokens"),
