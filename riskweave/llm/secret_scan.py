@@ -40,11 +40,15 @@ BASE_DICTIONARY = tuple(
 )
 
 # A candidate is the value assigned to a word that announces a credential, or a long run of the characters of
-# hexadecimal and Base64 that is not just a word in lower case.
+# hexadecimal and Base64 that is not just a word in lower case. Neither ends with the sign of the next assignment.
 _LEAD_IN = r"""[:=] ?["']?"""
-_ASSIGNED = rf"""(?=[:=])(?<=(?i:{_SECRET_WORDS})["']? ?){_LEAD_IN}[^\s"']{{6,}}+"""
-_RUN = r"(?<![A-Za-z0-9+/_-])(?=.[a-z/_-]*+[A-Z0-9+])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![^\s\"']))?"
-_CANDIDATE = f"{_ASSIGNED}|{_RUN}"
+_ASSIGNMENT = rf"""(?=[:=])(?<=(?i:{_SECRET_WORDS})["']? ?){_LEAD_IN}(?=[^\s"']{{6}})"""
+_ASSIGNED = rf"""{_ASSIGNMENT}(?:[^\s"'](?![ "'])|(?!{_ASSIGNMENT})[^\s"'])++"""
+_PADDING = rf"""(?!{_ASSIGNMENT})={{1,2}}(?![^\s"'])"""
+_RUN = rf"(?<![A-Za-z0-9+/_-])(?=.[a-z/_-]*+[A-Z0-9+])[A-Za-z0-9+/_-]{{16,}}+(?:{_PADDING})?"
+
+# No match is shorter than six characters, so this many neighbours on a side fill the context.
+_NEIGHBOURS = CONTEXT_CHARACTERS // 6 + 1
 
 _FINDING = ("path", "before", "candidate", "after")
 
@@ -73,29 +77,26 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
 
     ``start`` and ``end`` count code points from 0, and the end is not included. ``path`` names the column that says
     where a text comes from. A null text has no candidates, and rows that agree in id, path and text are listed once.
+    Assigned values and long runs are searched apart, and a run within an assigned value is listed as that value.
+    ``before`` and ``after`` are the text next to the candidate, other candidates included.
     """
-    texts = documents.where(F.col("text").rlike(_CANDIDATE)).select(
-        *named(identity()),
-        F.col(path).alias("path"),
-        F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("match"),
-        F.split("text", _CANDIDATE).alias("gap"),
-    )
-    surroundings = F.arrays_zip("match", "gap", F.slice("gap", 2, F.size("match")).alias("next_gap"))
-    pieces = texts.select(*IDENTITY, "path", F.posexplode(surroundings).alias("number", "piece"))
-    lead_in = F.regexp_extract("piece.match", f"^{_LEAD_IN}", 0)
-    found = pieces.where(F.col("piece.match").isNotNull()).select(
-        *IDENTITY,
-        "path",
-        "number",
-        (F.length("piece.gap") + F.length("piece.match")).alias("advance"),
-        F.right(F.concat("piece.gap", lead_in), F.lit(CONTEXT_CHARACTERS)).alias("before"),
-        F.regexp_replace("piece.match", f"^{_LEAD_IN}", "").alias("candidate"),
-        F.left("piece.next_gap", F.lit(CONTEXT_CHARACTERS)).alias("after"),
-    )
-    end = F.sum("advance").over(Window.partitionBy(*IDENTITY, "path").orderBy("number"))
-    return found.distinct().select(
-        "doc_id", "path", (end - F.length("candidate")).alias("start"), end.alias("end"), "before", "candidate", "after"
+    width = F.lit(CONTEXT_CHARACTERS)
+    in_turn = Window.partitionBy(*IDENTITY, "path", "pattern").orderBy("number")
+    earlier = F.collect_list("tail").over(in_turn.rowsBetween(-_NEIGHBOURS, -1))
+    later = F.collect_list("head").over(in_turn.rowsBetween(1, _NEIGHBOURS))
+    end = F.sum("advance").over(in_turn)
+    placed = _matches(documents, path).withColumns(
+        {
+            "start": end - F.length("candidate"),
+            "end": end,
+            "before": F.right(F.concat_ws("", earlier, "before"), width),
+            "after": F.left(F.concat_ws("", "after", later), width),
+        }
     )
+    by_place = Window.partitionBy(*IDENTITY, "path").orderBy("start", "pattern")
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = placed.withColumn("reached", F.coalesce(reached, F.lit(0))).where(F.col("end") > F.col("reached"))
+    return outermost.select("doc_id", "path", "start", "end", "before", "candidate", "after")
 
 
 def fit_secret_model(findings: DataFrame, training: ForestTraining = ForestTraining()) -> SecretModel:
@@ -136,6 +137,39 @@ def scan_secrets(documents: DataFrame, model: SecretModel, path: str = "source")
     return with_secret_scores(find_candidates(documents, path), model)
 
 
+def _matches(documents: DataFrame, path: str) -> DataFrame:
+    """The numbered matches of each pattern, with ``before`` and ``after`` as far as that pattern's next match.
+
+    ``tail`` is the text that ends with a match and ``head`` the text that begins with it. Its neighbours complete
+    their context from these, so no row has to carry or search the whole text.
+    """
+    cuts = [
+        F.struct(F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"), F.split("text", pattern).alias("gap"))
+        for pattern in (_ASSIGNED, _RUN)
+    ]
+    texts = (
+        documents.where(F.col("text").rlike(f"{_ASSIGNMENT}|{_RUN}"))
+        .select(*named(identity()), F.col(path).alias("path"), F.posexplode(F.array(*cuts)).alias("pattern", "cut"))
+        .select(*IDENTITY, "path", "pattern", "cut.*")
+    )
+    surroundings = F.arrays_zip("match", "gap", F.slice("gap", 2, F.size("match")).alias("next_gap"))
+    pieces = texts.select(*IDENTITY, "path", "pattern", F.posexplode(surroundings).alias("number", "piece"))
+    lead_in, width = F.regexp_extract("piece.match", f"^{_LEAD_IN}", 0), F.lit(CONTEXT_CHARACTERS)
+    found = pieces.where(F.col("piece.match").isNotNull()).select(
+        *IDENTITY,
+        "path",
+        "pattern",
+        "number",
+        (F.length("piece.gap") + F.length("piece.match")).alias("advance"),
+        F.right(F.concat("piece.gap", lead_in), width).alias("before"),
+        F.regexp_replace("piece.match", f"^{_LEAD_IN}", "").alias("candidate"),
+        F.left("piece.next_gap", width).alias("after"),
+        F.right(F.concat("piece.gap", "piece.match"), width).alias("tail"),
+        F.left(F.concat("piece.match", "piece.next_gap"), width).alias("head"),
+    )
+    return found.distinct()
+
+
 def _common_words(findings: DataFrame, limit: int) -> list[str]:
     """The commonest words around the findings, as a dictionary of the languages in which the texts are written."""
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(r"(?<= )[a-z]{3,16}(?= )"), 0)
