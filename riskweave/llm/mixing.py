@@ -14,7 +14,7 @@ from functools import reduce
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.cluster import collect_bounded, materialize
@@ -62,31 +62,65 @@ def with_copies(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     The last undecided document of a source is rounded to the nearer side, so the source misses its target by at
     most half of that document. A null source is a source. A text without words is not taken. Rows that agree in id,
-    source and text are rounded as one. The result depends on the seed, and not on the order or layout of the rows.
+    source and text share their copies as evenly as whole numbers allow. The result depends on the seed, and not on
+    the order or layout of the rows.
     """
-    return attach(documents, _decisions(documents, mixture), _unit())
+    decision = free_name(documents)
+    fields = {name: F.col(decision)[name] for name in ("size", "source_size", "target", "copies")}
+    return _with_decision(documents, mixture, decision).withColumns(fields).drop(decision)
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each unchanged row as often as ``with_copies`` says."""
-    copies = free_name(documents)
-    decided = _decisions(documents, mixture).select(*_unit(), F.col("copies").alias(copies))
-    repeated = attach(documents, decided, _unit()).withColumn(
-        copies, F.explode(F.array_repeat(F.lit(1), F.col(copies)))
-    )
-    return repeated.drop(copies)
+    decision = free_name(documents)
+    repeats = F.explode(F.array_repeat(F.lit(1), F.col(decision)["copies"]))
+    return _with_decision(documents, mixture, decision).withColumn(decision, repeats).drop(decision)
 
 
 def _unit() -> dict[str, Column]:
     return identity() | {"source": F.col("source").cast("string")}
 
 
+def _with_decision(documents: DataFrame, mixture: Mixture, name: str) -> DataFrame:
+    """Add each row's decision as the struct ``name``. Only the rows of units with spare copies are numbered."""
+    decisions = _decisions(documents, mixture)
+    facts = decisions.select(*_unit(), F.struct("size", "source_size", "target", "copies", "spare").alias(name))
+    decided = attach(documents, facts, _unit())
+    if decisions.where(F.col("spare") > 0).isEmpty():
+        return decided
+    decision, number = F.col(name), free_name(decided)
+    copies = decision["copies"] + (F.col(number) <= decision["spare"]).cast("int")
+    uneven = _numbered_within_units(decided.where(decision["spare"] > 0), number)
+    shared_out = uneven.withColumn(name, decision.withField("copies", copies)).drop(number)
+    return decided.where(decision["spare"] == 0).union(shared_out)
+
+
+def _numbered_within_units(rows: DataFrame, name: str) -> DataFrame:
+    """Number each unit's rows from 1, in the order of a hash of all their columns.
+
+    Equal rows are numbered in batches, one for each partition, so the texts of a large unit never meet in one task.
+    """
+    batch, earlier = f"{name}_batch", f"{name}_earlier"
+    content = F.xxhash64(F.struct("*").cast("string")).alias("content")
+    batched = materialize(rows.withColumn(batch, F.struct(content, F.spark_partition_id().alias("partition"))))
+    keys = _unit() | {"batch": F.col(batch)}
+    so_far = F.sum("count").over(Window.partitionBy(*_unit()).orderBy("batch"))
+    offsets = batched.groupBy(*named(keys)).count().select(*keys, (so_far - F.col("count")).alias(earlier))
+    within = F.row_number().over(Window.partitionBy(*keys.values()).orderBy(earlier))
+    return attach(batched, offsets, keys).withColumn(name, F.col(earlier) + within).drop(batch, earlier)
+
+
 def _decisions(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each unit of rows that agree in id, source and text: the ``copies`` of each, and the ``spare`` ones.
+
+    A unit is sure of the whole documents that its rows are due together. Only the fraction of one enters the tree.
+    """
     sized = documents.select(
         *named(_unit()), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     )
-    units = materialize(sized.groupBy(*_unit(), "size").agg(F.sum("size").alias("mass")))
-    totals = units.groupBy("source").agg(F.sum("mass").alias("source_size"), F.count("*").alias("n_units"))
+    units = materialize(sized.groupBy(*_unit(), "size").agg(F.count("*").alias("n_rows")))
+    words = F.col("size") * F.col("n_rows")
+    totals = units.groupBy("source").agg(F.sum(words).alias("source_size"), F.count("*").alias("n_units"))
     sources = collect_bounded(totals, mixture.max_sources, "sources").to_pylist()
     targets = source_targets({row["source"]: row["source_size"] for row in sources}, mixture)
     for row in sources:
@@ -95,14 +129,13 @@ def _decisions(documents: DataFrame, mixture: Mixture) -> DataFrame:
     planned = attach(
         units, join_side(plan, F.coalesce(F.octet_length("source"), F.lit(0))), {"source": F.col("source")}
     )
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size") * F.col("n_rows")).otherwise(0.0)
     lot = F.xxhash64(F.lit(mixture.seed), *_unit())
-    entrants = planned.withColumns(
-        {"sure": F.floor(rate), "chance": rate % 1, "lot": lot, "node": F.pmod(lot, "leaves")}
-    )
+    entrants = planned.withColumns({"sure": F.floor(due), "chance": due % 1, "lot": lot, "node": F.pmod(lot, "leaves")})
     rounded = _round_up_the_tree(entrants, max((row["leaves"] for row in sources), default=1), mixture.fan_in)
-    copies = (F.col("sure") + F.round("chance")).cast("int")
-    return rounded.select(*_unit(), "size", "source_size", "target", copies.alias("copies"))
+    taken = rounded.withColumn("taken", F.col("sure") + F.round("chance").cast("bigint"))
+    shares = {"copies": F.expr("taken DIV n_rows").cast("int"), "spare": F.col("taken") % F.col("n_rows")}
+    return taken.select(*_unit(), "size", "source_size", "target", *named(shares))
 
 
 def _round_up_the_tree(entrants: DataFrame, width: int, fan_in: int) -> DataFrame:
@@ -127,7 +160,7 @@ def _play_node(node: pa.Table) -> pa.Table:
     their lengths, so neither document's expected chance changes.
     """
     node = node.sort_by("lot")
-    chances, masses, draws = (node[name].to_pylist() for name in ("chance", "mass", "draw"))
+    chances, masses, draws = (node[name].to_pylist() for name in ("chance", "size", "draw"))
     held = [chance * mass for chance, mass in zip(chances, masses, strict=True)]
     holder = None
     for rival in range(len(node)):

@@ -6,7 +6,7 @@ import pytest
 
 from riskweave.llm.mixing import Mixture, mix_sources, source_targets, with_copies
 from riskweave.llm.queries import source_mix
-from tests.llm.support import by_id, by_sql, documents, keeps_own_columns, prose
+from tests.llm.support import by_id, by_sql, documents, frame, keeps_own_columns, prose
 
 
 def test_targets_worked_by_hand():
@@ -34,6 +34,25 @@ def test_a_deep_tree_is_exact_fair_to_all_lengths_and_blind_to_layout(spark):
     assert not by_id(with_copies(docs, replace(mixture, seed=7))).copies.equals(mixed.copies)
 
 
+def test_a_source_of_repeated_rows_meets_its_target(spark):
+    docs = documents(spark, [(None, "x y z", "web")] * 10_000, clashing=True).repartition(3)
+    mixture = Mixture([1], total_share=1.3)
+    assert dict(with_copies(docs, mixture).groupBy("copies").count().collect()) == {1: 7000, 2: 3000}
+    mixed = mix_sources(docs, mixture)
+    taken = mixed.collect()
+    assert len(taken) == 13_000 and mixed.columns == docs.columns and keeps_own_columns(taken)
+
+
+def test_which_repeats_get_a_spare_copy_is_blind_to_layout(spark):
+    rows = [(max(page, 40), "x y", "web", page) for page in range(47)]
+    docs = frame(spark, rows, doc_id="int64", text="string", source="string", page="int64")
+    first, second = (
+        {row.page: row.copies for row in with_copies(layout, Mixture([1], total_share=0.4)).collect()}
+        for layout in (docs, docs.repartition(5))
+    )
+    assert first == second and Counter(first.values()) == {0: 28, 1: 19}
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "a"), (2, "", "b"), (None, "x y", "a"), (4, prose(1, 100_000), None), (5, "z", "a"), (5, "z", "a")
