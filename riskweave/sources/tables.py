@@ -7,13 +7,13 @@ versions only, and nothing is ever removed. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from riskweave.cluster import materialize
-from riskweave.functions.formulas import project, summarize, with_constants
+from riskweave.functions.formulas import project, summarize
 from riskweave.operators.joins import with_keys_of, without_keys_of
 from riskweave.operators.merging import latest_per_key, newer_than_stored
 from riskweave.schemas import Columns
@@ -26,11 +26,8 @@ PUBLISHED_MARKER = "_PUBLISHED"
 BUCKETS_SETTING = "spark.riskweave.table.buckets"
 DEFAULT_BUCKETS = 16
 
-# After this many change sets a bucket is written out in full, which keeps reads cheap.
-MAX_CHANGE_SETS = 8
-
 _VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
-_LAYERS_FILE = "_layers.json"
+_HOMES_FILE = "_buckets.json"
 
 
 class Versions:
@@ -87,8 +84,8 @@ class Table:
 class KeyedTable:
     """A table with one row per key, in which the cost of a change follows the buckets that it touches.
 
-    Rows are dealt into buckets by a hash of the first column of the key. A change adds a layer to each of its
-    buckets, and rewrites only those of them that have gathered too many. Each version lists every bucket's layers.
+    Rows are dealt into buckets by a hash of the first column of the key. A change writes the buckets that it
+    touches anew, in full. Each version names every bucket's home, the one version that holds its rows.
     """
 
     def __init__(self, folder: SharedPath, columns: Columns, key: Sequence[str], precedence: Sequence[str] = ()):
@@ -104,29 +101,27 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The row that was written last for each key; none before the first write."""
-        return self._read(dict(enumerate(self._layers())))
+        homes = self._homes()
+        return self._read(homes, range(len(homes)))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """``read`` for only the buckets that hold the first key column's values in ``rows``."""
-        layers = self._layers()
-        return self._read({bucket: layers[bucket] for bucket in self._touched(rows, len(layers))})
+        homes = self._homes()
+        return self._read(homes, self._touched(rows, len(homes)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key at most once, the table's content."""
-        self._write(rows, [[] for _ in self._layers()], full=True)
+        self._write(rows, [None] * len(self._homes()), full=True)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         if not self.exists():
             return self.replace(rows)
-        layers, changes = self._layers(), rows.selectExpr(*self.columns)
-        crowded = {bucket for bucket, names in enumerate(layers) if len(names) > MAX_CHANGE_SETS}
-        if crowded:
-            changes = materialize(changes)
-            crowded.intersection_update(self._touched(changes, len(layers)))
-            unchanged = without_keys_of(self._read({bucket: layers[bucket] for bucket in crowded}), changes, self.key)
-            changes = changes.unionByName(unchanged)
-        self._write(changes, [[] if bucket in crowded else names for bucket, names in enumerate(layers)], full=False)
+        homes, changes = self._homes(), materialize(rows.selectExpr(*self.columns))
+        touched = set(self._touched(changes, len(homes)))
+        unchanged = without_keys_of(self._read(homes, touched), changes, self.key)
+        kept = [None if bucket in touched else home for bucket, home in enumerate(homes)]
+        self._write(changes.unionByName(unchanged), kept, full=False)
 
     def add(self, rows: DataFrame) -> None:
         """Store the rows whose key is new, so that adding the same rows again adds nothing."""
@@ -144,11 +139,11 @@ class KeyedTable:
         known = with_keys_of(self.read_near(incoming), incoming, self.key)
         self.upsert(newer_than_stored(incoming, known, self.key, self.precedence))
 
-    def _layers(self) -> list[list[str]]:
-        """For each bucket, the names of the versions that hold its rows, oldest first."""
+    def _homes(self) -> list[str | None]:
+        """For each bucket, the name of the version that holds its rows, if it has any."""
         if latest := self.versions.latest():
-            return json.loads((latest / _LAYERS_FILE).read_bytes())
-        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))]
+            return json.loads((latest / _HOMES_FILE).read_bytes())
+        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def _bucket(self, buckets: int) -> str:
         return f"pmod(xxhash64(CAST({self.key[0]} AS {self.columns[self.key[0]]})), {buckets})"
@@ -156,31 +151,16 @@ class KeyedTable:
     def _touched(self, rows: DataFrame, buckets: int) -> Collection[int]:
         return summarize(rows, touched=f"collect_set({self._bucket(buckets)})").first().touched
 
-    def _read(self, layers: Mapping[int, Sequence[str]]) -> DataFrame:
-        """Lay the change sets over the first layers. While they are small, those are scanned but not shuffled."""
-        first, later = (
-            [
-                self.versions.folder / name / f"part={bucket}"
-                for bucket, names in layers.items()
-                for name in names[which]
-            ]
-            for which in (slice(1), slice(1, None))
-        )
-        base = PARQUET.read(self.spark, self.columns, *first)
-        if not later:
-            return base
-        changes = PARQUET.read(self.spark, {**self.columns, "layer": "string"}, *later)
-        if any(len(names) > 2 for names in layers.values()):
-            changes = latest_per_key(changes, self.key, ["layer"])
-        return without_keys_of(base, changes, self.key).unionByName(changes.drop("layer"))
-
-    def _write(self, rows: DataFrame, layers: list[list[str]], full: bool) -> None:
-        """Publish ``rows`` as one more layer on top of ``layers``."""
-        dealt = project(rows, *self.columns, bucket=self._bucket(len(layers))).hint("rebalance", "bucket")
+    def _read(self, homes: Sequence[str | None], buckets: Iterable[int]) -> DataFrame:
+        folders = [self.versions.folder / homes[bucket] / f"part={bucket}" for bucket in buckets if homes[bucket]]
+        return PARQUET.read(self.spark, self.columns, *folders)
+
+    def _write(self, rows: DataFrame, homes: list[str | None], full: bool) -> None:
+        """Publish ``rows`` as the whole content of their buckets. The other buckets stay in their ``homes``."""
+        dealt = project(rows, *self.columns, bucket=self._bucket(len(homes))).hint("rebalance", "bucket")
         with self.versions.publish(full) as version:
-            layer = with_constants(dealt, layer=version.name)
-            PARQUET.write(layer, {**self.columns, "layer": "string"}, version, part="bucket")
+            PARQUET.write(dealt, self.columns, version, part="bucket")
             for entry in version.children():
                 if entry.name.startswith("part="):
-                    layers[int(entry.name.removeprefix("part="))].append(version.name)
-            (version / _LAYERS_FILE).write_bytes(json.dumps(layers).encode())
+                    homes[int(entry.name.removeprefix("part="))] = version.name
+            (version / _HOMES_FILE).write_bytes(json.dumps(homes).encode())

@@ -47,8 +47,7 @@ def test_adding_the_same_rows_again_adds_nothing(spark, folder):
     assert content(table) == [("a", 1), ("b", 1), (None, 1)]
 
 
-def test_upserts_replace_by_key_also_across_a_compaction(spark, folder, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
+def test_upserts_replace_by_key(spark, folder):
     table, expected = KeyedTable(folder, COLUMNS, ["name"]), {}
     for revision, names in enumerate([["a", "b", None], ["b"], ["b", None], ["c"], ["a", "b"]]):
         table.upsert(revisions(spark, *((name, revision) for name in names)))
@@ -57,8 +56,7 @@ def test_upserts_replace_by_key_also_across_a_compaction(spark, folder, monkeypa
     assert len(table.read_near(revisions(spark, ("b", 0))).inputFiles()) == 1
 
 
-def test_a_change_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, folder, out, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 1)
+def test_a_change_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, folder, out):
     table = KeyedTable(folder, COLUMNS, ["name"], ["revision"])
     table.merge(spark.range(500).selectExpr("string(id) AS name", "0L AS revision"))
     (own,) = {Path(file).parent.name for file in table.read_near(revisions(spark, ("7", 1))).inputFiles()}
@@ -76,6 +74,14 @@ def test_a_change_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, folde
     assert column(table.read(), "revision") == [0] * 499 + [2]
 
 
+def test_the_files_that_are_read_hold_no_replaced_rows(spark, folder):
+    table = KeyedTable(folder, COLUMNS, ["name"])
+    for changes in ([("a", 1), ("b", 1)], [("a", 2)], []):
+        table.upsert(revisions(spark, *changes))
+    in_files = spark.read.parquet(*table.read().inputFiles()).select(*COLUMNS)
+    assert sorted(map(tuple, in_files.collect())) == [("a", 2), ("b", 1)]
+
+
 def test_an_older_row_that_is_merged_later_replaces_nothing(spark, folder):
     table = KeyedTable(folder, COLUMNS, ["name"], ["revision"])
     table.merge(revisions(spark, ("a", 5), ("a", 4), ("b", 1)))
