@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.cluster import materialize
+from riskweave.sources.paths import output_folder
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -69,3 +70,11 @@ def join_side(rows: DataFrame, variable_bytes: Column | None = None) -> DataFram
         row_bytes += variable_bytes
     total = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder as Parquet, which is smaller than a checkpoint and read by column."""
+    folder = str(output_folder(rows.sparkSession))
+    by_position = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
+    by_position.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(by_position.schema).parquet(folder).toDF(*rows.columns)
