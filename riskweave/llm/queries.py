@@ -1,4 +1,4 @@
-"""The corpus jobs. Each applies one operator to the tables in a folder and returns a row for each document.
+"""The corpus jobs. Each applies one operator to the whole tables in a folder.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and ``benchmark``
 (item_id, text), each as ``NAME.parquet``.
@@ -7,20 +7,28 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.llm.byte_level import ByteLevelVocabulary
 from riskweave.llm.decontamination import with_contamination
 from riskweave.llm.frames import join_side
 from riskweave.llm.language_model import fit_language_model, score_texts
+from riskweave.llm.lexical_search import build_index, search, with_pair_lists
 from riskweave.llm.mixing import Mixture, with_copies
 from riskweave.llm.quality import SIGNALS, fit_quality_model, with_quality
+from riskweave.llm.sentence_pieces import PieceVocabulary, with_decoded_text, with_piece_ids
 from riskweave.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from riskweave.llm.simhash import near_duplicate_classes
 from riskweave.llm.suffix_dedup import remove_repeated_passages
 from riskweave.llm.texts import text_bytes
+from riskweave.llm.token_alignment import with_alignment, with_link_support
 from riskweave.llm.toxicity import fit_toxicity_model, with_toxicity
+from riskweave.llm.vocabularies import tokenizer_file
 from riskweave.sources.paths import output_folder
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus with all the columns that it has."""
@@ -106,6 +114,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each text's byte-level tokens with its pieces, and say how usual its links are in the whole corpus."""
+    a = ByteLevelVocabulary(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir))
+    b = PieceVocabulary(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir), verify=False)
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    documents = read_corpus_table(spark, data_dir, "documents")
+    aligned = with_alignment(documents, a, b, [*sizes, "groups", "pairs", "pair_links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    supported = with_link_support(aligned.select("doc_id", *sizes, digest, "pairs", "pair_links"))
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
+    """Rank all documents for each benchmark item, and list the ``top`` ones."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(with_pair_lists(build_index(documents), benchmark), benchmark, top)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each text to pieces and decode it again, and give the digests of the ids and of the decoded text."""
+    vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    encoded = with_piece_ids(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return with_decoded_text(encoded.select("doc_id", "ids"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _held_out(one_in: int) -> Column:
     """Whether a document is kept out of training. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)

@@ -16,6 +16,20 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va wé xi yo zü".spli
 # Names that the operators use for their own working columns.
 CLASHING = ("_work", "_work_own_doc_id", "text_hash", "count", "row", "key", "at", "hash", "node", "doc", "lot", "a.b")
 
+# Made-up texts that strain tokenizers: blanks, ties, special strings, rare scripts and stretches without a break.
+AWKWARD_TEXTS = (
+    " ",
+    "a",
+    "  two  spaces \n\n and\ttabs\r\n \u00a0 \u2003x\u3000 ",
+    " " * 41 + "x" + " " * 300,
+    "aaaaaaa " + "a" * 301 + " " + "=" * 150,
+    "<s> </s> <unk> <0x41> <|endoftext|>",
+    "it's they'll I'M 1,234.5 3rd",
+    "\0 nul \x1f\x7f \ufffd \U0010ffff",
+    "世界上最长的河流 日本で一番 เม\u0e37องหลวง Привет мир 😀👩\u200d👩\u200d👧 e\u0301 𓀀",
+    "international" * 40,
+)
+
 
 def prose(seed, n_words=80):
     """Invented words, the same for the same seed."""
@@ -47,13 +61,18 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
 
-def by_sql(data_dir, name):
-    """The result of one of the package's SQL files, by doc_id."""
+def sql_result(data_dir, name, tables=("documents",)):
+    """The result of one of the package's SQL files in pandas."""
     with duckdb.connect() as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        statement = files("riskweave.llm").joinpath(f"sql/{name}.sql").read_text()
-        return database.sql(statement).df().set_index("doc_id").sort_index()
+        for table_name in tables:
+            database.read_parquet(f"{data_dir}/{table_name}.parquet").create_view(table_name)
+        return database.sql(files("riskweave.llm").joinpath(f"sql/{name}.sql").read_text()).df()
+
+
+def by_sql(data_dir, name):
+    """The result of one of the package's SQL files, by doc_id."""
+    return sql_result(data_dir, name).set_index("doc_id").sort_index()
 
 
 def by_id(result):
