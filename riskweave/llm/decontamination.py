@@ -1,9 +1,14 @@
 """Finding benchmark items in documents, also when their numbers, names or units were changed. Spark SQL only.
 
 Both sides are turned into templates, in which these slots are typed placeholders, and windows of the templates are
-joined by hash. Windows at the same offset between a document and an item form an alignment. Its slots are
-consistent if each value of the item is always replaced by the same value, and no two names by one. A window counts
-if it is verbatim, or if its alignment is consistent and has enough plain words, those outside slots, to be no chance.
+joined by hash. Windows at the same offset between a document and an item form an alignment. Its slots are consistent
+if each name and unit of the item is always replaced by the same one, and no two names by one. Numbers are free, since
+two quantities may be equal by chance. A window counts if it is verbatim, or if its alignment is consistent and has
+enough plain words, those outside slots, to be no chance.
+
+Items that differ only in the values of their slots are a family, which is searched once and reported under its
+smallest id. A stock phrase, one that many families share, does not pair a document with all of them: it is looked up
+for the pairs that rarer windows propose.
 """
 
 from dataclasses import dataclass
@@ -12,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.cluster import materialize
-from riskweave.llm.frames import IDENTITY, attach, free_name, identity, join_side, named
+from riskweave.llm.frames import IDENTITY, LAST_ID, attach, free_name, identity, join_side, named
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -29,6 +34,9 @@ _TOKEN = (
     r"|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]|\p{L}\p{M}*+"
 )
 
+# What ends a sentence or a caption within a line.
+_SENTENCE_END = r"""[.?!:;]["')\]”»]*+\s|[。？！：；]"""
+
 # English numbers that are written as words.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -55,9 +63,10 @@ SENTENCE_OPENERS = """
 class MatchSettings:
     """A document holds an item if it matches ``min_tokens`` of the item's tokens, or ``min_coverage`` of them all.
 
-    A passage with changed values counts if it has ``min_plain_words`` words outside its slots. An item below
-    ``min_item_tokens``, such as a bare "Yes", is evidence of nothing and matches no document. One that is shorter
+    A passage with changed values counts if it has ``min_plain_words`` words outside its slots. An item that is shorter
     than a window has to occur whole, and may have changed values if its plain words alone reach ``min_item_tokens``.
+    One below ``min_item_tokens`` would turn up by chance within sentences, so it has to be a sentence, a line or a
+    text of its own. A window of more than ``stock_above`` families is a stock phrase; that changes no verdict.
     """
 
     window_tokens: int = 8
@@ -65,6 +74,11 @@ class MatchSettings:
     min_coverage: float = 0.8
     min_item_tokens: int = 5
     min_plain_words: int = 4
+    stock_above: int = 8
+
+    def tokens_needed(self) -> Column:
+        """How many of its ``item_tokens`` a document has to match."""
+        return F.least(F.lit(self.min_tokens), F.ceil(self.min_coverage * F.col("item_tokens"))).cast("int")
 
 
 def with_templates(rows: DataFrame) -> DataFrame:
@@ -91,37 +105,36 @@ def with_templates(rows: DataFrame) -> DataFrame:
     )
 
 
+def describe_items(benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+    """For each distinct item: ``item_id``, ``item_tokens``, the id that it is ``reported_as``, and its ``search``.
+
+    That is ``anywhere``, ``standing alone`` or, for an item without a single token, ``impossible``.
+    """
+    items = _items(benchmark, settings)
+    search = (
+        F.when(F.col("item_tokens") == 0, "impossible")
+        .when(F.col("item_tokens") < settings.min_item_tokens, "standing alone")
+        .otherwise("anywhere")
+    )
+    reported = items.join(_families(items).select("family", F.col("item_id").alias("reported_as")), "family")
+    return reported.select("item_id", "item_tokens", "reported_as", search.alias("search"))
+
+
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """One row for each document and each item of ``benchmark`` (item_id, text) that it holds.
+    """One row for each document and each family of items of ``benchmark`` (item_id, text) that it holds.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``item_tokens``, ``matched_tokens`` and ``changed_slots``,
-    the number of the item's values that the document replaces. Repeated documents and items give one row. The
-    windows of the documents are not shuffled while the hashes of the benchmark's are few enough to broadcast.
+    the number of that item's values that the document replaces. Repeated documents and items give one row. Families
+    that a document holds only by the very same stock phrases are listed as the first of them. The windows of the
+    documents are not shuffled while the hashes of the benchmark's are few enough to broadcast.
     """
-    index = join_side(_item_windows(benchmark, settings), 4 * F.octet_length(F.to_json("expected")))
-    lengths = sorted(index.agg(F.collect_set("length")).first()[0]) or [settings.window_tokens]
-    hits = _hits(_windows(with_templates(documents.select(*named(identity()), "text")), lengths), index)
-    pair = [*IDENTITY, "item_id", "item_hash", "item_tokens"]
-    covered = F.sequence("at", F.col("at") + F.col("length") - 1)
-    slots = F.filter(F.arrays_zip("kind", "expected", "found"), lambda cell: cell["kind"].isin(NUMBER, NAME, UNIT))
-    alignments = hits.groupBy(*pair, "offset").agg(
-        _union(covered).alias("covered"),
-        _union(F.when(F.col("found") == F.col("expected"), covered)).alias("verbatim"),
-        _union(slots).alias("slots"),
-        F.size(_union(F.col("plain"))).alias("plain_words"),
-    )
-    short = F.col("item_tokens") < settings.window_tokens
-    plain_needed = F.when(short, settings.min_item_tokens).otherwise(settings.min_plain_words)
-    credible = (F.col("plain_words") >= plain_needed) & _consistent(F.col("slots"))
-    changed = F.filter("slots", lambda cell: cell["expected"] != cell["found"])["expected"]
-    matches = alignments.groupBy(*pair).agg(
-        F.size(_union(F.when(credible, F.col("covered")).otherwise(F.col("verbatim")))).alias("matched_tokens"),
-        F.size(_union(F.when(credible, changed))).alias("changed_slots"),
-    )
-    enough = F.least(F.lit(settings.min_tokens), settings.min_coverage * F.col("item_tokens"))
-    return matches.where(F.col("matched_tokens") >= enough).drop("item_hash")
+    texts, items = documents.select(*named(identity()), "text"), materialize(_items(benchmark, settings))
+    is_tiny = F.col("item_tokens") < settings.min_item_tokens
+    matches = _scored(_hits(texts, _item_windows(items.where(~is_tiny), settings), settings), settings)
+    tiny = items.where(is_tiny & (F.col("item_tokens") > 0))
+    return matches if tiny.isEmpty() else matches.unionByName(_standing_alone(texts, _families(tiny), settings))
 
 
 def with_contamination(
@@ -147,31 +160,82 @@ def drop_contaminated(
     return attach(documents, join_side(facts), identity()).where(F.col(found).isNull()).drop(found)
 
 
-def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The windows of each item as written, and with its names as plain words for copies in one case throughout.
+def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The distinct items with their ``family``. For a name or unit, ``back`` says how far back it first occurs."""
+    items = with_templates(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()).drop("text")
+
+    def back(word: Column, at: Column) -> Column:
+        return F.when(F.get("template", at).isin(NAME, UNIT), at + 1 - F.array_position("words", word)).otherwise(0)
+
+    is_tiny = F.col("item_tokens") < settings.min_item_tokens
+    sized = items.withColumns({"item_tokens": F.size("words"), "back": F.transform("words", back)})
+    return sized.withColumn("family", F.when(is_tiny, F.xxhash64("words")).otherwise(F.xxhash64("template", "back")))
+
+
+def _first(*columns: str) -> Column:
+    """These columns of a group's row with the smallest ``item_id``, null last."""
+    return F.min(F.struct(F.coalesce("item_id", F.lit(LAST_ID)).alias("order"), *columns))
+
+
+def _families(items: DataFrame) -> DataFrame:
+    """The first item of each family."""
+    first = _first("words", "item_id", "item_tokens", "template", "back")
+    return items.groupBy("family").agg(first.alias("first")).select("family", "first.*").drop("order")
+
+
+def _item_windows(items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each family's windows, as its items have them and with their names as plain words, for copies in one case.
 
-    ``plain`` lists the positions of a window's plain words. A ``blank`` key is made of placeholders alone.
+    ``expected`` holds the words of the first item, and ``plain`` the positions of a window's plain words. A ``blank``
+    key is made of placeholders alone. ``sharing`` counts the families that have a key, and is boundless for a blank.
     """
-    items = with_templates(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct())
     nameless = F.zip_with("template", "words", lambda kind, word: F.when(kind == NAME, word).otherwise(kind))
     variants = items.select(
-        "item_id",
-        F.xxhash64("text").alias("item_hash"),
-        F.size("words").alias("item_tokens"),
-        "words",
-        F.col("template").alias("kinds"),
-        F.explode(F.array("template", nameless)).alias("template"),
+        "family", "item_tokens", "words", F.posexplode(F.array("template", nameless)).alias("variant", "template")
     )
     lengths = list(range(min(settings.min_item_tokens, settings.window_tokens), settings.window_tokens + 1))
-    places = F.transform(_window_of("template"), lambda token, step: F.when(~token.startswith("<"), F.col("at") + step))
-    return (
+    keys = (
         _windows(variants, lengths)
         .where(F.col("length") == F.least("item_tokens", F.lit(settings.window_tokens)))
-        .withColumns({"expected": _window_of("words"), "kind": _window_of("kinds"), "plain": F.array_compact(places)})
+        .groupBy("key", "family", "at", "length")
+        .agg(F.max("literal").alias("literal"), F.max(F.col("literal") | (F.col("variant") == 1)).alias("has_names"))
+    )
+
+    def if_plain(kind: Column, step: Column) -> Column:
+        return F.when(~kind.startswith("<") | (kind == NAME) & F.col("has_names"), F.col("at") + step)
+
+    windows = (
+        keys.join(keys.groupBy("key").agg(F.count_distinct("family").alias("sharing")), "key")
+        .join(_families(items), "family")
+        .withColumns({"expected": _window_of("words"), "kind": _window_of("template"), "back": _window_of("back")})
+        .withColumn("plain", F.array_compact(F.transform("kind", if_plain)))
         .withColumn("blank", ~F.col("literal") & (F.size("plain") == 0))
-        .select("key", "item_id", "item_hash", "item_tokens", "at", "length", "expected", "kind", "plain", "blank")
-        .distinct()
+        .withColumn("sharing", F.when(F.col("blank"), LAST_ID).otherwise(F.col("sharing")))
     )
+    return _with_proposals(materialize(windows.drop("words", "template")), settings)
+
+
+def _with_proposals(windows: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Add ``proposes``, which is true for so many windows that every sufficient match includes one.
+
+    A family's most shared windows are spared as long as together they cover too few of its tokens. If stock phrases
+    suffice for a match, it is the same for all families that have just these phrases, and the first stands for them.
+    """
+    is_stock = F.col("sharing") > settings.stock_above
+    if windows.where(is_stock & ~F.col("blank")).isEmpty():
+        return windows.withColumn("proposes", ~is_stock)
+    stock = windows.where(is_stock).withColumn("needed", settings.tokens_needed())
+    tokens = stock.withColumn("token", F.explode(_covered())).groupBy("family", "needed", "token").max("sharing")
+    by_sharing = F.sort_array(F.collect_list("max(sharing)"), asc=False)
+    limits = tokens.groupBy("family", "needed").agg(F.try_element_at(by_sharing, "needed").alias("limit"))
+
+    phrase = F.struct("at", F.xxhash64("key", "literal", "has_names", "kind", "back").alias("content"))
+    held = stock.groupBy("family", "item_id", "needed").agg(F.sort_array(F.collect_list(phrase)).alias("phrases"))
+    distances = F.transform("phrases.at", lambda at: at - F.col("phrases")[0]["at"])
+    alike = held.groupBy(F.xxhash64("needed", "phrases.content", distances))
+    leaders = alike.agg(_first("family")["family"].alias("family")).join(limits, "family").select("family", "limit")
+    is_needed = F.coalesce(F.col("sharing") <= F.col("limit"), F.lit(False)) & ~F.col("blank")
+    return windows.join(leaders, "family", "left").withColumn("proposes", ~is_stock | is_needed).drop("limit")
 
 
 def _windows(templates: DataFrame, lengths: list[int]) -> DataFrame:
@@ -198,36 +262,92 @@ def _windows(templates: DataFrame, lengths: list[int]) -> DataFrame:
     return keyed.where(F.col("key").isNotNull() & (at + F.col("length") <= F.size("words"))).drop(*hashes)
 
 
-def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+def _hits(texts: DataFrame, item_windows: DataFrame, settings: MatchSettings) -> DataFrame:
     """The items' windows, each with the words ``found`` under its key in a document and their ``offset``.
 
-    A blank key fits every place in a list of numbers or names, and cannot count without plain words in the same
-    alignment. It is therefore looked up at the offsets that other windows propose, not paired with all those places.
+    Windows that propose are paired with every document that has their key, and the other stock phrases are looked
+    up for those pairs. A blank key fits every place in a list of numbers or names, and cannot count without plain
+    words in the same alignment, so it is looked up only at the offsets that these hits have.
     """
+    index = join_side(item_windows, 5 * F.octet_length(F.to_json("expected")))
+    is_spared = ~F.col("proposes") & ~F.col("blank")
+    lengths, has_spared, has_blanks = index.agg(F.collect_set("length"), F.max(is_spared), F.max("blank")).first()
+    windows = _windows(with_templates(texts), sorted(lengths) or [settings.window_tokens])
     found = windows.select(*IDENTITY, "key", F.col("at").alias("found_at"), _window_of("words").alias("found"))
     candidates = found.join(join_side(index.select("key").distinct()), "key", "left_semi")
-    blanks, offset = index.where("blank"), F.col("found_at") - F.col("at")
-    if blanks.isEmpty():
-        return candidates.join(index, "key").withColumn("offset", offset)
-    candidates = materialize(candidates)
-    anchored = candidates.join(index.where(~F.col("blank")), "key").withColumn("offset", offset)
-    offsets = anchored.join(blanks, "item_hash", "left_semi").select(*IDENTITY, "item_hash", "offset").distinct()
-    proposed = offsets.join(blanks, "item_hash").withColumn("found_at", F.col("offset") + F.col("at"))
-    place = F.struct(*IDENTITY, "found_at", "key").alias("place")
-    filled = proposed.select("*", place).join(candidates.select(place, "found"), "place").drop("place")
-    return anchored.unionByName(filled)
+    if has_spared or has_blanks:
+        candidates = materialize(candidates.distinct())
+
+    def looked_up(wanted: DataFrame, *by: str) -> DataFrame:
+        place = F.struct(*IDENTITY, *by).alias("place")
+        return wanted.select("*", place).join(candidates.select("*", place).drop(*IDENTITY, *by), "place").drop("place")
+
+    hits = candidates.join(index.where("proposes"), "key")
+    if has_spared:
+        pairs = hits.select(*IDENTITY, "family").distinct()
+        hits = hits.unionByName(looked_up(pairs.join(index.where(is_spared), "family"), "key"))
+    hits = hits.withColumn("offset", F.col("found_at") - F.col("at"))
+    if has_blanks:
+        blanks = index.where("blank")
+        offsets = hits.join(blanks, "family", "left_semi").select(*IDENTITY, "family", "offset").distinct()
+        wanted = offsets.join(blanks, "family").withColumn("found_at", F.col("offset") + F.col("at"))
+        hits = hits.unionByName(looked_up(wanted, "key", "found_at"))
+    return hits
+
+
+def _scored(hits: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The pairs of a document and a family whose hits that count cover enough tokens."""
+    pair = [*IDENTITY, "item_id", "family", "item_tokens"]
+    variable = F.zip_with(_covered(), "back", lambda at, back: at - back).alias("variable")
+    cells = F.arrays_zip("kind", variable, "expected", "found")
+    alignments = hits.groupBy(*pair, "offset").agg(
+        _union(_covered()).alias("covered"),
+        _union(F.when(F.col("literal"), _covered())).alias("verbatim"),
+        _union(F.filter(cells, lambda cell: cell["kind"].isin(NUMBER, NAME, UNIT))).alias("slots"),
+        F.size(_union(F.col("plain"))).alias("plain_words"),
+    )
+    short = F.col("item_tokens") < settings.window_tokens
+    plain_needed = F.when(short, settings.min_item_tokens).otherwise(settings.min_plain_words)
+    credible = (F.col("plain_words") >= plain_needed) & _consistent(F.col("slots"))
+    changed = F.filter("slots", lambda cell: cell["expected"] != cell["found"])["variable"]
+    matches = alignments.groupBy(*pair).agg(
+        F.size(_union(F.when(credible, F.col("covered")).otherwise(F.col("verbatim")))).alias("matched_tokens"),
+        F.size(_union(F.when(credible, changed))).alias("changed_slots"),
+    )
+    return matches.where(F.col("matched_tokens") >= settings.tokens_needed()).drop("family")
+
+
+def _standing_alone(texts: DataFrame, tiny: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The matches of items that have just the words of a sentence, a line or a whole text."""
+    parts = F.concat(F.array("text"), F.split("text", r"\R"), F.split("text", rf"\R|{_SENTENCE_END}"))
+    is_longer = F.col("text").rlike(rf"\A(?>(?s:.)*?(?:{_TOKEN})){{{settings.min_item_tokens}}}")
+    short = with_templates(texts.select(*IDENTITY, F.explode_outer(parts).alias("text")).where(~is_longer))
+    keyed = short.select(*IDENTITY, F.xxhash64("words").alias("family"))
+    found = keyed.join(join_side(tiny.select("family", "item_id", "item_tokens")), "family").distinct().drop("family")
+    return found.withColumns({"matched_tokens": F.col("item_tokens"), "changed_slots": F.lit(0)})
 
 
 def _window_of(tokens: str) -> Column:
     return F.slice(tokens, F.col("at") + 1, F.col("length"))
 
 
+def _covered() -> Column:
+    return F.sequence("at", F.col("at") + F.col("length") - 1)
+
+
 def _union(values: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(values)))
 
 
 def _consistent(slots: Column) -> Column:
-    """Whether distinct pairs of expected and found values are a function, and for names a one-to-one function."""
-    names = F.filter(slots, lambda cell: cell["kind"] == NAME)
-    one_value_each = F.size(slots) == F.size(F.array_distinct(F.arrays_zip(slots["kind"], slots["expected"])))
-    return one_value_each & (F.size(names) == F.size(F.array_distinct(names["found"])))
+    """Whether each name and each unit, singular or plural, takes one value, and no two names take the same."""
+
+    def binding(cell: Column) -> Column:
+        singular = F.regexp_replace(F.replace(cell["found"], F.lit("feet"), F.lit("foot")), "e?s?$", "")
+        value = F.when(cell["kind"] == UNIT, singular).otherwise(cell["found"])
+        return F.struct(cell["kind"].alias("kind"), cell["variable"].alias("variable"), value.alias("value"))
+
+    bindings = F.array_distinct(F.transform(slots, binding))
+    names = F.filter(bindings, lambda cell: cell["kind"] == NAME)
+    one_value_each = F.size(bindings) == F.size(F.array_distinct(bindings["variable"]))
+    return one_value_each & (F.size(names) == F.size(F.array_distinct(names["value"])))
