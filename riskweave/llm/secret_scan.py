@@ -18,17 +18,18 @@ from riskweave.llm.labelled import draw
 
 CONTEXT_CHARACTERS = 48
 
-# Words that announce a credential, that announce a harmless identifier, and that mark a value as made up.
-_SECRET_WORDS = "password|passwd|passphrase|pwd|secret|token|key|credentials?|authorization|bearer"
+# Words that announce a credential of a person, any credential and a harmless identifier, and that mark a made-up value.
+_PASSWORD_WORDS = "password|passwd|passphrase|pwd|(?<![a-z])pass"
+_SECRET_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|credentials?|authorization|bearer"
 _IDENTIFIER_WORDS = "commit|revision|checksum|digest|hash|md5|sha1|sha256|etag|uuid|id|order|invoice"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 
 # How issuers' published formats begin: AWS, GitHub, GitLab, Slack, Stripe, Google and JSON web tokens.
 _ISSUER_PREFIXES = "AKIA|ASIA|gh[opsu]_|glpat-|xox[abp]-|[rs]k_live_|AIza|eyJ"
 
-# Parts of a path that suggest made-up values, and that suggest real settings.
-_EXAMPLE_PATHS = "test|spec|example|sample|fixture|mock|docs?/|readme"
-_SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.ini|\.properties"
+# Whole words of a path that suggest made-up values, and that suggest real settings.
+_EXAMPLE_PATHS = "tests?|testdata|specs?|examples?|samples?|fixtures?|mocks?|docs?(?=/)|readme"
+_SETTINGS_PATHS = "env|configs?|configuration|settings|secrets?|credentials?|deploy|deployment|ya?ml|ini|properties"
 
 # Words that placeholders and identifiers are commonly made of. Training adds those of the texts' own languages.
 BASE_DICTIONARY = tuple(
@@ -39,16 +40,31 @@ BASE_DICTIONARY = tuple(
     """.split()
 )
 
-# A candidate is the value assigned to a word that announces a credential, or a long run of the characters of
-# hexadecimal and Base64 that is not just a word in lower case. Neither ends with the sign of the next assignment.
-_LEAD_IN = r"""[:=] ?["']?"""
-_ASSIGNMENT = rf"""(?=[:=])(?<=(?i:{_SECRET_WORDS})["']? ?){_LEAD_IN}(?=[^\s"']{{6}})"""
-_ASSIGNED = rf"""{_ASSIGNMENT}(?:[^\s"'](?![ "'])|(?!{_ASSIGNMENT})[^\s"'])++"""
-_PADDING = rf"""(?!{_ASSIGNMENT})={{1,2}}(?![^\s"'])"""
+# What leads up to a value: the sign after a name with a secret word, such an option or element, or a sentence.
+_NAME = rf"(?i:{_SECRET_WORDS})(?:[_-][\w.-]{{1,32}}+|[0-9A-Z]\w{{0,32}}+)?"
+_SIGN = r"""["']?\]?\h*+(?:=>|:=|[:=]=*+)(?:\s*+(?=["'])|\h*+)"""
+_OPTION_OR_SENTENCE = rf"--[a-z-]{{0,32}}?(?:{_SECRET_WORDS})\h++(?![-=:])|[Pp]ass(?:word|phrase) (?:is|was):?\h++"
+_LEAD_IN = rf"""(?:{_NAME}(?:{_SIGN}|>(?=[^<\s][^<\n]*+</|\z))|{_OPTION_OR_SENTENCE})["']?+"""
+
+# A value ends at its closing quote or tag, or else at a blank. It never swallows the next assignment.
+_NEXT_ASSIGNMENT = rf"[\w.-]{{0,64}}?{_NAME}{_SIGN}\S"
+_VALUE = "|".join(
+    [
+        *(rf"(?<={quote})(?:(?!{_NAME}{_SIGN}{quote}\w)[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'"),
+        r"(?<=\w>)[^<\n]++",
+        rf"""(?!{_NEXT_ASSIGNMENT})(?:(?!\W{_NEXT_ASSIGNMENT})[^\s"'])++""",
+    ]
+)
+
+# A long run of the characters of hexadecimal and Base64 that is not just a word in lower case.
+_PADDING = rf"""(?<!(?i:{_SECRET_WORDS}))={{1,2}}(?![^\s"'])"""
 _RUN = rf"(?<![A-Za-z0-9+/_-])(?=.[a-z/_-]*+[A-Z0-9+])[A-Za-z0-9+/_-]{{16,}}+(?:{_PADDING})?"
 
-# No match is shorter than six characters, so this many neighbours on a side fill the context.
-_NEIGHBOURS = CONTEXT_CHARACTERS // 6 + 1
+# Announced values, passwords within URLs, and runs. The first group of each is the part before the candidate.
+_PATTERNS = (f"({_LEAD_IN})(?:{_VALUE})", r"""(://[^\s/:@]*+:)[^\s/"']+(?=@)""", f"(){_RUN}")
+
+# No match is shorter than five characters, so this many neighbours on a side fill the context.
+_NEIGHBOURS = CONTEXT_CHARACTERS // 5 + 1
 
 _FINDING = ("path", "before", "candidate", "after")
 
@@ -60,7 +76,7 @@ class ForestTraining:
     max_findings: int = 20_000
     dictionary_words: int = 400
     trees: int = 25
-    depth: int = 7
+    depth: int = 8
     seed: int = 42
 
 
@@ -77,7 +93,8 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
 
     ``start`` and ``end`` count code points from 0, and the end is not included. ``path`` names the column that says
     where a text comes from. A null text has no candidates, and rows that agree in id, path and text are listed once.
-    Assigned values and long runs are searched apart, and a run within an assigned value is listed as that value.
+    Candidates are values of any length that a word such as "password" announces, passwords within URLs, and long
+    runs of letters and digits. One that lies within another is listed as that other.
     ``before`` and ``after`` are the text next to the candidate, other candidates included.
     """
     width = F.lit(CONTEXT_CHARACTERS)
@@ -144,17 +161,21 @@ def _matches(documents: DataFrame, path: str) -> DataFrame:
     their context from these, so no row has to carry or search the whole text.
     """
     cuts = [
-        F.struct(F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"), F.split("text", pattern).alias("gap"))
-        for pattern in (_ASSIGNED, _RUN)
+        F.struct(
+            F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"),
+            F.regexp_extract_all("text", F.lit(pattern), 1).alias("lead_in"),
+            F.split("text", pattern).alias("gap"),
+        )
+        for pattern in _PATTERNS
     ]
     texts = (
-        documents.where(F.col("text").rlike(f"{_ASSIGNMENT}|{_RUN}"))
+        documents.where(F.col("text").rlike("|".join(_PATTERNS)))
         .select(*named(identity()), F.col(path).alias("path"), F.posexplode(F.array(*cuts)).alias("pattern", "cut"))
         .select(*IDENTITY, "path", "pattern", "cut.*")
     )
-    surroundings = F.arrays_zip("match", "gap", F.slice("gap", 2, F.size("match")).alias("next_gap"))
+    surroundings = F.arrays_zip("match", "lead_in", "gap", F.slice("gap", 2, F.size("match")).alias("next_gap"))
     pieces = texts.select(*IDENTITY, "path", "pattern", F.posexplode(surroundings).alias("number", "piece"))
-    lead_in, width = F.regexp_extract("piece.match", f"^{_LEAD_IN}", 0), F.lit(CONTEXT_CHARACTERS)
+    lead_in, width = F.col("piece.lead_in"), F.lit(CONTEXT_CHARACTERS)
     found = pieces.where(F.col("piece.match").isNotNull()).select(
         *IDENTITY,
         "path",
@@ -162,7 +183,7 @@ def _matches(documents: DataFrame, path: str) -> DataFrame:
         "number",
         (F.length("piece.gap") + F.length("piece.match")).alias("advance"),
         F.right(F.concat("piece.gap", lead_in), width).alias("before"),
-        F.regexp_replace("piece.match", f"^{_LEAD_IN}", "").alias("candidate"),
+        F.substr("piece.match", F.length(lead_in) + 1).alias("candidate"),
         F.left("piece.next_gap", width).alias("after"),
         F.right(F.concat("piece.gap", "piece.match"), width).alias("tail"),
         F.left(F.concat("piece.match", "piece.next_gap"), width).alias("head"),
@@ -184,18 +205,27 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     def share_of(pattern: str, text: Column = candidate) -> Column:
         return 1 - F.length(F.regexp_replace(text, pattern, "")) / length
 
+    def in_path(words: str) -> Column:
+        return F.regexp_replace(path, "(?<=[a-z])(?=[A-Z])", " ").rlike(f"(?i)(?<![a-z])(?:{words})(?![a-z])")
+
+    in_url = before.endswith(":") & after.startswith("@")
+    lead_in = F.regexp_extract(before, rf"(?:{_LEAD_IN}|(?i:{_SECRET_WORDS})\W*)\z", 0)
     features = {
         "length": length,
         "transitions": (F.regexp_count(candidate, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1) / length,
         "stutters": share_of(r"(.)(?=\1)"),
         "digits": share_of("[0-9]+"),
         "capitals": share_of("[A-Z]+"),
-        "punctuation": share_of("[^A-Za-z0-9]+"),
+        "blanks": share_of(" +"),
+        "punctuation": share_of("[^A-Za-z0-9 ]+"),
+        "kinds": sum(candidate.rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w .,-]")),
         "dictionary_coverage": share_of("|".join(sorted(dictionary, key=len, reverse=True)), F.lower(candidate)),
         "issuer_prefix": candidate.rlike(f"^(?:{_ISSUER_PREFIXES})"),
-        "example_path": path.rlike(f"(?i){_EXAMPLE_PATHS}"),
-        "settings_path": path.rlike(f"(?i){_SETTINGS_PATHS}"),
-        "after_secret_word": before.rlike(rf"(?i)(?:{_SECRET_WORDS})\W*$"),
+        "refers_elsewhere": candidate.rlike(r"^(?:[$%]?[{<(]|[$%][A-Za-z_]+%?$|[A-Za-z_.]+[(\[])"),
+        "example_path": in_path(_EXAMPLE_PATHS),
+        "settings_path": in_path(_SETTINGS_PATHS),
+        "after_secret_word": in_url | (lead_in != ""),
+        "after_password_word": in_url | lead_in.rlike(f"(?i){_PASSWORD_WORDS}"),
         "after_identifier_word": before.rlike(rf"(?i)(?<![a-z])(?:{_IDENTIFIER_WORDS})\W*$"),
         "near_example_word": F.concat(before, candidate, after).rlike(f"(?i)(?<![.@])(?:{_EXAMPLE_WORDS})"),
     }
