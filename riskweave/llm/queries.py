@@ -1,9 +1,11 @@
 """The corpus jobs. Each applies one operator to the whole tables in a folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text), each as ``NAME.parquet``.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url), each as ``NAME.parquet``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,29 @@ from riskweave.llm.language_model import fit_language_model, score_texts
 from riskweave.llm.lexical_search import build_index, search, with_pair_lists
 from riskweave.llm.mixing import Mixture, with_copies
 from riskweave.llm.quality import SIGNALS, fit_quality_model, with_quality
+from riskweave.llm.secret_scan import fit_secret_model, scan_secrets
 from riskweave.llm.sentence_pieces import PieceVocabulary, with_decoded_text, with_piece_ids
 from riskweave.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from riskweave.llm.simhash import near_duplicate_classes
+from riskweave.llm.starter_labels import starter_findings, starter_urls
 from riskweave.llm.suffix_dedup import remove_repeated_passages
 from riskweave.llm.texts import text_bytes
 from riskweave.llm.token_alignment import with_alignment, with_link_support
 from riskweave.llm.toxicity import fit_toxicity_model, with_toxicity
+from riskweave.llm.url_filter import UrlRule, fit_url_model, with_url_verdicts
 from riskweave.llm.vocabularies import tokenizer_file
 from riskweave.sources.paths import output_folder
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -43,6 +56,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled_urls: DataFrame | None = None, rules: Sequence[UrlRule] = URL_RULES
+) -> DataFrame:
+    """Allow or block the URL of every page. The classifier learns from ``labelled_urls``, else from starter labels."""
+    model = fit_url_model(starter_urls(spark) if labelled_urls is None else labelled_urls)
+    judged = with_url_verdicts(read_corpus_table(spark, data_dir, "pages"), model, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text with a language model of nine tenths of them, beside a baseline from single tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -83,6 +105,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *SIGNALS, "base_failed", "kept", "quality")
 
 
+def secret_findings(spark: SparkSession, data_dir: str, reviewed: DataFrame | None = None) -> DataFrame:
+    """List every candidate for a credential with its verdict, showing no more than its first quarter.
+
+    The forest learns from ``reviewed`` findings, else from starter labels.
+    """
+    model = fit_secret_model(starter_findings(spark) if reviewed is None else reviewed)
+    findings = scan_secrets(read_corpus_table(spark, data_dir, "documents"), model)
+    begins = F.left("candidate", F.least(F.lit(4), (F.length("candidate") / 4).cast("int")))
+    return findings.select("doc_id", "start", "end", begins.alias("begins"), "secret_score", "is_secret")
+
+
 def shard_assignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = DEFAULT_SHARD_BYTES
 ) -> DataFrame:

@@ -35,11 +35,12 @@ class UrlTraining:
     """How the classifier is fitted.
 
     ``prior`` is the score of an address with no known n-gram. It is given and not fitted, because a table of
-    examples says nothing about how much of the web ought to be blocked.
+    examples says nothing about how much of the web ought to be blocked. N-grams are long, as short ones make every
+    look-alike of an unwanted name suspect.
     """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=2**21)
-    ngram_sizes: tuple[int, ...] = (3, 4, 5)
+    ngram_sizes: tuple[int, ...] = (4, 5, 6, 7)
     hash_bits: int = 17
     penalty: float = 0.01
     prior: float = 0.05

@@ -1,10 +1,15 @@
 """All addresses here are made up."""
 
+import math
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.llm.queries import url_verdicts
+from riskweave.llm.starter_labels import starter_urls
 from riskweave.llm.url_filter import UrlRule, fit_url_model, with_url_verdicts
-from tests.llm.support import frame, prose
+from tests.llm.support import frame, prose, sql_result
 
 RULES = [
     UrlRule("allow", "org", "/"),
@@ -13,6 +18,23 @@ RULES = [
     UrlRule("block", "b.a.test", "/x"),
 ]
 
+# Written by hand, apart from the starter labels. Most of the harmless ones resemble an unwanted word.
+UNWANTED = """
+    www.royalcasino24.test/ grand-poker-club.test/tables megaslots.test/play news.test/promo/jackpot-tonight
+    freeporn.test/ videos.xxx-hub.test/new city-escorts.test/ buyviagra.test/order cheap-pills-shop.test/
+    adserver.bigmedia.test/serve ads-track.test/p.gif click-farm.test/ get.warez-zone.test/ tools.test/keygen/office
+    livebetting.test/odds quick-payday-loan.test/apply m.roulettepro.test/ shop.test/cialis-discount
+    linkfarm.test/join pokerstar.test/de/
+""".split()
+HARMLESS = """
+    soundtrack.test/album www.farmers.test/ railtrack-history.test/maps windfarm.test/about clickhouse.test/docs
+    roadsafety.test/ threads.test/topic/12 diabetes-help.test/ spillway.test/dam caterpillars.test/ cheapside.test/pubs
+    essex.test/council casio.test/watches pokemon.test/cards timeslots.test/booking jackson.test/ hardware.test/tools
+    specialists.test/doctors niagara.test/falls popcorn.test/recipes adulthood.test/essay bannerman.test/castle
+    resort.test/rooms better.test/living pillow.test/ pharmacology.test/notes fastrack.test/ example.test/
+    uni-bremen.test/de/studium ja.wikipedia.test/wiki/42
+""".split()
+
 
 def addresses(seeds):
     for seed in seeds:
@@ -39,6 +61,49 @@ def test_unseen_addresses_are_classified(spark, model):
     assert sum(verdict == label for verdict, label in zip(verdicts, blocked, strict=True)) >= 0.98 * len(urls)
 
 
+def test_the_starter_labels_tell_unwanted_sites_from_their_look_alikes(spark):
+    judged = judge(spark, [f"https://{address}" for address in UNWANTED + HARMLESS], fit_url_model(starter_urls(spark)))
+    blocked = {row.url.removeprefix("https://") for row in judged if row.verdict == "block"}
+    print(f"missed {set(UNWANTED) - blocked}, wrongly blocked {blocked & set(HARMLESS)}")
+    assert len(blocked & set(UNWANTED)) >= 0.9 * max(len(UNWANTED), len(blocked))
+
+
+def test_scores_equal_a_plain_version_and_one_on_the_threshold_is_allowed(spark, model):
+    def column_of(gram, field):
+        hashed = field << 24
+        for character in gram:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> 32 - model.training.hash_bits
+
+    def score(host, path):
+        parts, sizes = enumerate([f".{host}.", f"/{path[1:]}/"], 1), model.training.ngram_sizes
+        grams = ((text[at : at + n], field) for field, text in parts for n in sizes for at in range(len(text) - n + 1))
+        counts = Counter(column_of(*gram) for gram in grams)
+        margin = sum(model.classifier.weights[at] * math.sqrt(n / counts.total()) for at, n in counts.items())
+        return 1 / (1 + math.exp(-margin - model.classifier.intercept))
+
+    judged = judge(spark, [url for url, _ in addresses(range(500, 520))], model)
+    assert [row.block_score for row in judged] == pytest.approx([score(row.host, row.path) for row in judged], rel=1e-5)
+    page = frame(spark, [(judged[0].url,)], url="string")
+    assert with_url_verdicts(page, model, block_above=judged[0].block_score).first().verdict == "allow"
+
+
+def test_the_rulings_on_the_sample_pages_equal_sql_and_their_spam_hosts_are_blocked(spark, data_dir):
+    result = url_verdicts(spark, data_dir).toArrow().to_pandas().set_index("page_id").sort_index()
+    expected = sql_result(data_dir, "url_rulings", ["pages"]).set_index("page_id").sort_index()
+    ruled = expected.rule.notna()
+    assert result[["host", "path", "rule"]].equals(expected[["host", "path", "rule"]])
+    assert result.verdict[ruled].equals(expected.verdict[ruled])
+    assert ((result.verdict == "block") == result.host.str.contains("-"))[~ruled].all()
+
+
+def test_the_job_learns_from_a_callers_labels(spark, small):
+    rows = [(f"https://{prose(seed, 1)}.example.net/", 1) for seed in range(50)]
+    labelled = frame(spark, rows, url="string", blocked="int32")
+    verdicts = url_verdicts(spark, small, labelled, rules=()).where("host LIKE '%.net'")
+    assert {(row.rule, row.verdict) for row in verdicts.collect()} == {(None, "block")}
+
+
 def test_addresses_unlike_all_examples_are_allowed(spark, model):
     strange = [None, "", "https://qwzx.invalid/", "http://例え.テスト/"]
     assert {row.verdict for row in judge(spark, strange, model)} == {"allow"}
