@@ -1,11 +1,13 @@
-"""Preparing a text corpus for training language models: filters, scores, de-duplication, mixing and shards.
+"""Preparing a text corpus for training language models: filters, scores, de-duplication, mixing, tokens, search.
 
 The operators take a DataFrame of documents with a ``doc_id`` (bigint) and a ``text``. These rules hold for all:
 
 - A null text is an empty one. Texts are always taken whole; a task needs memory in proportion to the longest.
 - Ids may be null or repeated. A document is known by its id and its text together, so rows that agree in both get
   the same result, and rows that share only the id are judged apart. Wherever ids decide an order, null comes last.
-- Other columns pass through, except that a result column replaces an input column of its name.
+- Other columns may have any name. They pass through the functions that add to rows or choose among them, except that
+  a result column replaces an input column of its name. ``score_texts``, ``near_duplicate_classes``, the functions
+  that list findings or matches, and ``search`` return only the columns that they state.
 - A table without rows gives a result without rows.
 
 Nothing else in the library depends on this package.

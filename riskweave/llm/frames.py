@@ -73,7 +73,7 @@ def join_side(rows: DataFrame, variable_bytes: Column | None = None) -> DataFram
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder as Parquet, which is smaller than a checkpoint and read by column."""
+    """Compute ``rows`` once into the shared folder as Parquet: smaller than a checkpoint, and read by column."""
     folder = str(output_folder(rows.sparkSession))
     by_position = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
     by_position.write.parquet(folder, compression="zstd")

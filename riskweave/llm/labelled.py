@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from riskweave.cluster import collect_bounded
 from riskweave.llm.texts import text_bytes
 
-# No single text may take more than this share of a sample's bytes.
-_LARGEST_SHARE = 1 / 16
-
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled rows, and the most bytes of their text, that a fit reads. Rows are chosen by hash."""
+    """The most labelled rows, and the most bytes of their text, that a fit reads. Rows are chosen by hash.
+
+    A text above the ``largest_share`` of these bytes is not chosen, as it would crowd out many others. It is scored
+    like any other.
+    """
 
     rows: int
     text_bytes: int
+    largest_share: float = 1 / 16
 
 
 def draw(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
@@ -50,7 +52,7 @@ def fetch_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[bytes],
         examples.where(F.col("label").isin(0, 1))
         .groupBy(text_bytes().alias("text"))
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where((F.col("label") == F.col("highest")) & (F.length("text") <= bound.text_bytes * _LARGEST_SHARE))
+        .where((F.col("label") == F.col("highest")) & (F.length("text") <= bound.text_bytes * bound.largest_share))
         .withColumn("lot", F.xxhash64("text"))
     )
     so_far = F.sum(F.length("text")).over(Window.orderBy("lot"))

@@ -215,7 +215,7 @@ def _index_segment(documents: pa.RecordBatch, segment: int, wave: int) -> pa.Rec
     lengths = np.bincount(holders, minlength=len(documents))
     keys, counts = np.unique(encoded.indices.to_numpy().astype(np.int64) << 32 | holders, return_counts=True)
     n_docs = np.bincount(keys >> 32)
-    n_rows = len(n_docs) + 1
+    n_rows, counts = len(n_docs) + 1, np.append(lengths, counts)
     return pa.record_batch(
         {
             "segment": np.full(n_rows, segment),
@@ -223,7 +223,7 @@ def _index_segment(documents: pa.RecordBatch, segment: int, wave: int) -> pa.Rec
             "term": pa.concat_arrays([pa.array([b""]), encoded.dictionary]),
             "n_docs": np.append(np.count_nonzero(lengths), n_docs).astype(np.int32),
             "places": as_lists(keys.astype(np.int32), offsets_of(np.append(0, n_docs))),
-            "counts": as_lists(np.append(lengths, counts).astype(np.int32), offsets_of(np.append(len(lengths), n_docs))),
+            "counts": as_lists(counts.astype(np.int32), offsets_of(np.append(len(lengths), n_docs))),
             "doc_ids": as_lists(documents["doc_id"], np.append(0, np.full(n_rows, len(documents)))),
         }
     )

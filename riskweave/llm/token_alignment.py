@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskweave.cluster import collect_bounded, materialize
 from riskweave.llm.frames import free_name, with_fields, written
 from riskweave.llm.galloping import ranks_in
-from riskweave.llm.ragged import as_lists, blocks_of, offsets_of, spans, streamed, sums_within, unpack
+from riskweave.llm.ragged import as_lists, blocks_of, spans, streamed, sums_within, unpack
 from riskweave.llm.texts import text_bytes
 from riskweave.llm.vocabularies import BLOCK_BYTES, Vocabulary, readable, spelled
 

@@ -60,7 +60,7 @@ def spelled(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
 
 
 def encode_by_segments(texts: pa.Array, separable: np.ndarray, encode_segments: Encoder) -> pa.ListArray:
-    """Encode texts by their distinct segments. ``separable[x, y]`` says that byte x may be parted from a following y."""
+    """Encode texts by their distinct segments. ``separable[x, y]`` allows a cut between the bytes x and y."""
     data, offsets = unpack(texts)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = separable[data[:-1], data[1:]]
