@@ -25,6 +25,8 @@ _OPTIONS = {
     "client_id": {"type": int, "help": "report on this borrower and not on the five riskiest"},
     "retrain": {"action": "store_true", "help": "train new models even if there are saved ones"},
     "as_of": {"type": date.fromisoformat, "help": "the day on which look-backs end, as YYYY-MM-DD"},
+    "previous_as_of": {"type": date.fromisoformat, "help": "the as-of date of the figures to compare with"},
+    "since": {"type": date.fromisoformat, "help": "load only what has arrived from this day on, as YYYY-MM-DD"},
     "economy": {"help": "the economy in which the borrowers live"},
     "horizon": {"type": int, "help": "the number of months to forecast"},
     "seed": {"type": int, "help": "the seed of the draw"},

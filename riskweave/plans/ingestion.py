@@ -1,4 +1,8 @@
-"""Loading deliveries and feeds into typed tables. Every load can be repeated, also after a stop, without harm."""
+"""Loading deliveries and feeds into typed tables. Every load can be repeated, also after a stop, without harm.
+
+A load writes only what is new and the ranges that it changes. Given a day ``since``, it also reads only what has
+landed or was fetched from that day on.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -43,31 +47,36 @@ def land_files(spark: SparkSession, data_dir: str, files_dir: str | None = None)
     return summarize(lines, "feed", "file_name", "landed_at", lines="count(*)")
 
 
-def ingest_borrower_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_borrower_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Store every valid line of the delivered borrower files and quarantine the others."""
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(folder / "delivered_borrowers", {"line_id": "bigint", **BORROWERS}, ["line_id"])
-    parsed = deliveries.parse_feed(_lines(spark, data_dir), "borrowers")
+    table = delivered_borrowers(folder)
+    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "borrowers")
     load_delivery(parsed, table.add, quarantine(folder, "borrowers"))
     return table.read()
 
 
-def ingest_transaction_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_transaction_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Store each delivered transaction once, in its latest valid version, and quarantine invalid lines."""
     folder = output_folder(spark, output_dir)
-    columns = {**DELIVERED_TRANSACTIONS, **LINE_ORIGIN}
-    table = KeyedTable(folder / "delivered_transactions", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
-    parsed = deliveries.parse_feed(_lines(spark, data_dir), "transactions")
+    table = delivered_transactions(folder)
+    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "transactions")
     load_delivery(parsed, table.merge, quarantine(folder, "transactions"))
     return table.read().drop("landed_at")
 
 
-def ingest_price_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_price_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Store the latest valid close per symbol and date from the delivered price files, whatever their layout."""
     folder = output_folder(spark, output_dir)
-    columns = {"symbol": "string", **deliveries.PRICE_COLUMNS, **LINE_ORIGIN}
-    table = KeyedTable(folder / "delivered_prices", columns, market.PRICE_KEY, deliveries.LINE_PRECEDENCE)
-    load_delivery(deliveries.parse_price_files(_lines(spark, data_dir)), table.merge, quarantine(folder, "prices"))
+    table = delivered_prices(folder)
+    parsed = deliveries.parse_price_files(_lines(spark, data_dir, since))
+    load_delivery(parsed, table.merge, quarantine(folder, "prices"))
     return table.read().drop(*LINE_ORIGIN)
 
 
@@ -83,13 +92,15 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(deliveries.faulty_lines, [*feeds, deliveries.parse_price_files(lines)]))
 
 
-def merge_borrower_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_borrower_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Upsert valid delivered records into the stored loan book, which starts as a copy of the borrowers table.
 
     Invalid lines go to quarantine.
     """
     folder = output_folder(spark, output_dir)
-    book = KeyedTable(folder / "loan_book", {**BORROWERS, **MERGE_ACTION, **LINE_ORIGIN}, ["client_id"])
+    book = loan_book(folder)
 
     def merge(valid: DataFrame) -> None:
         if not book.exists():
@@ -97,44 +108,53 @@ def merge_borrower_deliveries(spark: SparkSession, data_dir: str, output_dir: st
             book.replace(first_load(derive(borrowers, line_id="NULL", landed_at="NULL")))
         _merge_marked(book, valid.selectExpr(*BORROWERS, *LINE_ORIGIN), deliveries.LINE_PRECEDENCE)
 
-    load_delivery(deliveries.parse_feed(_lines(spark, data_dir), "borrowers"), merge, quarantine(folder, "borrowers"))
+    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "borrowers")
+    load_delivery(parsed, merge, quarantine(folder, "borrowers"))
     return book.read().drop(*LINE_ORIGIN)
 
 
-def merge_transaction_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_transaction_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Upsert valid delivered transactions into the stored ledger, which starts as each card transaction once.
 
     A delivered transaction has no timestamps. Invalid lines go to quarantine.
     """
     folder = output_folder(spark, output_dir)
-    columns = {**CARD_TRANSACTIONS, **LINE_ORIGIN}
-    ledger = KeyedTable(folder / "ledger", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
+    ledger = transaction_ledger(folder)
 
     def completed(rows: DataFrame) -> DataFrame:
-        return derive(rows, **{name: f"CAST(NULL AS {columns[name]})" for name in columns if name not in rows.columns})
+        absent = {name: f"CAST(NULL AS {kind})" for name, kind in ledger.columns.items() if name not in rows.columns}
+        return derive(rows, **absent)
 
     def merge(valid: DataFrame) -> None:
         if not ledger.exists():
             ledger.replace(completed(without_redeliveries(read_table(spark, data_dir, "card_transactions"))))
         ledger.merge(completed(valid))
 
-    parsed = deliveries.parse_feed(_lines(spark, data_dir), "transactions")
+    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "transactions")
     load_delivery(parsed, merge, quarantine(folder, "transactions"))
     return ledger.read().drop(*LINE_ORIGIN)
 
 
 def refresh_price_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_start: datetime = PRICE_STORE_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_start: datetime = PRICE_STORE_START,
+    since: date | None = None,
 ) -> DataFrame:
-    """Merge new, late and revised downloads into the stored price history. An unusable one replaces nothing."""
-    folder = output_folder(spark, output_dir)
-    store = KeyedTable(folder / "price_store", {**MARKET_PRICES, **MERGE_ACTION}, market.PRICE_KEY)
+    """Merge new, late and revised downloads into the stored price history. An unusable one replaces nothing.
+
+    A new store is filled from all downloads, whatever ``since`` says.
+    """
+    store = price_store(output_folder(spark, output_dir))
     downloads = market.usable_downloads(read_table(spark, data_dir, "market_prices"))
     if not store.exists():
         is_early = f"fetched_at < TIMESTAMP_NTZ'{store_start.isoformat()}'"
         store.replace(first_load(latest_per_key(downloads.where(is_early), store.key, DOWNLOAD_PRECEDENCE)))
-        downloads = downloads.where(f"NOT {is_early}")
-    _merge_marked(store, downloads, DOWNLOAD_PRECEDENCE)
+        since = store_start
+    _merge_marked(store, _from_on(downloads, "fetched_at", since), DOWNLOAD_PRECEDENCE)
     return store.read()
 
 
@@ -173,9 +193,43 @@ def align_indicator_series(
     return derive(table.read(), economy="coalesce(economy, '')")
 
 
+def delivered_borrowers(folder: SharedPath) -> KeyedTable:
+    """The table of all valid borrower lines, in order of arrival."""
+    return KeyedTable(folder / "delivered_borrowers", {"line_id": "bigint", **BORROWERS}, ["line_id"])
+
+
+def delivered_transactions(folder: SharedPath) -> KeyedTable:
+    """The table of the latest valid line of each delivered transaction."""
+    columns = {**DELIVERED_TRANSACTIONS, **LINE_ORIGIN}
+    return KeyedTable(folder / "delivered_transactions", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
+
+
+def delivered_prices(folder: SharedPath) -> KeyedTable:
+    """The table of the latest valid delivered close of each symbol and day, in ranges of dates."""
+    columns = {"symbol": "string", **deliveries.PRICE_COLUMNS, **LINE_ORIGIN}
+    return KeyedTable(folder / "delivered_prices", columns, market.PRICE_KEY, deliveries.LINE_PRECEDENCE, "price_date")
+
+
+def loan_book(folder: SharedPath) -> KeyedTable:
+    """The table of the borrowers with all deliveries merged in."""
+    return KeyedTable(folder / "loan_book", {**BORROWERS, **MERGE_ACTION, **LINE_ORIGIN}, ["client_id"])
+
+
+def transaction_ledger(folder: SharedPath) -> KeyedTable:
+    """The table of the card transactions with all deliveries merged in."""
+    columns = {**CARD_TRANSACTIONS, **LINE_ORIGIN}
+    return KeyedTable(folder / "ledger", columns, ["transaction_id"], deliveries.LINE_PRECEDENCE)
+
+
+def price_store(folder: SharedPath) -> KeyedTable:
+    """The table of the latest usable download of each symbol and day, in ranges of dates."""
+    columns = {**MARKET_PRICES, **MERGE_ACTION}
+    return KeyedTable(folder / "price_store", columns, market.PRICE_KEY, ordered_by="price_date")
+
+
 def quarantine(folder: SharedPath, feed: str) -> KeyedTable:
-    """The table of a feed's invalid lines, each with its file, line number, text and reason."""
-    return KeyedTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, deliveries.LINE_KEY)
+    """The table of a feed's invalid lines in order of arrival, each with its file, line number, text and reason."""
+    return KeyedTable(folder / "quarantine" / feed, deliveries.QUARANTINE_COLUMNS, ["line_id"])
 
 
 def unreadable_payloads(folder: SharedPath) -> Table:
@@ -193,10 +247,15 @@ def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects
 
 
 def _merge_marked(table: KeyedTable, rows: DataFrame, precedence: Sequence[str]) -> None:
-    """Upsert the rows that beat the stored ones, with their ``merge_action``. Only their own buckets are read."""
+    """Upsert the rows that beat the stored ones, with their ``merge_action``. Only their own ranges are read."""
     incoming = materialize(latest_per_key(rows, table.key, precedence))
     table.upsert(merge_changes(incoming, table.read_near(incoming), table.key, precedence))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_lines")
+def _lines(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """All lines of a file land at one moment, so ``since`` never parts a line from its header."""
+    return _from_on(read_table(spark, data_dir, "landed_lines"), "landed_at", since)
+
+
+def _from_on(rows: DataFrame, moment: str, since: date | None) -> DataFrame:
+    return rows.where(f"{moment} >= TIMESTAMP_NTZ'{since.isoformat()}'") if since else rows

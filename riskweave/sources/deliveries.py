@@ -24,7 +24,6 @@ PRICE_COLUMNS = {"price_date": "date", "close_price": "double", "volume": "bigin
 PRICE_HEADINGS = {"price_date": "Date", "close_price": "Close", "volume": "Volume"}
 TICKER_SYMBOLS = {"IPSA.SN": "ipsa", "GSPC": "sp500", "USDCLP_X": "usdclp", "HG_F": "copper"}
 
-LINE_KEY = ("file_name", "line_no")
 QUARANTINE_COLUMNS = {**LANDED_LINES, "fault": "string", "reason": "string"}
 
 _EXTENSION = r"\.csv\z"

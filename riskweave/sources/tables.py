@@ -6,11 +6,16 @@ versions only, and nothing is ever removed. A table has one writer at a time.
 """
 
 import json
+import math
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.cluster import materialize
 from riskweave.functions.formulas import project, summarize
@@ -22,12 +27,21 @@ from riskweave.sources.paths import SharedPath
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
-# The number of buckets that a new keyed table gets for good. Aim at about a gigabyte for each.
-BUCKETS_SETTING = "spark.riskweave.table.buckets"
-DEFAULT_BUCKETS = 16
+# A keyed table of n rows gets ranges of this many times the root of n rows, so that neither their number nor their
+# size gets out of hand: 28 ranges of 7,000 rows for 200,000 rows, and 62,500 of 16 million for a trillion.
+RANGE_FACTOR = 16
 
 _VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
-_HOMES_FILE = "_buckets.json"
+_RANGES_FILE = "_ranges.json"
+
+# For each type of column, the number by which its values are put in order. Text is merely kept together.
+_POSITIONS = {
+    "bigint": "{}",
+    "int": "bigint({})",
+    "date": "bigint(unix_date({}))",
+    "timestamp_ntz": "timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', {})",
+    "string": "xxhash64({})",
+}
 
 
 class Versions:
@@ -81,54 +95,90 @@ class Table:
                 staged.move_to(version)
 
 
+class Range(NamedTuple):
+    """A ``file`` of a keyed table: the ``version`` that wrote it, its ``first`` and ``last`` position, its ``rows``."""
+
+    version: str
+    file: str
+    first: int
+    last: int
+    rows: int
+
+
 class KeyedTable:
-    """A table with one row per key, in which the cost of a change follows the buckets that it touches.
+    """A table with one row per key, in which the cost of a change follows the change and not the table.
 
-    Rows are dealt into buckets by a hash of the first column of the key. A change writes the buckets that it
-    touches anew, in full. Each version names every bucket's home, the one version that holds its rows.
+    The rows lie in plain Parquet files, each a range of the key column ``ordered_by``. That should be the one which
+    follows arrival, such as an id or a date. New keys are appended, and only a file that holds a replaced row is
+    written anew. Each version lists the files that make up the table.
     """
 
-    def __init__(self, folder: SharedPath, columns: Columns, key: Sequence[str], precedence: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: SharedPath,
+        columns: Columns,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        ordered_by: str | None = None,
+    ):
         self.spark = folder.spark
         self.columns = columns
         self.key = key
         self.precedence = precedence
         self.versions = Versions(folder)
+        ordered_by = ordered_by or key[0]
+        if ordered_by not in key:
+            raise ValueError(f"{ordered_by} is not part of the key, so a key could not be found by it.")
+        kind = columns[ordered_by]
+        self._position = f"coalesce({_POSITIONS[kind].format(f'CAST({ordered_by} AS {kind})')}, 0)"
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
         return self.versions.latest() is not None
 
+    def ranges(self) -> list[Range]:
+        """The files that make up the table now."""
+        latest = self.versions.latest()
+        return [Range(*entry) for entry in json.loads((latest / _RANGES_FILE).read_bytes())] if latest else []
+
     def read(self) -> DataFrame:
         """The row that was written last for each key; none before the first write."""
-        homes = self._homes()
-        return self._read(homes, range(len(homes)))
+        return self._read(self.ranges())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """``read`` for only the buckets that hold the first key column's values in ``rows``."""
-        homes = self._homes()
-        return self._read(homes, self._touched(rows, len(homes)))
+        """``read`` for only the ranges in which a value of the ordering column in ``rows`` falls."""
+        return self._read(self._near(self.ranges(), rows))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold each key at most once, the table's content."""
-        self._write(rows, [None] * len(self._homes()), full=True)
+        """Make ``rows``, which hold each key at most once, the table's content.
+
+        Replacing a table by its own rows merges the small files that many small appends leave.
+        """
+        content = self._pinned(rows)
+        self._write(content, content.count(), kept=[])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        if not self.exists():
+        """Insert or replace ``rows``, which hold each key at most once. Without any, nothing is written."""
+        if not (ranges := self.ranges()):
             return self.replace(rows)
-        homes, changes = self._homes(), materialize(rows.selectExpr(*self.columns))
-        touched = set(self._touched(changes, len(homes)))
-        unchanged = without_keys_of(self._read(homes, touched), changes, self.key)
-        kept = [None if bucket in touched else home for bucket, home in enumerate(homes)]
-        self._write(changes.unionByName(unchanged), kept, full=False)
+        changes = self._pinned(rows)
+        if n_changes := changes.count():
+            replaced = with_keys_of(self._files_and_keys(self._near(ranges, changes)), changes, self.key)
+            n_replaced = dict(replaced.groupBy("_file").count().collect())
+            touched = [part for part in ranges if part.file in n_replaced]
+            content = changes.unionByName(without_keys_of(self._read(touched), changes, self.key))
+            n_rows = n_changes + sum(part.rows for part in touched) - sum(n_replaced.values())
+            self._write(content, n_rows, kept=[part for part in ranges if part.file not in n_replaced])
 
     def add(self, rows: DataFrame) -> None:
-        """Store the rows whose key is new, so that adding the same rows again adds nothing."""
-        if not self.exists():
+        """Append the rows whose key is new, so that adding the same rows again writes nothing."""
+        if not (ranges := self.ranges()):
             return self.replace(rows)
-        incoming = materialize(rows.selectExpr(*self.columns))
-        self.upsert(without_keys_of(incoming, with_keys_of(self.read_near(incoming), incoming, self.key), self.key))
+        incoming = self._pinned(rows)
+        known = with_keys_of(self.read_near(incoming), incoming, self.key)
+        new = materialize(without_keys_of(incoming, known, self.key))
+        if n_rows := new.count():
+            self._write(new, n_rows, kept=ranges)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert each key's row of highest ``precedence``, unless the stored row ranks as high."""
@@ -139,28 +189,44 @@ class KeyedTable:
         known = with_keys_of(self.read_near(incoming), incoming, self.key)
         self.upsert(newer_than_stored(incoming, known, self.key, self.precedence))
 
-    def _homes(self) -> list[str | None]:
-        """For each bucket, the name of the version that holds its rows, if it has any."""
-        if latest := self.versions.latest():
-            return json.loads((latest / _HOMES_FILE).read_bytes())
-        return [None] * int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-
-    def _bucket(self, buckets: int) -> str:
-        return f"pmod(xxhash64(CAST({self.key[0]} AS {self.columns[self.key[0]]})), {buckets})"
-
-    def _touched(self, rows: DataFrame, buckets: int) -> Collection[int]:
-        return summarize(rows, touched=f"collect_set({self._bucket(buckets)})").first().touched
-
-    def _read(self, homes: Sequence[str | None], buckets: Iterable[int]) -> DataFrame:
-        folders = [self.versions.folder / homes[bucket] / f"part={bucket}" for bucket in buckets if homes[bucket]]
-        return PARQUET.read(self.spark, self.columns, *folders)
-
-    def _write(self, rows: DataFrame, homes: list[str | None], full: bool) -> None:
-        """Publish ``rows`` as the whole content of their buckets. The other buckets stay in their ``homes``."""
-        dealt = project(rows, *self.columns, bucket=self._bucket(len(homes))).hint("rebalance", "bucket")
-        with self.versions.publish(full) as version:
-            PARQUET.write(dealt, self.columns, version, part="bucket")
-            for entry in version.children():
-                if entry.name.startswith("part="):
-                    homes[int(entry.name.removeprefix("part="))] = version.name
-            (version / _HOMES_FILE).write_bytes(json.dumps(homes).encode())
+    def superseded_files(self) -> list[SharedPath]:
+        """The data files that are no longer part of the table. They may go once their last readers have ended."""
+        current = {part.file for part in self.ranges()}
+        return [file for file in self.versions.folder.data_files() if file.name not in current] if self.exists() else []
+
+    def _pinned(self, rows: DataFrame) -> DataFrame:
+        return materialize(project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in self.columns.items()}))
+
+    def _read(self, ranges: Sequence[Range]) -> DataFrame:
+        files = (self.versions.folder / part.version / part.file for part in ranges)
+        return PARQUET.read(self.spark, self.columns, *files)
+
+    def _files_and_keys(self, ranges: Sequence[Range]) -> DataFrame:
+        return self._read(ranges).selectExpr(*self.key, "_metadata.file_name AS _file" if ranges else "'' AS _file")
+
+    def _near(self, ranges: Sequence[Range], rows: DataFrame) -> list[Range]:
+        """The ends of all ranges and the gaps between them are numbered, and the tasks report the numbers they meet."""
+        ends = np.unique(np.array([(part.first, part.last) for part in ranges], np.int64))
+
+        def slots(positions: pa.Array) -> pa.Array:
+            return pa.array(ends.searchsorted(positions, "left") + ends.searchsorted(positions, "right"))
+
+        numbered = rows.select(F.arrow_udf(slots, "bigint")(F.expr(self._position)).alias("slot"))
+        met = np.sort(summarize(numbered, slots="collect_set(slot)").first().slots)
+        before = met.searchsorted(slots([part.first for part in ranges]), "left")
+        up_to = met.searchsorted(slots([part.last for part in ranges]), "right")
+        return [part for part, is_met in zip(ranges, before < up_to) if is_met]
+
+    def _write(self, rows: DataFrame, n_rows: int, kept: Sequence[Range]) -> None:
+        """Publish the ``kept`` ranges together with new ones that hold ``rows``."""
+        n_ranges = math.ceil(n_rows / (RANGE_FACTOR * math.sqrt(1 + n_rows + sum(part.rows for part in kept))))
+        order = [F.expr(self._position), *self.key]
+        with self.versions.publish(full=not kept) as version:
+            written = []
+            if n_ranges:
+                in_ranges = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+                PARQUET.write(in_ranges, self.columns, version)
+                extents = {"first": f"min({self._position})", "last": f"max({self._position})", "rows": "count(*)"}
+                files = summarize(PARQUET.read(self.spark, self.columns, version), "_metadata.file_name", **extents)
+                written = [Range(version.name, *file) for file in sorted(files.collect())]
+            (version / _RANGES_FILE).write_bytes(json.dumps([*kept, *written]).encode())

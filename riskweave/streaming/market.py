@@ -34,7 +34,7 @@ def stream_market_monitor(
     """Keep each symbol's return, volatility, drawdown, trend and alert current.
 
     A revised close can lower an earlier peak, so running figures cannot be patched. The closes of
-    the look-back are kept in buckets by symbol, and the symbols that a batch touches are worked out anew.
+    the look-back are kept together by symbol, and the symbols that a batch touches are worked out anew.
     """
     folder = output_folder(spark, output_dir) / "market_monitor" / as_of.isoformat()
     closes = KeyedTable(folder / "closes", CLOSES, market.PRICE_KEY, market.CLOSE_PRECEDENCE)

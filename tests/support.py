@@ -1,7 +1,7 @@
 """Building small tables and comparing results. All rows built here are made up for the tests."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
@@ -133,6 +133,13 @@ def saves(folder: SharedPath) -> list[int]:
     return [len(model_store(folder).versions(name).folder.children()) for name in ("credit", "explainer", "fraud")]
 
 
+def rows_written(folder: str, action: Callable[[], object]) -> int:
+    """The number of rows in the Parquet files that an action adds below a folder."""
+    before = set(Path(folder).rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(Path(folder).rglob("*.parquet")) - before)
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's input tables as views."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

@@ -1,14 +1,15 @@
 """Landing and loading deliveries. The damaged lines are made up for these tests."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from riskweave.plans import ingestion
 from riskweave.sources.inputs import read_table
 from riskweave.sources.tables import KeyedTable
-from tests.support import assert_matches_sql, column, fetch, session_settings
+from tests.support import assert_matches_sql, column, fetch, rows_written, session_settings
 
 VALID = '7,40,900000,0.25,employed,60,1,2000000,0,0.2,"RM, ""east""",2022-03-04,0'
 
@@ -69,6 +70,56 @@ def test_a_restart_finishes_a_merge_that_stopped(spark, small, out, job, monkeyp
     assert_matches_sql(job(spark, small, out), small, job.__name__)
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "fields"),
+    [
+        (ingestion.ingest_borrower_files, "borrowers", VALID[1:]),
+        (ingestion.ingest_transaction_files, "transactions", ",7,20000,retail,12,0,0,pos,0"),
+    ],
+)
+def test_a_small_delivery_into_a_large_table_is_appended_and_a_reload_writes_nothing(
+    spark, tables, out, job, feed, fields
+):
+    def delivery(ids, **file):
+        return lines_of("header", "damaged", *(f"{number}{fields}" for number in ids), feed=feed, **file)
+
+    load = partial(job, spark, tables.add(landed_lines=delivery(range(200_000))), out)
+    load()
+    tables.add(landed_lines=delivery(range(200_000, 200_100), first_id=2**32, file_name="b.csv"))
+    assert rows_written(out, load) == 100 + 1
+    assert rows_written(out, load) == 0
+
+
+def test_a_load_since_a_day_reads_only_later_files(spark, tables, out):
+    late = lines_of("header", VALID, first_id=10, file_name="b.csv", landed_at=datetime(2025, 7, 1))
+    data_dir = tables.add(landed_lines=lines_of("header", VALID) + late)
+    assert column(ingestion.ingest_borrower_files(spark, data_dir, out, since=date(2025, 7, 1)), "line_id") == [11]
+    assert column(ingestion.ingest_borrower_files(spark, data_dir, out), "line_id") == [2, 11]
+
+
+@pytest.mark.parametrize("job", [ingestion.refresh_price_store, ingestion.ingest_price_files])
+def test_a_new_day_of_prices_is_appended_and_a_revised_day_rewrites_only_its_period(spark, tables, out, job):
+    def arrive(days, close, moment):
+        dates, symbols = [date(2024, 1, 1) + timedelta(day) for day in days], list(map(str, range(500)))
+        if job is ingestion.refresh_price_store:
+            quotes = [{"price_date": day, "close_price": close, "fetched_at": moment} for day in dates]
+            return tables.add(market_prices=[{"symbol": symbol, **quote} for symbol in symbols for quote in quotes])
+        texts, lines = ["Date,Close,Volume", *(f"{day},{close},1" for day in dates)], []
+        for symbol in symbols:
+            file = {"feed": "prices", "file_name": f"{close}/{symbol}.csv", "landed_at": moment}
+            lines += lines_of(*texts, first_id=close * 10**6 + len(lines), **file)
+        return tables.add(landed_lines=lines)
+
+    load = partial(job, spark, arrive(range(400), 1, datetime(2025, 5, 1)), out)
+    load()
+    arrive([400], 2, datetime(2025, 6, 2))
+    assert rows_written(out, load) == 500
+    arrive([0], 3, datetime(2025, 6, 3))
+    assert 500 < rows_written(out, partial(load, since=date(2025, 6, 3))) < 0.05 * 200_000
+    closes = load(since=date(2025, 6, 3)).groupBy("close_price").count()
+    assert dict(closes.collect()) == {1: 199_500, 2: 500, 3: 500}
+
+
 def test_files_land_once_with_their_line_numbers_however_they_are_split(spark, tmp_path):
     long_file = ["header", "", *(f"{number},añadido" for number in range(3000))]
     files = {"borrowers/book 1+2.csv": long_file, "prices/GSPC.csv": ["Date,Close,Volume", "2025-06-02,5,1"]}

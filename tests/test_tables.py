@@ -11,11 +11,10 @@ from pyspark.errors import PySparkException
 
 from riskweave import cluster
 from riskweave.errors import MissingColumns, NoSharedFolder, TooManyRows
-from riskweave.sources import tables as stored
 from riskweave.sources.formats import CSV
 from riskweave.sources.inputs import FEW_FILES, MULTI_LINE_SETTING, read_table
 from riskweave.sources.tables import KeyedTable, Table
-from tests.support import arrow_table, assert_same_rows, column, fetch, session_settings
+from tests.support import arrow_table, assert_same_rows, column, fetch, rows_written, session_settings
 
 COLUMNS = {"name": "string", "revision": "bigint"}
 
@@ -56,22 +55,67 @@ def test_upserts_replace_by_key(spark, folder):
     assert len(table.read_near(revisions(spark, ("b", 0))).inputFiles()) == 1
 
 
-def test_a_change_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, folder, out):
+def test_a_change_of_one_key_reads_and_rewrites_only_its_own_range(spark, folder, out):
     table = KeyedTable(folder, COLUMNS, ["name"], ["revision"])
-    table.merge(spark.range(500).selectExpr("string(id) AS name", "0L AS revision"))
-    (own,) = {Path(file).parent.name for file in table.read_near(revisions(spark, ("7", 1))).inputFiles()}
-    others = {file: file.read_bytes() for file in Path(out).glob("*/part=*/*.parquet") if file.parent.name != own}
-    assert len(others) == stored.DEFAULT_BUCKETS - 1
+    table.merge(spark.range(60_000).selectExpr("string(id) AS name", "0L AS revision"))
+    (own,) = (Path(file).name for file in table.read_near(revisions(spark, ("7", 1))).inputFiles())
+    others = {file: file.read_bytes() for file in Path(out).glob("*/*.parquet") if file.name != own}
+    assert len(others) == 15
 
-    # The other buckets are corrupted on purpose, so that any read of them would fail.
+    # The other ranges are corrupted on purpose, so that any read of them would fail.
     for file, content in others.items():
         file.write_bytes(bytes(len(content)))
     for revision in (1, 2):
         table.merge(revisions(spark, ("7", revision)))
-    assert [part.name for part in Path(out).glob("*-changes/part=*")] == [own, own]
+    assert {file.name for file in others} < {part.file for part in table.ranges()}
     for file, content in others.items():
         file.write_bytes(content)
-    assert column(table.read(), "revision") == [0] * 499 + [2]
+    assert column(table.read(), "revision") == [0] * 59_999 + [2]
+
+
+def test_what_a_batch_writes_follows_the_batch_however_the_ids_are_spread(spark, folder, out):
+    def rows(first, count, revision):
+        spread = "if(id < 1000, id - 9223372036854775807 - 1, id * id * id) AS id"
+        return spark.range(first, first + count).selectExpr(spread, f"{revision} AS revision")
+
+    table = KeyedTable(folder, {"id": "bigint", "revision": "bigint"}, ["id"], ["revision"])
+    table.replace(rows(0, 200_000, 0))
+    assert rows_written(out, lambda: table.upsert(rows(200_000, 100, 1))) == 100
+    assert rows_written(out, lambda: table.add(rows(199_000, 1200, 1))) == 100
+    assert rows_written(out, lambda: table.merge(rows(0, 200_200, 0))) == 0
+    assert 100 < rows_written(out, lambda: table.merge(rows(0, 100, 1))) < 0.05 * 200_000
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)", "sum(revision)").first() == (200_200, 200_200, 300)
+    assert sum(part.rows for part in table.ranges()) == 200_200 and len(table.versions.folder.children()) == 4
+
+
+def test_ranges_grow_in_number_with_the_table_and_a_crowded_day_is_split(spark, folder):
+    def ranges(count):
+        table = KeyedTable(folder / str(count), {"id": "bigint", "day": "date"}, ["id", "day"], ordered_by="day")
+        table.replace(spark.range(count).selectExpr("id", "date_from_unix_date(int(if(id % 3 = 0, 0, id % 900))) day"))
+        return table.ranges()
+
+    few, many = ranges(1000), ranges(100_000)
+    assert (len(few), len(many)) == (2, 20) and max(part.rows for part in many) < 2 * 100_000 / 20
+    with pytest.raises(ValueError, match="not part of the key"):
+        KeyedTable(folder, COLUMNS, ["name"], ordered_by="revision")
+
+
+def test_a_failed_upsert_changes_nothing_and_unused_files_can_be_listed(spark, folder, out, monkeypatch):
+    def stop(path, content):
+        raise InterruptedError
+
+    table = KeyedTable(folder, COLUMNS, ["name"])
+    assert table.superseded_files() == []
+    for changes in ([("a", 1)], [("b", 1)], [("a", 2)]):
+        table.upsert(revisions(spark, *changes))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(folder), "write_bytes", stop)
+        table.upsert(revisions(spark, ("b", 9)))
+    assert content(table) == [("a", 2), ("b", 1)]
+    unused = sorted(Path(str(file)).parent.name for file in table.superseded_files())
+    assert unused == ["00000001-full", "00000004-changes"]
+    table.replace(table.read())
+    assert [part.rows for part in table.ranges()] == [2]
 
 
 def test_the_files_that_are_read_hold_no_replaced_rows(spark, folder):
