@@ -1,5 +1,6 @@
 """Working with the cluster: sessions, the shared folder, bounded collects and concurrent jobs."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -29,10 +30,15 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, every exchange between the JVM and Python may wait for a delayed acknowledgement, which adds half to the
+# time of a training pass. A cluster may set this too, if its executors have a short path for the sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("riskweave").config(map={**SESSION_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName("riskweave").config(map={**SESSION_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise NoSharedFolder(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskweave-"))
     return context.getCheckpointDir()
@@ -82,3 +88,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with concurrently(spark) as start:
         return [future.result() for future in list(map(start, jobs))]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -75,8 +75,8 @@ def walk_forward_auc(featured: DataFrame, settings: BoostingSettings = WALK_FORW
     train_rows = _usable_folds(ordered)
     if not train_rows:
         return constant_rows(featured.sparkSession, [], WALK_FORWARD_COLUMNS)
-    sets = TrainingSets.of(ordered, [f"first_train_fold <= {fold}" for fold in train_rows])
-    learners = dict(zip(train_rows, fit_boosted_trees(sets, settings)))
+    with TrainingSets.of(ordered, [f"first_train_fold <= {fold}" for fold in train_rows]) as sets:
+        learners = dict(zip(train_rows, fit_boosted_trees(sets, settings)))
     by = ["test_fold"]
     counts = metrics.tally(with_margin_by_fold(ordered, "test_fold", learners), "1 / (1 + exp(-margin))", by=by)
     return project(

@@ -58,10 +58,10 @@ def fit_logistic(spark: SparkSession, data_dir: str, settings: TrainingSettings
     """The scaling and coefficients of the logistic model on all labelled borrowers; no rows without both labels."""
     columns = {"term": "string", "center": "double", "spread": "double", "coefficient": "double"}
     try:
-        sets = TrainingSets.of(features.feature_matrix(featured_book(spark, data_dir), "is_default"))
+        with TrainingSets.of(features.feature_matrix(featured_book(spark, data_dir), "is_default")) as sets:
+            (learner,) = logistic.fit_logistic(sets, settings.logistic)
     except NotEnoughData:
         return constant_rows(spark, [], columns)
-    (learner,) = logistic.fit_logistic(sets, settings.logistic)
     terms = [{**term, "term": term["feature"], "coefficient": term["weight"]} for term in learner.terms]
     return constant_rows(spark, [*terms, {"term": "intercept", "coefficient": learner.intercept}], columns)
 
@@ -71,7 +71,8 @@ def calibrated_logistic_scores(
 ) -> DataFrame:
     """The logistic model's probabilities after calibration, which undoes the bias of balancing the classes."""
     matrix = training.split_book(metrics.labelled(featured_book(spark, data_dir)), settings)
-    learners = training.CrossFitting(matrix, settings).logistic()
+    with training.CrossFitting(matrix, settings) as fitting:
+        learners = fitting.logistic()
     return project(credit.with_calibrated_means(matrix, pd_lr=learners), *_SPLIT, pd_lr=rounded("pd_lr", 4))
 
 
@@ -80,7 +81,8 @@ def fit_boosted_trees(
 ) -> DataFrame:
     """Fit and save boosted trees on the training rows, and return their uncalibrated predictions for both subsets."""
     matrix = training.split_book(metrics.labelled(featured_book(spark, data_dir)), settings)
-    (trees,) = boosting.fit_boosted_trees(TrainingSets.of(matrix, ["subset = 'train'"]), settings.boosting)
+    with TrainingSets.of(matrix, ["subset = 'train'"]) as sets:
+        (trees,) = boosting.fit_boosted_trees(sets, settings.boosting)
     store = model_store(output_folder(spark, output_dir))
     store.save_boosted_trees(trees)
     predicted = credit.with_margin(matrix, store.load_boosted_trees())
