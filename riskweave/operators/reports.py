@@ -170,12 +170,12 @@ def prefer_narratives(reported: DataFrame, narratives: DataFrame) -> DataFrame:
 
 
 def with_portfolio_texts(figures: DataFrame, conditions: Conditions) -> DataFrame:
-    """Grade one row of portfolio and fraud figures, and add its ``report`` and ``prompt``."""
+    """Grade one row of portfolio and fraud figures, and add ``report`` and ``prompt``. An empty book has no grades."""
     graded = derive(
         figures,
         pd_grade=f"if(total_clients > 0, {grade('avg_pd', '<', PD_GRADES, 'critical')}, NULL)",
         concentration=f"if(total_clients > 0, {grade('high_share', '<', CONCENTRATION_GRADES, 'critical')}, NULL)",
-        report_grade=grade("avg_pd", ">", REPORT_GRADES, "controlled"),
+        report_grade=f"if(total_clients > 0, {grade('avg_pd', '>', REPORT_GRADES, 'controlled')}, NULL)",
         advice=literal("tighten" if conditions.context["macro_stress"] == "high" else "maintain"),
     )
     return _with_texts(graded, conditions, report=PORTFOLIO_REPORT, prompt=PORTFOLIO_PROMPT)

@@ -126,6 +126,13 @@ def test_the_portfolio_report_can_be_written_from_its_prompt(spark, small, out,
     assert_in_order(prompt, graded["pd_grade"], graded["concentration"], "Macro stress", "fraud rate")
 
 
+def test_a_book_without_borrowers_gets_no_grade(spark, tables):
+    graded = only(jobs.portfolio_report(spark, tables.complete(borrowers=[])))
+    assert (graded["total_clients"], graded["high_clients"]) == (0, 0)
+    assert {graded[name] for name in ("high_share", "avg_pd", "pd_grade", "concentration", "report_grade")} == {None}
+    assert not any(grade in graded["report"] for grade in ("controlled", "moderate", "elevated"))
+
+
 @pytest.mark.parametrize("background", ["absent", "null"])
 def test_without_an_explainer_scores_and_reports_are_still_delivered(spark, tables, background):
     folds = tables.sample_of("credit_folds")
@@ -147,6 +154,7 @@ def test_models_are_asked_at_the_endpoints_that_the_session_names(spark, monkeyp
         requests.append((request.full_url, request.get_header("Authorization"), json.loads(request.data)["model"]))
         return io.StringIO(json.dumps({"choices": [{"message": {"content": "from afar"}}], "response": "from here"}))
 
+    monkeypatch.setattr(narratives, "create_connection", lambda address, timeout: io.StringIO())
     monkeypatch.setattr(narratives, "urlopen", answer)
     monkeypatch.setenv("EXAMPLE_MODEL_KEY", "made-up")
     settings = {
