@@ -10,6 +10,8 @@ from riskweave.plans import (
     integrity,
     macro,
     market,
+    market_update,
+    outage,
     release,
     reports,
     rescoring,
@@ -49,6 +51,7 @@ JOBS = {
         ingestion.ingest_bank_series,
         ingestion.ingest_indicator_payloads,
         ingestion.align_indicator_series,
+        market_update.market_update_run,
         market.market_monitor,
         market.market_risk,
         market.daily_returns,
@@ -110,6 +113,7 @@ JOBS = {
         reports.borrower_lookup,
         reports.report_prompts,
         reports.generate_narratives,
+        outage.reports_during_outage,
         reports.portfolio_report,
         fraud.transaction_features,
         fraud.fraud_rule_scores,

@@ -38,12 +38,13 @@ OTHER_ALERTS = {"EXTREMO": -0.20, "ALTO": -0.10}
 # The points from which each market risk level applies; below them it is low.
 RISK_LEVEL_POINTS = {"extreme": 8, "high": 5, "medium": 2}
 
+_IS_USABLE = f"close_price > 0 AND {is_finite('close_price')}"
 _BY_DATE = "PARTITION BY symbol ORDER BY price_date"
 
 
 def usable_downloads(prices: DataFrame) -> DataFrame:
     """Keep the downloads that have a date and a finite, positive close."""
-    return prices.where(f"price_date IS NOT NULL AND close_price > 0 AND {is_finite('close_price')}")
+    return prices.where(f"price_date IS NOT NULL AND {_IS_USABLE}")
 
 
 def usable_closes(prices: DataFrame) -> DataFrame:
@@ -52,6 +53,19 @@ def usable_closes(prices: DataFrame) -> DataFrame:
     return latest_per_key(downloads, PRICE_KEY, CLOSE_PRECEDENCE)
 
 
+def prefer_delivered(downloaded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each symbol and date of either table, the usable close and its ``origin``; a delivered one comes first.
+
+    The close is null if all there is for that day is a delivery that is not finite and positive.
+    """
+    offers = [
+        project(closes, *PRICE_KEY, close_price=f"if({_IS_USABLE}, close_price, NULL)", origin=literal(origin))
+        for origin, closes in (("download", downloaded), ("delivery", delivered))
+    ]
+    ranked = derive(offers[0].union(offers[1]), is_usable="close_price IS NOT NULL", is_delivered="origin = 'delivery'")
+    return latest_per_key(ranked, PRICE_KEY, ["is_usable", "is_delivered"]).drop("is_usable", "is_delivered")
+
+
 def within_lookback(prices: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep the prices from ``days`` before the as-of date up to that date, both included."""
     return prices.where(f"price_date BETWEEN {literal(as_of - timedelta(days))} AND {literal(as_of)}")
@@ -111,6 +125,11 @@ def alert_history(closes: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def monitor(closes: DataFrame) -> DataFrame:
     """One row per symbol with its return, volatility, drawdown, trend and alert at its last close."""
+    return dated_monitor(closes).drop("last_date")
+
+
+def dated_monitor(closes: DataFrame) -> DataFrame:
+    """The rows of ``monitor`` with the ``last_date`` to which they refer."""
     newest_first = f"{_BY_DATE} DESC"
     aged = derive(
         closes,
@@ -120,6 +139,7 @@ def monitor(closes: DataFrame) -> DataFrame:
     figures = summarize(
         aged,
         "symbol",
+        last_date="max(price_date)",
         first_close="min_by(close_price, price_date)",
         last_close="max_by(close_price, price_date)",
         peak="max(close_price)",
@@ -132,6 +152,7 @@ def monitor(closes: DataFrame) -> DataFrame:
     return project(
         figures,
         "symbol",
+        "last_date",
         last_price=rounded("last_close", 4),
         period_return=rounded(period_return, 4),
         volatility=_volatility("deviation", "returns"),
@@ -141,6 +162,12 @@ def monitor(closes: DataFrame) -> DataFrame:
     )
 
 
+def with_alert_changes(figures: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``previous_alert`` from ``earlier`` rows of ``monitor``, and ``alert_changed``; a new symbol's has not."""
+    compared = figures.join(project(earlier, "symbol", previous_alert="alert"), "symbol", "left")
+    return derive(compared, alert_changed="coalesce(previous_alert != alert, false)")
+
+
 def market_risk(figures: DataFrame, watch_list: Sequence[str] = WATCH_LIST) -> DataFrame:
     """Condense the watched rows of ``monitor`` into one risk level with a summary line.
 

@@ -1,25 +1,2 @@
--- uses: usable_closes
-WITH series AS (
-    SELECT symbol, list(close_price ORDER BY price_date DESC) AS closes
-    FROM usable_closes
-    WHERE price_date BETWEEN DATE '2024-06-30' AND DATE '2025-06-30'
-    GROUP BY symbol
-), moves AS (
-    SELECT *, [closes[i] / closes[i + 1] - 1 FOR i IN range(1, len(closes))] AS steps,
-           closes[1] / closes[-1] - 1 AS total,
-           if(symbol = 'usdclp', total, -total) AS harm
-    FROM series
-)
-SELECT symbol,
-       round_even(closes[1] * 1e4, 0) / 1e4 AS last_price,
-       round_even(total * 1e4, 0) / 1e4 AS period_return,
-       if(len(steps) >= 21, round_even(list_stddev_samp(steps[:21]) * sqrt(252) * 1e4, 0) / 1e4, NULL) AS volatility,
-       round_even((closes[1] / list_max(closes) - 1) * 1e4, 0) / 1e4 AS drawdown,
-       CASE WHEN len(steps) < 60 THEN 'neutral'
-            WHEN list_avg(steps[:20]) > 1.001 * list_avg(steps[:60]) THEN 'up'
-            WHEN list_avg(steps[:20]) < 0.999 * list_avg(steps[:60]) THEN 'down'
-            ELSE 'neutral' END AS trend,
-       CASE WHEN harm >= if(symbol = 'copper', 0.25, 0.20) THEN 'EXTREMO'
-            WHEN harm >= if(symbol = 'copper', 0.15, 0.10) THEN 'ALTO'
-            ELSE 'NORMAL' END AS alert
-FROM moves
+-- uses: symbol_figures
+SELECT * EXCLUDE (as_of, last_date) FROM symbol_figures
