@@ -3,6 +3,8 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from riskweave.llm.mixing import Mixture, mix_sources, source_targets, with_copies
 from riskweave.llm.queries import source_mix
@@ -15,6 +17,37 @@ def test_targets_worked_by_hand():
     assert source_targets(sizes, Mixture({"Z": 1, "é": 5, "absent": 9})) == {"Z": 200, "a": 0, "é": 800, None: 0}
 
 
+@given(st.lists(st.integers(0, 1000), min_size=1, max_size=9))
+def test_targets_equal_capping_and_resharing_step_by_step(sizes):
+    weights, capped = [(3, 1, 2)[at % 3] for at in range(len(sizes))], {}
+    while True:
+        free = [at for at in range(len(sizes)) if at not in capped]
+        left = 1.5 * sum(sizes) - sum(capped.values())
+        shares = {at: left * weights[at] / sum(weights[other] for other in free) for at in free}
+        if not (over := {at: 2 * sizes[at] for at in free if shares[at] > 2 * sizes[at]}):
+            break
+        capped |= over
+    targets = source_targets({str(at): size for at, size in enumerate(sizes)}, Mixture((3, 1, 2), total_share=1.5))
+    assert targets == pytest.approx({str(at): target for at, target in (shares | capped).items()})
+
+
+def test_rounding_equals_a_plain_pivotal_pass_over_the_same_draws(spark):
+    docs = documents(spark, [(number, "w " * (1 + number % 7), "web") for number in range(200)])
+    lot = "xxhash64(42, doc_id, xxhash64(text), source)"
+    drawn = docs.selectExpr("doc_id", f"shiftrightunsigned(xxhash64({lot}, 0), 11) / pow(2, 53)", f"{lot} AS lot")
+    words, holder = {number: (1 + number % 7) / 4 for number in range(200)}, None
+    for rival, draw, _ in drawn.orderBy("lot").collect():
+        pair = [rival] if holder is None else [holder, rival]
+        if holder is not None:
+            pot = words[holder] + words[rival]
+            most, least = min(pot, 1 + holder % 7), pot - min(pot, 1 + rival % 7)
+            words[holder] = most if draw < (words[holder] - least) / (most - least) else least
+            words[rival] = pot - words[holder]
+        holder = next((number for number in pair if 0 < words[number] < 1 + number % 7), None)
+    expected = [1 + int(words[number] / (1 + number % 7) + 0.5) for number in range(200)]
+    assert by_id(with_copies(docs, Mixture([1], total_share=1.25))).copies.tolist() == expected
+
+
 def test_each_source_is_within_half_a_document_of_its_target(spark, data_dir):
     mixed, expected = by_id(source_mix(spark, data_dir)), by_sql(data_dir, "source_sizes")
     pd.testing.assert_frame_equal(mixed[expected.columns], expected)

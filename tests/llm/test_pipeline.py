@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import table
+from tests.llm.support import documents, keeps_own_columns, table
 
 
 def test_each_stage_takes_effect_and_spares_clean_documents(spark, small, tmp_path):
@@ -37,6 +37,21 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, small, tmp_pa
     assert results["sharding"] == results["mixing"] and docs.columns[-1] == "shard_id"
 
 
+def test_clashing_columns_and_very_long_texts_go_through_all_stages(spark, small, tmp_path):
+    known = table(small, "documents").merge(table(small, "labels"))
+    words = " ".join(dict.fromkeys(known[known.quality == 1].text)).split()
+    clean, leaky = " ".join(words[::-2]), " ".join([*words[-2::-2], table(small, "benchmark").text[0]])
+    docs = documents(spark, [(None, clean, None), (2, leaky, "web"), (3, None, "web")], clashing=True)
+    results = ("kept", "quality", "fingerprint", "component_id", "item_id", "family", "words", "size", "copies")
+    docs = docs.withColumns(dict.fromkeys(results, docs["count"]))
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, small).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    rows = docs.collect()
+    assert len(clean) > 50_000 and {row.text for row in rows} == {clean} and keeps_own_columns(rows)
+    assert {row[name] for row in rows for name in results} == {"own"}
+
+
 def test_a_whole_run_on_empty_tables(spark, small, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")

@@ -1,11 +1,17 @@
+import math
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
+from xxhash import xxh64_intdigest
 
 from riskweave.llm.labelled import SampleBound, fetch_sample
 from riskweave.llm.linear import character_ngrams, fit_calibration, fit_logistic, hashed_features
 from riskweave.llm.quality import SIGNALS, drop_low_quality, fit_quality_model, with_quality
 from riskweave.llm.queries import quality_verdicts, read_corpus_table
+from riskweave.llm.texts import chain_hashes
 from tests.llm.support import by_id, by_sql, documents, frame, keeps_own_columns, plan_of, prose, table
 
 
@@ -45,6 +51,38 @@ def test_signals_worked_by_hand(model):
     ]
 
 
+def measure_plainly(text, model):
+    words = text.encode().split()
+    runs = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    seen = Counter(runs)
+    repeated = {at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
+    lines = [line for line in text.split("\n") if line.encode().split()]
+
+    hashes = [xxh64_intdigest(word, 42) for word in words]
+    grams = hashes + [chain_hashes(*np.array(pair, np.uint64)[:, None]).item() for pair in pairwise(hashes)]
+    for letters in (text[at : at + size] for size in (1, 2, 3) for at in range(len(text) - size + 1)):
+        grams.append(1 << 24)
+        for letter in letters:
+            grams[-1] = (grams[-1] ^ ord(letter)) * 0x9E3779B1
+    columns = Counter(gram % 2**32 >> 32 - model.training.hash_bits for gram in grams + [0] * 18 * len(repeated))
+    margin = sum(model.classifier.weights.item(at) * math.sqrt(n / columns.total()) for at, n in columns.items())
+    log_odds = (margin + model.classifier.intercept) * model.calibration.weights.item() + model.calibration.intercept
+    return {
+        "n_words": len(words),
+        "word_chars": sum(len(word.decode()) for word in words),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": sum(line in lines[:at] for at, line in enumerate(lines)),
+        "n_repeat_words": len(repeated),
+        "quality": 1 / (1 + math.exp(-log_odds)),
+    }
+
+
+def test_signals_and_scores_equal_a_plain_version(small, model):
+    texts = [*table(small, "documents").text[:60], "", "a b a b a b\nx\nx"]
+    measured = pd.DataFrame(model.measure([text.encode() for text in texts])).to_dict("records")
+    assert measured == [pytest.approx(measure_plainly(text, model), rel=1e-4) for text in texts]
+
+
 def test_odd_rows_without_any_labels(spark):
     half_repeated = " ".join([prose(1, 25), prose(2, 50), prose(1, 25)])
     rows = [
