@@ -1,14 +1,15 @@
 """Reading the input tables. A table called NAME is the file or folder ``NAME.parquet`` or ``NAME.csv``."""
 
-from collections.abc import Collection, Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.formulas import require_columns
+from riskweave.functions.formulas import require_columns, summarize
 from riskweave.schemas import INPUT_TABLES, Columns, ddl
 from riskweave.sources.paths import SharedPath
 
@@ -18,6 +19,9 @@ MULTI_LINE_SETTING = "spark.riskweave.csv.multiLine"
 # Up to this many footers are read without starting a job for it.
 FEW_FILES = 8
 
+# Hadoop's names for the stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
 
@@ -43,29 +47,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str, only: Iterable[str
     raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
-def require_in_every_file(table: SharedPath, columns: Collection[str]) -> None:
+def require_in_every_file(table: SharedPath, columns: Columns) -> None:
     """Fail if a file of a Parquet table lacks one of the columns, both in its footer and among its folders' names."""
     files = list(islice(table.data_files(), FEW_FILES + 1))
-    for file in files if len(files) <= FEW_FILES else _doubtful_files(table, set(columns)):
+    if len(files) > FEW_FILES:
+        files = _first_paths(table, _unconfirmed_by_footers(table, set(columns)))
+    if len(files) > FEW_FILES:
+        files = chain(files, _without_values(table, columns))
+    for file in files:
         require_columns([*file.parquet_columns(), *_partition_columns(str(file), table.name)], columns, str(file))
 
 
-def _doubtful_files(table: SharedPath, columns: set[str]) -> Iterator[SharedPath]:
+def _unconfirmed_by_footers(table: SharedPath, columns: set[str]) -> DataFrame:
     """Have the executors read all footers. What remains lacks a column, or lies in a store that Arrow cannot open."""
     table_name = table.name
 
-    def is_complete(uri: str) -> bool:
-        try:
-            return columns <= {*pq.read_schema(uri).names, *_partition_columns(uri, table_name)}
-        except (OSError, pa.ArrowException):
-            return False
+    def keep_unconfirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        can_open = True
+
+        def is_complete(uri: str) -> bool:
+            nonlocal can_open
+            scheme, _, rest = uri.partition(":")
+            try:
+                names = pq.read_schema(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}").names if can_open else []
+            except (OSError, pa.ArrowException):
+                can_open, names = False, []
+            return columns <= {*names, *_partition_columns(uri, table_name)}
 
-    def keep_doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.filter([not is_complete(uri) for uri in batch["path"].to_pylist()]) for batch in batches)
 
     listing = table.spark.read.load(str(table), "binaryFile", recursiveFileLookup=True).select("path")
-    doubtful = listing.coalesce(table.spark.sparkContext.defaultParallelism).mapInArrow(keep_doubtful, "path string")
-    return (SharedPath(table.spark, row.path) for row in doubtful.orderBy("path").toLocalIterator())
+    return listing.coalesce(table.spark.sparkContext.defaultParallelism).mapInArrow(keep_unconfirmed, "path string")
+
+
+def _first_paths(table: SharedPath, listed: DataFrame) -> list[SharedPath]:
+    return [SharedPath(table.spark, row.path) for row in listed.orderBy("path").take(FEW_FILES + 1)]
+
+
+def _without_values(table: SharedPath, columns: Columns) -> Iterator[SharedPath]:
+    """Scan with Spark's own reader, which opens any store. Only a file with no value in a column can lack it."""
+    rows = table.spark.read.schema(ddl(columns)).parquet(str(table))
+    filled = summarize(rows, "_metadata.file_path", is_filled=" AND ".join(f"count({name}) > 0" for name in columns))
+    for row in filled.where("NOT is_filled").toLocalIterator():
+        yield SharedPath(table.spark, unquote(row.file_path))
 
 
 def _partition_columns(path: str, table_name: str) -> list[str]:

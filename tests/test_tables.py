@@ -185,6 +185,19 @@ def test_a_column_that_any_one_file_lacks_is_an_error(spark, tables, before, aft
     assert read_table(spark, data_dir, "borrowers", ["age"]).count() == before + 1 + after
 
 
+def test_in_a_store_that_only_hadoop_opens_the_executors_look_for_missing_columns(spark, tables, folder, monkeypatch):
+    whole, opened, columns_of = arrow_table("borrowers", [{}]), [], type(folder).parquet_columns
+    monkeypatch.setattr(type(folder), "parquet_columns", lambda file: opened.append(file) or columns_of(file))
+    for _ in range(3 * FEW_FILES):
+        data_dir = tables.add(borrowers=whole)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.inputs.link./data", Path(data_dir).as_uri())
+    assert read_table(spark, "viewfs://inputs/data", "borrowers").count() == 3 * FEW_FILES
+    assert len(opened) == FEW_FILES + 1
+    tables.add(borrowers=whole.drop_columns("income"))
+    with pytest.raises(MissingColumns, match=f"part-{3 * FEW_FILES:04d}.parquet: income"):
+        read_table(spark, "viewfs://inputs/data", "borrowers")
+
+
 def test_a_bounded_collect_fails_and_never_truncates(spark):
     assert cluster.collect_bounded(spark.range(5), 5, "numbers").num_rows == 5
     with pytest.raises(TooManyRows, match="numbers"):
