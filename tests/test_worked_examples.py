@@ -2,12 +2,13 @@
 
 import json
 import math
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from riskweave.plans import credit, explanations, fraud, ingestion, macro, reports, validation
+from riskweave.plans import credit, explanations, fraud, ingestion, macro, market, reports, validation
 from riskweave.schemas import CREDIT_FEATURES
 from tests.support import Tables, column, fetch
 
@@ -211,3 +212,81 @@ def test_every_delivered_line_is_accounted_for(spark, tables):
         ("t/a.csv", "transactions", 9, 3, 3, 3, 2),
         ("t/b.csv", "transactions", 0, 0, 0, 0, 0),
     ]
+
+
+def test_rejected_lines_of_all_feeds_say_what_is_wrong(spark, tables):
+    files = {
+        "transactions": ["header", "1,7,500,atm,3,0,0,atm,0", "1,7,much,atm,3,0,0,atm,0"],
+        "borrowers": ["header", "1,2"],
+        "prices": ["Date,Close,Volume", "2025-06-02,1,1", "2025-06-03,,1"],
+    }
+    lines = [
+        {"feed": feed, "file_name": f"{feed}/a.csv", "line_no": number, "line_text": text}
+        for feed, texts in files.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    rejected = ingestion.rejected_lines(spark, tables.add(landed_lines=lines))
+    assert rows_of(rejected.select("feed", "line_no", "fault", "reason"), "feed") == [
+        ("borrowers", 2, "bad_shape", "expected 13 fields but found 2"),
+        ("prices", 3, "bad_value", "close_price is missing"),
+        ("transactions", 3, "bad_value", "amount is not a valid bigint"),
+    ]
+
+
+def june_payload(economy, code, values_by_day):
+    entries = [{"fecha": f"2025-06-{day:02d}T12:00:00.000Z", "valor": value} for day, value in values_by_day.items()]
+    return {"economy": economy, "indicator_code": code, "payload": json.dumps({"serie": entries})}
+
+
+def test_aligned_series_carry_nothing_forward(spark, tables):
+    payloads = [june_payload("home", "uf", {1: 10.125, 3: 11}), june_payload("home", "ipc", {1: 0.5, 2: None})]
+    data_dir = tables.add(indicator_payloads=[*payloads, june_payload("other", "dolar", {3: 900})])
+    assert rows_of(ingestion.align_indicator_series(spark, data_dir), "economy", "obs_date") == [
+        ("home", date(2025, 6, 1), 10.125, 0.5, None, None),
+        ("home", date(2025, 6, 3), 11, None, None, None),
+        ("other", date(2025, 6, 3), None, None, None, 900),
+    ]
+
+
+def test_latest_values_come_from_one_provider_as_a_whole(spark, tables):
+    rates = [{"obs_date": date(2025, month, 1), "tpm": rate} for month, rate in ((5, 6.0), (6, 5.125), (7, 9.0))]
+    payloads = [june_payload(economy, "uf", {1: 10, 3: 11.375}) for economy in ("home", "other")]
+    latest = macro.latest_macro_values(spark, tables.add(bank_series=rates, indicator_payloads=payloads))
+    assert rows_of(latest, "economy") == [
+        ("home", "tpm", "bank", date(2025, 6, 1), 5.12, 2),
+        ("other", "uf", "public", date(2025, 6, 3), 11.38, 2),
+    ]
+
+
+def test_drawdown_follows_a_revised_peak_and_skips_unusable_closes(spark, tables):
+    closes = [(2, 100.0, 2), (3, 500.0, 3), (3, 200.0, 9), (4, 150.0, 4), (5, -1.0, 5), (6, 250.0, 6)]
+    rows = [
+        {"price_date": date(2025, 6, day), "close_price": close, "fetched_at": datetime(2025, 6, fetched)}
+        for day, close, fetched in closes
+    ]
+    result = fetch(market.price_drawdown(spark, tables.add(market_prices=rows)), "price_date")
+    assert [(row["peak_price"], row["drawdown"]) for row in result] == [(100, 0), (200, 0), (200, -0.25), (250, 0)]
+
+
+def test_every_borrower_has_alert_counts_beside_the_rate_of_all_transactions(spark, toy):
+    counts = [(1, 2, 2), (2, 0, 0), (3, 1, 0), (4, 1, 0), (5, 1, 0), (6, 0, 0)]
+    assert rows_of(fraud.borrower_fraud_alerts(spark, toy), "client_id") == [(*row, 3 / 7) for row in counts]
+
+
+def test_only_age_contributes_in_the_wide_explanations(spark, toy):
+    rows = fetch(explanations.contribution_matrix(spark, toy), "client_id")
+    assert [row["age"] for row in rows] == pytest.approx([-1, 1, 0, 0, 1, -1])
+    assert {row[name] for row in rows for name in CREDIT_FEATURES if name != "age"} == {0}
+
+
+def test_each_request_is_answered_or_listed_as_unmatched(spark, toy, tables):
+    toy_tables = {folder.stem: pq.read_table(folder) for folder in Path(toy).iterdir()}
+    answered = fetch(reports.requested_reports(spark, tables.complete(**toy_tables)), "request_id")
+    assert [tuple(row.values())[:7] for row in answered] == [
+        (1, 1, 0.2, "low", "APROBAR", 710, 2),
+        (2, 1, 0.2, "low", "APROBAR", 710, 2),
+        (3, 2, 0.8, "high", "RECHAZAR", 300, 0),
+    ]
+    assert answered[0]["lowering_factors"].startswith("age,") and answered[2]["raising_factors"].startswith("age,")
+    unmatched = reports.unmatched_requests(spark, toy).drop("requested_at")
+    assert rows_of(unmatched, "request_id") == [(4, 99), (5, None)]
