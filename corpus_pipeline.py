@@ -1,7 +1,8 @@
 """From raw documents to shards of training text: filter, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before kept and the folder of input tables. All but the
-last return the columns that they were given. Nulls, repeats and empty tables are treated as ``riskweave.llm`` says.
+last return the columns that they were given, whatever their names; the last adds or replaces ``shard_id``. A text is
+judged whole however long it is. Nulls, repeats and empty tables are treated as ``riskweave.llm`` says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
