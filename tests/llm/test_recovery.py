@@ -4,16 +4,27 @@ from dataclasses import replace
 
 import pytest
 
+from riskweave.llm.byte_level import ByteLevelVocabulary
 from riskweave.llm.decontamination import with_contamination
 from riskweave.llm.language_model import ModelSettings, fit_language_model, score_texts
+from riskweave.llm.lexical_search import build_index, search, with_pair_lists
 from riskweave.llm.mixing import with_copies
-from riskweave.llm.queries import TRAINING_MIXTURE, read_corpus_table
+from riskweave.llm.queries import BYTE_LEVEL_FILE, PIECE_MODEL_FILE, TRAINING_MIXTURE, read_corpus_table
+from riskweave.llm.sentence_pieces import PieceVocabulary
 from riskweave.llm.sharding import assign_shards
 from riskweave.llm.simhash import SimHashSettings, near_duplicate_classes
 from riskweave.llm.suffix_dedup import RepeatSettings, remove_repeated_passages
+from riskweave.llm.token_alignment import with_alignment, with_link_support
+from riskweave.llm.vocabularies import tokenizer_file
 
 IN_SHARDS = ModelSettings(block_bytes=20_000, text_bytes_per_shard=100_000, max_broadcast_bytes=0)
 
+
+def support_by_join(docs, _):
+    sides = ByteLevelVocabulary(tokenizer_file(BYTE_LEVEL_FILE)), PieceVocabulary(tokenizer_file(PIECE_MODEL_FILE))
+    return with_link_support(with_alignment(docs, *sides, ["pairs", "pair_links"]), max_broadcast_pairs=100)
+
+
 SHUFFLING_OPERATORS = {
     "decontamination": with_contamination,
     "language_model": lambda docs, _: score_texts(docs, fit_language_model(docs, IN_SHARDS)),
@@ -21,6 +32,7 @@ SHUFFLING_OPERATORS = {
     "sharding": lambda docs, _: assign_shards(docs, max_bytes=50_000).documents,
     "suffix_dedup": lambda docs, _: remove_repeated_passages(docs, RepeatSettings(run_suffixes=1000)),
     "mixing": lambda docs, _: with_copies(docs, replace(TRAINING_MIXTURE, fan_in=8)),
+    "token_alignment": support_by_join,
 }
 
 
@@ -56,3 +68,13 @@ def test_losing_a_part_of_every_shuffle_changes_no_result(spark, small, monkeypa
     recovered = loss.before_last_stage_of(SHUFFLING_OPERATORS[name](*inputs)).collect()
     assert loss.n_lost > 1 and len(recovered) == len(expected) == docs.count()
     assert {row.doc_id: row for row in recovered} == {row.doc_id: row for row in expected}
+
+
+def test_losing_a_part_of_every_shuffle_changes_no_ranking(spark, small, monkeypatch):
+    queries = read_corpus_table(spark, small, "benchmark")
+    index = with_pair_lists(build_index(read_corpus_table(spark, small, "documents").repartition(3)), queries)
+    expected = sorted(search(index, queries, top=5).collect())
+
+    loss, checkpoint = ShuffleLoss(spark), type(queries).checkpoint
+    monkeypatch.setattr(type(queries), "checkpoint", lambda rows: checkpoint(loss.before_last_stage_of(rows)))
+    assert sorted(search(index, queries, top=5).collect()) == expected != [] and loss.n_lost > 1
