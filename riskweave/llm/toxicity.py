@@ -1,26 +1,35 @@
 """Toxicity by compression distance: a window is toxic if a zstandard dictionary of toxic text compresses it better.
 
+zstandard trains one dictionary on the most toxic passages of toxic documents, and one on passages of ordinary ones.
+Both pick up the common words of the language, so only the difference of the two lengths tells the classes apart.
+
 On raw text, chance matches of a few letters outweigh the rare words that matter. A text is therefore first
-rewritten as eight-byte codes of its words and their stems, so that a match is always a whole term, and each class's
-dictionary is trained to hold the terms that set its documents apart from the other class's. Every word gets the same
-number of codes, so that a short insult saves as many bytes as a long one.
+rewritten as eight-byte codes of its words and their stems, so that a match is always a whole term. Every word gets the
+same number of codes, so that a short insult saves as many bytes as a long one.
 """
 
-from collections.abc import Callable
+import random
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, batched, chain, count, pairwise
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import with_fields
 from riskweave.llm.labelled import SampleBound, fetch_sample, labelled_documents
 from riskweave.llm.linear import Logistic, fit_calibration
-from riskweave.llm.texts import hash_all, per_text, scramble, text_bytes
+from riskweave.llm.ragged import blocks_of, streamed
+from riskweave.llm.texts import hash_all, scramble, text_bytes
 
 _CODE_BYTES = 8
 
+# Each different window of this much text is compressed once.
+_BLOCK_BYTES = 2**22
+
 # Turns A-Z into a-z and all other ASCII except digits into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -28,28 +37,43 @@ _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte i
 # always compresses and a tail make every match count.
 _LEAD, _TAIL = b"\1" * 32, b"\2" * 8
 
-# The bytes saved by the toxic dictionary are graded at these thresholds: less than by the ordinary one, about the
-# same, one term, a few terms, more.
-_SAVING_THRESHOLDS = np.array([-1.5, 1.5, 7.5, 15.5])
+# The trainer makes room for a dictionary's header by cutting off its best segments. This decoy is made the best.
+_DECOY = random.Random(0).randbytes(240)
+
+# Seen this often, a term is sure of its place in the ordinary dictionary.
+_BYSTANDER_WEIGHT = 50
+
+# A window is graded by whether the toxic dictionary wins it by two terms or more. Smaller differences are chance.
+_SAVING_THRESHOLDS = np.array([15.5])
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How the dictionaries are trained and calibrated.
 
-    A term enters a class's dictionary if it is ``min_lift`` times as common there as in the other class and the
-    G-test of that difference reaches ``min_g_statistic`` (15.1 is p = 0.0001). A stem is the first 1 to 7 bytes of
-    a word.
+    A passage is ``passage_words`` words long. A toxic one lies around a term that is ``min_lift`` times as common in
+    toxic documents as in ordinary ones, by a G-test that reaches ``min_g_statistic`` (15.1 is p = 0.0001). The toxic
+    dictionary has room for these terms and ``spare_bytes``, and neither exceeds ``dictionary_bytes``. A stem is
+    the first 1 to 7 bytes of a word. Windows are short, since in a long one the ordinary dictionary's gains on the
+    other words hide an insult.
     """
 
     sample: SampleBound = SampleBound(rows=10_000, text_bytes=24 * 2**20)
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
-    window_words: int = 20
+    window_words: int = 1
+    passage_words: int = 3
+    ordinary_passages: int = 30_000
+    spare_bytes: int = 4096
     dictionary_bytes: int = 2**16
     min_lift: float = 20.0
     min_g_statistic: float = 15.1
     folds: int = 3
 
+    @property
+    def word_bytes(self) -> int:
+        """The length of one word's codes."""
+        return (len(self.stem_bytes) + 1) * _CODE_BYTES
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -58,22 +82,19 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def grade_windows(self, texts: list[bytes], training: ToxicityTraining) -> list[np.ndarray]:
-        """For each window of each text, how many saving thresholds the toxic dictionary passes.
-
-        A window that saves the bytes of several words is listed once for each, so crowded insults count in full.
-        """
+    def savings(self, windows: Sequence[Sequence[bytes]], training: ToxicityTraining) -> np.ndarray:
+        """For each window of words, its length under the ordinary dictionary less that under the toxic one."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        word_bytes = (len(training.stem_bytes) + 1) * _CODE_BYTES
-        step = training.window_words * word_bytes
-        grades = []
-        for text in texts:
-            coded = _term_codes(_words(text), training.stem_bytes).tobytes()
-            windows = (_LEAD + coded[start : start + step] + _TAIL for start in range(0, len(coded), step))
-            savings = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], np.intp)
-            words_saved = (savings.clip(min=1) + word_bytes - 1) // word_bytes
-            grades.append(_SAVING_THRESHOLDS.searchsorted(savings).repeat(words_saved))
-        return grades
+        framed = (_LEAD + codes + _TAIL for codes in _coded(windows, training))
+        return np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in framed), np.intp)
+
+    def grade_windows(self, texts: list[bytes], training: ToxicityTraining) -> list[np.ndarray]:
+        """For each window of each text, how many saving thresholds the toxic dictionary passes."""
+        numbers = defaultdict(count().__next__)
+        windows = (batched(_words(text), training.window_words) for text in texts)
+        numbered = [np.fromiter(map(numbers.__getitem__, of_text), np.int32) for of_text in windows]
+        grades = _SAVING_THRESHOLDS.searchsorted(self.savings(list(numbers), training)).astype(np.uint8)
+        return [grades[of_text] for of_text in numbered]
 
 
 @dataclass(frozen=True)
@@ -107,11 +128,9 @@ def fit_toxicity_model(
     fold_of = np.arange(len(texts)) % training.folds
 
     def trained_without(fold: int) -> Dictionaries:
-        ordinary, offensive = (
-            _term_counts([terms[row] for row in np.flatnonzero((toxic == label) & (fold_of != fold))])
-            for label in (0, 1)
-        )
-        return Dictionaries(_train(offensive, ordinary, training), _train(ordinary, offensive, training))
+        ordinary, offensive = (np.flatnonzero((toxic == label) & (fold_of != fold)) for label in (0, 1))
+        marks = _marks(*(_term_counts([terms[row] for row in rows]) for rows in (offensive, ordinary)), training)
+        return _train_both([texts[row] for row in offensive], [texts[row] for row in ordinary], marks, training)
 
     grades = [np.empty(0, np.intp)] * len(texts)
     for fold in range(training.folds):
@@ -126,7 +145,12 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, toxic_from: float
     The score depends on the text alone and rests on its most toxic stretch, wherever that lies and however long
     the rest is. A null text or one without words scores 0.
     """
-    scored = with_fields(documents, per_text(model.measure, text_bytes(), "toxicity double"))
+
+    def score_batch(texts: pa.Array) -> Iterator[pa.Array]:
+        for block in blocks_of(texts, _BLOCK_BYTES):
+            yield pa.array(model.measure(texts[block].to_pylist())["toxicity"])
+
+    scored = documents.withColumn("toxicity", streamed(score_batch, text_bytes(), "double"))
     return scored.withColumn("is_toxic", F.col("toxicity") >= toxic_from)
 
 
@@ -142,18 +166,24 @@ def _term_codes(words: list[bytes], stem_bytes: tuple[int, ...]) -> np.ndarray:
     return np.column_stack([scramble(stems), own]).ravel()
 
 
+def _coded(passages: Sequence[Sequence[bytes]], training: ToxicityTraining) -> Iterator[bytes]:
+    codes = _term_codes(list(chain.from_iterable(passages)), training.stem_bytes).tobytes()
+    ends = accumulate((len(words) * training.word_bytes for words in passages), initial=0)
+    return (codes[start:end] for start, end in pairwise(ends))
+
+
 def _term_counts(terms_by_document: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A word counts once per document, and a stem once for each different word that it begins."""
     return np.unique(np.concatenate([np.empty(0, np.uint64), *terms_by_document]), return_counts=True)
 
 
-def _train(
+def _marks(
     own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], training: ToxicityTraining
-) -> bytes:
-    """The content of one class's dictionary. The strongest terms come last, where a match is cheapest."""
+) -> np.ndarray:
+    """The terms that set one class apart. Labels are of whole documents, and these say where in them to look."""
     (terms, here), (other_terms, other_counts) = own, other
     if not len(terms) or not len(other_terms):
-        return b""
+        return terms[:0]
     nearest = other_terms.searchsorted(terms).clip(max=len(other_terms) - 1)
     there = np.where(other_terms[nearest] == terms, other_counts[nearest], 0)
     share = here.sum() / (here.sum() + other_counts.sum())
@@ -161,11 +191,50 @@ def _train(
     terms, here, there = terms[lifted], here[lifted], there[lifted]
     both = here + there
     g_statistic = 2 * (here * np.log(here / both / share) + there * np.log(there.clip(min=1) / both / (1 - share)))
-    order = np.argsort(g_statistic, kind="stable")[-(training.dictionary_bytes // _CODE_BYTES) :]
-    return terms[order[g_statistic[order] >= training.min_g_statistic]].tobytes()
+    return terms[g_statistic >= training.min_g_statistic]
+
+
+def _train_both(
+    offensive: list[bytes], ordinary: list[bytes], marks: np.ndarray, training: ToxicityTraining
+) -> Dictionaries:
+    """Harmless terms that stood beside an insult get into the toxic dictionary, so the ordinary one learns them too."""
+    passages = list(_coded(_marked_passages(offensive, marks, training), training))
+    toxic = _train(passages, min(marks.nbytes + training.spare_bytes, training.dictionary_bytes), training)
+    held = np.ndarray(max(len(toxic) - _CODE_BYTES + 1, 0), np.uint64, toxic, strides=1)
+    words = np.unique(np.frombuffer(b"".join(passages), np.uint64).reshape(-1, len(training.stem_bytes) + 1), axis=0)
+    is_bystander = np.isin(words, held) & ~np.isin(words, marks)
+    bystanders = [codes[kept].tobytes() for codes, kept in zip(words, is_bystander, strict=True) if kept.sum() > 1]
+    harmless = [*_coded(_drawn_passages(ordinary, training), training), *bystanders * _BYSTANDER_WEIGHT]
+    return Dictionaries(toxic, _train(harmless, training.dictionary_bytes, training))
+
+
+def _marked_passages(texts: list[bytes], marks: np.ndarray, training: ToxicityTraining) -> list[list[bytes]]:
+    passages, width = [], training.passage_words
+    for words in map(_words, texts):
+        marked = np.flatnonzero(np.isin(_term_codes(words, training.stem_bytes), marks))
+        starts = (np.unique(marked * _CODE_BYTES // training.word_bytes) - width // 2).clip(min=0)
+        passages += [words[start : start + width] for start in starts]
+    return passages
+
+
+def _drawn_passages(texts: list[bytes], training: ToxicityTraining) -> list[list[bytes]]:
+    draw, each = random.Random(0), -(-training.ordinary_passages // max(len(texts), 1))
+    starts = ((words, draw.randrange(len(words))) for words in filter(None, map(_words, texts)) for _ in range(each))
+    return [words[start : start + training.passage_words] for words, start in starts]
+
+
+def _train(passages: list[bytes], size: int, training: ToxicityTraining) -> bytes:
+    """A dictionary with about ``size`` bytes of content, in segments of a passage's length. No passages give none."""
+    if not passages:
+        return b""
+    samples = [*passages, *[_DECOY] * (len(passages) // 3 + 16)]
+    random.Random(0).shuffle(samples)
+    options = {"k": training.passage_words * training.word_bytes, "d": _CODE_BYTES, "split_point": 1.0}
+    return zstandard.train_dictionary(size + 2 * len(_DECOY), samples, **options).as_bytes()
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    """The dictionary serves as plain content. Its statistics of single bytes say nothing about hashed codes."""
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=17)
     padding = bytes(_CODE_BYTES)
     dictionary = zstandard.ZstdCompressionDict(padding + content + padding, zstandard.DICT_TYPE_RAWCONTENT)

@@ -1,10 +1,15 @@
 """The insults here are made up."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
+import zstandard
+from xxhash import xxh64_intdigest
 
 from riskweave.llm.queries import toxicity_scores
+from riskweave.llm.texts import scramble
 from riskweave.llm.toxicity import fit_toxicity_model, with_toxicity
 from tests.llm.support import by_id, documents, frame, keeps_own_columns, prose, table
 
@@ -37,10 +42,45 @@ def test_held_out_accuracy(spark, data_root):
     assert len(scored) == 10_000 and scored.score.between(0, 1).all()
     assert (scored.predicted == (scored.score >= 0.5)).all()
     judged = scored[scored.held_out].join(table(folder, "labels").set_index("doc_id"), how="inner")
-    assert judged.predicted[judged.toxic == 1].mean() > 0.88
+    print("share predicted toxic, by label:", judged.groupby("toxic").predicted.mean().to_dict())
+    assert judged.predicted[judged.toxic == 1].mean() >= 0.9
     assert judged.predicted[judged.toxic == 0].mean() < 0.015
 
 
+def test_both_dictionaries_are_zstandards_own_and_neither_can_be_spared(model):
+    texts = [(insulting if seed % 2 else prose)(seed).encode() for seed in range(1000, 1200)]
+
+    def accuracy(**emptied):
+        altered = replace(model, dictionaries=replace(model.dictionaries, **emptied))
+        return np.mean((altered.measure(texts)["toxicity"] >= 0.5) == np.arange(200) % 2)
+
+    assert all(zstandard.ZstdCompressionDict(content).dict_id() for content in vars(model.dictionaries).values())
+    assert accuracy() >= 0.98 and accuracy(toxic=bytes(8)) <= 0.6 and accuracy(ordinary=b"") <= 0.6
+
+
+def test_savings_are_the_differences_of_plainly_compressed_lengths(model):
+    def length(word, content):
+        own = xxh64_intdigest(word, 42)
+        stems = [int.from_bytes(word[:n], "little") if len(word) > n else (own + 8 * n) % 2**64 for n in (4, 5, 6, 7)]
+        window = b"\1" * 32 + scramble(np.array(stems, np.uint64)).tobytes() + own.to_bytes(8, "little") + b"\2" * 8
+        settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=17)
+        dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        packed = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window)
+        assert zstandard.ZstdDecompressor(dictionary).decompress(packed) == window
+        return len(packed)
+
+    words, both = insulting(2000).encode().split(), model.dictionaries
+    expected = [length(word, both.ordinary) - length(word, both.toxic) for word in words]
+    assert both.savings([[word] for word in words], model.training).tolist() == expected
+    assert [saving > 15 for saving in expected] == [word.decode() in INSULTS for word in words]
+
+
+def test_a_score_on_the_threshold_is_toxic(spark, model):
+    docs = documents(spark, [(1, prose(1))])
+    assert with_toxicity(docs, model, toxic_from=with_toxicity(docs, model).first().toxicity).first().is_toxic
+
+
 def test_stems_case_and_punctuation_do_not_hide_a_term(model):
     texts = [insulting(1000), insulting(1001, ending="ish!"), insulting(1002).upper(), prose(1003)]
     assert (model.measure([text.encode() for text in texts])["toxicity"] >= 0.5).tolist() == [True, True, True, False]
