@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +23,7 @@ from riskweave.cluster import materialize
 from riskweave.llm import rice
 from riskweave.llm.bloom import LogFrequencyCoding
 from riskweave.llm.ngrams import NGrams, ShardCuts, Tally
+from riskweave.llm.ragged import blocks_of
 from riskweave.llm.texts import block_bounds, text_bytes
 
 
@@ -49,6 +51,9 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double,
 
 _TEXT_COMPRESSION_LEVEL = 6
 
+# A shard decodes the pieces that reach it in portions of this many bytes of keys.
+_DECODED_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -150,7 +155,7 @@ class _Block:
     def questions(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """In ascending order, each shard that has to be asked, with the keys of its words and of its phrases."""
         cuts = ShardCuts(self.words, self.phrases, self.scorer.n_shards)
-        words, phrases = np.split(self.words, cuts.words), np.split(self.phrases, cuts.phrases)
+        words, phrases = np.split(self.words, cuts.words[1:-1]), np.split(self.phrases, cuts.phrases[1:-1])
         return zip(cuts.shards.tolist(), words, phrases, strict=True)
 
     def scores(self, answers: Iterable[_Answer]) -> pa.RecordBatch:
@@ -194,21 +199,20 @@ def _count_blocks(
         yield pa.record_batch(
             {
                 "shard": cuts.shards,
-                "words": list(map(rice.pack_ascending, np.split(words, cuts.words))),
-                "word_counts": list(map(rice.pack, np.split(word_counts, cuts.words))),
-                "phrases": list(map(rice.pack_ascending, np.split(phrases, cuts.phrases))),
-                "phrase_counts": list(map(rice.pack, np.split(phrase_counts, cuts.phrases))),
+                "words": rice.pack(words, cuts.words, ascending=True),
+                "word_counts": rice.pack(word_counts, cuts.words),
+                "phrases": rice.pack(phrases, cuts.phrases, ascending=True),
+                "phrase_counts": rice.pack(phrase_counts, cuts.phrases),
             }
         )
 
 
 def _build_shard(coding: LogFrequencyCoding, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number, singles, longer = None, Tally(), Tally()
-    for batch in batches:
-        for piece in batch.to_pylist():
-            number = piece["shard"]
-            singles.add(rice.unpack_ascending(piece["words"]), rice.unpack(piece["word_counts"]))
-            longer.add(rice.unpack_ascending(piece["phrases"]), rice.unpack(piece["phrase_counts"]))
+    for pieces in (portion for batch in batches for portion in _portions(batch, "words", "phrases")):
+        number = pieces["shard"][0].as_py()
+        singles.add(rice.unpack(pieces["words"], ascending=True)[0], rice.unpack(pieces["word_counts"])[0])
+        longer.add(rice.unpack(pieces["phrases"], ascending=True)[0], rice.unpack(pieces["phrase_counts"])[0])
     if number is not None:
         (words, word_counts), (phrases, phrase_counts) = singles.sums(), longer.sums()
         shard = {
@@ -250,9 +254,9 @@ def _probe_shards_in_place(texts: DataFrame, shards: DataFrame, scorer: _Scorer)
     )
 
     def conclude(stored: pa.Table, answered: pa.Table) -> pa.Table:
-        parts = answered.sort_by("shard").select(_Answer._fields).to_pylist()
-        block = _stored_block(stored["rows"][0], scorer)
-        return pa.table(block.scores(_Answer(*map(rice.unpack, part.values())) for part in parts))
+        parts = answered.sort_by("shard")
+        answer = _Answer(*(rice.unpack(parts[name].combine_chunks())[0] for name in _Answer._fields))
+        return pa.table(_stored_block(stored["rows"][0], scorer).scores([answer]))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, _SCORES)
 
@@ -273,13 +277,14 @@ def _stored_block(compressed: pa.BinaryScalar, scorer: _Scorer) -> _Block:
 def _ask(scorer: _Scorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, compressed in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
-            shards, words, phrases = zip(*_stored_block(compressed, scorer).questions(), strict=True)
+            block = _stored_block(compressed, scorer)
+            cuts = ShardCuts(block.words, block.phrases, scorer.n_shards)
             yield pa.record_batch(
                 {
-                    "block": [number] * len(shards),
-                    "shard": pa.array(shards, pa.int32()),
-                    "asked_words": list(map(rice.pack_ascending, words)),
-                    "asked_phrases": list(map(rice.pack_ascending, phrases)),
+                    "block": np.full(len(cuts.shards), number),
+                    "shard": cuts.shards,
+                    "asked_words": rice.pack(block.words, cuts.words, ascending=True),
+                    "asked_phrases": rice.pack(block.phrases, cuts.phrases, ascending=True),
                 }
             )
 
@@ -290,15 +295,13 @@ def _answer(scorer: _Scorer, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         if not batch["block"][0].is_valid:
             shard, batch = _Shard(*(batch[name][0].as_py() for name in _Shard._fields)), batch[1:]
-        if not len(batch):
-            continue
-        (words, word_cuts), (phrases, phrase_cuts) = map(_joined_keys, (batch["asked_words"], batch["asked_phrases"]))
-        found = zip(scorer.look_up(shard, words, phrases), (word_cuts, word_cuts, phrase_cuts), strict=True)
-        packed = [list(map(rice.pack, np.split(numbers, cuts))) for numbers, cuts in found]
-        yield pa.record_batch([batch["block"], batch["shard"], *packed], schema=_ANSWER)
-
-
-def _joined_keys(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of several questions in one array, and where to split it again."""
-    parts = list(map(rice.unpack_ascending, packed.to_pylist()))
-    return np.concatenate(parts), np.cumsum(list(map(len, parts)))[:-1]
+        for asked in _portions(batch, "asked_words", "asked_phrases"):
+            words, word_offsets = rice.unpack(asked["asked_words"], ascending=True)
+            phrases, phrase_offsets = rice.unpack(asked["asked_phrases"], ascending=True)
+            packed = map(rice.pack, scorer.look_up(shard, words, phrases), (word_offsets, word_offsets, phrase_offsets))
+            yield pa.record_batch([asked["block"], asked["shard"], *packed], schema=_ANSWER)
+
+
+def _portions(pieces: pa.RecordBatch, words: str, phrases: str) -> Iterator[pa.RecordBatch]:
+    keys = pc.binary_join_element_wise(*(pieces[name].cast(pa.binary()) for name in (words, phrases)), b"")
+    return (pieces[rows] for rows in blocks_of(keys, _DECODED_BYTES))

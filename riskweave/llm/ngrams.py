@@ -37,13 +37,13 @@ class NGrams:
 
 
 class ShardCuts:
-    """The ``shards`` that own any of some ascending keys of words and of phrases, and where to split those."""
+    """The ``shards`` that own any of some ascending keys of words and of phrases, and their offsets in those."""
 
     def __init__(self, words: np.ndarray, phrases: np.ndarray, n_shards: int):
         word_homes, phrase_homes = (((keys >> 32) * n_shards >> 32).astype(np.int32) for keys in (words, phrases))
         self.shards = np.union1d(word_homes, phrase_homes)
-        self.words = word_homes.searchsorted(self.shards[1:])
-        self.phrases = phrase_homes.searchsorted(self.shards[1:])
+        self.words = word_homes.searchsorted(np.append(self.shards, n_shards))
+        self.phrases = phrase_homes.searchsorted(np.append(self.shards, n_shards))
 
 
 class Tally:

@@ -2,53 +2,77 @@
 
 A number is cut into its low bits, which are kept as they are, and the rest, which is written in unary. The cut is
 set by the array's mean, so a number takes at most three bits more than the logarithm of that mean, on average and
-whatever the outliers.
+whatever the outliers. An array is coded as pieces that can travel apart. All pieces are coded in the same steps, so
+the time depends on the numbers and hardly on how many pieces they make.
 """
 
-import struct
-
 import numpy as np
+import pyarrow as pa
 
-# How many numbers there are, the zero bits that all of them end in, and the low bits kept of each.
-_HEADER = "<IBB"
+from riskweave.llm import ragged
 
-_KEY_BYTES = 8
+# A piece that is not empty begins with how many numbers it has, the zero bits that all of them end in, and the low
+# bits kept of each. For ascending keys the first one follows, and the numbers are the gaps.
+_HEADER = np.dtype([("size", "<u4"), ("zeros", "u1"), ("width", "u1")])
+_ASCENDING_HEADER = np.dtype([*_HEADER.descr, ("first", "<u8")])
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Code non-negative whole numbers of up to 64 bits."""
-    if not len(numbers):
-        return b""
+def pack(numbers: np.ndarray, offsets: np.ndarray, ascending: bool = False) -> pa.BinaryArray:
+    """Code non-negative whole numbers of up to 64 bits, in the pieces that begin at ``offsets``."""
+    filled = np.diff(offsets) > 0
+    numbers, starts, sizes = numbers.astype("<u8"), offsets[:-1][filled], np.diff(offsets)[filled]
+    headers = np.zeros(len(sizes), _ASCENDING_HEADER if ascending else _HEADER)
+    if ascending:
+        headers["first"] = numbers[starts]
+        numbers[1:] = np.diff(numbers)
+        numbers[starts] = 0
     used_bits = int(np.bitwise_or.reduce(numbers)) or 1
     zeros = (used_bits & -used_bits).bit_length() - 1
-    numbers = numbers.astype("<u8") >> zeros
-    width = min((int(numbers.mean()) // 2).bit_length(), 63)
+    numbers >>= zeros
+    width = min((int(numbers.mean()) // 2).bit_length(), 63) if len(numbers) else 0
+    headers["size"], headers["zeros"], headers["width"] = sizes, zeros, width
+
     low = np.unpackbits(numbers.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
-    stops = np.cumsum((numbers >> width).astype(np.intp) + 1)
+    stops = ragged.offsets_of((numbers >> width).astype(np.int64) + 1)
     unary = np.zeros(stops[-1], np.uint8)
-    unary[stops - 1] = 1
-    header = struct.pack(_HEADER, len(numbers), zeros, width)
-    return header + np.packbits(np.concatenate([low.ravel(), unary])).tobytes()
-
+    unary[stops[1:] - 1] = 1
+    lengths = [8 * headers.itemsize, sizes * width, np.diff(stops[offsets])[filled]]
+    padding = -sum(lengths) % 8
+    sections = _sections(*lengths, padding)
+    bits = np.zeros(len(sections), np.uint8)
+    for section, content in enumerate((np.unpackbits(headers.view(np.uint8)), low.ravel(), unary)):
+        bits[sections == section] = content
+    ends = ragged.offsets_of((sum(lengths) + padding) // 8)
+    return ragged.as_binary(np.packbits(bits), ends[ragged.offsets_of(filled)])
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given, as unsigned 64-bit values."""
-    if not packed:
-        return np.empty(0, np.uint64)
-    size, zeros, width = struct.unpack_from(_HEADER, packed)
-    bits = np.unpackbits(np.frombuffer(packed, np.uint8, offset=struct.calcsize(_HEADER)))
-    low = np.zeros((size, 8), np.uint8)
-    low[:, : (width + 7) // 8] = np.packbits(bits[: size * width].reshape(size, width), axis=1, bitorder="little")
-    high = np.flatnonzero(bits[size * width :].view(bool)).astype(np.uint64)
-    high[1:] -= high[:-1] + 1
-    return (high << width | low.view("<u8").ravel()) << zeros
 
+def unpack(pieces: pa.Array, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in pieces from any calls of ``pack``, as unsigned 64-bit values, and where each piece begins."""
+    header = _ASCENDING_HEADER if ascending else _HEADER
+    data, at = ragged.unpack(pieces)
+    filled = np.diff(at) > 0
+    headers = data[at[:-1][filled, None] + np.arange(header.itemsize)].view(header).ravel()
+    sizes = headers["size"].astype(np.int64)
+    offsets, low_lengths = ragged.offsets_of(sizes), sizes * headers["width"]
+    starts, unary_lengths = offsets[:-1], 8 * (np.diff(at)[filled] - header.itemsize) - low_lengths
+    bits, sections = np.unpackbits(data), _sections(8 * header.itemsize, low_lengths, unary_lengths)
 
-def pack_ascending(keys: np.ndarray) -> bytes:
-    """Code ascending unsigned 64-bit keys as the first one and the gaps between them."""
-    return keys[:1].tobytes() + pack(keys[1:] - keys[:-1])
+    widths = np.repeat(headers["width"], sizes)
+    is_kept = np.arange(widths.max(initial=0), dtype=np.uint8) < widths[:, None]
+    low_bits, low = np.zeros(is_kept.shape, np.uint8), np.zeros((len(widths), 8), np.uint8)
+    low_bits[is_kept] = bits[sections == 1]
+    low[:, : (low_bits.shape[1] + 7) // 8] = np.packbits(low_bits, axis=1, bitorder="little")
+    stops = np.flatnonzero(bits[sections == 2].view(bool))
+    high = np.diff(stops, prepend=0) - 1
+    high[starts] = stops[starts] - ragged.offsets_of(unary_lengths)[:-1]
+    numbers = (high.astype(np.uint64) << widths | low.view("<u8").ravel()) << np.repeat(headers["zeros"], sizes)
+    if ascending:
+        numbers = numbers.cumsum()
+        numbers += np.repeat(headers["first"] - numbers[starts], sizes)
+    return numbers, offsets[ragged.offsets_of(filled)]
 
 
-def unpack_ascending(packed: bytes) -> np.ndarray:
-    """The keys that ``pack_ascending`` was given."""
-    return np.concatenate([np.frombuffer(packed[:_KEY_BYTES], np.uint64), unpack(packed[_KEY_BYTES:])]).cumsum()
+def _sections(*lengths: np.ndarray | int) -> np.ndarray:
+    """For each bit of all pieces, the section of its piece that it lies in, given each section's length by piece."""
+    runs = np.column_stack(np.broadcast_arrays(*lengths))
+    return np.repeat(np.tile(np.arange(len(lengths), dtype=np.uint8), len(runs)), runs.ravel())

@@ -1,30 +1,37 @@
 import math
 
 import numpy as np
-from hypothesis import example, given
+import pyarrow as pa
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from riskweave.llm import rice
+from riskweave.llm.ragged import as_lists, unpack
 
 NUMBERS = st.lists(st.integers(0, 3) | st.integers(0, 2**64 - 1))
 
 
-@given(NUMBERS)
-@example([])
-@example([0, 0])
-@example([2**64 - 1] * 3)
-@example([2**63, 0])
-def test_numbers_and_ascending_keys_come_back_exactly(numbers):
-    array = np.array(numbers, np.uint64)
-    assert rice.unpack(rice.pack(array)).tolist() == numbers
-    assert rice.unpack_ascending(rice.pack_ascending(np.sort(array))).tolist() == sorted(numbers)
+def packed(pieces, ascending=False):
+    return rice.pack(*unpack(pa.array(pieces, pa.list_(pa.uint64()))), ascending)
+
+
+@settings(deadline=None)
+@given(st.lists(NUMBERS), st.lists(NUMBERS))
+@example([], [[]])
+@example([[0, 0]], [])
+@example([[2**64 - 1] * 3], [[2**63, 0]])
+def test_numbers_and_ascending_keys_come_back_exactly_in_any_company(some, others):
+    for ascending, ordered in ((False, list), (True, sorted)):
+        calls = [list(map(ordered, pieces)) for pieces in (some, others)]
+        reversed_pieces = pa.concat_arrays([packed(pieces, ascending) for pieces in calls])[::-1]
+        assert as_lists(*rice.unpack(reversed_pieces, ascending)).to_pylist() == (calls[0] + calls[1])[::-1]
 
 
 def test_an_outlier_costs_only_what_it_adds_to_the_mean():
-    counts = np.append(np.ones(10_000, np.int64), 10**9)
-    assert 8 * len(rice.pack(counts)) / len(counts) < math.log2(counts.mean()) + 3
+    counts = np.append(np.ones(10_000, np.uint64), np.uint64(10**9))
+    assert 8 * len(packed([counts])[0].as_py()) / len(counts) < math.log2(counts.mean()) + 3
 
 
 def test_ascending_keys_pay_neither_for_their_order_nor_for_unused_bits():
     keys = np.sort(np.random.default_rng(5).integers(2**36, size=2**16, dtype=np.uint64)) << 28
-    assert 8 * len(rice.pack_ascending(keys)) / len(keys) < 36 - 16 + 2
+    assert 8 * len(packed([keys], ascending=True)[0].as_py()) / len(keys) < 36 - 16 + 2
