@@ -6,9 +6,10 @@ than the one before, and every wave has to beat the results so far. It therefore
 rows however large it is.
 """
 
+import json
 import string
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from itertools import count, pairwise
 
@@ -24,6 +25,7 @@ from riskweave.llm.frames import LAST_ID, join_side, ordered_id, written
 from riskweave.llm.max_score import PairList, Postings, Segment, intersect
 from riskweave.llm.ragged import as_lists, blocks_of, offsets_of, unpack
 from riskweave.llm.texts import text_bytes
+from riskweave.sources.paths import SharedPath
 
 # A term is a run of anything but the ASCII characters that are neither letters nor digits.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -45,6 +47,7 @@ _POSTINGS = (
 _PAIR_LISTS = "segment bigint, wave int, term binary, partner binary, places array<int>, joint_highest bigint"
 _HITS = "query_no bigint, doc_id bigint, score bigint"
 _HEADER_NO = -1
+_TOTALS_FILE = "totals.json"
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,27 @@ def with_pair_lists(index: SearchIndex, query_log: DataFrame, block_bytes: int =
     return replace(index, pair_lists=reduce(DataFrame.union, parts, index.pair_lists))
 
 
+def save_index(index: SearchIndex, folder: SharedPath) -> None:
+    """Keep an index for later sessions, in a new folder. The totals come last, so a broken-off copy does not load."""
+    index.postings.write.parquet(str(folder / "postings"), compression="zstd")
+    index.pair_lists.write.parquet(str(folder / "pair_lists"), compression="zstd")
+    totals = {"waves": index.waves, "n_documents": index.n_documents, "n_terms": index.n_terms}
+    (folder / _TOTALS_FILE).write_bytes(json.dumps({**totals, "scoring": asdict(index.scoring)}).encode())
+
+
+def load_index(folder: SharedPath) -> SearchIndex:
+    """The index that ``save_index`` wrote."""
+    totals = json.loads((folder / _TOTALS_FILE).read_bytes())
+    return SearchIndex(
+        folder.spark.read.schema(_POSTINGS).parquet(str(folder / "postings")),
+        folder.spark.read.schema(_PAIR_LISTS).parquet(str(folder / "pair_lists")),
+        tuple(totals["waves"]),
+        totals["n_documents"],
+        totals["n_terms"],
+        Scoring(**totals["scoring"]),
+    )
+
+
 def search(index: SearchIndex, queries: DataFrame, top: int, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
     """For each query (``item_id``, ``text``), the ``rank``, ``doc_id`` and ``score`` of its ``top`` documents.
 

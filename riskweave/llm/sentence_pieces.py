@@ -45,7 +45,7 @@ class TokenizerMismatch(ValueError):
 class PieceVocabulary:
     """A model file that falls back on bytes and leaves texts as they are, apart from a leading space.
 
-    ``verify`` has the library check every segment that is encoded, which takes about a fifth of the time.
+    ``verify`` has the library check every distinct segment that is encoded.
     """
 
     def __init__(self, path: Path | str, verify: bool = True):

@@ -1,7 +1,7 @@
 """What the corpus operators need of a tokenizer, and the way in which they encode a block of texts.
 
 A vocabulary has places at which no token can span two bytes, such as the end of a word. Texts are cut there, and each
-different segment of a block is encoded once. In prose that spares about four fifths of the work.
+different segment of a block is encoded once. In prose that spares most of the work.
 """
 
 import os

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from riskweave.llm.lexical_search import TERM, Scoring, build_index, search, with_pair_lists
+from riskweave.llm.lexical_search import TERM, Scoring, build_index, load_index, save_index, search, with_pair_lists
 from riskweave.llm.max_score import Postings, Segment, intersect
 from riskweave.llm.queries import benchmark_search
 from tests.llm.support import documents, frame, prose, sql_result
@@ -103,6 +103,14 @@ def test_other_settings_without_pair_lists(spark):
     assert Counter(map(tuple, result.collect())) == rank_plainly(docs, items, 100, k1=12, b=75)
 
 
+def test_a_saved_index_answers_queries_that_its_log_did_not_hold(spark, folder):
+    docs, items = [(doc_id, prose(doc_id)) for doc_id in range(40)], [(1, prose(77, 40))]
+    index = with_pair_lists(build_index(documents(spark, docs), Scoring(9, 40)), queries(spark, [(1, prose(77, 30))]))
+    save_index(index, folder)
+    result = search(load_index(folder), queries(spark, items), top=3)
+    assert Counter(map(tuple, result.collect())) == rank_plainly(docs, items, 3, k1=9, b=40)
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables(spark, docs, items):
     asked = queries(spark, items)
