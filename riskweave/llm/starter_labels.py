@@ -99,34 +99,33 @@ TEST_PATH = "tests/fixtures.py"
 def starter_urls(spark: SparkSession) -> DataFrame:
     """Labelled addresses (``url``, ``blocked``). In one of three, an unwanted name stands in the host or the path."""
 
-    def meaningless(purpose: str) -> Column:
-        return F.left(_letters(purpose), 2 + _draw(9, purpose))
-
-    def harmless(purpose: str) -> Column:
+    def harmless(purpose: Column) -> Column:
         """A name that only begins or ends like an unwanted one teaches that a part of it is not enough."""
-        unwanted, filler = F.replace(_one_of(UNWANTED_NAMES, purpose), F.lit("-")), meaningless(purpose)
-        part = F.ceil(0.62 * F.length(unwanted)).cast("int")
+        unwanted = F.replace(_one_of(UNWANTED_NAMES, purpose), F.lit("-"))
+        part, filler = F.ceil(0.62 * F.length(unwanted)).cast("int"), F.left(_letters(purpose), 2 + _draw(9, purpose))
         near_misses = [F.concat(F.left(unwanted, part), filler), F.concat(filler, F.right(unwanted, part))]
         names = [_one_of(HARMLESS_NAMES, purpose), _one_of(LOOK_ALIKE_NAMES, purpose), filler, *near_misses]
-        return _one_of(names, f"kind of {purpose}")
+        return _one_of(names, F.concat(F.lit("kind of "), purpose))
 
+    names = F.transform(F.lit(["name", "other", "site", "page"]), harmless)
+    rows = spark.range(STARTER_URLS, numPartitions=1).withColumn("harmless", names)
+    own, other, site, page = (F.col("harmless")[at] for at in range(4))
     blocked, joint = F.col("id") % 3 == 0, _one_of(["", "-"], "joint")
-    core = F.replace(F.when(blocked, _one_of(UNWANTED_NAMES, "name")).otherwise(harmless("name")), F.lit("-"), joint)
-    other, number = harmless("other"), _draw(10_000, "number").cast("string")
+    core = F.replace(F.when(blocked, _one_of(UNWANTED_NAMES, "name")).otherwise(own), F.lit("-"), joint)
     name = _one_of([core, F.concat(core, joint, other), F.concat(other, joint, core)], "name's form")
-    in_host = _draw(4, "place") > 0
+    in_host, number = _draw(4, "place") > 0, _draw(10_000, "number").cast("string")
     url = F.concat(
         F.lit("https://"),
         _one_of(SUBDOMAINS, "subdomain"),
-        F.when(in_host, name).otherwise(harmless("site")),
+        F.when(in_host, name).otherwise(site),
         F.lit("."),
         _one_of(DOMAINS, "domain"),
         _one_of(FOLDERS, "folder"),
         F.lit("/"),
-        F.when(in_host, _one_of(["", number, harmless("page")], "leaf")).otherwise(name),
+        F.when(in_host, _one_of(["", number, page], "leaf")).otherwise(name),
         _one_of(["", "", "/", ".html"], "ending"),
     )
-    return spark.range(STARTER_URLS, numPartitions=1).select(url.alias("url"), blocked.cast("int").alias("blocked"))
+    return rows.select(url.alias("url"), blocked.cast("int").alias("blocked"))
 
 
 def starter_findings(spark: SparkSession) -> DataFrame:
@@ -168,18 +167,18 @@ def starter_findings(spark: SparkSession) -> DataFrame:
     )
 
 
-def _draw(below: int, purpose: str) -> Column:
+def _draw(below: int, purpose: str | Column) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(purpose)), below).cast("int")
 
 
-def _one_of(choices: Sequence[str | Column], purpose: str) -> Column:
+def _one_of(choices: Sequence[str | Column], purpose: str | Column) -> Column:
     return F.get(F.array(*map(F.lit, choices)), _draw(len(choices), purpose))
 
 
-def _digest(purpose: str) -> Column:
+def _digest(purpose: str | Column) -> Column:
     return F.sha2(F.concat(F.col("id").cast("string"), F.lit(purpose)), 512)
 
 
-def _letters(purpose: str) -> Column:
+def _letters(purpose: str | Column) -> Column:
     """Random text of the sixteen commonest letters of English."""
     return F.translate(_digest(purpose), "0123456789abcdef", "etaoinshrdlcumwf")
