@@ -44,7 +44,7 @@ BASE_DICTIONARY = tuple(
 _NAME = rf"(?i:{_SECRET_WORDS})(?:[_-][\w.-]{{1,32}}+|[0-9A-Z]\w{{0,32}}+)?"
 _SIGN = r"""["']?\]?\h*+(?:=>|:=|[:=]=*+)(?:\s*+(?=["'])|\h*+)"""
 _OPTION_OR_SENTENCE = rf"--[a-z-]{{0,32}}?(?:{_SECRET_WORDS})\h++(?![-=:])|[Pp]ass(?:word|phrase) (?:is|was):?\h++"
-_LEAD_IN = rf"""(?:{_NAME}(?:{_SIGN}|>(?=[^<\s][^<\n]*+</|\z))|{_OPTION_OR_SENTENCE})["']?+"""
+_LEAD_IN = rf"""(?:{_NAME}(?:{_SIGN}|>(?=[^<\s][^<>\n]*+</|\z))|{_OPTION_OR_SENTENCE})["']?+"""
 
 # A value ends at its closing quote or tag, or else at a blank. It never swallows the next assignment.
 _NEXT_ASSIGNMENT = rf"[\w.-]{{0,64}}?{_NAME}{_SIGN}\S"
