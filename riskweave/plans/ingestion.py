@@ -1,6 +1,7 @@
 """Loading deliveries and feeds into typed tables. Every load can be repeated, also after a stop, without harm.
 
-A load writes only what is new and the ranges that it changes. Given a day ``since``, it also reads only what has
+A load into a keyed table parses and merges only the files, or days of downloads, that its ``load_log`` lacks, and
+writes only what is new and the ranges that it changes. Given a day ``since``, it looks for those only among what has
 landed or was fetched from that day on.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.cluster import materialize, run_together
 from riskweave.defaults import AS_OF
-from riskweave.functions.formulas import derive, summarize
+from riskweave.functions.formulas import derive, literal, summarize
 from riskweave.operators import macro, market
 from riskweave.operators.features import with_finite_ratios
 from riskweave.operators.fraud import without_redeliveries
@@ -22,7 +23,8 @@ from riskweave.schemas import BORROWERS, CARD_TRANSACTIONS, DELIVERED_TRANSACTIO
 from riskweave.sources import deliveries, macro_feeds
 from riskweave.sources.formats import CSV
 from riskweave.sources.inputs import has_table, read_table
-from riskweave.sources.landing import read_delivered_files
+from riskweave.sources.landing import FEEDS, read_delivered_files
+from riskweave.sources.load_log import Batching, load_unseen
 from riskweave.sources.paths import SharedPath, output_folder
 from riskweave.sources.tables import KeyedTable, Table
 
@@ -34,6 +36,10 @@ MERGE_ACTION = {"merge_action": "string"}
 PRICE_STORE_START = datetime(2025, 6, 1)
 DOWNLOAD_PRECEDENCE = (*market.CLOSE_PRECEDENCE, "volume")
 
+# A line never changes once it has landed, so its text need not be read to tell whether its file is known.
+DELIVERED_FILES = Batching("file_name", identity=tuple(LINE_ORIGIN), arrival="line_id")
+DOWNLOAD_DAYS = Batching("string(date(fetched_at))", identity=tuple(MARKET_PRICES), arrival="fetched_at")
+
 
 def land_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Add the lines of newly delivered CSV files to the table ``landed_lines``, and count them per file.
@@ -53,8 +59,7 @@ def ingest_borrower_files(
     """Store every valid line of the delivered borrower files and quarantine the others."""
     folder = output_folder(spark, output_dir)
     table = delivered_borrowers(folder)
-    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "borrowers")
-    load_delivery(parsed, table.add, quarantine(folder, "borrowers"))
+    _load_new_files(_lines(spark, data_dir, since), "borrowers", folder, table, table.add)
     return table.read()
 
 
@@ -64,8 +69,7 @@ def ingest_transaction_files(
     """Store each delivered transaction once, in its latest valid version, and quarantine invalid lines."""
     folder = output_folder(spark, output_dir)
     table = delivered_transactions(folder)
-    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "transactions")
-    load_delivery(parsed, table.merge, quarantine(folder, "transactions"))
+    _load_new_files(_lines(spark, data_dir, since), "transactions", folder, table, table.merge)
     return table.read().drop("landed_at")
 
 
@@ -75,8 +79,7 @@ def ingest_price_files(
     """Store the latest valid close per symbol and date from the delivered price files, whatever their layout."""
     folder = output_folder(spark, output_dir)
     table = delivered_prices(folder)
-    parsed = deliveries.parse_price_files(_lines(spark, data_dir, since))
-    load_delivery(parsed, table.merge, quarantine(folder, "prices"))
+    _load_new_files(_lines(spark, data_dir, since), "prices", folder, table, table.merge)
     return table.read().drop(*LINE_ORIGIN)
 
 
@@ -88,8 +91,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that a load would quarantine, with the reason, so that its sender can correct it."""
     lines = _lines(spark, data_dir)
-    feeds = [deliveries.parse_feed(lines, feed) for feed in deliveries.FEED_COLUMNS]
-    return reduce(DataFrame.union, map(deliveries.faulty_lines, [*feeds, deliveries.parse_price_files(lines)]))
+    return reduce(DataFrame.union, (deliveries.faulty_lines(_parsed(lines, feed)) for feed in FEEDS))
 
 
 def merge_borrower_deliveries(
@@ -108,8 +110,7 @@ def merge_borrower_deliveries(
             book.replace(first_load(derive(borrowers, line_id="NULL", landed_at="NULL")))
         _merge_marked(book, valid.selectExpr(*BORROWERS, *LINE_ORIGIN), deliveries.LINE_PRECEDENCE)
 
-    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "borrowers")
-    load_delivery(parsed, merge, quarantine(folder, "borrowers"))
+    _load_new_files(_lines(spark, data_dir, since), "borrowers", folder, book, merge)
     return book.read().drop(*LINE_ORIGIN)
 
 
@@ -132,8 +133,7 @@ def merge_transaction_deliveries(
             ledger.replace(completed(without_redeliveries(read_table(spark, data_dir, "card_transactions"))))
         ledger.merge(completed(valid))
 
-    parsed = deliveries.parse_feed(_lines(spark, data_dir, since), "transactions")
-    load_delivery(parsed, merge, quarantine(folder, "transactions"))
+    _load_new_files(_lines(spark, data_dir, since), "transactions", folder, ledger, merge)
     return ledger.read().drop(*LINE_ORIGIN)
 
 
@@ -150,11 +150,15 @@ def refresh_price_store(
     """
     store = price_store(output_folder(spark, output_dir))
     downloads = market.usable_downloads(read_table(spark, data_dir, "market_prices"))
-    if not store.exists():
-        is_early = f"fetched_at < TIMESTAMP_NTZ'{store_start.isoformat()}'"
-        store.replace(first_load(latest_per_key(downloads.where(is_early), store.key, DOWNLOAD_PRECEDENCE)))
-        since = store_start
-    _merge_marked(store, _from_on(downloads, "fetched_at", since), DOWNLOAD_PRECEDENCE)
+
+    def merge(unseen: DataFrame) -> None:
+        if not store.exists():
+            is_early = f"fetched_at < TIMESTAMP_NTZ'{store_start.isoformat()}'"
+            store.replace(first_load(latest_per_key(unseen.where(is_early), store.key, DOWNLOAD_PRECEDENCE)))
+            unseen = unseen.where(f"NOT {is_early}")
+        _merge_marked(store, unseen, DOWNLOAD_PRECEDENCE)
+
+    load_unseen(store, _from_on(downloads, "fetched_at", since if store.exists() else None), DOWNLOAD_DAYS, merge)
     return store.read()
 
 
@@ -246,6 +250,21 @@ def load_delivery(parsed: DataFrame, store: Callable[[DataFrame], None], rejects
     run_together(parsed.sparkSession, lambda: store(valid), lambda: rejects.add(faulty))
 
 
+def _load_new_files(
+    lines: DataFrame, feed: str, folder: SharedPath, table: KeyedTable, store: Callable[[DataFrame], None]
+) -> None:
+    """Parse those files of a feed that ``table`` has not taken in, and hand their valid lines to ``store``."""
+
+    def load(unseen: DataFrame) -> None:
+        load_delivery(_parsed(unseen, feed), store, quarantine(folder, feed))
+
+    load_unseen(table, lines.where(f"feed = {literal(feed)}"), DELIVERED_FILES, load)
+
+
+def _parsed(lines: DataFrame, feed: str) -> DataFrame:
+    return deliveries.parse_price_files(lines) if feed == "prices" else deliveries.parse_feed(lines, feed)
+
+
 def _merge_marked(table: KeyedTable, rows: DataFrame, precedence: Sequence[str]) -> None:
     """Upsert the rows that beat the stored ones, with their ``merge_action``. Only their own ranges are read."""
     incoming = materialize(latest_per_key(rows, table.key, precedence))
