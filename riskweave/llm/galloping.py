@@ -2,10 +2,20 @@
 
 import numpy as np
 
+from riskweave.llm.ragged import spans
+
 # Each search starts where the one before ended. The list is cut into lanes of this length, which advance together.
 LANE = 32
 
 
+def by_length(offsets: np.ndarray, other_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs of lists, given by offsets, the positions of each pair's shorter list and those of its longer one."""
+    both = np.stack([offsets, other_offsets])
+    order = np.diff(both).argsort(axis=0, kind="stable")
+    starts, sizes = (np.take_along_axis(values, order, axis=0) for values in (both[:, :-1], np.diff(both)))
+    return spans(starts[0], sizes[0]), spans(starts[1], sizes[1])
+
+
 def ranks_in(longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """For each value of ``shorter``, the first index of ``longer`` that holds as much. Both end in the same value."""
     lanes = np.append(shorter, shorter[-1:].repeat(-len(shorter) % LANE)).reshape(-1, LANE).T.copy()

@@ -1,7 +1,7 @@
 """Aligning the tokens that two tokenizers, A and B, make of the same text, as distilling across vocabularies needs.
 
-Each side's tokens end at ascending byte offsets. The shorter list of ends gallops through the longer. Offsets that
-both hold cut the tokens into groups, and the ranks of neighbouring ends bound the tokens that overlap: the links.
+Each side's tokens end at ascending byte offsets. Each text's shorter list of ends gallops through its longer. Offsets
+that both hold cut the tokens into groups, and the ranks of neighbouring ends bound the tokens that overlap: the links.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.cluster import collect_bounded, materialize
 from riskweave.llm.frames import free_name, with_fields, written
-from riskweave.llm.galloping import ranks_in
+from riskweave.llm.galloping import by_length, ranks_in
 from riskweave.llm.ragged import as_lists, blocks_of, spans, streamed, sums_within, unpack
 from riskweave.llm.texts import text_bytes
 from riskweave.llm.vocabularies import BLOCK_BYTES, Vocabulary, readable, spelled
@@ -148,16 +148,22 @@ class _Side:
 
 
 def _aligned(a: _Side, b: _Side) -> tuple[_Side, _Side]:
-    shorter, longer = sorted((a, b), key=lambda side: len(side.ends))
-    last = ranks_in(longer.ends, shorter.ends)
-    is_common = longer.ends[last] == shorter.ends
-    common = np.flatnonzero(is_common)
-    shorter.group_ends, longer.group_ends = common + 1, last[common] + 1
+    """Find the groups and links. The tokens of both sides are numbered together, so of two numbers the lower is A's."""
+
+    def by_side(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.minimum(some, others), np.maximum(some, others) - len(a.ends)
+
+    ends = np.concatenate([a.ends, b.ends])
+    shorter, longer = by_length(a.offsets, b.offsets + len(a.ends))
+    targets, searched = ends[shorter], ends[longer]
+    last = ranks_in(searched, targets)
+    is_common = searched[last] == targets
+    a.group_ends, b.group_ends = by_side(shorter[is_common] + 1, longer[last[is_common]] + 1)
 
     # A token's overlaps begin with the token in which its predecessor ended, unless that one ended there too.
     first = np.append(0, last + is_common)[:-1]
     overlaps = last - first + 1
-    shorter.links, longer.links = np.repeat(np.arange(len(last)), overlaps), spans(first, overlaps)
+    a.links, b.links = by_side(np.repeat(shorter, overlaps), spans(longer[first], overlaps))
     return a, b
 
 
