@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from riskweave.llm.frames import with_fields
 from riskweave.llm.merge_agenda import MergeRules
 from riskweave.llm.ragged import as_lists, blocks_of, offsets_of, streamed, unpack
 from riskweave.llm.texts import text_bytes
@@ -107,6 +108,14 @@ class PieceVocabulary:
         texts = ("".join(map(readable, data.split(_CONTROL))) for data in joined)
         return pa.array([text[lead:] for text, lead in zip(texts, has_lead.tolist(), strict=True)], pa.string())
 
+    def character_ends(self, ids: pa.ListArray) -> pa.ListArray:
+        """For each id that the ``encoder`` gave, how many characters of its text are complete with it."""
+        flat, offsets = unpack(ids)
+        data, byte_ends = unpack(self.spellings.take(flat))
+        completed = offsets_of(np.roll(data, -1) & 0xC0 != 0x80)[byte_ends]
+        before = np.repeat(completed[offsets[:-1]] + self.adds_space, np.diff(offsets))
+        return as_lists((completed[1:] - before).astype(np.int32), offsets)
+
     def _encode_segments(
         self, symbols: np.ndarray, library: SentencePieceProcessor | None, segments: pa.BinaryArray
     ) -> pa.ListArray:
@@ -139,13 +148,22 @@ def with_piece_ids(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFra
     pieces are ordinary text, U+2581 is a space, and a byte that is not UTF-8 is U+FFFD. Rows are encoded each for
     itself, so repeated rows stay and get the same ids.
     """
+    return documents.withColumn("ids", streamed(partial(_encoded_blocks, vocabulary), text_bytes(), "array<int>"))
+
+
+def with_piece_spans(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+    """``with_piece_ids``, and ``ends``: for each id, the number of characters of the text up to the end of its piece.
+
+    A piece begins where the one before it ends, so labelled stretches of a text can be carried over to its tokens. A
+    character that is spelled in bytes belongs to the last of them, and the others cover nothing. Neither does the
+    space that the model puts before a text. A null or empty text has no ends.
+    """
 
     def encode_batch(texts: pa.Array) -> Iterator[pa.Array]:
-        encode = vocabulary.encoder()
-        for block in blocks_of(texts, BLOCK_BYTES):
-            yield encode(pa.array(map(readable, texts[block].to_pylist()), pa.binary()))
+        for ids in _encoded_blocks(vocabulary, texts):
+            yield pa.StructArray.from_arrays([ids, vocabulary.character_ends(ids)], ["ids", "ends"])
 
-    return documents.withColumn("ids", streamed(encode_batch, text_bytes(), "array<int>"))
+    return with_fields(documents, streamed(encode_batch, text_bytes(), "struct<ids: array<int>, ends: array<int>>"))
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -159,3 +177,9 @@ def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame
         return (vocabulary.decode(ids[block]) for block in blocks_of(ids, _DECODED_IDS))
 
     return rows.withColumn("decoded", streamed(decode_batch, F.col("ids"), "string"))
+
+
+def _encoded_blocks(vocabulary: PieceVocabulary, texts: pa.Array) -> Iterator[pa.ListArray]:
+    encode = vocabulary.encoder()
+    for block in blocks_of(texts, BLOCK_BYTES):
+        yield encode(pa.array(map(readable, texts[block].to_pylist()), pa.binary()))
