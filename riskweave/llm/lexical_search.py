@@ -92,6 +92,23 @@ def build_index(documents: DataFrame, scoring: Scoring = Scoring(), segment_byte
     return SearchIndex(postings, no_pairs, tuple(sorted(waves)), n_documents or 0, n_terms or 0, scoring)
 
 
+def extend_index(index: SearchIndex, documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> SearchIndex:
+    """Add documents as segments of their own. The index then ranks as if it had been built from all rows at once.
+
+    The stored postings stay as they are. The pair lists go, since their maxima hold for the old totals only; make them
+    anew ``with_pair_lists``. A document that the index has already counts twice, like any repeated row.
+    """
+    added = build_index(documents, index.scoring, segment_bytes)
+    first_free = index.postings.agg(F.max("segment") + 1).first()[0] or 0
+    return replace(
+        added,
+        postings=index.postings.union(added.postings.withColumn("segment", F.col("segment") + first_free)),
+        waves=tuple(sorted({*index.waves, *added.waves})),
+        n_documents=index.n_documents + added.n_documents,
+        n_terms=index.n_terms + added.n_terms,
+    )
+
+
 def with_pair_lists(index: SearchIndex, query_log: DataFrame, block_bytes: int = QUERY_BLOCK_BYTES) -> SearchIndex:
     """Store the lists of the pairs of terms that are next to each other in weight in some ``text`` of the log.
 

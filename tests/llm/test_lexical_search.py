@@ -9,7 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from riskweave.llm.lexical_search import TERM, Scoring, build_index, load_index, save_index, search, with_pair_lists
+from riskweave.llm.lexical_search import (
+    TERM,
+    Scoring,
+    build_index,
+    extend_index,
+    load_index,
+    save_index,
+    search,
+    with_pair_lists,
+)
 from riskweave.llm.max_score import Postings, Segment, intersect
 from riskweave.llm.queries import benchmark_search
 from tests.llm.support import documents, frame, prose, sql_result
@@ -111,6 +120,20 @@ def test_a_saved_index_answers_queries_that_its_log_did_not_hold(spark, folder):
     assert Counter(map(tuple, result.collect())) == rank_plainly(docs, items, 3, k1=9, b=40)
 
 
+def test_an_index_that_grew_in_steps_ranks_like_one_of_all_documents(spark):
+    first = [(doc_id, prose(doc_id, 20)) for doc_id in range(60)]
+    second = [(doc_id, prose(doc_id, 300)) for doc_id in range(60, 90)] + [first[0], (None, "novel"), (91, None)]
+    items = [(1, first[0][1]), (2, f"novel {prose(77, 30)}")]
+    asked, index = queries(spark, items), build_index(documents(spark, []), Scoring(12, 75))
+    for docs in (first, second):
+        extended = extend_index(index, documents(spark, docs, clashing=True), segment_bytes=3000)
+        index = with_pair_lists(extended, asked)
+        assert extended.pair_lists.isEmpty() and not index.pair_lists.isEmpty()
+    expected = rank_plainly(first + second, items, 5, k1=12, b=75)
+    for searched in (index, extend_index(index, documents(spark, []))):
+        assert Counter(map(tuple, search(searched, asked, top=5).collect())) == expected
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables(spark, docs, items):
     asked = queries(spark, items)
