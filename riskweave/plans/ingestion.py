@@ -16,7 +16,6 @@ from riskweave.defaults import AS_OF
 from riskweave.functions.formulas import derive, literal, summarize
 from riskweave.operators import macro, market
 from riskweave.operators.features import with_finite_ratios
-from riskweave.operators.fraud import without_redeliveries
 from riskweave.operators.merging import first_load, latest_per_key, merge_changes
 from riskweave.plans.macro import bank_observations, parsed_payloads, public_observations
 from riskweave.schemas import BORROWERS, CARD_TRANSACTIONS, DELIVERED_TRANSACTIONS, INDICATOR_PAYLOADS, MARKET_PRICES
@@ -124,19 +123,21 @@ def merge_transaction_deliveries(
     folder = output_folder(spark, output_dir)
     ledger = transaction_ledger(folder)
 
-    def completed(rows: DataFrame) -> DataFrame:
-        absent = {name: f"CAST(NULL AS {kind})" for name, kind in ledger.columns.items() if name not in rows.columns}
-        return derive(rows, **absent)
-
     def merge(valid: DataFrame) -> None:
         if not ledger.exists():
-            ledger.replace(completed(without_redeliveries(read_table(spark, data_dir, "card_transactions"))))
-        ledger.merge(completed(valid))
+            open_ledger(ledger, read_table(spark, data_dir, "card_transactions"))
+        ledger.merge(_completed(valid, ledger))
 
     _load_new_files(_lines(spark, data_dir, since), "transactions", folder, ledger, merge)
     return ledger.read().drop(*LINE_ORIGIN)
 
 
+def open_ledger(ledger: KeyedTable, card_transactions: DataFrame) -> DataFrame:
+    """Start the ledger with each card transaction once, and return these rows. Later merges do not affect them."""
+    ledger.fill_from(_completed(card_transactions, ledger))
+    return ledger.read().drop(*LINE_ORIGIN)
+
+
 def refresh_price_store(
     spark: SparkSession,
     data_dir: str,
@@ -261,6 +262,11 @@ def _load_new_files(
     load_unseen(table, lines.where(f"feed = {literal(feed)}"), DELIVERED_FILES, load)
 
 
+def _completed(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in table.columns.items() if name not in rows.columns}
+    return derive(rows, **absent)
+
+
 def _parsed(lines: DataFrame, feed: str) -> DataFrame:
     return deliveries.parse_price_files(lines) if feed == "prices" else deliveries.parse_feed(lines, feed)
 

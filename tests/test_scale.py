@@ -1,15 +1,18 @@
 """What has to hold for the jobs to grow with the data: lean plans, and even tasks in spite of hot keys."""
 
 import contextlib
+import gzip
 import io
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from riskweave.operators.joins import prefiltered, salted_join
 from riskweave.operators.ordering import with_row_number
 from riskweave.plans import credit, explanations, fraud, ingestion, macro, market, reports, run, stress, training
+from riskweave.plans.rescoring import delivery_rescoring_run
 from tests.support import assert_same_rows, column, session_settings
 
 # Nothing is broadcast or merged for being small, so these plans are the ones that large tables get.
@@ -59,8 +62,8 @@ def test_a_plan_has_no_more_shuffles_or_python_than_it_needs(spark, small, job,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-def scans_during(spark, action):
-    """How often each input table is scanned by all the queries that an action runs."""
+def plans_during(spark, action):
+    """The plans of all the queries that an action runs."""
     history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
     spark.range(1).count()
     bus.waitUntilEmpty()
@@ -68,7 +71,12 @@ def scans_during(spark, action):
     action()
     bus.waitUntilEmpty()
     numbers = range(first, history.executionsList().last().executionId() + 1)
-    plans = "".join(history.execution(number).get().physicalPlanDescription() for number in numbers)
+    return "".join(history.execution(number).get().physicalPlanDescription() for number in numbers)
+
+
+def scans_during(spark, action):
+    """How often each input table is scanned by all the queries that an action runs."""
+    plans = plans_during(spark, action)
     return Counter(re.findall(r"Location: .*/(\w+)\.parquet\]", plans))
 
 
@@ -85,6 +93,15 @@ def test_a_job_scans_the_large_tables_no_more_often_than_it_must(spark, small, j
     assert {table: scans[table] for table in expected} == expected
 
 
+def test_rescoring_shuffles_whole_transactions_once_and_compresses_both_exports(spark, small, out):
+    plans = plans_during(spark, lambda: delivery_rescoring_run(spark, small, out))
+    # One shuffle opens the ledger, and the other holds only the delivered transactions.
+    assert len(re.findall(r"\) Exchange\nInput .*booked_at", plans)) == 2
+    exports = list(Path(out).glob("runs/*/scored_*/part-*"))
+    assert len({file.parent for file in exports}) == 4
+    assert all(gzip.decompress(file.read_bytes()).startswith((b"client_id,", b"transaction_id,")) for file in exports)
+
+
 def test_the_watch_list_and_the_look_back_reach_the_scan(spark, small):
     plan = plan_of(market.market_risk(spark, small))
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan)[1]

@@ -46,6 +46,16 @@ def test_adding_the_same_rows_again_adds_nothing(spark, folder):
     assert content(table) == [("a", 1), ("b", 1), (None, 1)]
 
 
+@pytest.mark.parametrize("copies", [2, 5000])
+def test_filling_keeps_one_of_each_row_in_ranges_that_do_not_overlap(spark, folder, copies):
+    table = KeyedTable(folder, {"id": "bigint", "revision": "bigint"}, ["id"])
+    rows = [(key, 0) for key in range(2000)] + [(7, 1), (None, 0)]
+    table.fill_from(spark.createDataFrame(rows + [(7, 0), (None, 0)] * copies, "id bigint, revision bigint"))
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(rows, key=str)
+    ends = [end for part in table.ranges() for end in (part.first, part.last)]
+    assert len(ends) == 6 and ends == sorted(ends)
+
+
 def test_upserts_replace_by_key(spark, folder):
     table, expected = KeyedTable(folder, COLUMNS, ["name"]), {}
     for revision, names in enumerate([["a", "b", None], ["b"], ["b", None], ["c"], ["a", "b"]]):
