@@ -1,5 +1,6 @@
 """The training jobs at their full settings, judged on borrowers that they were not fitted to."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from riskweave.models.boosting import BoostingSettings
 from riskweave.models.credit import IMPORTANCE_COLUMNS
-from riskweave.models.training import TrainingSettings
+from riskweave.models.training import CrossFitting, TrainingSettings, split_book
 from riskweave.models.training_sets import inputs_of
 from riskweave.models.validation import WALK_FORWARD_TREES, walk_forward_figures
 from riskweave.plans import credit, training
@@ -60,6 +61,14 @@ def test_saved_trees_give_the_returned_margins(spark, small, out, folder):
     assert rows["probability"].to_pylist() == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+def test_rows_are_dealt_into_folds_by_methods_that_the_jvm_will_compile(spark, tables, capsys):
+    book = credit.featured_book(spark, tables.add(borrowers=[{"is_default": no % 2} for no in range(100)]))
+    with CrossFitting(split_book(book, FEW_TREES), FEW_TREES) as fitting:
+        fitting.sets.rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_logistic_coefficients_need_both_labels(spark, small, tables):
     assert column(training.fit_logistic(spark, small), "term") == sorted([*CREDIT_FEATURES, "intercept"])
     assert training.fit_logistic(spark, tables.add(borrowers=[{"is_default": 0}, {"is_default": None}])).isEmpty()

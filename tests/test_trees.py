@@ -1,5 +1,6 @@
 """The fast ways to apply and explain trees, against walking them and enumerating coalitions."""
 
+import tracemalloc
 from itertools import combinations
 from math import comb
 from operator import itemgetter
@@ -56,6 +57,19 @@ def as_batch(rows):
     return np.array([[row[name] for row in rows] for name in USED])
 
 
+def test_many_trees_are_summed_in_little_working_memory():
+    random = np.random.default_rng(9)
+    margin = BoostedLearner(0.0, random_nodes(random, 300, 4)).margin_function()
+    inputs = as_batch(random_rows(random, 2000))
+    tracemalloc.start()
+    try:
+        margin(inputs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1_500_000
+
+
 @pytest.mark.parametrize("summer", [trees.TreeSum, trees.StepSum])
 @pytest.mark.parametrize(("count", "depth"), [(1, 0), (300, 4), (30, 8)])
 def test_sums_equal_walking_the_trees(summer, count, depth):
